@@ -54,15 +54,11 @@ def measured_stays(stays_df: DataFrame, calendar: WorkCalendar) -> DataFrame:
     return out.withColumn("elapsed_seconds", seconds_between("start_time", "stop_time"))
 
 
-def report_columns(measured: DataFrame) -> DataFrame:
-    """Shape measured stays into the report's columns, before classification."""
+def labelled(measured: DataFrame) -> DataFrame:
+    """Add the report's derived columns to measured stays, times kept as timestamps."""
     return measured.select(
-        "id",
-        "issue_key",
-        "person_name",
-        format_timestamp("start_time").alias("start_time"),
+        "*",
         labels.transition_label().alias("status"),
-        format_timestamp("stop_time").alias("stop_time"),
         labels.return_flag().alias("return_check"),
         labels.close_date("to_status", "stop_time").alias("close_date"),
         F.col("business_seconds").alias("wrk_t_minstr"),
@@ -70,6 +66,17 @@ def report_columns(measured: DataFrame) -> DataFrame:
     )
 
 
+def format_rows(rows: DataFrame, columns=REPORT_BASE_COLUMNS) -> DataFrame:
+    """Project labelled rows onto report columns, printing the times as text."""
+    text = {"start_time": format_timestamp("start_time"), "stop_time": format_timestamp("stop_time")}
+    return rows.select(*[text[c].alias(c) if c in text else F.col(c) for c in columns])
+
+
+def report_columns(measured: DataFrame) -> DataFrame:
+    """Shape measured stays into the report's columns, before classification."""
+    return format_rows(labelled(measured))
+
+
 def classify(rows: DataFrame, classes: DataFrame, label: str = "status") -> DataFrame:
     """Inner-join rows to the classification table on the exact label.
 
@@ -80,7 +87,7 @@ def classify(rows: DataFrame, classes: DataFrame, label: str = "status") -> Data
     return rows.join(runtime.bounded_broadcast(table), F.col(label) == F.col("_label"), "inner").drop("_label")
 
 
-def status_time_report(
+def classified(
     transitions: DataFrame,
     creates: DataFrame | None,
     overrides: DataFrame | None,
@@ -90,7 +97,22 @@ def status_time_report(
     ties: Sequence[str] = sequence.DEFAULT_TIES,
     calendar: WorkCalendar | None = None,
 ) -> DataFrame:
-    """The full report over staged transitions, in the twelve export columns."""
+    """Classified report rows with every helper column, times still timestamps."""
     cal = calendar or WorkCalendar(transitions.sparkSession, overrides)
     measured = measured_stays(stays(transitions, creates, scope, dedupe, ties), cal)
-    return classify(report_columns(measured), classes).select(*st.REPORT_COLUMNS)
+    return classify(labelled(measured), classes)
+
+
+def status_time_report(
+    transitions: DataFrame,
+    creates: DataFrame | None,
+    overrides: DataFrame | None,
+    classes: DataFrame,
+    scope: str = "issue",
+    dedupe: bool = True,
+    ties: Sequence[str] = sequence.DEFAULT_TIES,
+    calendar: WorkCalendar | None = None,
+) -> DataFrame:
+    """The full report over staged transitions, in the twelve export columns."""
+    rows = classified(transitions, creates, overrides, classes, scope, dedupe, ties, calendar)
+    return format_rows(rows, st.REPORT_COLUMNS)

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwell import statuses as st
-from dwell.operators import intervals, report, sequence
-from dwell.operators.worktime import WorkCalendar
+from dwell.functions import labels, timefns
+from dwell.functions.timefns import seconds_between
+from dwell.operators import analytics, calendar_views, intervals, report, sequence
+from dwell.operators.worktime import WorkCalendar, effective_overrides
 from dwell.sources import tables
 
 
@@ -69,3 +70,268 @@ def status_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def business_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business seconds of each stay under the staged calendar."""
     return _measured(spark, tables_dir).select("id", "business_seconds")
+
+
+def _numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = sequence.drop_exact_repeats(tables.status_rows(spark, tables_dir))
+    creates = sequence.earliest_creates(tables.created_rows(spark, tables_dir))
+    return sequence.number_transitions(rows, creates)
+
+
+def _calendar(spark: SparkSession, tables_dir: str) -> WorkCalendar:
+    return WorkCalendar(spark, tables.day_overrides(spark, tables_dir))
+
+
+def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.classified(
+        tables.status_rows(spark, tables_dir),
+        tables.created_rows(spark, tables_dir),
+        tables.day_overrides(spark, tables_dir),
+        tables.status_classes(spark, tables_dir),
+    )
+
+
+# ---- stays and their parts -------------------------------------------------
+
+
+def previous_transition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rounded stop time of the previous numbered transition of the same issue."""
+    n = _numbered(spark, tables_dir)
+    return n.select("id", "issue_key", F.when(F.col("prev_same_issue"), F.col("prev_stop")).alias("previous_stop"))
+
+
+def join_create_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each numbered transition with its issue's earliest creation time."""
+    return _numbered(spark, tables_dir).select("id", "issue_key", "create_date")
+
+
+def interval_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each stay starts and which of the start rules applied."""
+    return _stays(spark, tables_dir).select("id", "start_rule", "start_time")
+
+
+def elapsed_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wall-clock length of each stay in seconds, signed."""
+    s = _stays(spark, tables_dir)
+    return s.select("id", seconds_between("start_time", "stop_time").alias("elapsed_seconds"))
+
+
+def attach_elapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stay's times with its wall-clock length."""
+    s = _stays(spark, tables_dir)
+    return s.select("id", "issue_key", "start_time", "stop_time", seconds_between("start_time", "stop_time").alias("elapsed_seconds"))
+
+
+def format_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wall-clock and business length of each stay as ``[-]HH:MM:SS`` text."""
+    m = _measured(spark, tables_dir)
+    return m.select(
+        "id",
+        timefns.format_duration("elapsed_seconds").alias("elapsed_text"),
+        timefns.format_duration("business_seconds").alias("business_text"),
+    )
+
+
+def report_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stay in the report's columns, before classification."""
+    return report.report_columns(_measured(spark, tables_dir))
+
+
+def classify_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered transitions with the two classes of their exact label."""
+    rows = sequence.drop_exact_repeats(tables.status_rows(spark, tables_dir))
+    n = sequence.number_transitions(rows).select("id", labels.transition_label().alias("status"))
+    return report.classify(n, tables.status_classes(spark, tables_dir)).select("id", "status", "minstr_stat", "work_stat")
+
+
+def order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report in ascending transition id, as exported."""
+    return status_time_report(spark, tables_dir).orderBy("id")
+
+
+# ---- calendar ----------------------------------------------------------------
+
+
+def _dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar_views.transition_dates(tables.status_rows(spark, tables_dir))
+
+
+def calendar_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar exceptions: one non-null working flag per listed day."""
+    return effective_overrides(tables.day_overrides(spark, tables_dir))
+
+
+def is_working_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each transition date is a working day."""
+    return calendar_views.is_working_day(_dates(spark, tables_dir), _calendar(spark, tables_dir))
+
+
+def iso_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ISO weekday of each transition date and whether it is a weekend."""
+    return calendar_views.weekday_of(_dates(spark, tables_dir))
+
+
+def override_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each calendar entry resolved to an effective working flag."""
+    return calendar_views.override_default(tables.day_overrides(spark, tables_dir))
+
+
+def join_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transition date's calendar exception, if any."""
+    return calendar_views.join_overrides(_dates(spark, tables_dir), tables.day_overrides(spark, tables_dir))
+
+
+def date_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every calendar date each stay touches."""
+    return calendar_views.date_series(_stays(spark, tables_dir))
+
+
+def expand_working_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The working dates of each stay; stays without any keep one NULL row."""
+    return calendar_views.expand_working_days(_stays(spark, tables_dir), _calendar(spark, tables_dir))
+
+
+def working_day_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of working dates in each stay."""
+    return calendar_views.working_day_count(_stays(spark, tables_dir), _calendar(spark, tables_dir))
+
+
+def working_day_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last working date of each stay."""
+    return calendar_views.working_day_bounds(_stays(spark, tables_dir), _calendar(spark, tables_dir))
+
+
+def head_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business seconds of each stay's first day before it began."""
+    return calendar_views.head_trim(_stays(spark, tables_dir), _calendar(spark, tables_dir))
+
+
+def tail_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business seconds of each stay's last day after it ended."""
+    return calendar_views.tail_trim(_stays(spark, tables_dir), _calendar(spark, tables_dir))
+
+
+# ---- row-level views of the staged transitions ------------------------------
+
+
+def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged transitions as stored."""
+    return tables.status_rows(spark, tables_dir)
+
+
+def round_to_second(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged stop time rounded to the second, halves up."""
+    t = tables.status_rows(spark, tables_dir)
+    return t.select("issue_key", "stop_time", timefns.round_to_second("stop_time").alias("rounded"))
+
+
+def to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar date of each rounded stop time."""
+    t = tables.status_rows(spark, tables_dir)
+    return t.select("issue_key", "stop_time", timefns.to_date(timefns.round_to_second("stop_time")).alias("stop_date"))
+
+
+def format_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rounded stop time as report text."""
+    t = tables.status_rows(spark, tables_dir)
+    return t.select("issue_key", "stop_time", timefns.format_timestamp(timefns.round_to_second("stop_time")).alias("stop_text"))
+
+
+def transition_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged transition's ``'<from> - <to>'`` label."""
+    t = tables.status_rows(spark, tables_dir)
+    return t.select("issue_key", "stop_time", labels.transition_label().alias("status"))
+
+
+def return_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged transition flagged '1' when it returns a done issue."""
+    t = tables.status_rows(spark, tables_dir)
+    return t.select("issue_key", "stop_time", "from_status", "to_status", labels.return_flag().alias("return_check"))
+
+
+def close_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close date of each staged transition into Closed."""
+    t = tables.status_rows(spark, tables_dir)
+    rounded = timefns.round_to_second("stop_time")
+    return t.select("issue_key", "stop_time", "to_status", labels.close_date("to_status", rounded).alias("close_date"))
+
+
+def previous_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporting period ``[lo, hi)`` of each run date."""
+    d = _dates(spark, tables_dir).select(F.col("day").alias("as_of"))
+    lo, hi = timefns.previous_month_bounds("as_of")
+    return d.select("as_of", lo.alias("lo"), hi.alias("hi"))
+
+
+def monthly_table_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly result table name of each run date."""
+    d = _dates(spark, tables_dir).select(F.col("day").alias("as_of"))
+    return d.select("as_of", timefns.monthly_table_name("as_of").alias("table_name"))
+
+
+# ---- summaries and data-quality listings -----------------------------------
+
+
+def issue_status_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business and wall-clock time per issue and status, over all stays."""
+    return analytics.issue_status_totals(_measured(spark, tables_dir))
+
+
+def person_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays ended, returns and time per author and month."""
+    return analytics.person_month_totals(_classified(spark, tables_dir))
+
+
+def status_class_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time per month and transition class."""
+    return analytics.status_class_totals(_classified(spark, tables_dir))
+
+
+def unmapped_status_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transition labels the classification table does not know."""
+    rows = sequence.drop_exact_repeats(tables.status_rows(spark, tables_dir))
+    return analytics.unmapped_status_labels(rows, tables.status_classes(spark, tables_dir))
+
+
+def scope_start_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays whose start differs between the per-issue and the unscoped previous-row rule."""
+    n = _numbered(spark, tables_dir)
+    both = n.select(
+        "id",
+        "issue_key",
+        intervals.start_time("issue").alias("start_issue"),
+        intervals.start_time("global").alias("start_global"),
+    )
+    return both.filter(~F.col("start_issue").eqNullSafe(F.col("start_global")))
+
+
+def status_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of business time per label."""
+    return analytics.status_duration_quantiles(_classified(spark, tables_dir))
+
+
+def approx_distinct_issues_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct issues per author login."""
+    return analytics.approx_distinct_issues_per_person(tables.status_rows(spark, tables_dir))
+
+
+def reversed_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays that end before they start."""
+    return analytics.reversed_stays(_measured(spark, tables_dir))
+
+
+def conflicting_creates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issues whose staged creation rows disagree."""
+    return analytics.conflicting_creates(tables.created_rows(spark, tables_dir))
+
+
+def transitions_without_creates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issues with transitions but no usable creation time."""
+    return analytics.transitions_without_creates(
+        tables.status_rows(spark, tables_dir), tables.created_rows(spark, tables_dir)
+    )
+
+
+def check_export_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows whose text Windows-1251 cannot encode."""
+    return analytics.export_encoding_problems(status_time_report(spark, tables_dir))
