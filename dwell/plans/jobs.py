@@ -7,14 +7,17 @@ schemas and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwell import statuses as st
 from dwell.functions import labels, timefns
 from dwell.functions.timefns import seconds_between
-from dwell.operators import analytics, calendar_views, intervals, report, sequence
+from dwell.operators import analytics, calendar_views, cohort, intervals, report, sequence
 from dwell.operators.worktime import WorkCalendar, effective_overrides
-from dwell.sources import tables
+from dwell.sources import search_pages, staged_csv, tables
 
 
 def _report(spark: SparkSession, tables_dir: str, scope: str) -> DataFrame:
@@ -335,3 +338,132 @@ def transitions_without_creates(spark: SparkSession, tables_dir: str) -> DataFra
 def check_export_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report rows whose text Windows-1251 cannot encode."""
     return analytics.export_encoding_problems(status_time_report(spark, tables_dir))
+
+
+# ---- downloaded search pages ------------------------------------------------
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.search_pages(spark, tables_dir)
+
+
+def scan_issue_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per issue occurrence of the readable pages."""
+    return search_pages.scan_issue_json(_pages(spark, tables_dir))
+
+
+def quarantine_bad_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that cannot be read as a search response."""
+    return search_pages.quarantine_bad_pages(_pages(spark, tables_dir))
+
+
+def project_issue_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requested issue fields and the changelog of each occurrence, as text."""
+    return search_pages.project_issue_fields(_pages(spark, tables_dir))
+
+
+def extract_creates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key and creation time text of each issue occurrence."""
+    return search_pages.extract_creates(_pages(spark, tables_dir))
+
+
+def flatten_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per changelog history."""
+    return search_pages.flatten_changelog(_pages(spark, tables_dir))
+
+
+def extract_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status items of each history."""
+    return search_pages.extract_status_changes(_pages(spark, tables_dir))
+
+
+def json_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested author values and time text of each history."""
+    return search_pages.json_path(_pages(spark, tables_dir))
+
+
+def merge_issue_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current issues: one row per key from its newest fetched occurrence."""
+    return search_pages.merge_issue_snapshots(_pages(spark, tables_dir))
+
+
+def late_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status changes first downloaded after their month's report was due."""
+    return search_pages.late_transitions(_pages(spark, tables_dir))
+
+
+# ---- staged CSV lines -------------------------------------------------------
+
+
+def scan_status_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed transitions from the staged status files that load cleanly."""
+    return staged_csv.scan_status_csv(tables.staged_csv(spark, tables_dir))
+
+
+def scan_created_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creation times from the staged created files that load cleanly."""
+    return staged_csv.scan_created_csv(tables.staged_csv(spark, tables_dir))
+
+
+def rejected_staging_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged files whose load fails, with their bad line counts."""
+    return staged_csv.rejected_staging_files(tables.staged_csv(spark, tables_dir))
+
+
+def parse_wall_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time text of each created-file line parsed as wall-clock time."""
+    return staged_csv.parse_wall_clock_lines(tables.staged_csv(spark, tables_dir))
+
+
+def append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged transitions followed by the cleanly loaded CSV transitions, every row kept."""
+    loaded = staged_csv.scan_status_csv(tables.staged_csv(spark, tables_dir))
+    cols = tables.status_rows(spark, tables_dir).columns
+    return tables.status_rows(spark, tables_dir).unionByName(loaded.select(*cols))
+
+
+# ---- the monthly cohort -----------------------------------------------------
+
+#: Run date the cohort jobs use when none is given.
+DEFAULT_AS_OF = dt.date(2026, 3, 15)
+
+
+def filter_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issues of the two reported projects."""
+    return cohort.filter_projects(tables.issue_index(spark, tables_dir)).select("issue_id", "issue_key", "project")
+
+
+def filter_issue_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issues that are not sub-tasks."""
+    return cohort.filter_issue_type(tables.issue_index(spark, tables_dir)).select("issue_id", "issue_key", "issuetype")
+
+
+def filter_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issues without the test label."""
+    return cohort.filter_saved(tables.issue_index(spark, tables_dir)).select("issue_id", "issue_key")
+
+
+def closed_in_period(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Issues that moved to Closed during the month before ``as_of``."""
+    issues = tables.issue_index(spark, tables_dir).select("issue_id", "issue_key")
+    return cohort.closed_in_period(issues, tables.status_rows(spark, tables_dir), as_of)
+
+
+def oldest_issues(spark: SparkSession, tables_dir: str, n: int = st.RESULT_CAP) -> DataFrame:
+    """The oldest ``n`` issues with their rank."""
+    issues = tables.issue_index(spark, tables_dir).select("issue_id", "issue_key", "created")
+    return cohort.oldest_issues(issues, n).select("rank", "issue_key", "created")
+
+
+def monthly_cohort(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The issues to report for the month before ``as_of``."""
+    return cohort.monthly_cohort(
+        tables.issue_index(spark, tables_dir), tables.status_rows(spark, tables_dir), as_of
+    ).select("issue_key", "issue_id", "created")
+
+
+def cohort_issue_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per cohort issue: time worked and elapsed, returns and last close date."""
+    keys = monthly_cohort(spark, tables_dir, as_of).select("issue_key")
+    rows = _classified(spark, tables_dir).join(keys, "issue_key", "left_semi")
+    return analytics.cohort_issue_summary(rows)
