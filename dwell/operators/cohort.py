@@ -83,3 +83,39 @@ def monthly_cohort(
     if cap is None:
         return picked
     return oldest_issues(picked, cap, "_rank").drop("_rank")
+
+
+def monthly_cohorts(
+    issues: DataFrame,
+    transitions: DataFrame,
+    months: Sequence[dt.date],
+    projects: Sequence[str] = st.REPORTED_PROJECTS,
+    excluded: str = st.EXCLUDED_ISSUE_TYPE,
+    label: str = st.TEST_LABEL,
+    cap: int | None = st.RESULT_CAP,
+) -> DataFrame:
+    """The cohorts of many months at once: ``report_month, issue_key, issue_id, created``.
+
+    One pass pairs each issue with the months it closed in, and one global rank
+    over ``(month, created, key)`` applies the cap within each month.
+    """
+    first, last = min(months), max(months)
+    lo = dt.datetime.combine(first, dt.time())
+    hi = dt.datetime.combine((last.replace(day=28) + dt.timedelta(days=4)).replace(day=1), dt.time())
+    closes = (
+        transitions.filter(
+            (F.col("to_status") == F.lit(st.CLOSED)) & (F.col("stop_time") >= F.lit(lo)) & (F.col("stop_time") < F.lit(hi))
+        )
+        .select(F.trunc(F.col("stop_time").cast("date"), "month").alias("report_month"), "issue_key")
+        .filter(F.col("report_month").isin(list(months)))
+        .distinct()
+    )
+    picked = filter_saved(filter_issue_type(filter_projects(issues, projects), excluded), label)
+    pairs = closes.join(picked.select("issue_key", "issue_id", "created"), "issue_key")
+    if cap is None:
+        return pairs
+    order = [F.col("report_month"), F.col("created").asc_nulls_last(), F.col("issue_key").asc_nulls_last(), F.col("issue_id").asc_nulls_last()]
+    ranked = global_rank(pairs, order, "_rank")
+    firsts = ranked.groupBy("report_month").agg(F.min("_rank").alias("_first"))
+    within = ranked.join(F.broadcast(firsts), "report_month").withColumn("_in_month", F.col("_rank") - F.col("_first") + 1)
+    return within.filter(F.col("_in_month") <= cap).select("report_month", "issue_key", "issue_id", "created")

@@ -12,11 +12,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwell import runtime
 from dwell import statuses as st
 from dwell.functions import labels, timefns
 from dwell.functions.timefns import seconds_between
 from dwell.operators import analytics, calendar_views, cohort, intervals, report, sequence
 from dwell.operators.worktime import WorkCalendar, effective_overrides
+from dwell.plans import monthly
+from dwell.sinks import report_export, staging
+from dwell.sinks import tables as table_sinks
 from dwell.sources import search_pages, staged_csv, tables
 
 
@@ -467,3 +471,74 @@ def cohort_issue_summary(spark: SparkSession, tables_dir: str, as_of: dt.date =
     keys = monthly_cohort(spark, tables_dir, as_of).select("issue_key")
     rows = _classified(spark, tables_dir).join(keys, "issue_key", "left_semi")
     return analytics.cohort_issue_summary(rows)
+
+
+# ---- ingest, sinks and the monthly run --------------------------------------
+
+
+def changelog_to_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flatten the pages into a typed transitions table and a creates table; returns the transitions.
+
+    Both tables are written under ``out_dir`` (a fresh folder under the
+    checkpoint root by default) and read back.
+    """
+    out = out_dir or runtime.scratch_path(spark, "changelog-tables")
+    pages = _pages(spark, tables_dir)
+    search_pages.changelog_transitions(pages).write.mode("overwrite").parquet(f"{out}/transitions")
+    search_pages.occurrence_creates(pages).select("issue_key", "create_date").write.mode("overwrite").parquet(f"{out}/creates")
+    return spark.read.parquet(f"{out}/transitions")
+
+
+def land_issue_batches(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Land the pages in a store partitioned by download run and read the store back."""
+    path = store or runtime.scratch_path(spark, "landed-pages")
+    table_sinks.land_issue_batches(_pages(spark, tables_dir), path)
+    return table_sinks.read_landed(spark, path)
+
+
+def sink_staging_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write staging status and created lines and read the status lines back with their keys."""
+    out = out_dir or runtime.scratch_path(spark, "staging-csv")
+    pages = _pages(spark, tables_dir)
+    changes = search_pages.extract_status_changes(pages)
+    staging.sink_staging_csv(changes, search_pages.extract_creates(pages), out)
+    return staging.read_lines(changes, staging.KEY, f"{out}/status")
+
+
+def sink_monthly_table(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Store the report as the month's table (replacing it) and read the table back."""
+    path = table_sinks.sink_monthly_table(
+        status_time_report(spark, tables_dir), root or runtime.scratch_path(spark, "monthly-tables"), as_of
+    )
+    return spark.read.parquet(path)
+
+
+def sink_report_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Export the report as Windows-1251 CSV and read its data lines back."""
+    out = path or runtime.scratch_path(spark, "report-csv")
+    report_export.sink_report_csv(status_time_report(spark, tables_dir), out)
+    return report_export.read_report_csv(spark, out)
+
+
+def monthly_status_report(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, run_dir: str | None = None) -> DataFrame:
+    """The whole monthly run from downloaded pages; returns the stored month's table."""
+    run = run_dir or runtime.scratch_path(spark, "monthly-run")
+    return monthly.monthly_status_report(spark, tables_dir, as_of, run)
+
+
+#: Months the backfill covers when none are given.
+BACKFILL_FIRST, BACKFILL_LAST = dt.date(2025, 1, 1), dt.date(2026, 6, 1)
+
+
+def backfill_monthly_reports(spark: SparkSession, tables_dir: str, tables_root: str | None = None) -> DataFrame:
+    """Every month's report over its own cohort, each stored as the month's table."""
+    return monthly.backfill_monthly_reports(
+        spark,
+        tables.status_rows(spark, tables_dir),
+        tables.created_rows(spark, tables_dir),
+        tables.issue_index(spark, tables_dir),
+        tables.day_overrides(spark, tables_dir),
+        tables.status_classes(spark, tables_dir),
+        monthly.month_starts(BACKFILL_FIRST, BACKFILL_LAST),
+        tables_root or runtime.scratch_path(spark, "backfill-tables"),
+    )
