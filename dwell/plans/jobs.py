@@ -22,6 +22,7 @@ from dwell.plans import monthly
 from dwell.sinks import report_export, staging
 from dwell.sinks import tables as table_sinks
 from dwell.sources import search_pages, staged_csv, tables
+from dwell.streaming import changelog_stream
 
 
 def _report(spark: SparkSession, tables_dir: str, scope: str) -> DataFrame:
@@ -542,3 +543,48 @@ def backfill_monthly_reports(spark: SparkSession, tables_dir: str, tables_root:
         monthly.month_starts(BACKFILL_FIRST, BACKFILL_LAST),
         tables_root or runtime.scratch_path(spark, "backfill-tables"),
     )
+
+
+# ---- streaming ---------------------------------------------------------------
+
+
+def _land_runs_in_order(spark: SparkSession, tables_dir: str, store: str) -> None:
+    """Land each download run separately, in order of its first fetch, as runs arrive."""
+    pages = _pages(spark, tables_dir)
+    runs = pages.groupBy("batch_id").agg(F.min("fetched_at").alias("first")).orderBy("first", "batch_id")
+    for row in runs.select("batch_id").toLocalIterator():
+        table_sinks.land_issue_batches(pages.filter(F.col("batch_id") == row["batch_id"]), store)
+
+
+def stream_changelog_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the landed pages into the current-issues table; return its transitions."""
+    base = state_dir or runtime.scratch_path(spark, "changelog-stream")
+    _land_runs_in_order(spark, tables_dir, f"{base}/landed")
+    changelog_stream.run_changelog_stream(spark, f"{base}/landed", f"{base}/state")
+    current = changelog_stream.read_current(spark, f"{base}/state")
+    return changelog_stream.current_transitions(current).select(
+        "page_id", "hist_pos", "item_pos", "issue_key", "stop_time", "jira_login", "person_name", "from_status", "to_status"
+    )
+
+
+def current_report(classes: DataFrame, overrides: DataFrame | None):
+    """Build the report over a current-issues table, ordered by key, time and changelog position."""
+
+    def build(current: DataFrame) -> DataFrame:
+        t = changelog_stream.current_transitions(current).select(
+            "issue_key", "stop_time", "jira_login", "person_name", "from_status", "to_status", "hist_pos", "item_pos"
+        )
+        return report.status_time_report(
+            t, changelog_stream.current_creates(current), overrides, classes, dedupe=False, ties=("hist_pos", "item_pos")
+        )
+
+    return build
+
+
+def stream_status_report(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep the report current while pages stream in; return the newest committed report."""
+    base = state_dir or runtime.scratch_path(spark, "report-stream")
+    _land_runs_in_order(spark, tables_dir, f"{base}/landed")
+    build = current_report(tables.status_classes(spark, tables_dir), tables.day_overrides(spark, tables_dir))
+    changelog_stream.run_changelog_stream(spark, f"{base}/landed", f"{base}/state", report_fn=build)
+    return changelog_stream.read_current_report(spark, f"{base}/state")
