@@ -13,8 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = dt.datetime(1970, 1, 1)
-_HALF_SECOND = F.expr("INTERVAL '0.5' SECOND")
-_ONE_SECOND = F.expr("INTERVAL '1' SECOND")
+
+
+def _seconds(text: str) -> Column:
+    return F.expr(f"INTERVAL '{text}' SECOND")
+
 
 # Tracker time text: date, 'T', time, optional fraction, then a +hhmm/-hhmm offset.
 TRACKER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?[+-]\d{4}$"
@@ -26,7 +29,7 @@ def _col(c) -> Column:
 
 def round_to_second(c) -> Column:
     """Round to the nearest whole second, exactly half a second going up."""
-    shifted = _col(c) + _HALF_SECOND
+    shifted = _col(c) + _seconds("0.5")
     frac = F.extract(F.lit("SECOND"), shifted) % 1
     return shifted - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), frac)
 
@@ -48,7 +51,7 @@ def epoch_seconds(c) -> Column:
 
 def from_epoch_seconds(c) -> Column:
     """Inverse of :func:`epoch_seconds`, giving ``TIMESTAMP_NTZ``."""
-    return F.lit(EPOCH) + _col(c) * _ONE_SECOND
+    return F.lit(EPOCH) + _col(c) * _seconds("1")
 
 
 def seconds_of_day(c) -> Column:
@@ -103,7 +106,6 @@ def monthly_table_name(as_of) -> Column:
     return F.concat(F.lit("full_result_"), F.lower(F.date_format(lo, "MMMM")), F.lit("_"), F.date_format(lo, "yyyy"))
 
 
-_MICRO = F.expr("INTERVAL '0.000001' SECOND")
 _EPOCH_DATE = dt.date(1970, 1, 1)
 
 
@@ -119,4 +121,4 @@ def epoch_micros(c) -> Column:
 
 def from_epoch_micros(c) -> Column:
     """Inverse of :func:`epoch_micros`, giving ``TIMESTAMP_NTZ``."""
-    return F.lit(EPOCH) + _col(c) * _MICRO
+    return F.lit(EPOCH) + _col(c) * _seconds("0.000001")
