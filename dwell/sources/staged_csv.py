@@ -51,14 +51,14 @@ def _time_ok(text: Column) -> Column:
 
 
 def _bad(n_fields: int, long_checked: Column) -> Column:
-    right_count = F.col("well_formed") & (F.size(f) == n_fields)
+    right_count = F.col("well_formed") & (F.size(F.col("fields")) == n_fields)
     ok = right_count & long_checked & _time_ok(field(1))
     return ~F.coalesce(ok, F.lit(False))
 
 
 def status_line_is_bad() -> Column:
     """Six fields, none longer than 255 characters, the second a tracker time."""
-    short = F.forall(f, lambda x: F.coalesce(F.length(x) <= MAX_FIELD_CHARS, F.lit(True)))
+    short = F.forall(F.col("fields"), lambda x: F.coalesce(F.length(x) <= MAX_FIELD_CHARS, F.lit(True)))
     return _bad(6, short)
 
 
