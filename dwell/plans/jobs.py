@@ -451,7 +451,7 @@ def filter_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
 def closed_in_period(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Issues that moved to Closed during the month before ``as_of``."""
     issues = tables.issue_index(spark, tables_dir).select("issue_id", "issue_key")
-    return cohort.closed_in_period(issues, tables.status_rows(spark, tables_dir), as_of)
+    return cohort.closed_in_period(issues, tables.status_rows(spark, tables_dir), as_of).select("issue_id", "issue_key")
 
 
 def oldest_issues(spark: SparkSession, tables_dir: str, n: int = st.RESULT_CAP) -> DataFrame:
@@ -567,7 +567,7 @@ def stream_changelog_ingest(spark: SparkSession, tables_dir: str, state_dir: str
     )
 
 
-def current_report(classes: DataFrame, overrides: DataFrame | None):
+def _current_report(classes: DataFrame, overrides: DataFrame | None):
     """Build the report over a current-issues table, ordered by key, time and changelog position."""
 
     def build(current: DataFrame) -> DataFrame:
@@ -585,6 +585,6 @@ def stream_status_report(spark: SparkSession, tables_dir: str, state_dir: str |
     """Keep the report current while pages stream in; return the newest committed report."""
     base = state_dir or runtime.scratch_path(spark, "report-stream")
     _land_runs_in_order(spark, tables_dir, f"{base}/landed")
-    build = current_report(tables.status_classes(spark, tables_dir), tables.day_overrides(spark, tables_dir))
+    build = _current_report(tables.status_classes(spark, tables_dir), tables.day_overrides(spark, tables_dir))
     changelog_stream.run_changelog_stream(spark, f"{base}/landed", f"{base}/state", report_fn=build)
     return changelog_stream.read_current_report(spark, f"{base}/state")
