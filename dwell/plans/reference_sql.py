@@ -1,6 +1,9 @@
 """DuckDB statements that state what some jobs return, used to test them.
 
-Each statement reads the staged tables as views under their own names.
+Each statement reads the staged tables as views under their own names
+(``status_rows``, ``created_rows``, ``day_overrides``, ``status_classes``,
+``issue_index``). Business time is computed day by day here, independently of
+the closed form the library uses.
 """
 
 from __future__ import annotations
@@ -11,3 +14,293 @@ from importlib import resources
 def load(name: str) -> str:
     """Text of the statement ``<name>.sql`` stored beside the jobs."""
     return resources.files("dwell.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+_NUMBERED = """
+distinct_rows AS (SELECT DISTINCT * FROM status_rows),
+numbered AS (
+  SELECT row_number() OVER (ORDER BY issue_key ASC NULLS LAST, stop_time ASC NULLS LAST,
+           jira_login ASC NULLS LAST, person_name ASC NULLS LAST,
+           from_status ASC NULLS LAST, to_status ASC NULLS LAST) AS id, *,
+         date_trunc('second', stop_time + INTERVAL 500 MILLISECOND) AS stop_r
+  FROM distinct_rows)"""
+
+_STAYS = _NUMBERED + """,
+creates AS (SELECT issue_key, min(create_date) AS create_date FROM created_rows GROUP BY issue_key),
+prev AS (
+  SELECT n.*, c.create_date,
+         lag(n.stop_r) OVER (PARTITION BY n.issue_key ORDER BY n.id) AS prev_stop,
+         lag(n.id) OVER (PARTITION BY n.issue_key ORDER BY n.id) AS prev_id,
+         lag(n.stop_r) OVER (ORDER BY n.id) AS prev_stop_global
+  FROM numbered n LEFT JOIN creates c ON c.issue_key = n.issue_key),
+stays AS (
+  SELECT id, issue_key, jira_login, person_name, from_status, to_status, stop_r AS stop_time, create_date,
+         CASE WHEN prev_id IS NOT NULL THEN prev_stop END AS previous_stop,
+         CASE WHEN from_status = 'Новая' AND to_status = 'Новая' THEN 'self'
+              WHEN from_status = 'Новая' AND to_status IS NOT NULL THEN 'created'
+              WHEN prev_id IS NOT NULL THEN 'previous' ELSE 'first' END AS start_rule,
+         CASE WHEN from_status = 'Новая' AND to_status = 'Новая' THEN stop_r
+              WHEN from_status = 'Новая' AND to_status IS NOT NULL THEN create_date
+              WHEN prev_id IS NOT NULL THEN prev_stop
+              ELSE create_date END AS start_time,
+         CASE WHEN from_status = 'Новая' AND to_status = 'Новая' THEN stop_r
+              WHEN from_status = 'Новая' AND to_status IS NOT NULL THEN create_date
+              ELSE prev_stop_global END AS start_global
+  FROM prev)"""
+
+_CALENDAR = """
+overrides AS (
+  SELECT day, bool_or(is_working) AS is_working FROM day_overrides
+  WHERE is_working IS NOT NULL GROUP BY day)"""
+
+_MEASURED = _STAYS + "," + _CALENDAR + """,
+span_days AS (
+  SELECT s.id, CAST(g.d AS DATE) AS d
+  FROM stays s, LATERAL (SELECT unnest(generate_series(CAST(s.start_time AS DATE),
+                                                       CAST(s.stop_time AS DATE), INTERVAL 1 DAY)) AS d) g
+  WHERE s.start_time IS NOT NULL AND s.stop_time IS NOT NULL
+    AND CAST(s.start_time AS DATE) <= CAST(s.stop_time AS DATE)),
+working AS (
+  SELECT sd.id, sd.d FROM span_days sd LEFT JOIN overrides o ON o.day = sd.d
+  WHERE coalesce(o.is_working, isodow(sd.d) < 6)),
+per_stay AS (SELECT id, count(*) AS n, min(d) AS first_d, max(d) AS last_d FROM working GROUP BY id),
+trims AS (
+  SELECT s.*, p.n, p.first_d, p.last_d,
+    CASE WHEN p.first_d = CAST(s.start_time AS DATE)
+         THEN least(greatest(CAST(epoch(s.start_time - CAST(CAST(s.start_time AS DATE) AS TIMESTAMP)) AS BIGINT) - 32400, 0), 32400)
+         ELSE 0 END AS head_seconds,
+    CASE WHEN p.last_d = CAST(s.stop_time AS DATE)
+         THEN 32400 - least(greatest(CAST(epoch(s.stop_time - CAST(CAST(s.stop_time AS DATE) AS TIMESTAMP)) AS BIGINT) - 32400, 0), 32400)
+         ELSE 0 END AS tail_seconds
+  FROM stays s LEFT JOIN per_stay p ON p.id = s.id),
+measured AS (
+  SELECT *,
+    CAST(CASE WHEN start_time IS NULL OR stop_time IS NULL OR n IS NULL THEN 0
+              ELSE 32400 * n - head_seconds - tail_seconds END AS BIGINT) AS business_seconds,
+    CAST(epoch(stop_time) - epoch(start_time) AS BIGINT) AS elapsed_seconds
+  FROM trims)"""
+
+_REPORT_ROWS = _MEASURED + """,
+report_rows AS (
+  SELECT m.id, m.issue_key, m.person_name, m.start_time, m.stop_time,
+         m.from_status || ' - ' || m.to_status AS status,
+         CASE WHEN m.from_status = 'Выполнено' AND m.to_status = 'Возвращено' THEN '1' ELSE '0' END AS return_check,
+         CASE WHEN m.to_status = 'Закрыто' THEN CAST(m.stop_time AS DATE) END AS close_date,
+         m.business_seconds AS wrk_t_minstr, m.elapsed_seconds AS wrk_t_all
+  FROM measured m),
+classified AS (
+  SELECT r.*, c.minstr_stat, c.work_stat FROM report_rows r JOIN status_classes c ON c.status = r.status)"""
+
+TRANSITION_ID = f"WITH {_NUMBERED} SELECT id, issue_key, stop_time, jira_login, person_name, from_status, to_status FROM numbered"
+
+DEDUPE_TRANSITIONS = "SELECT DISTINCT * FROM status_rows"
+
+EARLIEST_CREATES = "SELECT issue_key, min(create_date) AS create_date FROM created_rows GROUP BY issue_key"
+
+STATUS_INTERVALS = f"""WITH {_STAYS}
+SELECT id, issue_key, jira_login, person_name, start_time, stop_time, from_status, to_status FROM stays"""
+
+PREVIOUS_TRANSITION = f"WITH {_STAYS} SELECT id, issue_key, previous_stop FROM stays"
+
+JOIN_CREATE_DATE = f"WITH {_STAYS} SELECT id, issue_key, create_date FROM stays"
+
+INTERVAL_START = f"WITH {_STAYS} SELECT id, start_rule, start_time FROM stays"
+
+ELAPSED_TIME = f"WITH {_STAYS} SELECT id, CAST(epoch(stop_time) - epoch(start_time) AS BIGINT) AS elapsed_seconds FROM stays"
+
+SCOPE_START_DIFFERENCES = f"""WITH {_STAYS}
+SELECT id, issue_key, start_time AS start_issue, start_global FROM stays
+WHERE start_time IS DISTINCT FROM start_global"""
+
+BUSINESS_TIME = f"WITH {_MEASURED} SELECT id, business_seconds FROM measured"
+
+WORKING_DAY_COUNT = f"WITH {_MEASURED} SELECT id, CAST(coalesce(n, 0) AS BIGINT) AS n_working_days FROM measured"
+
+WORKING_DAY_BOUNDS = f"WITH {_MEASURED} SELECT id, first_d AS first_day, last_d AS last_day FROM measured"
+
+HEAD_TRIM = f"""WITH {_MEASURED}, heads AS (
+  SELECT s.id,
+    CASE WHEN s.start_time IS NOT NULL AND s.stop_time IS NOT NULL
+              AND CAST(s.start_time AS DATE) <= CAST(s.stop_time AS DATE)
+              AND coalesce(o.is_working, isodow(CAST(s.start_time AS DATE)) < 6)
+         THEN least(greatest(CAST(epoch(s.start_time - CAST(CAST(s.start_time AS DATE) AS TIMESTAMP)) AS BIGINT) - 32400, 0), 32400)
+         ELSE 0 END AS head_seconds
+  FROM stays s LEFT JOIN overrides o ON o.day = CAST(s.start_time AS DATE))
+SELECT id, CAST(head_seconds AS BIGINT) AS head_seconds FROM heads"""
+
+TAIL_TRIM = f"""WITH {_MEASURED}, tails AS (
+  SELECT s.id,
+    CASE WHEN s.start_time IS NOT NULL AND s.stop_time IS NOT NULL
+              AND CAST(s.start_time AS DATE) <= CAST(s.stop_time AS DATE)
+              AND coalesce(o.is_working, isodow(CAST(s.stop_time AS DATE)) < 6)
+         THEN 32400 - least(greatest(CAST(epoch(s.stop_time - CAST(CAST(s.stop_time AS DATE) AS TIMESTAMP)) AS BIGINT) - 32400, 0), 32400)
+         ELSE 0 END AS tail_seconds
+  FROM stays s LEFT JOIN overrides o ON o.day = CAST(s.stop_time AS DATE))
+SELECT id, CAST(tail_seconds AS BIGINT) AS tail_seconds FROM tails"""
+
+REPORT_COLUMNS = f"""WITH {_REPORT_ROWS}
+SELECT id, issue_key, person_name, strftime(start_time, '%Y-%m-%d %H:%M:%S') AS start_time, status,
+       strftime(stop_time, '%Y-%m-%d %H:%M:%S') AS stop_time, return_check, close_date, wrk_t_minstr, wrk_t_all
+FROM report_rows"""
+
+STATUS_TIME_REPORT_GLOBAL = (
+    "WITH "
+    + _REPORT_ROWS.replace(
+        "WHEN prev_id IS NOT NULL THEN prev_stop\n              ELSE create_date END AS start_time",
+        "ELSE prev_stop_global END AS start_time",
+    )
+    + """
+SELECT id, issue_key, person_name, strftime(start_time, '%Y-%m-%d %H:%M:%S') AS start_time, status,
+       strftime(stop_time, '%Y-%m-%d %H:%M:%S') AS stop_time, return_check, close_date, wrk_t_minstr,
+       minstr_stat, wrk_t_all, work_stat
+FROM classified"""
+)
+
+ISSUE_STATUS_TOTALS = f"""WITH {_MEASURED}
+SELECT issue_key, from_status, count(*) AS n_stays, CAST(sum(business_seconds) AS BIGINT) AS business_seconds,
+       CAST(sum(elapsed_seconds) AS BIGINT) AS elapsed_seconds
+FROM measured GROUP BY issue_key, from_status"""
+
+PERSON_MONTH_TOTALS = f"""WITH {_REPORT_ROWS}
+SELECT person_name, CAST(date_trunc('month', stop_time) AS DATE) AS month, count(*) AS n_rows,
+       CAST(sum(CASE WHEN return_check = '1' THEN 1 ELSE 0 END) AS BIGINT) AS n_returns,
+       CAST(sum(wrk_t_minstr) AS BIGINT) AS business_seconds, CAST(sum(wrk_t_all) AS BIGINT) AS elapsed_seconds
+FROM classified GROUP BY ALL"""
+
+STATUS_CLASS_TOTALS = f"""WITH {_REPORT_ROWS}
+SELECT CAST(date_trunc('month', stop_time) AS DATE) AS month, minstr_stat, work_stat, count(*) AS n_rows,
+       CAST(sum(wrk_t_minstr) AS BIGINT) AS business_seconds, CAST(sum(wrk_t_all) AS BIGINT) AS elapsed_seconds
+FROM classified GROUP BY ALL"""
+
+REVERSED_STAYS = f"""WITH {_MEASURED}
+SELECT id, issue_key, start_time, stop_time, elapsed_seconds, business_seconds FROM measured
+WHERE start_time IS NOT NULL AND stop_time IS NOT NULL AND stop_time < start_time"""
+
+UNMAPPED_STATUS_LABELS = """
+WITH labelled AS (SELECT DISTINCT * FROM status_rows)
+SELECT from_status || ' - ' || to_status AS status, count(*) AS n_rows, count(DISTINCT issue_key) AS n_issues
+FROM labelled l
+WHERE from_status || ' - ' || to_status IS NULL
+   OR NOT EXISTS (SELECT 1 FROM status_classes c WHERE c.status = l.from_status || ' - ' || l.to_status)
+GROUP BY 1"""
+
+CONFLICTING_CREATES = """
+SELECT issue_key, count(*) AS n_rows, count(DISTINCT create_date) AS n_distinct,
+       min(create_date) AS earliest, max(create_date) AS latest
+FROM created_rows GROUP BY issue_key HAVING count(DISTINCT create_date) >= 2"""
+
+TRANSITIONS_WITHOUT_CREATES = """
+SELECT s.issue_key, count(*) AS n_rows,
+       bool_or(EXISTS (SELECT 1 FROM created_rows c WHERE c.issue_key = s.issue_key)) AS has_key_row
+FROM status_rows s
+WHERE NOT EXISTS (SELECT 1 FROM created_rows c WHERE c.issue_key = s.issue_key AND c.create_date IS NOT NULL)
+GROUP BY s.issue_key"""
+
+CALENDAR_OVERRIDES = f"WITH {_CALENDAR} SELECT day, is_working FROM overrides"
+
+OVERRIDE_DEFAULT = """
+SELECT DISTINCT day, is_working, coalesce(is_working, isodow(day) < 6) AS effective FROM day_overrides"""
+
+_DATES = """
+dates AS (SELECT DISTINCT CAST(date_trunc('second', stop_time + INTERVAL 500 MILLISECOND) AS DATE) AS day
+          FROM status_rows WHERE stop_time IS NOT NULL)"""
+
+IS_WORKING_DAY = f"""WITH {_DATES}, {_CALENDAR}
+SELECT d.day, coalesce(o.is_working, isodow(d.day) < 6) AS is_working FROM dates d LEFT JOIN overrides o ON o.day = d.day"""
+
+JOIN_OVERRIDES = f"""WITH {_DATES}, {_CALENDAR}
+SELECT d.day, o.is_working FROM dates d LEFT JOIN overrides o ON o.day = d.day"""
+
+ISO_WEEKDAY = f"""WITH {_DATES}
+SELECT day, CAST(isodow(day) AS INTEGER) AS iso_weekday, isodow(day) >= 6 AS is_weekend FROM dates"""
+
+ROUND_TO_SECOND = """
+SELECT issue_key, stop_time, date_trunc('second', stop_time + INTERVAL 500 MILLISECOND) AS rounded FROM status_rows"""
+
+CLOSE_DATE = """
+SELECT issue_key, stop_time, to_status,
+       CASE WHEN to_status = 'Закрыто' THEN CAST(date_trunc('second', stop_time + INTERVAL 500 MILLISECOND) AS DATE) END AS close_date
+FROM status_rows"""
+
+RETURN_FLAG = """
+SELECT issue_key, stop_time, from_status, to_status,
+       CASE WHEN from_status = 'Выполнено' AND to_status = 'Возвращено' THEN '1' ELSE '0' END AS return_check
+FROM status_rows"""
+
+TRANSITION_LABEL = "SELECT issue_key, stop_time, from_status || ' - ' || to_status AS status FROM status_rows"
+
+FILTER_PROJECTS = "SELECT issue_id, issue_key, project FROM issue_index WHERE project IN ('SUPP', 'MPDOM')"
+
+FILTER_ISSUE_TYPE = """
+SELECT issue_id, issue_key, issuetype FROM issue_index WHERE issuetype IS NULL OR issuetype <> 'Sub-task'"""
+
+FILTER_SAVED = """
+SELECT issue_id, issue_key FROM issue_index WHERE NOT coalesce(list_contains(labels, 'тест'), false)"""
+
+CLOSED_IN_PERIOD = """
+SELECT issue_id, issue_key FROM issue_index i
+WHERE EXISTS (SELECT 1 FROM status_rows s WHERE s.issue_key = i.issue_key AND s.to_status = 'Закрыто'
+              AND s.stop_time >= TIMESTAMP '2026-02-01' AND s.stop_time < TIMESTAMP '2026-03-01')"""
+
+MONTHLY_COHORT = """
+WITH picked AS (
+  SELECT issue_key, issue_id, created FROM issue_index i
+  WHERE project IN ('SUPP', 'MPDOM') AND (issuetype IS NULL OR issuetype <> 'Sub-task')
+    AND NOT coalesce(list_contains(labels, 'тест'), false)
+    AND EXISTS (SELECT 1 FROM status_rows s WHERE s.issue_key = i.issue_key AND s.to_status = 'Закрыто'
+                AND s.stop_time >= TIMESTAMP '2026-02-01' AND s.stop_time < TIMESTAMP '2026-03-01'))
+SELECT issue_key, issue_id, created FROM picked
+ORDER BY created ASC NULLS LAST, issue_key ASC NULLS LAST, issue_id LIMIT 200000"""
+
+OLDEST_ISSUES = """
+SELECT row_number() OVER (ORDER BY created ASC NULLS LAST, issue_key ASC NULLS LAST, issue_id) AS rank, issue_key, created
+FROM issue_index QUALIFY rank <= 200000"""
+
+#: Job name -> statement, for the tests.
+BY_JOB = {
+    "status_time_report": None,
+    "status_time_report_global": STATUS_TIME_REPORT_GLOBAL,
+    "transition_id": TRANSITION_ID,
+    "dedupe_transitions": DEDUPE_TRANSITIONS,
+    "earliest_creates": EARLIEST_CREATES,
+    "status_intervals": STATUS_INTERVALS,
+    "previous_transition": PREVIOUS_TRANSITION,
+    "join_create_date": JOIN_CREATE_DATE,
+    "interval_start": INTERVAL_START,
+    "elapsed_time": ELAPSED_TIME,
+    "scope_start_differences": SCOPE_START_DIFFERENCES,
+    "business_time": BUSINESS_TIME,
+    "working_day_count": WORKING_DAY_COUNT,
+    "working_day_bounds": WORKING_DAY_BOUNDS,
+    "head_trim": HEAD_TRIM,
+    "tail_trim": TAIL_TRIM,
+    "report_columns": REPORT_COLUMNS,
+    "issue_status_totals": ISSUE_STATUS_TOTALS,
+    "person_month_totals": PERSON_MONTH_TOTALS,
+    "status_class_totals": STATUS_CLASS_TOTALS,
+    "reversed_stays": REVERSED_STAYS,
+    "unmapped_status_labels": UNMAPPED_STATUS_LABELS,
+    "conflicting_creates": CONFLICTING_CREATES,
+    "transitions_without_creates": TRANSITIONS_WITHOUT_CREATES,
+    "calendar_overrides": CALENDAR_OVERRIDES,
+    "override_default": OVERRIDE_DEFAULT,
+    "is_working_day": IS_WORKING_DAY,
+    "join_overrides": JOIN_OVERRIDES,
+    "iso_weekday": ISO_WEEKDAY,
+    "round_to_second": ROUND_TO_SECOND,
+    "close_date": CLOSE_DATE,
+    "return_flag": RETURN_FLAG,
+    "transition_label": TRANSITION_LABEL,
+    "filter_projects": FILTER_PROJECTS,
+    "filter_issue_type": FILTER_ISSUE_TYPE,
+    "filter_saved": FILTER_SAVED,
+    "closed_in_period": CLOSED_IN_PERIOD,
+    "monthly_cohort": MONTHLY_COHORT,
+    "oldest_issues": OLDEST_ISSUES,
+}
+
+
+def statement(job: str) -> str:
+    """The statement that states what ``job`` returns."""
+    sql = BY_JOB[job]
+    return load(job) if sql is None else sql
