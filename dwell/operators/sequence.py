@@ -287,9 +287,8 @@ def number_transitions(
         "_end_cd_us", "_n_t", "_lt_key", "_lt_us",
     )
     carries = _resolve_carries(summaries)
-    rows = stored.filter(F.col("_kind") == _KIND_TRANSITION).join(
-        runtime.bounded_broadcast(carries), "_pid", "left"
-    )
+    # One carry row per sorted partition: the partition count bounds its size.
+    rows = stored.filter(F.col("_kind") == _KIND_TRANSITION).join(F.broadcast(carries), "_pid", "left")
 
     carried_hdr = F.col("_carry_hdr")
     create_us = (
@@ -396,7 +395,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
         .select("_pid", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     )
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    out = stored.join(runtime.bounded_broadcast(offsets), "_pid").withColumn(
+    out = stored.join(F.broadcast(offsets), "_pid").withColumn(
         name, F.col("_offset") + local + 1
     )
     return out.drop("_pid", "_mono", "_offset")

@@ -88,7 +88,13 @@ class WorkCalendar:
             ).alias("delta"),
         )
         w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-        table = dense.select("day", "delta", F.coalesce(F.sum("delta").over(w), F.lit(0)).cast("long").alias("corr"))
+        table = dense.select(
+            F.col("day").alias("_cal_day"),
+            F.col("delta").alias("_cal_delta"),
+            F.coalesce(F.sum("delta").over(w), F.lit(0)).cast("long").alias("_cal_corr"),
+        )
+        # Written once, so every lookup reads the finished table instead of recomputing it.
+        table = runtime.write_and_reload(table, "calendar")
         self.table = F.broadcast(table) if span <= BROADCAST_MAX_DAYS else table
 
     def annotate(self, df: DataFrame, date_col: str, prefix: str) -> DataFrame:
@@ -99,16 +105,15 @@ class WorkCalendar:
             return df.withColumn(f"{prefix}_working", F.when(d.isNotNull(), wk)).withColumn(
                 f"{prefix}_before", weekdays_before(d)
             )
-        key = f"_{prefix}_cal_day"
+        key = f"_{prefix}_cal_key"
         clamped = F.least(F.greatest(d, F.lit(self.lo)), F.lit(self.hi))
-        cal = self.table.select(F.col("day").alias(key), F.col("delta").alias(f"_{prefix}_delta"), F.col("corr").alias(f"_{prefix}_corr"))
-        joined = df.withColumn(key, clamped).join(cal, key, "left")
+        joined = df.withColumn(key, clamped).join(self.table, F.col(key) == F.col("_cal_day"), "left")
         in_span = (d >= F.lit(self.lo)) & (d <= F.lit(self.hi))
-        delta = F.when(in_span, F.col(f"_{prefix}_delta")).otherwise(F.lit(0))
+        delta = F.when(in_span, F.col("_cal_delta")).otherwise(F.lit(0))
         working = F.when(d.isNotNull(), (wk.cast("int") + delta) == 1)
-        before = weekdays_before(d) + F.col(f"_{prefix}_corr")
+        before = weekdays_before(d) + F.col("_cal_corr")
         return joined.withColumn(f"{prefix}_working", working).withColumn(f"{prefix}_before", before).drop(
-            key, f"_{prefix}_delta", f"_{prefix}_corr"
+            key, "_cal_day", "_cal_delta", "_cal_corr"
         )
 
     def clamp_of_day(self, t: Column) -> Column:

@@ -469,7 +469,7 @@ def monthly_cohort(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAUL
 
 def cohort_issue_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per cohort issue: time worked and elapsed, returns and last close date."""
-    keys = monthly_cohort(spark, tables_dir, as_of).select("issue_key")
+    keys = runtime.bounded_broadcast(monthly_cohort(spark, tables_dir, as_of).select("issue_key"))
     rows = _classified(spark, tables_dir).join(keys, "issue_key", "left_semi")
     return analytics.cohort_issue_summary(rows)
 

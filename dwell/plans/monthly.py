@@ -68,7 +68,8 @@ def monthly_status_report(
     table_path = f"{run}/tables/{table_sinks.monthly_table_name(as_of)}"
 
     def build_report() -> DataFrame:
-        keys = cohort_rows.select("issue_key")
+        # the cohort is capped, so its keys are broadcast and the transitions are not shuffled
+        keys = runtime.bounded_broadcast(cohort_rows.select("issue_key"))
         picked = transitions.join(keys, "issue_key", "left_semi").select(
             "issue_key", "stop_time", "jira_login", "person_name", "from_status", "to_status", *MONTHLY_TIES
         )

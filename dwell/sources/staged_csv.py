@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwell import runtime
 from dwell.functions.timefns import parse_wall_clock, round_to_second
 
 STATUS_SUFFIX = "/status.csv"
@@ -90,7 +91,8 @@ def rejected_staging_files(staged: DataFrame) -> DataFrame:
 def _accepted(staged: DataFrame, kind: str) -> DataFrame:
     lines = checked_lines(staged).filter(F.col("kind") == kind)
     bad_files = lines.filter(F.col("bad")).select("file_name").distinct()
-    return lines.join(bad_files, "file_name", "left_anti")
+    # Files are few next to lines; broadcasting the rejected ones keeps a large file spread out.
+    return lines.join(runtime.bounded_broadcast(bad_files), "file_name", "left_anti")
 
 
 def scan_status_csv(staged: DataFrame) -> DataFrame:
