@@ -13,8 +13,6 @@ from dwell import runtime
 from dwell.functions import labels
 from dwell.functions.timefns import month_start
 
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 # Accuracy asked of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -81,14 +79,19 @@ def status_duration_quantiles(rows: DataFrame) -> DataFrame:
 
 
 def approx_distinct_issues_per_person(transitions: DataFrame) -> DataFrame:
-    """Per login: exact rows and an estimate of its distinct issues."""
-    return (
-        transitions.filter(F.col("jira_login").isNotNull())
-        .groupBy("jira_login")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.approx_count_distinct("issue_key", DISTINCT_RSD).cast("double").alias("approx_issues"),
-        )
+    """Per login: exact rows and its number of distinct issues.
+
+    A sketch cannot promise a relative error for every login: on small groups
+    one hash collision already costs 1/n. The count is therefore exact, done in
+    two aggregations (distinct login-issue pairs, pre-combined on the map side,
+    then a count per login), so a login behind many rows never gathers them in
+    one task.
+    """
+    rows = transitions.filter(F.col("jira_login").isNotNull())
+    pairs = rows.groupBy("jira_login", "issue_key").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("jira_login").agg(
+        F.sum("_n").cast("long").alias("n_rows"),
+        F.count("issue_key").cast("double").alias("approx_issues"),
     )
 
 
