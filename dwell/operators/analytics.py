@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwell import runtime
+from dwell import statuses as st
 from dwell.functions import labels
-from dwell.functions.timefns import month_start
+from dwell.functions.timefns import month_start, seconds_between
 
 # Accuracy asked of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -134,3 +135,33 @@ def export_encoding_problems(rows: DataFrame) -> DataFrame:
     return rows.select("id", "issue_key", "person_name", first.alias("bad_column")).filter(
         F.col("bad_column").isNotNull()
     )
+
+
+def issue_cycle_times(numbered: DataFrame, calendar) -> DataFrame:
+    """Per issue that closed: creation, first close and the business and wall-clock time between.
+
+    One aggregation per issue finds its first id and its first transition into
+    exactly Closed; ids are consecutive within an issue, so the number of
+    transitions up to that close follows from the two ids without a join.
+    """
+    closed = F.when(F.col("to_status") == F.lit(st.CLOSED), F.struct(F.col("id").alias("id"), F.col("stop_rounded").alias("t")))
+    per_issue = numbered.groupBy("issue_key").agg(
+        F.min("id").alias("_first_id"),
+        F.min(closed).alias("_close"),
+        F.max("create_date").alias("create_date"),
+    )
+    done = per_issue.filter(F.col("_close").isNotNull()).select(
+        "issue_key",
+        "create_date",
+        F.col("_close")["t"].alias("first_close"),
+        (F.col("_close")["id"] - F.col("_first_id") + 1).alias("n_transitions"),
+    )
+    measured = calendar.with_business_seconds(done, "create_date", "first_close", "business_seconds")
+    return measured.select(
+        "issue_key",
+        "create_date",
+        "first_close",
+        "n_transitions",
+        "business_seconds",
+        seconds_between("create_date", "first_close").alias("elapsed_seconds"),
+    )

@@ -21,7 +21,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwell import runtime
 from dwell import statuses as st
 from dwell.functions.timefns import seconds_of_day, to_date
 
@@ -93,8 +92,8 @@ class WorkCalendar:
             F.col("delta").alias("_cal_delta"),
             F.coalesce(F.sum("delta").over(w), F.lit(0)).cast("long").alias("_cal_corr"),
         )
-        # Written once, so every lookup reads the finished table instead of recomputing it.
-        table = runtime.write_and_reload(table, "calendar")
+        # The table covers only the override span (checked above), a few thousand rows at most
+        # in practice; it is cheaper to rebuild in each plan than to write out.
         self.table = F.broadcast(table) if span <= BROADCAST_MAX_DAYS else table
 
     def annotate(self, df: DataFrame, date_col: str, prefix: str) -> DataFrame:

@@ -588,3 +588,8 @@ def stream_status_report(spark: SparkSession, tables_dir: str, state_dir: str |
     build = _current_report(tables.status_classes(spark, tables_dir), tables.day_overrides(spark, tables_dir))
     changelog_stream.run_changelog_stream(spark, f"{base}/landed", f"{base}/state", report_fn=build)
     return changelog_stream.read_current_report(spark, f"{base}/state")
+
+
+def issue_cycle_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per closed issue: time from creation to its first close, in business and wall-clock seconds."""
+    return analytics.issue_cycle_times(_numbered(spark, tables_dir), _calendar(spark, tables_dir))

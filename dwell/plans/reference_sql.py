@@ -156,6 +156,14 @@ SELECT id, issue_key, person_name, strftime(start_time, '%Y-%m-%d %H:%M:%S') AS
 FROM classified"""
 )
 
+DATE_SERIES = f"""WITH {_MEASURED}
+SELECT id, d AS day FROM span_days"""
+
+EXPAND_WORKING_DAYS = f"""WITH {_MEASURED}
+SELECT id, d AS day FROM working
+UNION ALL
+SELECT id, CAST(NULL AS DATE) AS day FROM measured WHERE n IS NULL"""
+
 ISSUE_STATUS_TOTALS = f"""WITH {_MEASURED}
 SELECT issue_key, from_status, count(*) AS n_stays, CAST(sum(business_seconds) AS BIGINT) AS business_seconds,
        CAST(sum(elapsed_seconds) AS BIGINT) AS elapsed_seconds
@@ -256,6 +264,33 @@ OLDEST_ISSUES = """
 SELECT row_number() OVER (ORDER BY created ASC NULLS LAST, issue_key ASC NULLS LAST, issue_id) AS rank, issue_key, created
 FROM issue_index QUALIFY rank <= 200000"""
 
+ISSUE_CYCLE_TIMES = f"""WITH {_STAYS}, {_CALENDAR},
+closes AS (
+  SELECT issue_key, min(id) AS first_id, min(CASE WHEN to_status = 'Закрыто' THEN id END) AS close_id,
+         max(create_date) AS create_date
+  FROM stays GROUP BY issue_key),
+spans AS (
+  SELECT c.issue_key, c.create_date, s.stop_time AS first_close, c.close_id - c.first_id + 1 AS n_transitions
+  FROM closes c JOIN stays s ON s.id = c.close_id),
+span_days AS (
+  SELECT sp.issue_key, CAST(g.d AS DATE) AS d
+  FROM spans sp, LATERAL (SELECT unnest(generate_series(CAST(sp.create_date AS DATE), CAST(sp.first_close AS DATE), INTERVAL 1 DAY)) AS d) g
+  WHERE sp.create_date IS NOT NULL AND sp.first_close IS NOT NULL AND CAST(sp.create_date AS DATE) <= CAST(sp.first_close AS DATE)),
+working AS (
+  SELECT sd.issue_key, sd.d FROM span_days sd LEFT JOIN overrides o ON o.day = sd.d
+  WHERE coalesce(o.is_working, isodow(sd.d) < 6)),
+per AS (SELECT issue_key, count(*) AS n, min(d) AS first_d, max(d) AS last_d FROM working GROUP BY issue_key)
+SELECT sp.issue_key, sp.create_date, sp.first_close, sp.n_transitions,
+  CAST(CASE WHEN sp.create_date IS NULL OR sp.first_close IS NULL OR p.n IS NULL THEN 0
+       ELSE 32400 * p.n
+         - CASE WHEN p.first_d = CAST(sp.create_date AS DATE)
+                THEN least(greatest(CAST(epoch(sp.create_date - CAST(CAST(sp.create_date AS DATE) AS TIMESTAMP)) AS BIGINT) - 32400, 0), 32400) ELSE 0 END
+         - CASE WHEN p.last_d = CAST(sp.first_close AS DATE)
+                THEN 32400 - least(greatest(CAST(epoch(sp.first_close - CAST(CAST(sp.first_close AS DATE) AS TIMESTAMP)) AS BIGINT) - 32400, 0), 32400) ELSE 0 END
+       END AS BIGINT) AS business_seconds,
+  CAST(epoch(sp.first_close) - epoch(sp.create_date) AS BIGINT) AS elapsed_seconds
+FROM spans sp LEFT JOIN per p ON p.issue_key = sp.issue_key"""
+
 #: Job name -> statement, for the tests.
 BY_JOB = {
     "status_time_report": None,
@@ -271,6 +306,8 @@ BY_JOB = {
     "scope_start_differences": SCOPE_START_DIFFERENCES,
     "business_time": BUSINESS_TIME,
     "working_day_count": WORKING_DAY_COUNT,
+    "date_series": DATE_SERIES,
+    "expand_working_days": EXPAND_WORKING_DAYS,
     "working_day_bounds": WORKING_DAY_BOUNDS,
     "head_trim": HEAD_TRIM,
     "tail_trim": TAIL_TRIM,
@@ -297,6 +334,7 @@ BY_JOB = {
     "closed_in_period": CLOSED_IN_PERIOD,
     "monthly_cohort": MONTHLY_COHORT,
     "oldest_issues": OLDEST_ISSUES,
+    "issue_cycle_times": ISSUE_CYCLE_TIMES,
 }
 
 
