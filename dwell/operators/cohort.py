@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwell import runtime
 from dwell import statuses as st
 from dwell.operators.sequence import global_rank
 
@@ -82,7 +83,11 @@ def monthly_cohort(
     picked = closed_in_period(picked.select("issue_key", "issue_id", "created"), transitions, as_of)
     if cap is None:
         return picked
-    return oldest_issues(picked, cap, "_rank").drop("_rank")
+    # Written once: the count is then cheap, and the ranking runs only when the cap cuts.
+    stored = runtime.write_and_reload(picked, "cohort")
+    if stored.count() <= cap:
+        return stored
+    return oldest_issues(stored, cap, "_rank").drop("_rank")
 
 
 def monthly_cohorts(

@@ -51,7 +51,8 @@ def monthly_status_report(
     """Run the month before ``as_of`` end to end and return its stored report table.
 
     Steps: quarantine unreadable pages; keep each issue's newest fetched
-    occurrence and flatten its changelog; select the cohort; build and store
+    occurrence (stored, so the bodies are parsed only for these two steps) and
+    flatten its changelog; select the cohort; build and store
     ``full_result_<month>_<yyyy>``; export the Windows-1251 CSV. When report
     text holds characters Windows-1251 lacks, the export writes nothing and
     the blocking rows are stored under ``export_rejected`` instead.
@@ -60,8 +61,10 @@ def monthly_status_report(
     pages = tables.search_pages(spark, tables_dir)
 
     _step(spark, f"{run}/quarantine", lambda: search_pages.quarantine_bad_pages(pages))
-    transitions = _step(spark, f"{run}/transitions", lambda: search_pages.newest_transitions(pages))
-    creates = _step(spark, f"{run}/creates", lambda: search_pages.newest_creates(pages))
+    # the bodies are parsed once more here; later steps read the stored nested rows
+    newest = _step(spark, f"{run}/newest", lambda: search_pages.newest_occurrences(pages))
+    transitions = _step(spark, f"{run}/transitions", lambda: search_pages.occurrence_transitions(newest))
+    creates = _step(spark, f"{run}/creates", lambda: search_pages.occurrence_create_dates(newest))
     issues = tables.issue_index(spark, tables_dir)
     cohort_rows = _step(spark, f"{run}/cohort", lambda: cohort.monthly_cohort(issues, transitions, as_of))
 

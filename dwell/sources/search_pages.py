@@ -222,18 +222,27 @@ def merge_issue_snapshots(pages: DataFrame) -> DataFrame:
     )
 
 
-def newest_transitions(pages: DataFrame) -> DataFrame:
-    """Typed transitions of each key's newest occurrence only."""
-    n = newest_occurrences(pages)
-    h = n.select("page_id", "issue_pos", "issue_key", F.posexplode("issue.changelog.histories").alias("hist_pos", "h"))
+def occurrence_transitions(occurrences: DataFrame) -> DataFrame:
+    """Typed transitions of chosen occurrences (``page_id, issue_pos, issue_key, issue``)."""
+    h = occurrences.select("page_id", "issue_pos", "issue_key", F.posexplode("issue.changelog.histories").alias("hist_pos", "h"))
     items = h.select("*", F.posexplode("h.items").alias("item_pos", "item")).filter(_is_status(F.col("item")))
     return typed_transitions(items)
 
 
+def occurrence_create_dates(occurrences: DataFrame) -> DataFrame:
+    """Creation time of chosen occurrences, wall-clock and rounded."""
+    created = round_to_second(parse_wall_clock(F.col("issue.fields.created")))
+    return occurrences.select("issue_key", created.alias("create_date"))
+
+
+def newest_transitions(pages: DataFrame) -> DataFrame:
+    """Typed transitions of each key's newest occurrence only."""
+    return occurrence_transitions(newest_occurrences(pages))
+
+
 def newest_creates(pages: DataFrame) -> DataFrame:
     """Creation time of each key's newest occurrence, wall-clock and rounded."""
-    n = newest_occurrences(pages)
-    return n.select("issue_key", round_to_second(parse_wall_clock(F.col("issue.fields.created"))).alias("create_date"))
+    return occurrence_create_dates(newest_occurrences(pages))
 
 
 def late_transitions(pages: DataFrame) -> DataFrame:

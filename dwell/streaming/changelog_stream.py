@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwell import runtime, schemas
-from dwell.functions.timefns import parse_wall_clock, round_to_second
 from dwell.sources import search_pages
 
 
@@ -73,14 +72,12 @@ def merge_newest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
 
 def current_transitions(current: DataFrame) -> DataFrame:
     """Typed transitions of the current occurrences, one per status item."""
-    h = current.select("page_id", "issue_pos", "issue_key", F.posexplode("issue.changelog.histories").alias("hist_pos", "h"))
-    items = h.select("*", F.posexplode("h.items").alias("item_pos", "item")).filter(F.col("item.field") == F.lit("status"))
-    return search_pages.typed_transitions(items).drop("issue_pos")
+    return search_pages.occurrence_transitions(current).drop("issue_pos")
 
 
 def current_creates(current: DataFrame) -> DataFrame:
     """Creation time of each current occurrence, wall-clock and rounded."""
-    return current.select("issue_key", round_to_second(parse_wall_clock(F.col("issue.fields.created"))).alias("create_date"))
+    return search_pages.occurrence_create_dates(current)
 
 
 def _upsert(state_dir: str, report_fn: Callable[[DataFrame], DataFrame] | None):
