@@ -262,3 +262,28 @@ def late_transitions(pages: DataFrame) -> DataFrame:
     due_us = F.datediff(due, F.lit("1970-01-01").cast("date")).cast("long") * 86_400_000_000
     late = items.filter(F.col("stop_time").isNotNull() & (F.unix_micros("first_fetched_at") >= due_us))
     return late.select("issue_key", "history_id", "item_pos", "stop_time", "first_fetched_at", stop_month.alias("stop_month"))
+
+
+# A response document ends with a closing brace on its own line; appended
+# pretty-printed documents follow each other at such a line.
+_DOCUMENT_BREAK = r"(?<=\n\})\s*\n(?=\{)"
+
+
+def read_response_files(spark, paths, batch_id: int | None = None) -> DataFrame:
+    """Pages from raw search-response files, as the download appends them.
+
+    A file may hold several pretty-printed responses one after another; each
+    becomes one page. ``page_id`` is built from the file and the position of
+    the document in it; ``fetched_at`` is the file's modification time.
+    """
+    files = spark.read.format("binaryFile").load(paths).select(
+        F.col("path").alias("_file"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.decode(F.col("content"), "UTF-8").alias("_text"),
+    )
+    docs = files.select(
+        "_file", "fetched_at", F.posexplode(F.split(F.trim(F.col("_text")), _DOCUMENT_BREAK)).alias("_pos", "body")
+    )
+    page_id = F.xxhash64(F.col("_file"), F.col("_pos"))
+    batch = F.lit(batch_id).cast("long") if batch_id is not None else F.xxhash64(F.col("_file"))
+    return docs.select(page_id.alias("page_id"), batch.alias("batch_id"), "fetched_at", "body")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dwell import runtime
 from dwell.functions.timefns import parse_wall_clock, round_to_second
+from dwell.operators.sequence import global_rank
 
 STATUS_SUFFIX = "/status.csv"
 CREATED_SUFFIX = "/created.csv"
@@ -124,3 +125,21 @@ def parse_wall_clock_lines(staged: DataFrame) -> DataFrame:
     lines = parse_lines(staged.filter(F.col("file_name").endswith(CREATED_SUFFIX)))
     text = field(1)
     return lines.select("line_id", text.alias("time_text"), parse_wall_clock(text).alias("parsed"))
+
+
+def read_staged_files(spark, paths) -> DataFrame:
+    """Staged CSV files as lines: ``line_id, file_name, line_no, line``.
+
+    Line numbers follow each file's order: lines are ranked by file, block
+    offset and position, then numbered from each file's first rank.
+    """
+    lines = spark.read.text(paths).select(
+        F.col("value").alias("line"),
+        F.input_file_name().alias("file_name"),
+        F.input_file_block_start().alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    ranked = global_rank(lines, [F.col("file_name"), F.col("_block"), F.col("_pos")], "line_id")
+    firsts = ranked.groupBy("file_name").agg(F.min("line_id").alias("_first"))
+    numbered = ranked.join(runtime.bounded_broadcast(firsts), "file_name")
+    return numbered.select("line_id", "file_name", (F.col("line_id") - F.col("_first") + 1).alias("line_no"), "line")

@@ -89,3 +89,15 @@ def test_newest_occurrence_wins(spark):
     assert got == {"SUPP-1": 1, "SUPP-2": 3, "SUPP-3": 1}
     newest = sorted((r["issue_key"], r["hist_pos"]) for r in search_pages.newest_transitions(_pages(spark)).collect())
     assert newest == [("SUPP-1", 1), ("SUPP-1", 2), ("SUPP-1", 2), ("SUPP-2", 0)]
+
+
+def test_appended_response_files_give_one_page_each(spark, tmp_path):
+    # two made-up responses appended to one file, pretty-printed as a download writes them
+    first = json.dumps({"issues": [ISSUE_A]}, ensure_ascii=False, indent=2)
+    second = json.dumps({"issues": [ISSUE_B, ISSUE_C]}, ensure_ascii=False, indent=2)
+    path = tmp_path / "raw.json"
+    path.write_text(first + "\n" + second + "\n", encoding="utf-8")
+    pages = search_pages.read_response_files(spark, str(path))
+    assert pages.count() == 2
+    keys = sorted(r["issue_key"] for r in search_pages.scan_issue_json(pages).collect())
+    assert keys == ["SUPP-1", "SUPP-2", "SUPP-3"]

@@ -48,3 +48,15 @@ def test_created_load_rounds_and_allows_null_time(spark):
 def test_parse_wall_clock_lines(spark):
     got = sorted(tuple(r) for r in staged_csv.parse_wall_clock_lines(_lines(spark)).collect())
     assert got == [(8, "2025-01-04T12:20:15.500+0300", dt.datetime(2025, 1, 4, 12, 20, 15, 500000)), (9, None, None)]
+
+
+def test_staged_files_read_as_numbered_lines(spark, tmp_path):
+    folder = tmp_path / "exp-9"
+    folder.mkdir()
+    status = [line for _, name, _, line in LINES if name == GOOD]
+    (folder / "status.csv").write_text("\n".join(status) + "\n", encoding="utf-8")
+    lines = staged_csv.read_staged_files(spark, str(folder / "status.csv"))
+    got = [(r["line_no"], r["line"]) for r in lines.orderBy("line_no").collect()]
+    assert got == list(enumerate(status, start=1))
+    loaded = staged_csv.scan_status_csv(lines)
+    assert loaded.count() == 3
