@@ -23,6 +23,18 @@ def _seconds(text: str) -> Column:
 TRACKER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?[+-]\d{4}$"
 
 
+def wall_clock(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal. ``F.lit`` of a Python datetime would be a zoned
+    timestamp, read in the machine's zone; text cast to ``TIMESTAMP_NTZ`` is not."""
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -46,12 +58,12 @@ def seconds_between(start, stop) -> Column:
 
 def epoch_seconds(c) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 wall-clock time."""
-    return seconds_between(F.lit(EPOCH), c)
+    return seconds_between(wall_clock(EPOCH), c)
 
 
 def from_epoch_seconds(c) -> Column:
     """Inverse of :func:`epoch_seconds`, giving ``TIMESTAMP_NTZ``."""
-    return F.lit(EPOCH) + _col(c) * _seconds("1")
+    return wall_clock(EPOCH) + _col(c) * _seconds("1")
 
 
 def seconds_of_day(c) -> Column:
@@ -121,4 +133,4 @@ def epoch_micros(c) -> Column:
 
 def from_epoch_micros(c) -> Column:
     """Inverse of :func:`epoch_micros`, giving ``TIMESTAMP_NTZ``."""
-    return F.lit(EPOCH) + _col(c) * _seconds("0.000001")
+    return wall_clock(EPOCH) + _col(c) * _seconds("0.000001")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dwell import runtime
 from dwell import statuses as st
+from dwell.functions.timefns import wall_clock
 from dwell.operators.sequence import global_rank
 
 
@@ -51,8 +52,8 @@ def closed_keys(transitions: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     t = transitions
     hit = (
         (F.col("to_status") == F.lit(st.CLOSED))
-        & (F.col("stop_time") >= F.lit(dt.datetime.combine(lo, dt.time())))
-        & (F.col("stop_time") < F.lit(dt.datetime.combine(hi, dt.time())))
+        & (F.col("stop_time") >= wall_clock(lo))
+        & (F.col("stop_time") < wall_clock(hi))
     )
     return t.filter(hit).select("issue_key").distinct()
 
@@ -105,11 +106,11 @@ def monthly_cohorts(
     over ``(month, created, key)`` applies the cap within each month.
     """
     first, last = min(months), max(months)
-    lo = dt.datetime.combine(first, dt.time())
-    hi = dt.datetime.combine((last.replace(day=28) + dt.timedelta(days=4)).replace(day=1), dt.time())
+    lo = wall_clock(first)
+    hi = wall_clock((last.replace(day=28) + dt.timedelta(days=4)).replace(day=1))
     closes = (
         transitions.filter(
-            (F.col("to_status") == F.lit(st.CLOSED)) & (F.col("stop_time") >= F.lit(lo)) & (F.col("stop_time") < F.lit(hi))
+            (F.col("to_status") == F.lit(st.CLOSED)) & (F.col("stop_time") >= lo) & (F.col("stop_time") < hi)
         )
         .select(F.trunc(F.col("stop_time").cast("date"), "month").alias("report_month"), "issue_key")
         .filter(F.col("report_month").isin(list(months)))

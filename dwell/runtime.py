@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A dimension table is broadcast only when it holds at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
+# A dimension table is broadcast only when it holds at most this many rows
+# (above the 200,000-issue cohort cap, so a capped cohort is always broadcast).
+BROADCAST_MAX_ROWS = 250_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:

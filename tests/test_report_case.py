@@ -89,3 +89,14 @@ def test_report_plan_keeps_python_to_the_numbering_scan(spark):
     assert "windowspecdefinition(issue_key" not in plan
     # the numbering ran once and was written out; the report reads that cut
     assert "FileScan parquet" in plan
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_golden_report_does_not_follow_session_zone(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        transitions, creates, overrides, classes = _inputs(spark)
+        got = sorted(tuple(r) for r in report.status_time_report(transitions, creates, overrides, classes).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == EXPECTED

@@ -119,3 +119,32 @@ def test_windows_1251_check(spark):
     df = spark.createDataFrame([("Жанна «Ё» №5",), ("Agent 😀",), ("名前",), (None,)], "s string")
     got = [r["b"] for r in df.select(labels.not_windows_1251("s").alias("b")).collect()]
     assert got == [False, True, True, False]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata", "UTC"])
+def test_epoch_arithmetic_ignores_session_zone(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.sql(
+            "SELECT explode(array(timestamp_ntz'2023-07-01 12:00:00.25', timestamp_ntz'2023-03-12 02:30:00', timestamp_ntz'1969-07-20 20:17:40')) AS t"
+        )
+        rows = df.select(
+            "t",
+            timefns.from_epoch_micros(timefns.epoch_micros("t")).alias("back"),
+            timefns.from_epoch_seconds(timefns.epoch_seconds(timefns.round_to_second("t"))).alias("back_s"),
+            timefns.epoch_seconds(F.lit("1970-01-02 00:00:00").cast("timestamp_ntz")).alias("day"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert all(r["t"] == r["back"] for r in rows)
+    assert rows[0]["back_s"] == dt.datetime(2023, 7, 1, 12, 0, 0)
+    assert {r["day"] for r in rows} == {86400}
+
+
+def test_wall_clock_literal_is_zone_free(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = spark.range(1).select(timefns.wall_clock(dt.date(2026, 2, 1)).cast("string").alias("s")).first()["s"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == "2026-02-01 00:00:00"
