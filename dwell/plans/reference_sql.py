@@ -291,6 +291,100 @@ SELECT sp.issue_key, sp.create_date, sp.first_close, sp.n_transitions,
   CAST(epoch(sp.first_close) - epoch(sp.create_date) AS BIGINT) AS elapsed_seconds
 FROM spans sp LEFT JOIN per p ON p.issue_key = sp.issue_key"""
 
+_OCCURRENCES = """
+readable AS (
+  SELECT page_id, batch_id, fetched_at, body FROM search_pages
+  WHERE CASE WHEN json_valid(body) THEN json_type(body, '$.issues') = 'ARRAY' ELSE false END),
+occ AS (
+  SELECT r.page_id, r.batch_id, r.fetched_at, CAST(k.i AS INTEGER) AS issue_pos,
+         json_extract(r.body, '$.issues[' || k.i || ']') AS issue
+  FROM readable r, LATERAL (SELECT unnest(range(CAST(json_array_length(r.body, '$.issues') AS BIGINT))) AS i) k)"""
+
+_HISTORIES = _OCCURRENCES + """,
+hist AS (
+  SELECT o.page_id, o.batch_id, o.fetched_at, o.issue_pos, o.issue ->> '$.key' AS issue_key, CAST(k.i AS INTEGER) AS hist_pos,
+         json_extract(o.issue, '$.changelog.histories[' || k.i || ']') AS h
+  FROM occ o, LATERAL (SELECT unnest(range(CAST(coalesce(json_array_length(o.issue, '$.changelog.histories'), 0) AS BIGINT))) AS i) k),
+items AS (
+  SELECT h.*, CAST(k.i AS INTEGER) AS item_pos, json_extract(h.h, '$.items[' || k.i || ']') AS item
+  FROM hist h, LATERAL (SELECT unnest(range(CAST(coalesce(json_array_length(h.h, '$.items'), 0) AS BIGINT))) AS i) k),
+status_items AS (SELECT * FROM items WHERE item ->> '$.field' = 'status')"""
+
+SCAN_ISSUE_JSON = f"""WITH {_OCCURRENCES}
+SELECT page_id, issue_pos, TRY_CAST(issue ->> '$.id' AS BIGINT) AS issue_id, issue ->> '$.key' AS issue_key,
+       issue ->> '$.fields.created' AS created,
+       CAST(CASE WHEN json_type(issue, '$.changelog.histories') = 'ARRAY'
+                 THEN json_array_length(issue, '$.changelog.histories') END AS INTEGER) AS n_histories
+FROM occ"""
+
+EXTRACT_CREATES = f"""WITH {_OCCURRENCES}
+SELECT page_id, issue_pos, issue ->> '$.key' AS issue_key, issue ->> '$.fields.created' AS created FROM occ"""
+
+QUARANTINE_BAD_PAGES = """
+SELECT page_id, batch_id, fetched_at, CAST(length(body) AS BIGINT) AS body_chars FROM search_pages
+WHERE NOT CASE WHEN json_valid(body) THEN coalesce(json_type(body, '$.issues') = 'ARRAY', false) ELSE false END"""
+
+FLATTEN_CHANGELOG = f"""WITH {_HISTORIES},
+counts AS (
+  SELECT page_id, issue_pos, hist_pos, count(*) FILTER (WHERE item ->> '$.field' = 'status') AS n_status
+  FROM items GROUP BY ALL)
+SELECT h.page_id, h.issue_pos, h.hist_pos, h.issue_key, h.h ->> '$.id' AS history_id, h.h ->> '$.created' AS created,
+       h.h ->> '$.author.key' AS author_key, h.h ->> '$.author.displayName' AS author_name,
+       CAST(CASE WHEN json_type(h.h, '$.items') = 'ARRAY' THEN json_array_length(h.h, '$.items') END AS INTEGER) AS n_items,
+       CAST(coalesce(c.n_status, 0) AS INTEGER) AS n_status_items
+FROM hist h LEFT JOIN counts c USING (page_id, issue_pos, hist_pos)"""
+
+JSON_PATH = f"""WITH {_HISTORIES}
+SELECT page_id, issue_pos, hist_pos, h ->> '$.author.key' AS author_key, h ->> '$.author.displayName' AS author_name,
+       CAST(h -> '$.author.active' AS BOOLEAN) AS author_active, h ->> '$.created' AS created
+FROM hist"""
+
+EXTRACT_STATUS_CHANGES = f"""WITH {_HISTORIES}
+SELECT page_id, issue_pos, hist_pos, item_pos, issue_key, h ->> '$.created' AS created,
+       h ->> '$.author.key' AS author_key, h ->> '$.author.displayName' AS author_name,
+       item ->> '$.fromString' AS from_string, item ->> '$.toString' AS to_string
+FROM status_items"""
+
+_WALL_CLOCK = "TRY_CAST(regexp_replace(h ->> '$.created', '[+-][0-9]{{4}}$', '') AS TIMESTAMP)"
+
+CHANGELOG_TO_TABLES = f"""WITH {_HISTORIES}
+SELECT page_id, issue_pos, hist_pos, item_pos, issue_key, {_WALL_CLOCK.format()} AS stop_time,
+       h ->> '$.author.key' AS jira_login, h ->> '$.author.displayName' AS person_name,
+       item ->> '$.fromString' AS from_status, item ->> '$.toString' AS to_status
+FROM status_items"""
+
+MERGE_ISSUE_SNAPSHOTS = f"""WITH {_OCCURRENCES},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY issue ->> '$.key' ORDER BY fetched_at DESC, page_id DESC) AS rk FROM occ),
+newest AS (SELECT * FROM ranked WHERE rk = 1),
+hist_items AS (
+  SELECT n.page_id, n.issue_pos, json_extract(n.issue, '$.changelog.histories[' || k.i || ']') AS h
+  FROM newest n, LATERAL (SELECT unnest(range(CAST(coalesce(json_array_length(n.issue, '$.changelog.histories'), 0) AS BIGINT))) AS i) k),
+status_counts AS (
+  SELECT hi.page_id, hi.issue_pos, count(*) AS n
+  FROM hist_items hi, LATERAL (SELECT unnest(range(CAST(coalesce(json_array_length(hi.h, '$.items'), 0) AS BIGINT))) AS i) k
+  WHERE json_extract(hi.h, '$.items[' || k.i || ']') ->> '$.field' = 'status'
+  GROUP BY ALL)
+SELECT n.issue ->> '$.key' AS issue_key, TRY_CAST(n.issue ->> '$.id' AS BIGINT) AS issue_id, n.page_id, n.batch_id, n.fetched_at,
+       n.issue ->> '$.fields.created' AS created,
+       CAST(CASE WHEN json_type(n.issue, '$.changelog.histories') = 'ARRAY'
+                 THEN json_array_length(n.issue, '$.changelog.histories') END AS INTEGER) AS n_histories,
+       CAST(coalesce(s.n, 0) AS INTEGER) AS n_status_items
+FROM newest n LEFT JOIN status_counts s ON s.page_id = n.page_id AND s.issue_pos = n.issue_pos"""
+
+LATE_TRANSITIONS = f"""WITH {_HISTORIES},
+items_seen AS (
+  SELECT issue_key, h ->> '$.id' AS history_id, item_pos, {_WALL_CLOCK.format()} AS stop_time, fetched_at
+  FROM status_items),
+firsts AS (
+  SELECT issue_key, history_id, item_pos, min(stop_time) AS stop_time, min(fetched_at) AS first_fetched_at
+  FROM items_seen GROUP BY ALL)
+SELECT issue_key, history_id, item_pos, stop_time, first_fetched_at,
+       CAST(date_trunc('month', stop_time) AS DATE) AS stop_month
+FROM firsts
+WHERE stop_time IS NOT NULL
+  AND first_fetched_at >= CAST(CAST(date_trunc('month', stop_time) + INTERVAL 2 MONTH AS DATE) AS TIMESTAMP) AT TIME ZONE 'UTC'"""
+
 #: Job name -> statement, for the tests.
 BY_JOB = {
     "status_time_report": None,
@@ -335,6 +429,15 @@ BY_JOB = {
     "monthly_cohort": MONTHLY_COHORT,
     "oldest_issues": OLDEST_ISSUES,
     "issue_cycle_times": ISSUE_CYCLE_TIMES,
+    "scan_issue_json": SCAN_ISSUE_JSON,
+    "extract_creates": EXTRACT_CREATES,
+    "quarantine_bad_pages": QUARANTINE_BAD_PAGES,
+    "flatten_changelog": FLATTEN_CHANGELOG,
+    "json_path": JSON_PATH,
+    "extract_status_changes": EXTRACT_STATUS_CHANGES,
+    "changelog_to_tables": CHANGELOG_TO_TABLES,
+    "merge_issue_snapshots": MERGE_ISSUE_SNAPSHOTS,
+    "late_transitions": LATE_TRANSITIONS,
 }
 
 

@@ -7,11 +7,12 @@ import math
 
 import duckdb
 
-TABLES = ("status_rows", "created_rows", "day_overrides", "status_classes", "issue_index")
+TABLES = ("status_rows", "created_rows", "day_overrides", "status_classes", "issue_index", "search_pages")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
@@ -25,7 +26,9 @@ def _norm(v):
             return None
         return int(v) if v.is_integer() else round(v, 9)
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat(sep=" ")
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
     return v
