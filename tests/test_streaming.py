@@ -48,3 +48,21 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     expected = search_pages.newest_transitions(pages)
     assert _cols(current) == _cols(expected)
     assert {r["issue_key"]: r["page_id"] for r in changelog_stream.read_current(spark, state).collect()} == {"SUPP-1": 3, "SUPP-2": 2}
+
+
+def test_stream_report_equals_batch_report(spark, data_root):
+    from dwell.operators import report
+    from dwell.plans import jobs
+    from dwell.sources import tables
+
+    path = f"{data_root}/sf0.001"
+    streamed = jobs.stream_status_report(spark, path)
+    pages = tables.search_pages(spark, path)
+    t = search_pages.newest_transitions(pages).select(
+        "issue_key", "stop_time", "jira_login", "person_name", "from_status", "to_status", "hist_pos", "item_pos"
+    )
+    batch = report.status_time_report(
+        t, search_pages.newest_creates(pages), tables.day_overrides(spark, path), tables.status_classes(spark, path),
+        dedupe=False, ties=("hist_pos", "item_pos"),
+    )
+    assert sorted(streamed.collect()) == sorted(batch.collect())
