@@ -60,16 +60,36 @@ def read_current_report(spark: SparkSession, state_dir: str) -> DataFrame | None
     return None if e is None else spark.read.parquet(_version_path(state_dir, "report", e))
 
 
-def merge_newest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Union two sets of occurrences and keep each key's newest one."""
-    cols = ["issue_key", "page_id", "batch_id", "fetched_at", "issue_pos", "issue"]
-    both = incoming.select(*cols) if current is None else current.select(*cols).unionByName(incoming.select(*cols))
-    newest = both.groupBy("issue_key").agg(
+_OCCURRENCE_COLUMNS = ["issue_key", "page_id", "batch_id", "fetched_at", "issue_pos", "issue"]
+
+
+def _newest_per_key(occurrences: DataFrame) -> DataFrame:
+    cols = _OCCURRENCE_COLUMNS
+    newest = occurrences.groupBy("issue_key").agg(
         F.max_by(F.struct(*cols[1:]), F.struct("fetched_at", "page_id")).alias("o")
     )
     return newest.select("issue_key", *[F.col(f"o.{c}").alias(c) for c in cols[1:]])
 
 
+def merge_newest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Upsert ``incoming`` occurrences into ``current``, the newer one per key winning.
+
+    Only the keys of the batch are compared: their current rows are picked by a
+    join with the batch's keys (broadcast when the batch is bounded, as a
+    download run is), merged with the batch, and put back in place of the old
+    rows. The rest of the current table passes through without a shuffle.
+    """
+    cols = _OCCURRENCE_COLUMNS
+    batch = incoming.select(*cols)
+    if current is None:
+        return _newest_per_key(batch)
+    keys = runtime.bounded_broadcast(batch.select("issue_key").distinct())
+    touched = current.select(*cols).join(keys, "issue_key", "left_semi")
+    winners = _newest_per_key(touched.unionByName(batch))
+    kept = current.select(*cols).join(keys, "issue_key", "left_anti")
+    return kept.unionByName(winners)
+
+
 def current_transitions(current: DataFrame) -> DataFrame:
     """Typed transitions of the current occurrences, one per status item."""
     return search_pages.occurrence_transitions(current).drop("issue_pos")
