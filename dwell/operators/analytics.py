@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dwell import runtime
 from dwell import statuses as st
 from dwell.functions import labels
-from dwell.functions.timefns import month_start, seconds_between
+from dwell.functions.timefns import month_start, round_to_second, seconds_between, seconds_of_day, to_date
 
 # Accuracy asked of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -165,3 +165,22 @@ def issue_cycle_times(numbered: DataFrame, calendar) -> DataFrame:
         "business_seconds",
         seconds_between("create_date", "first_close").alias("elapsed_seconds"),
     )
+
+
+def author_hour_profile(transitions: DataFrame, calendar) -> DataFrame:
+    """Per login and hour of day of the rounded stop time: changes, and those inside business hours.
+
+    A change is inside business hours when its date is a working day and its
+    time of day lies in the open part of the day (09:00 to 18:00 by default).
+    One partial aggregation per (login, hour): a busy login pre-combines map-side.
+    """
+    t = transitions.filter(F.col("jira_login").isNotNull() & F.col("stop_time").isNotNull()).select(
+        "jira_login", round_to_second("stop_time").alias("_t")
+    )
+    t = calendar.with_working_flag(t.withColumn("_d", to_date("_t")), "_d", "_working")
+    tod = seconds_of_day(F.col("_t"))
+    inside = F.col("_working") & (tod >= calendar.open_seconds) & (tod < calendar.open_seconds + calendar.length_seconds)
+    return t.groupBy("jira_login", F.hour("_t").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.sum(inside.cast("long")).alias("n_in_business_hours"),
+    )

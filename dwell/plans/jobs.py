@@ -593,3 +593,8 @@ def stream_status_report(spark: SparkSession, tables_dir: str, state_dir: str |
 def issue_cycle_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per closed issue: time from creation to its first close, in business and wall-clock seconds."""
     return analytics.issue_cycle_times(_numbered(spark, tables_dir), _calendar(spark, tables_dir))
+
+
+def author_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author login and hour of day: status changes, and how many fell inside business hours."""
+    return analytics.author_hour_profile(tables.status_rows(spark, tables_dir), _calendar(spark, tables_dir))

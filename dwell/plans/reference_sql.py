@@ -385,6 +385,16 @@ FROM firsts
 WHERE stop_time IS NOT NULL
   AND first_fetched_at >= CAST(CAST(date_trunc('month', stop_time) + INTERVAL 2 MONTH AS DATE) AS TIMESTAMP) AT TIME ZONE 'UTC'"""
 
+AUTHOR_HOUR_PROFILE = f"""WITH {_CALENDAR},
+t AS (
+  SELECT jira_login, date_trunc('second', stop_time + INTERVAL 500 MILLISECOND) AS t FROM status_rows
+  WHERE jira_login IS NOT NULL AND stop_time IS NOT NULL)
+SELECT jira_login, CAST(hour(t.t) AS INTEGER) AS hour, count(*) AS n_changes,
+       CAST(sum(CASE WHEN coalesce(o.is_working, isodow(CAST(t.t AS DATE)) < 6)
+                      AND hour(t.t) BETWEEN 9 AND 17 THEN 1 ELSE 0 END) AS BIGINT) AS n_in_business_hours
+FROM t LEFT JOIN overrides o ON o.day = CAST(t.t AS DATE)
+GROUP BY ALL"""
+
 #: Job name -> statement, for the tests.
 BY_JOB = {
     "status_time_report": None,
@@ -438,6 +448,7 @@ BY_JOB = {
     "changelog_to_tables": CHANGELOG_TO_TABLES,
     "merge_issue_snapshots": MERGE_ISSUE_SNAPSHOTS,
     "late_transitions": LATE_TRANSITIONS,
+    "author_hour_profile": AUTHOR_HOUR_PROFILE,
 }
 
 
