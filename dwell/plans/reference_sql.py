@@ -395,6 +395,59 @@ SELECT jira_login, CAST(hour(t.t) AS INTEGER) AS hour, count(*) AS n_changes,
 FROM t LEFT JOIN overrides o ON o.day = CAST(t.t AS DATE)
 GROUP BY ALL"""
 
+CLASSIFY_TRANSITIONS = f"""WITH {_NUMBERED}
+SELECT n.id, c.status, c.minstr_stat, c.work_stat
+FROM numbered n JOIN status_classes c ON c.status = n.from_status || ' - ' || n.to_status"""
+
+ATTACH_ELAPSED = f"""WITH {_STAYS}
+SELECT id, issue_key, start_time, stop_time, CAST(epoch(stop_time) - epoch(start_time) AS BIGINT) AS elapsed_seconds
+FROM stays"""
+
+_DURATION_TEXT = """CASE WHEN {s} IS NULL THEN NULL ELSE
+  (CASE WHEN {s} < 0 THEN '-' ELSE '' END) ||
+  (CASE WHEN abs({s}) < 36000 THEN '0' ELSE '' END) || CAST(abs({s}) // 3600 AS VARCHAR) || ':' ||
+  lpad(CAST((abs({s}) % 3600) // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(abs({s}) % 60 AS VARCHAR), 2, '0') END"""
+
+FORMAT_DURATION = f"""WITH {_MEASURED}
+SELECT id, {_DURATION_TEXT.format(s="elapsed_seconds")} AS elapsed_text,
+       {_DURATION_TEXT.format(s="business_seconds")} AS business_text
+FROM measured"""
+
+FORMAT_TIMESTAMP = """
+SELECT issue_key, stop_time,
+       strftime(date_trunc('second', stop_time + INTERVAL 500 MILLISECOND), '%Y-%m-%d %H:%M:%S') AS stop_text
+FROM status_rows"""
+
+TO_DATE = """
+SELECT issue_key, stop_time, CAST(date_trunc('second', stop_time + INTERVAL 500 MILLISECOND) AS DATE) AS stop_date
+FROM status_rows"""
+
+SCAN_TABLE = "SELECT issue_key, stop_time, jira_login, person_name, from_status, to_status FROM status_rows"
+
+PREVIOUS_MONTH = f"""WITH {_DATES}
+SELECT day AS as_of, CAST(date_trunc('month', day) - INTERVAL 1 MONTH AS DATE) AS lo,
+       CAST(date_trunc('month', day) AS DATE) AS hi
+FROM dates"""
+
+MONTHLY_TABLE_NAME = f"""WITH {_DATES}
+SELECT day AS as_of,
+       'full_result_' || lower(strftime(CAST(date_trunc('month', day) - INTERVAL 1 MONTH AS DATE), '%B')) || '_' ||
+       strftime(CAST(date_trunc('month', day) - INTERVAL 1 MONTH AS DATE), '%Y') AS table_name
+FROM dates"""
+
+APPROX_DISTINCT_ISSUES_PER_PERSON = """
+SELECT jira_login, count(*) AS n_rows, CAST(count(DISTINCT issue_key) AS DOUBLE) AS approx_issues
+FROM status_rows WHERE jira_login IS NOT NULL GROUP BY jira_login"""
+
+COHORT_ISSUE_SUMMARY = f"""WITH {_REPORT_ROWS},
+cohort AS ({MONTHLY_COHORT})
+SELECT issue_key, count(*) AS n_rows, CAST(sum(wrk_t_minstr) AS BIGINT) AS business_seconds,
+       CAST(sum(wrk_t_all) AS BIGINT) AS elapsed_seconds,
+       CAST(sum(CASE WHEN return_check = '1' THEN 1 ELSE 0 END) AS BIGINT) AS n_returns,
+       max(close_date) AS last_close_date
+FROM classified WHERE issue_key IN (SELECT issue_key FROM cohort)
+GROUP BY issue_key"""
+
 #: Job name -> statement, for the tests.
 BY_JOB = {
     "status_time_report": None,
@@ -449,6 +502,16 @@ BY_JOB = {
     "merge_issue_snapshots": MERGE_ISSUE_SNAPSHOTS,
     "late_transitions": LATE_TRANSITIONS,
     "author_hour_profile": AUTHOR_HOUR_PROFILE,
+    "classify_transitions": CLASSIFY_TRANSITIONS,
+    "attach_elapsed": ATTACH_ELAPSED,
+    "format_duration": FORMAT_DURATION,
+    "format_timestamp": FORMAT_TIMESTAMP,
+    "to_date": TO_DATE,
+    "scan_table": SCAN_TABLE,
+    "previous_month": PREVIOUS_MONTH,
+    "monthly_table_name": MONTHLY_TABLE_NAME,
+    "approx_distinct_issues_per_person": APPROX_DISTINCT_ISSUES_PER_PERSON,
+    "cohort_issue_summary": COHORT_ISSUE_SUMMARY,
 }
 
 
