@@ -448,6 +448,74 @@ SELECT issue_key, count(*) AS n_rows, CAST(sum(wrk_t_minstr) AS BIGINT) AS busin
 FROM classified WHERE issue_key IN (SELECT issue_key FROM cohort)
 GROUP BY issue_key"""
 
+_NEWEST = _OCCURRENCES + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY issue ->> '$.key' ORDER BY fetched_at DESC, page_id DESC) AS rk FROM occ),
+newest AS (SELECT * FROM ranked WHERE rk = 1),
+newest_hist AS (
+  SELECT n.page_id, n.issue_pos, n.issue ->> '$.key' AS issue_key, CAST(k.i AS INTEGER) AS hist_pos,
+         json_extract(n.issue, '$.changelog.histories[' || k.i || ']') AS h
+  FROM newest n, LATERAL (SELECT unnest(range(CAST(coalesce(json_array_length(n.issue, '$.changelog.histories'), 0) AS BIGINT))) AS i) k),
+newest_items AS (
+  SELECT h.*, CAST(k.i AS INTEGER) AS item_pos, json_extract(h.h, '$.items[' || k.i || ']') AS item
+  FROM newest_hist h, LATERAL (SELECT unnest(range(CAST(coalesce(json_array_length(h.h, '$.items'), 0) AS BIGINT))) AS i) k),
+newest_transitions AS (
+  SELECT page_id, issue_pos, hist_pos, item_pos, issue_key,
+         TRY_CAST(regexp_replace(h ->> '$.created', '[+-][0-9]{4}$', '') AS TIMESTAMP) AS stop_time,
+         h ->> '$.author.key' AS jira_login, h ->> '$.author.displayName' AS person_name,
+         item ->> '$.fromString' AS from_status, item ->> '$.toString' AS to_status
+  FROM newest_items WHERE item ->> '$.field' = 'status'),
+newest_creates AS (
+  SELECT issue ->> '$.key' AS issue_key,
+         date_trunc('second', TRY_CAST(regexp_replace(issue ->> '$.fields.created', '[+-][0-9]{4}$', '') AS TIMESTAMP)
+                    + INTERVAL 500 MILLISECOND) AS create_date
+  FROM newest)"""
+
+STREAM_CHANGELOG_INGEST = f"""WITH {_NEWEST}
+SELECT page_id, hist_pos, item_pos, issue_key, stop_time, jira_login, person_name, from_status, to_status
+FROM newest_transitions"""
+
+_REPORT_SELECT = """
+SELECT id, issue_key, person_name, strftime(start_time, '%Y-%m-%d %H:%M:%S') AS start_time, status,
+       strftime(stop_time, '%Y-%m-%d %H:%M:%S') AS stop_time, return_check, close_date, wrk_t_minstr,
+       minstr_stat, wrk_t_all, work_stat
+FROM classified"""
+
+
+def _report_over(source: str, creates: str) -> str:
+    """The report fragments over another transition source, ordered by changelog position, no repeats dropped."""
+    text = _REPORT_ROWS.replace(
+        "distinct_rows AS (SELECT DISTINCT * FROM status_rows)", f"distinct_rows AS (SELECT * FROM {source})"
+    ).replace(
+        """jira_login ASC NULLS LAST, person_name ASC NULLS LAST,
+           from_status ASC NULLS LAST, to_status ASC NULLS LAST) AS id""",
+        "hist_pos ASC NULLS LAST, item_pos ASC NULLS LAST) AS id",
+    ).replace(
+        "creates AS (SELECT issue_key, min(create_date) AS create_date FROM created_rows GROUP BY issue_key)",
+        f"creates AS (SELECT issue_key, min(create_date) AS create_date FROM {creates} GROUP BY issue_key)",
+    )
+    return text
+
+
+STREAM_STATUS_REPORT = f"WITH {_NEWEST}, {_report_over('newest_transitions', 'newest_creates')}{_REPORT_SELECT}"
+
+MONTHLY_STATUS_REPORT = f"""WITH {_NEWEST},
+cohort_keys AS (
+  SELECT issue_key FROM (
+    SELECT issue_key, issue_id, created FROM issue_index i
+    WHERE project IN ('SUPP', 'MPDOM') AND (issuetype IS NULL OR issuetype <> 'Sub-task')
+      AND NOT coalesce(list_contains(labels, 'тест'), false)
+      AND EXISTS (SELECT 1 FROM newest_transitions s WHERE s.issue_key = i.issue_key AND s.to_status = 'Закрыто'
+                  AND s.stop_time >= TIMESTAMP '2026-02-01' AND s.stop_time < TIMESTAMP '2026-03-01')
+    ORDER BY created ASC NULLS LAST, issue_key ASC NULLS LAST, issue_id LIMIT 200000)),
+cohort_transitions AS (SELECT * FROM newest_transitions WHERE issue_key IN (SELECT issue_key FROM cohort_keys)),
+cohort_creates AS (SELECT * FROM newest_creates WHERE issue_key IN (SELECT issue_key FROM cohort_keys)),
+{_report_over('cohort_transitions', 'cohort_creates')}{_REPORT_SELECT}"""
+
+LAND_ISSUE_BATCHES = "SELECT page_id, batch_id, fetched_at, body FROM search_pages"
+
+SINK_MONTHLY_TABLE = f"WITH {_REPORT_ROWS}{_REPORT_SELECT}"
+
 #: Job name -> statement, for the tests.
 BY_JOB = {
     "status_time_report": None,
@@ -512,6 +580,12 @@ BY_JOB = {
     "monthly_table_name": MONTHLY_TABLE_NAME,
     "approx_distinct_issues_per_person": APPROX_DISTINCT_ISSUES_PER_PERSON,
     "cohort_issue_summary": COHORT_ISSUE_SUMMARY,
+    "stream_changelog_ingest": STREAM_CHANGELOG_INGEST,
+    "stream_status_report": STREAM_STATUS_REPORT,
+    "monthly_status_report": MONTHLY_STATUS_REPORT,
+    "land_issue_batches": LAND_ISSUE_BATCHES,
+    "sink_monthly_table": SINK_MONTHLY_TABLE,
+    "order_report": SINK_MONTHLY_TABLE,
 }
 
 
