@@ -516,6 +516,15 @@ LAND_ISSUE_BATCHES = "SELECT page_id, batch_id, fetched_at, body FROM search_pag
 
 SINK_MONTHLY_TABLE = f"WITH {_REPORT_ROWS}{_REPORT_SELECT}"
 
+_QUOTED = "CASE WHEN {c} IS NULL THEN '' ELSE '\"' || replace({c}, '\"', '\"\"') || '\"' END"
+
+SINK_STAGING_CSV = f"""WITH {_HISTORIES}
+SELECT page_id, issue_pos, hist_pos, item_pos,
+       {_QUOTED.format(c="issue_key")} || ',' || {_QUOTED.format(c="(h ->> '$.created')")} || ',' ||
+       {_QUOTED.format(c="(h ->> '$.author.key')")} || ',' || {_QUOTED.format(c="(h ->> '$.author.displayName')")} || ',' ||
+       {_QUOTED.format(c="(item ->> '$.fromString')")} || ',' || {_QUOTED.format(c="(item ->> '$.toString')")} AS line
+FROM status_items"""
+
 #: Job name -> statement, for the tests.
 BY_JOB = {
     "status_time_report": None,
@@ -586,6 +595,7 @@ BY_JOB = {
     "land_issue_batches": LAND_ISSUE_BATCHES,
     "sink_monthly_table": SINK_MONTHLY_TABLE,
     "order_report": SINK_MONTHLY_TABLE,
+    "sink_staging_csv": SINK_STAGING_CSV,
 }
 
 
