@@ -102,10 +102,15 @@ def _int_column(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarra
     return values, valid
 
 
-def _make_scan(pass_columns: Sequence[str], out_schema: pa.Schema):
-    """Build the per-partition scan over sorted batches (see the module docstring)."""
+def _make_scan(pass_columns: Sequence[str], out_schema: pa.Schema, carry: Sequence[str] = ()):
+    """Build the per-partition scan over sorted batches (see the module docstring).
+
+    For each column in ``carry`` the scan also emits the previous transition's
+    value (``_pv_<c>``) and, in the summary row, the partition's last one.
+    """
 
     def scan(batches):
+        last_vals = {c: None for c in carry}  # one-element arrays: last transition's values
         first_batch = True
         carry_key = None  # key of the last row seen in this partition
         run_initial = True  # the run in progress is the partition's first run
@@ -177,6 +182,12 @@ def _make_scan(pass_columns: Sequence[str], out_schema: pa.Schema):
                 _pk=prev_keys,
                 _ps_us=pa.array(prev_stop, mask=~prev_stop_ok.astype(bool)),
             )
+            for c in carry:
+                values = cols[c]
+                head = last_vals[c] if last_vals[c] is not None else pa.nulls(1, type=values.type)
+                cols[f"_pv_{c}"] = pa.concat_arrays([head, values.slice(0, max(m - 1, 0))]) if m else values
+                if m:
+                    last_vals[c] = values.slice(m - 1, 1)
             if m:
                 yield _batch(cols, out_schema, m)
 
@@ -210,6 +221,9 @@ def _make_scan(pass_columns: Sequence[str], out_schema: pa.Schema):
             "_lt_key": pa.array([lt_key], type=pa.string()),
             "_lt_us": pa.array([lt_us if has_lt else None], type=pa.int64()),
         }
+        for c in carry:
+            if last_vals[c] is not None:
+                summary[f"_lt_{c}"] = last_vals[c]
         yield _batch(summary, out_schema, 1)
 
     return scan
@@ -232,6 +246,7 @@ def number_transitions(
     transitions: DataFrame,
     creates: DataFrame | None = None,
     ties: Sequence[str] = DEFAULT_TIES,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Number transitions 1..n over the whole table and attach previous-row facts.
 
@@ -244,7 +259,8 @@ def number_transitions(
 
     Adds: ``id``; ``stop_rounded``; ``create_date``; ``prev_issue_key`` and
     ``prev_stop`` (rounded) of the row with the next lower id, whatever its
-    issue; ``prev_same_issue``.
+    issue; ``prev_same_issue``; and ``prev_<c>``, that row's value of each
+    column ``c`` in ``carry`` (a lag without a window per issue).
     """
     spark = transitions.sparkSession
     pass_columns = list(transitions.columns)
@@ -274,19 +290,22 @@ def number_transitions(
     ranged = body.orderBy(*order).withColumn("_pid", F.spark_partition_id())
 
     pass_schema = [f for f in transitions.schema.fields]
+    types = {f.name: f.dataType for f in pass_schema}
     out_struct = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in pass_schema]
         + [T.StructField(n, t, True) for n, t in _SCAN_FIELDS]
+        + [T.StructField(f"_pv_{c}", types[c], True) for c in carry]
+        + [T.StructField(f"_lt_{c}", types[c], True) for c in carry]
     )
     arrow_schema = _arrow_schema(out_struct)
-    scanned = ranged.mapInArrow(_make_scan(pass_columns, arrow_schema), out_struct)
+    scanned = ranged.mapInArrow(_make_scan(pass_columns, arrow_schema, tuple(carry)), out_struct)
     stored = runtime.write_and_reload(scanned, "numbering")
 
     summaries = stored.filter(F.col("_kind") == _KIND_SUMMARY).select(
         "_pid", "_first_key", "_last_key", "_kind0", "_cd0_us", "_end_known", "_end_has_hdr",
-        "_end_cd_us", "_n_t", "_lt_key", "_lt_us",
+        "_end_cd_us", "_n_t", "_lt_key", "_lt_us", *[f"_lt_{c}" for c in carry],
     )
-    carries = _resolve_carries(summaries)
+    carries = _resolve_carries(summaries, carry)
     # One carry row per sorted partition: the partition count bounds its size.
     rows = stored.filter(F.col("_kind") == _KIND_TRANSITION).join(F.broadcast(carries), "_pid", "left")
 
@@ -304,6 +323,10 @@ def number_transitions(
     prev_us = F.when(F.col("_has_prev"), F.col("_ps_us")).otherwise(F.col("_carry_t")["us"])
     prev_exists = F.col("_has_prev") | F.col("_carry_t").isNotNull()
 
+    carried = [
+        F.when(prev_exists, F.when(F.col("_has_prev"), F.col(f"_pv_{c}")).otherwise(F.col("_carry_t")[c])).alias(f"prev_{c}")
+        for c in carry
+    ]
     return rows.select(
         (F.col("_offset") + F.col("_lpos")).alias("id"),
         *pass_columns,
@@ -312,10 +335,11 @@ def number_transitions(
         F.when(prev_exists, prev_key).alias("prev_issue_key"),
         from_epoch_micros(F.when(prev_exists, prev_us)).cast(ntz).alias("prev_stop"),
         (prev_exists & prev_key.eqNullSafe(F.col("issue_key"))).alias("prev_same_issue"),
+        *carried,
     )
 
 
-def _resolve_carries(summaries: DataFrame) -> DataFrame:
+def _resolve_carries(summaries: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per partition: id offset, previous transition and the header of a continuing run.
 
     Runs over one summary row per partition, so the unpartitioned windows here
@@ -329,7 +353,14 @@ def _resolve_carries(summaries: DataFrame) -> DataFrame:
         F.lag(F.struct(F.col("_last_key").alias("k"))).over(w).alias("_prev_last"),
         F.coalesce(F.sum("_n_t").over(before), F.lit(0)).alias("_offset"),
         F.last(
-            F.when(F.col("_n_t") > 0, F.struct(F.col("_lt_key").alias("key"), F.col("_lt_us").alias("us"))),
+            F.when(
+                F.col("_n_t") > 0,
+                F.struct(
+                    F.col("_lt_key").alias("key"),
+                    F.col("_lt_us").alias("us"),
+                    *[F.col(f"_lt_{c}").alias(c) for c in carry],
+                ),
+            ),
             ignorenulls=True,
         ).over(before).alias("_carry_t"),
     )

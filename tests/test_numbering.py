@@ -125,3 +125,15 @@ def test_global_rank_is_total_position(spark):
     got = sorted((r["rank"], r["a"], r["k"]) for r in ranked)
     exp = [(i + 1, a, k) for i, (a, k) in enumerate(sorted(vals))]
     assert got == exp
+
+
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_carried_previous_values_match_brute_force(spark, partitions):
+    rows, _ = _made_up_log(seed=9, hot_rows=700)
+    distinct = sorted(set(rows), key=_sort_key)
+    expected = {i: (distinct[i - 2][5], distinct[i - 2][2]) if i > 1 else (None, None) for i in range(1, len(distinct) + 1)}
+    with many_partitions(spark, partitions):
+        t = spark.createDataFrame(rows, schemas.TRANSITIONS)
+        numbered = sequence.number_transitions(sequence.drop_exact_repeats(t), None, carry=("to_status", "jira_login"))
+        got = {r["id"]: (r["prev_to_status"], r["prev_jira_login"]) for r in numbered.select("id", "prev_to_status", "prev_jira_login").collect()}
+    assert got == expected
