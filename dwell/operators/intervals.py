@@ -6,7 +6,7 @@ A transition ends a stay that began, by the first rule that matches:
 * ``created``: from New to any other non-null status, at the issue's creation;
 * ``previous``: otherwise at the rounded stop of the previous numbered row of
   the same issue (``scope="issue"``) or of the whole numbering
-  (``scope="global"``, the unscoped rule of the original report);
+  (``scope="global"``, the unscoped rule of the legacy monthly report);
 * ``first``: in issue scope, an issue's first row that matches no earlier rule
   starts at the issue's creation.
 """

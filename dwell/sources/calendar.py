@@ -1,4 +1,4 @@
-"""The built-in holiday calendar of the original monthly report.
+"""The built-in holiday calendar of the monthly report (2020 to 2023).
 
 Callers normally pass their own ``day_overrides`` table; this is the default
 when they have none.
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dwell import schemas
 
 # Days off that fall on a weekday rule's working day (or on a weekend, where they
-# change nothing), 2020 to 2023, as the original report lists them.
+# change nothing), 2020 to 2023, as the monthly report has always used them.
 DAYS_OFF = """
 2020-01-01 2020-01-02 2020-01-03 2020-01-04 2020-01-05 2020-01-06 2020-01-07 2020-01-08
 2020-02-24 2020-03-09 2020-05-01 2020-05-04 2020-05-05 2020-05-08 2020-05-11 2020-06-12
