@@ -525,6 +525,80 @@ SELECT page_id, issue_pos, hist_pos, item_pos,
        {_QUOTED.format(c="(item ->> '$.fromString')")} || ',' || {_QUOTED.format(c="(item ->> '$.toString')")} AS line
 FROM status_items"""
 
+BACKFILL_MONTHLY_REPORTS = """
+WITH months AS (
+  SELECT CAST(m AS DATE) AS report_month
+  FROM (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2026-06-01', INTERVAL 1 MONTH)) AS m)),
+closes AS (
+  SELECT DISTINCT CAST(date_trunc('month', stop_time) AS DATE) AS report_month, issue_key FROM status_rows
+  WHERE to_status = 'Закрыто' AND stop_time IS NOT NULL),
+picked AS (
+  SELECT c.report_month, i.issue_key, i.issue_id, i.created
+  FROM closes c JOIN issue_index i ON i.issue_key = c.issue_key
+  WHERE c.report_month IN (SELECT report_month FROM months)
+    AND i.project IN ('SUPP', 'MPDOM') AND (i.issuetype IS NULL OR i.issuetype <> 'Sub-task')
+    AND NOT coalesce(list_contains(i.labels, 'тест'), false)),
+cohorts AS (
+  SELECT report_month, issue_key FROM picked
+  QUALIFY row_number() OVER (PARTITION BY report_month
+                             ORDER BY created ASC NULLS LAST, issue_key ASC NULLS LAST, issue_id) <= 200000),
+distinct_rows AS (SELECT DISTINCT * FROM status_rows),
+month_rows AS (SELECT c.report_month, d.* FROM distinct_rows d JOIN cohorts c ON c.issue_key = d.issue_key),
+numbered AS (
+  SELECT row_number() OVER (PARTITION BY report_month ORDER BY issue_key ASC NULLS LAST, stop_time ASC NULLS LAST,
+           jira_login ASC NULLS LAST, person_name ASC NULLS LAST,
+           from_status ASC NULLS LAST, to_status ASC NULLS LAST) AS id, *,
+         date_trunc('second', stop_time + INTERVAL 500 MILLISECOND) AS stop_r
+  FROM month_rows),
+creates AS (SELECT issue_key, min(create_date) AS create_date FROM created_rows GROUP BY issue_key),
+prev AS (
+  SELECT n.*, c.create_date,
+         lag(n.stop_r) OVER (PARTITION BY n.report_month, n.issue_key ORDER BY n.id) AS prev_stop,
+         lag(n.id) OVER (PARTITION BY n.report_month, n.issue_key ORDER BY n.id) AS prev_id
+  FROM numbered n LEFT JOIN creates c ON c.issue_key = n.issue_key),
+stays AS (
+  SELECT report_month, id, issue_key, person_name, from_status, to_status, stop_r AS stop_time,
+         CASE WHEN from_status = 'Новая' AND to_status = 'Новая' THEN stop_r
+              WHEN from_status = 'Новая' AND to_status IS NOT NULL THEN create_date
+              WHEN prev_id IS NOT NULL THEN prev_stop
+              ELSE create_date END AS start_time
+  FROM prev),
+overrides AS (
+  SELECT day, bool_or(is_working) AS is_working FROM day_overrides
+  WHERE is_working IS NOT NULL GROUP BY day),
+span_days AS (
+  SELECT s.report_month, s.id, CAST(g.d AS DATE) AS d
+  FROM stays s, LATERAL (SELECT unnest(generate_series(CAST(s.start_time AS DATE),
+                                                       CAST(s.stop_time AS DATE), INTERVAL 1 DAY)) AS d) g
+  WHERE s.start_time IS NOT NULL AND s.stop_time IS NOT NULL
+    AND CAST(s.start_time AS DATE) <= CAST(s.stop_time AS DATE)),
+working AS (
+  SELECT sd.report_month, sd.id, sd.d FROM span_days sd LEFT JOIN overrides o ON o.day = sd.d
+  WHERE coalesce(o.is_working, isodow(sd.d) < 6)),
+per_stay AS (
+  SELECT report_month, id, count(*) AS n, min(d) AS first_d, max(d) AS last_d FROM working GROUP BY ALL),
+measured AS (
+  SELECT s.*,
+    CAST(CASE WHEN s.start_time IS NULL OR s.stop_time IS NULL OR p.n IS NULL THEN 0
+    ELSE 32400 * p.n
+      - CASE WHEN p.first_d = CAST(s.start_time AS DATE)
+             THEN least(greatest(CAST(epoch(s.start_time - CAST(CAST(s.start_time AS DATE) AS TIMESTAMP)) AS BIGINT) - 32400, 0), 32400)
+             ELSE 0 END
+      - CASE WHEN p.last_d = CAST(s.stop_time AS DATE)
+             THEN 32400 - least(greatest(CAST(epoch(s.stop_time - CAST(CAST(s.stop_time AS DATE) AS TIMESTAMP)) AS BIGINT) - 32400, 0), 32400)
+             ELSE 0 END
+    END AS BIGINT) AS business_seconds
+  FROM stays s LEFT JOIN per_stay p ON p.report_month = s.report_month AND p.id = s.id)
+SELECT m.report_month, m.id, m.issue_key, m.person_name,
+       strftime(m.start_time, '%Y-%m-%d %H:%M:%S') AS start_time,
+       m.from_status || ' - ' || m.to_status AS status,
+       strftime(m.stop_time, '%Y-%m-%d %H:%M:%S') AS stop_time,
+       CASE WHEN m.from_status = 'Выполнено' AND m.to_status = 'Возвращено' THEN '1' ELSE '0' END AS return_check,
+       CASE WHEN m.to_status = 'Закрыто' THEN CAST(m.stop_time AS DATE) END AS close_date,
+       m.business_seconds AS wrk_t_minstr, c.minstr_stat,
+       CAST(epoch(m.stop_time) - epoch(m.start_time) AS BIGINT) AS wrk_t_all, c.work_stat
+FROM measured m JOIN status_classes c ON c.status = m.from_status || ' - ' || m.to_status"""
+
 #: Job name -> statement, for the tests.
 BY_JOB = {
     "status_time_report": None,
@@ -596,6 +670,7 @@ BY_JOB = {
     "sink_monthly_table": SINK_MONTHLY_TABLE,
     "order_report": SINK_MONTHLY_TABLE,
     "sink_staging_csv": SINK_STAGING_CSV,
+    "backfill_monthly_reports": BACKFILL_MONTHLY_REPORTS,
 }
 
 
