@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from dwell import schemas
 from dwell.functions.timefns import parse_wall_clock, round_to_second

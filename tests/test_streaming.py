@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from dwell import schemas
 from dwell.sinks import tables as table_sinks
