@@ -2,7 +2,10 @@
 
 ``tables_dir`` holds one Parquet table per name (``status_rows.parquet``,
 ``created_rows.parquet`` and so on). Each job reads what it needs with declared
-schemas and returns a DataFrame; nothing is collected.
+schemas and returns a DataFrame. Nothing is collected to the driver; the
+steps that need fixed partitions or a restart point (the numbering, the
+monthly steps, the sinks) write their output under ``spark.checkpoint.dir``
+when the job is called.
 """
 
 from __future__ import annotations
