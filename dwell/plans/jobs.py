@@ -570,15 +570,20 @@ def stream_changelog_ingest(spark: SparkSession, tables_dir: str, state_dir: str
     )
 
 
-def _current_report(classes: DataFrame, overrides: DataFrame | None):
-    """Build the report over a current-issues table, ordered by key, time and changelog position."""
+def _current_report(spark: SparkSession, classes: DataFrame, overrides: DataFrame | None):
+    """Build the report over a current-issues table, ordered by key, time and changelog position.
+
+    The calendar is built once for the whole stream, not once per micro-batch.
+    """
+    calendar = WorkCalendar(spark, overrides)
 
     def build(current: DataFrame) -> DataFrame:
         t = changelog_stream.current_transitions(current).select(
             "issue_key", "stop_time", "jira_login", "person_name", "from_status", "to_status", "hist_pos", "item_pos"
         )
         return report.status_time_report(
-            t, changelog_stream.current_creates(current), overrides, classes, dedupe=False, ties=("hist_pos", "item_pos")
+            t, changelog_stream.current_creates(current), overrides, classes,
+            dedupe=False, ties=("hist_pos", "item_pos"), calendar=calendar,
         )
 
     return build
@@ -588,7 +593,7 @@ def stream_status_report(spark: SparkSession, tables_dir: str, state_dir: str |
     """Keep the report current while pages stream in; return the newest committed report."""
     base = state_dir or runtime.scratch_path(spark, "report-stream")
     _land_runs_in_order(spark, tables_dir, f"{base}/landed")
-    build = _current_report(tables.status_classes(spark, tables_dir), tables.day_overrides(spark, tables_dir))
+    build = _current_report(spark, tables.status_classes(spark, tables_dir), tables.day_overrides(spark, tables_dir))
     changelog_stream.run_changelog_stream(spark, f"{base}/landed", f"{base}/state", report_fn=build)
     return changelog_stream.read_current_report(spark, f"{base}/state")
 
