@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwell.llm import packing, tokenfiles, tokens
+from dwell.llm import packing, tokenfiles, tokens, vectors
 from dwell.runtime import scratch_path
 
 
@@ -31,3 +31,8 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     tokenfiles.write_token_files(table(spark, tables_dir, "documents"), path, tokens.tokenizer_path())
     return tokenfiles.read_token_files(spark, path)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of equal label, with the one to keep of each component."""
+    return vectors.near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
