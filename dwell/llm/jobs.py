@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwell.llm import packing, tokenfiles, tokens, vectors
+from dwell.llm import packing, textjoin, tokenfiles, tokens, vectors
 from dwell.runtime import scratch_path
 
 
@@ -36,3 +36,8 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate embeddings of equal label, with the one to keep of each component."""
     return vectors.near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate documents by word shingles, grouped by links of a similarity of 0.8 or more."""
+    return textjoin.near_duplicate_texts(table(spark, tables_dir, "documents"))
