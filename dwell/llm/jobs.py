@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwell.llm import packing, textjoin, tokenfiles, tokens, vectors
+from dwell.llm import packing, pii, textjoin, tokenfiles, tokens, vectors
 from dwell.runtime import scratch_path
 
 
@@ -41,3 +41,13 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate documents by word shingles, grouped by links of a similarity of 0.8 or more."""
     return textjoin.near_duplicate_texts(table(spark, tables_dir, "documents"))
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data and secrets in every document: counts per kind and where they are."""
+    found = pii.find_spans(table(spark, tables_dir, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*pii.KINDS))
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

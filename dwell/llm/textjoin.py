@@ -174,10 +174,12 @@ def near_duplicate_texts(docs: DataFrame) -> DataFrame:
 
     # sizes must be within 4 : 5 for a similarity of 0.8
     near = (F.shiftright("shape", 3) * 5 >= F.shiftright("other_shape", 3) * 4) & (F.shiftright("other_shape", 3) * 5 >= F.shiftright("shape", 3) * 4)
-    hubs = shared.groupBy("shingle").agg(F.min(F.struct("node", "shape")).alias("hub"))
+    # a node meets up to eight other ones at random, so that hardly any of a group of near copies stays apart
+    turn = F.xxhash64("node", F.pmod("shingle", F.lit(8)))
+    hubs = shared.groupBy("shingle").agg(F.min(F.struct(turn.alias("turn"), "node", "shape")).alias("hub"))
     spokes = (
         shared.join(hubs, "shingle")
-        .select(F.col("hub.node").alias("a"), F.col("node").alias("b"), "shape", F.col("hub.shape").alias("other_shape"))
+        .select(F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b"), "shape", F.col("hub.shape").alias("other_shape"))
         .where(near & (F.col("a") != F.col("b"))).select("a", "b").distinct()
     )
     spokes = write_and_reload(spokes, "first-pairs")
