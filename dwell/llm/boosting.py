@@ -81,8 +81,9 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 30, depth: int = 3, rate: fl
 
 
 def threshold(scores: np.ndarray, y: np.ndarray, precision: float) -> float:
-    """The lowest score from which on at least ``precision`` of held-out examples are positive."""
-    order = np.argsort(-scores)
-    right = np.cumsum(y[order]) / np.arange(1, len(y) + 1)
-    good = np.flatnonzero(right >= precision)
-    return float(scores[order[good[-1]]]) if len(good) else float("inf")
+    """The lowest score of a positive held-out example from which on ``precision`` of them are positive."""
+    levels, at = np.unique(-scores, return_inverse=True)
+    positive = np.bincount(at, y, len(levels))
+    right = np.cumsum(positive) / np.cumsum(np.bincount(at, minlength=len(levels)))
+    good = np.flatnonzero((right >= precision) & (positive > 0))
+    return float(-levels[good[-1]]) if len(good) else float("inf")
