@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwell.llm import packing, pii, textjoin, tokenfiles, tokens, vectors
+from dwell.llm import decontamination, packing, pii, textjoin, tokenfiles, tokens, vectors
 from dwell.runtime import scratch_path
 
 
@@ -51,3 +51,8 @@ def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.transform(base, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def benchmark_quotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that quote benchmark items, and how much of each item."""
+    return decontamination.quoted_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
