@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwell.llm import decontamination, packing, pii, textjoin, tokenfiles, tokens, vectors
+from dwell.llm import decontamination, packing, perplexity, pii, reputation, textjoin, tokenfiles, tokens, vectors
 from dwell.runtime import scratch_path
 
 
@@ -56,3 +56,20 @@ def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_quotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that quote benchmark items, and how much of each item."""
     return decontamination.quoted_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of trusted text, and whether it passes its language's limit."""
+    return perplexity.rate(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allows or blocks every page by rules and by its host's reputation.
+
+    The second part of a page's path names the document that it shows, whose
+    labels are the page's outcome: bad if it is of low quality or toxic.
+    """
+    pages, labels = table(spark, tables_dir, "pages"), table(spark, tables_dir, "labels")
+    shown = pages.select("page_id", F.regexp_extract("url", r"://[^/?#]*/[^/?#]*/([0-9]{1,18})", 1).try_cast("long").alias("doc_id"))
+    bad = ((F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).cast("int").alias("bad")
+    return reputation.judge(pages, shown.join(labels, "doc_id").select("page_id", bad))
