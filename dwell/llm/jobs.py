@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwell.llm import decontamination, packing, perplexity, pii, reputation, textjoin, tokenfiles, tokens, vectors
+from dwell.llm import decontamination, htmltext, packing, perplexity, pii, reputation, textjoin, tokenfiles, tokens, vectors
 from dwell.runtime import scratch_path
 
 
@@ -73,3 +73,8 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     shown = pages.select("page_id", F.regexp_extract("url", r"://[^/?#]*/[^/?#]*/([0-9]{1,18})", 1).try_cast("long").alias("doc_id"))
     bad = ((F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).cast("int").alias("bad")
     return reputation.judge(pages, shown.join(labels, "doc_id").select("page_id", bad))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return htmltext.extract(table(spark, tables_dir, "pages"))

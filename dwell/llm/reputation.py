@@ -55,17 +55,21 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     counts = outcomes.where("bad is not null").groupBy("host").agg(F.sum("bad").cast("double").alias("bad"), F.count("*").alias("pages"))
     own = counts.withColumns(_levels("host"))
     names = ["everything", "suffix", "domain", "host"]
-    means = own.groupBy("everything").agg((F.sum("bad") / F.sum("pages")).alias("mean"))
+    means = own.groupBy("everything").agg((F.sum("bad") + 0.5).alias("held"), (F.sum("pages") + 1).alias("size"))
     for above, level in zip(names, names[1:]):
-        part = own.groupBy(above, level).agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages")) if above != level else own
-        part = part.join(means.select(above, F.greatest(F.lit(1e-4), F.least(F.lit(1 - 1e-4), "mean")).alias("prior")), above)
-        # how much more the shares differ than chance alone explains
+        part = own.groupBy(above, level).agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages"))
+        # what the level above knows without this part's own pages
+        prior = (F.col("held") - F.col("bad")) / (F.col("size") - F.col("pages"))
+        part = part.join(means.select(above, "held", "size"), above).withColumn("prior", F.greatest(F.lit(1e-4), F.least(F.lit(1 - 1e-4), prior)))
+        # how much more the shares differ than chance alone explains; a prior weighs at least as much as one page
         chance = F.col("prior") * (1 - F.col("prior"))
         excess = F.sum(F.col("pages") * (F.col("bad") / F.col("pages") - F.col("prior")) ** 2 - chance)
-        spread = part.agg(F.greatest(F.lit(1e-3), F.least(F.lit(0.9), F.coalesce(F.try_divide(excess, F.sum(chance * (F.col("pages") - 1))), F.lit(0.0)))).alias("spread"))
-        weight = 1 / F.col("spread") - 1
-        part = part.crossJoin(F.broadcast(spread)).withColumn("weight", weight)  # one row
-        means = part.select(level, "pages", (F.col("weight") + F.col("pages")).alias("size"), ((F.col("weight") * F.col("prior") + F.col("bad")) / (F.col("weight") + F.col("pages"))).alias("mean"))
+        spread = F.coalesce(F.try_divide(excess, F.sum(chance * (F.col("pages") - 1))), F.lit(0.0))
+        weight = part.agg((1 / F.greatest(F.lit(1e-3), F.least(F.lit(0.5), spread)) - 1).alias("weight"))
+        means = part.drop("held", "size").crossJoin(F.broadcast(weight)).select(  # one row
+            level, "pages", (F.col("weight") * F.col("prior") + F.col("bad")).alias("held"), (F.col("weight") + F.col("pages")).alias("size")
+        )
+    means = means.withColumn("mean", F.col("held") / F.col("size"))
     deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("size") + 1))
     return means.select("host", "pages", "mean", (F.col("mean") - DEVIATIONS * deviation).alias("bound"))
 
