@@ -6,6 +6,7 @@ ever meet in one place, and each round is written to the shared folder.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +42,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links.select(F.col("upper").alias("node"), F.col("lower").alias("component_id"))
         state = now
         links = _small_star(_large_star(links))
+
+
+def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The lowest index that each of ``n`` nodes reaches over the pairs."""
+    root = np.arange(n)
+    while len(a):
+        low = np.minimum(root[a], root[b])
+        before = root.copy()
+        np.minimum.at(root, a, low)
+        np.minimum.at(root, b, low)
+        root = root[root]
+        if (root == before).all():
+            break
+    return root

@@ -8,9 +8,10 @@ share more of it before it is compared; each document picks the k from 1 to
 same everywhere, so an estimate of the frequencies is enough and the result is
 exact whatever it says.
 
-Equal sets are joined first and take part once. Then every shingle's documents
-are compared with one of them, which joins most of a group of near copies, and
-only pairs that are still in different components are compared after that.
+Equal sets are joined first and take part once. Documents that share a shingle
+with few others are paired by a join. Those that share one with many, as near
+copies do, never become rows of pairs: they are cut into blocks, and a task
+counts what two blocks share and returns only which documents hang together.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.llm import shingles
-from dwell.llm.components import connected_components
+from dwell.llm.components import connected_components, local_roots
 from dwell.runtime import write_and_reload
 
 #: Two sets are similar when 100 * shared >= 80 * union; the prefix lengths follow from it.
@@ -33,6 +34,9 @@ MOST_MATCHES = 4
 COMPARE_COST = 20
 #: The most frequent shingles whose counts every task knows; rarer ones count as unique.
 KNOWN_SHINGLES = 1 << 19
+#: A shingle in more documents than this has them compared in blocks of ``BLOCK``.
+GROUP = 64
+BLOCK = 512
 #: Shingles that a task counts together. A shingle in m documents meets itself in one of w such windows once m is about sqrt(2w).
 WINDOW = 1 << 21
 
@@ -136,9 +140,33 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, name: str) -> DataFrame:
-    with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return write_and_reload(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long"), name)
+def _compare(key: tuple, table: pa.Table) -> pa.Table:
+    """Links between two blocks of documents, as the smallest id that each one reaches here."""
+    table = table.sort_by("node")
+    ids, block = table["node"].to_numpy(), table["block"].to_numpy()
+    sets = [s for _, data, ends in shingles.grouped(table["text"].combine_chunks()) for s in shingles.shingle_sets(data, ends)]
+    left, right = np.flatnonzero(block == key[1].as_py()), np.flatnonzero(block == key[2].as_py())
+    if not len(left) or not len(right):
+        return pa.table({"a": ids[:0], "b": ids[:0]})
+    # for every shingle of the right block, where its documents are listed
+    sizes = np.array([len(s) for s in sets])
+    every = np.concatenate([sets[j] for j in right])
+    order = np.argsort(every, kind="stable")
+    owner = np.repeat(np.arange(len(right)), sizes[right])[order]
+    known, first, count = np.unique(every[order], return_index=True, return_counts=True)
+    a, b = [], []
+    for i in left.tolist():
+        at = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
+        at = at[known[at] == sets[i]]
+        stops = np.cumsum(count[at])
+        listed = np.repeat(first[at] - stops + count[at], count[at]) + np.arange(stops[-1] if len(at) else 0)
+        both = np.bincount(owner[listed], minlength=len(right))
+        close = right[100 * both >= PERCENT * (sizes[i] + sizes[right] - both)]
+        a.append(np.full(len(close), i))
+        b.append(close)
+    root = local_roots(len(ids), np.concatenate(a), np.concatenate(b))
+    joined = root != np.arange(len(ids))
+    return pa.table({"a": ids[joined], "b": ids[root[joined]]})
 
 
 def near_duplicate_texts(docs: DataFrame) -> DataFrame:
@@ -169,37 +197,39 @@ def near_duplicate_texts(docs: DataFrame) -> DataFrame:
     shared = write_and_reload(
         write_and_reload(shared, "shared-shingles").join(nodes, "doc_id").select("shingle", "node", "shape").distinct(), "shared-prefixes"
     )
-    members = shared.select(F.col("node").alias("doc_id")).distinct()
-    texts = write_and_reload(docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shared-texts")
+    groups = shared.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("hub")).where("n > 1")
 
-    # sizes must be within 4 : 5 for a similarity of 0.8
+    # few documents: pairs with enough of their prefixes in common; sizes must be within 4 : 5 for a similarity of 0.8
+    few = shared.join(groups.where(F.col("n") <= GROUP), "shingle").select("shingle", "node", "shape")
     near = (F.shiftright("shape", 3) * 5 >= F.shiftright("other_shape", 3) * 4) & (F.shiftright("other_shape", 3) * 5 >= F.shiftright("shape", 3) * 4)
-    # a node meets up to eight other ones at random, so that hardly any of a group of near copies stays apart
-    turn = F.xxhash64("node", F.pmod("shingle", F.lit(8)))
-    hubs = shared.groupBy("shingle").agg(F.min(F.struct(turn.alias("turn"), "node", "shape")).alias("hub"))
-    spokes = (
-        shared.join(hubs, "shingle")
-        .select(F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b"), "shape", F.col("hub.shape").alias("other_shape"))
-        .where(near & (F.col("a") != F.col("b"))).select("a", "b").distinct()
-    )
-    spokes = write_and_reload(spokes, "first-pairs")
-    links = _linked(spokes, texts, "first-links")
-
-    component = connected_components(links)
-    placed = shared.join(component, "node", "left").withColumn("component_id", F.coalesce("component_id", "node"))
-    placed = write_and_reload(placed, "placed-prefixes")
-    held = placed.groupBy("shingle", "component_id").agg(F.count("*").alias("n"))
-    largest = held.groupBy("shingle").agg(F.max(F.struct("n", "component_id")).alias("top"), F.count("*").alias("parts"))
-    apart = placed.join(largest.where("parts > 1"), "shingle").select("shingle", "node", "shape", "component_id", (F.col("component_id") == F.col("top.component_id")).alias("top"))
-    others = apart.toDF("shingle", "other", "other_shape", "other_component", "other_top")
     pairs = (
-        apart.where("not top").join(others, "shingle")
-        .where(near & (F.col("component_id") != F.col("other_component")) & (F.col("other_top") | (F.col("node") < F.col("other"))))
-        .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+        few.join(few.toDF("shingle", "other", "other_shape"), "shingle").where(near & (F.col("node") < F.col("other")))
+        .groupBy(F.col("node").alias("a"), F.col("other").alias("b"))
         .agg(F.count("*").alias("shared"), F.min(F.least(F.col("shape") % 8, F.col("other_shape") % 8)).alias("needed"))
-        .where("shared >= needed").select("a", "b").join(spokes, ["a", "b"], "left_anti")
+        .where("shared >= needed").select("a", "b")
+    )
+    pairs = write_and_reload(pairs, "text-pairs")
+
+    # many documents: all that such shingles connect, in blocks
+    many = write_and_reload(shared.join(groups.where(F.col("n") > GROUP), "shingle").select("node", "hub").distinct(), "crowded-shingles")
+    crowd = many.select("node").union(many.select("hub")).distinct().join(connected_components(many), "node", "left")
+    crowd = crowd.select("node", F.coalesce("component_id", "node").alias("crowd"))
+    blocks = crowd.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    crowd = write_and_reload(
+        crowd.join(blocks, "crowd").select("crowd", "node", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")), "crowds"
+    )
+
+    members = pairs.select("a").union(pairs.select("b")).union(crowd.select("node")).distinct().toDF("doc_id")
+    texts = write_and_reload(docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shared-texts")
+    paired = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+    dealt = (
+        crowd.join(texts.withColumnRenamed("doc_id", "node"), "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("crowd", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "node", "block", "text")
+    )
+    links = paired.mapInArrow(_similar, "a long, b long").union(
+        dealt.groupBy("crowd", "first", "second").applyInArrow(_compare, "a long, b long")
     )
-    links = links.union(_linked(pairs, texts, "further-links"))
     final = connected_components(links)
     grouped = sizes.join(classes, digest, "left").join(final, "node", "left")
     return grouped.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "node", "doc_id")).alias("component_id"))

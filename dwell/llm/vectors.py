@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwell.llm.components import connected_components
+from dwell.llm.components import connected_components, local_roots
 from dwell.runtime import write_and_reload
 
 MIN_COSINE = 0.93
@@ -112,20 +112,6 @@ def close_pairs(
     return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The lowest index that each of ``n`` nodes reaches over the pairs."""
-    root = np.arange(n)
-    while len(a):
-        low = np.minimum(root[a], root[b])
-        before = root.copy()
-        np.minimum.at(root, a, low)
-        np.minimum.at(root, b, low)
-        root = root[root]
-        if (root == before).all():
-            break
-    return root
-
-
 def _compare(key: tuple, table: pa.Table) -> pa.Table:
     """Links within one pair of blocks: per vector how many, and the smallest id it reaches here."""
     table = table.sort_by("node")
@@ -145,7 +131,7 @@ def _compare(key: tuple, table: pa.Table) -> pa.Table:
         i, j = i[keep], j[keep]
     links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
     linked = links > 0
-    root = ids[_roots(len(ids), i, j)]
+    root = ids[local_roots(len(ids), i, j)]
     return pa.table({"node": ids[linked], "links": links[linked].astype(np.int64), "root": root[linked]})
 
 

@@ -42,9 +42,11 @@ def texts():
     return list(zip(order, out))
 
 
-@pytest.mark.parametrize("known", [1 << 19, 0])
-def test_groups_equal_brute_force(spark, texts, monkeypatch, known):
+@pytest.mark.parametrize("known, group, block", [(1 << 19, 64, 512), (0, 4, 7)])
+def test_groups_equal_brute_force(spark, texts, monkeypatch, known, group, block):
     monkeypatch.setattr(textjoin, "KNOWN_SHINGLES", known)
+    monkeypatch.setattr(textjoin, "GROUP", group)
+    monkeypatch.setattr(textjoin, "BLOCK", block)
     df = spark.createDataFrame([(i, t, 0) for i, t in texts], "doc_id long, text string, n_shingles int")
     got = sorted(map(tuple, textjoin.near_duplicate_texts(df).collect()))
     assert got == brute(texts)
