@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwell import runtime
 from dwell import statuses as st
 from dwell.functions import labels
 from dwell.functions.timefns import month_start, round_to_second, seconds_between, seconds_of_day, to_date
@@ -63,7 +62,7 @@ def unmapped_status_labels(numbered: DataFrame, classes: DataFrame) -> DataFrame
     """Labels the classification table lacks (NULL included), with rows and distinct issues."""
     known = classes.select(F.col("status").alias("_known")).filter(F.col("_known").isNotNull()).distinct()
     rows = numbered.select("issue_key", labels.transition_label().alias("status"))
-    missing = rows.join(runtime.bounded_broadcast(known), F.col("status") == F.col("_known"), "left_anti")
+    missing = rows.join(known, F.col("status") == F.col("_known"), "left_anti")
     per_issue = missing.groupBy("status", "issue_key").agg(F.count(F.lit(1)).alias("_n"))
     return per_issue.groupBy("status").agg(
         F.sum("_n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_issues")

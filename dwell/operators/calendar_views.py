@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwell import runtime
 from dwell.functions.timefns import iso_weekday, round_to_second, to_date
 from dwell.operators.worktime import WorkCalendar, effective_overrides, is_weekday
 
@@ -96,4 +95,4 @@ def override_default(overrides: DataFrame) -> DataFrame:
 def join_overrides(dates: DataFrame, overrides: DataFrame) -> DataFrame:
     """Each date with its non-null override, NULL when there is none."""
     eff = effective_overrides(overrides)
-    return dates.join(runtime.bounded_broadcast(eff), "day", "left").select("day", "is_working")
+    return dates.join(eff, "day", "left").select("day", "is_working")

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwell import runtime
 from dwell import statuses as st
 from dwell.functions.timefns import wall_clock
 from dwell.operators.sequence import global_rank
@@ -77,18 +76,15 @@ def monthly_cohort(
     projects: Sequence[str] = st.REPORTED_PROJECTS,
     excluded: str = st.EXCLUDED_ISSUE_TYPE,
     label: str = st.TEST_LABEL,
-    cap: int | None = st.RESULT_CAP,
+    cap: int | None = None,
 ) -> DataFrame:
-    """Issues to report for the month before ``as_of``: ``issue_key, issue_id, created``."""
+    """Issues to report for the month before ``as_of``: ``issue_key, issue_id, created``.
+
+    All of them, or the oldest ``cap``.
+    """
     picked = filter_saved(filter_issue_type(filter_projects(issues, projects), excluded), label)
     picked = closed_in_period(picked.select("issue_key", "issue_id", "created"), transitions, as_of)
-    if cap is None:
-        return picked
-    # Written once: the count is then cheap, and the ranking runs only when the cap cuts.
-    stored = runtime.write_and_reload(picked, "cohort")
-    if stored.count() <= cap:
-        return stored
-    return oldest_issues(stored, cap, "_rank").drop("_rank")
+    return picked if cap is None else oldest_issues(picked, cap, "_rank").drop("_rank")
 
 
 def monthly_cohorts(
@@ -98,7 +94,7 @@ def monthly_cohorts(
     projects: Sequence[str] = st.REPORTED_PROJECTS,
     excluded: str = st.EXCLUDED_ISSUE_TYPE,
     label: str = st.TEST_LABEL,
-    cap: int | None = st.RESULT_CAP,
+    cap: int | None = None,
 ) -> DataFrame:
     """The cohorts of many months at once: ``report_month, issue_key, issue_id, created``.
 

@@ -3,7 +3,7 @@
 Pipeline: drop exact repeats -> number globally -> stays -> business and
 wall-clock seconds -> label, return flag, close date -> classify. Only the
 numbering shuffles the transition rows; the calendar and the classification
-table are small and joined by broadcast.
+table are small, so Spark sends them to every task.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwell import runtime
 from dwell import statuses as st
 from dwell.functions import labels
 from dwell.functions.timefns import format_timestamp, seconds_between
@@ -81,10 +80,10 @@ def classify(rows: DataFrame, classes: DataFrame, label: str = "status") -> Data
     """Inner-join rows to the classification table on the exact label.
 
     Rows whose label is NULL or missing from the table drop out; a label listed
-    k times gives k rows. The table is broadcast when its size is bounded.
+    k times gives k rows.
     """
     table = classes.select(F.col("status").alias("_label"), "minstr_stat", "work_stat")
-    return rows.join(runtime.bounded_broadcast(table), F.col(label) == F.col("_label"), "inner").drop("_label")
+    return rows.join(table, F.col(label) == F.col("_label"), "inner").drop("_label")
 
 
 def classified(

@@ -26,8 +26,8 @@ from dwell.functions.timefns import seconds_of_day, to_date
 
 # A Monday: weekday arithmetic counts from here.
 _MONDAY = dt.date(1970, 1, 5)
-# Overrides spanning more days than this are joined without a broadcast.
-BROADCAST_MAX_DAYS = 400_000
+# The calendar table holds a row for each day that the overrides span, and every task gets it; a longer span means a wrong date.
+MAX_SPAN_DAYS = 400_000
 
 
 def _days(d: Column) -> Column:
@@ -78,8 +78,10 @@ class WorkCalendar:
             return
         self.lo, self.hi = bounds["lo"], bounds["hi"] + dt.timedelta(days=1)
         span = (self.hi - self.lo).days + 1
+        if span > MAX_SPAN_DAYS:
+            raise ValueError(f"calendar overrides span {self.lo} to {self.hi}; one of these dates must be wrong")
         days = spark.range(0, span).select(F.date_add(F.lit(self.lo), F.col("id").cast("int")).alias("day"))
-        dense = days.join(F.broadcast(eff) if span <= BROADCAST_MAX_DAYS else eff, "day", "left").select(
+        dense = days.join(F.broadcast(eff), "day", "left").select(
             "day",
             (
                 F.coalesce(F.col("is_working").cast("int"), is_weekday(F.col("day")).cast("int"))
@@ -94,7 +96,7 @@ class WorkCalendar:
         )
         # The table covers only the override span (checked above), a few thousand rows at most
         # in practice; it is cheaper to rebuild in each plan than to write out.
-        self.table = F.broadcast(table) if span <= BROADCAST_MAX_DAYS else table
+        self.table = F.broadcast(table)
 
     def annotate(self, df: DataFrame, date_col: str, prefix: str) -> DataFrame:
         """Add ``<prefix>_working`` (boolean) and ``<prefix>_before`` (long) for a date column."""

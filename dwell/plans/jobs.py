@@ -472,7 +472,7 @@ def monthly_cohort(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAUL
 
 def cohort_issue_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per cohort issue: time worked and elapsed, returns and last close date."""
-    keys = runtime.bounded_broadcast(monthly_cohort(spark, tables_dir, as_of).select("issue_key"))
+    keys = monthly_cohort(spark, tables_dir, as_of).select("issue_key")
     rows = _classified(spark, tables_dir).join(keys, "issue_key", "left_semi")
     return analytics.cohort_issue_summary(rows)
 
@@ -483,11 +483,12 @@ def cohort_issue_summary(spark: SparkSession, tables_dir: str, as_of: dt.date =
 def changelog_to_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the pages into a typed transitions table and a creates table; returns the transitions.
 
-    Both tables are written under ``out_dir`` (a fresh folder under the
+    Both tables, and a record of the pages that could not be read, are written under ``out_dir`` (a fresh folder under the
     checkpoint root by default) and read back.
     """
     out = out_dir or runtime.scratch_path(spark, "changelog-tables")
     pages = _pages(spark, tables_dir)
+    search_pages.quarantine_bad_pages(pages).write.mode("overwrite").parquet(f"{out}/quarantine")
     search_pages.changelog_transitions(pages).write.mode("overwrite").parquet(f"{out}/transitions")
     search_pages.occurrence_creates(pages).select("issue_key", "create_date").write.mode("overwrite").parquet(f"{out}/creates")
     return spark.read.parquet(f"{out}/transitions")
@@ -526,8 +527,7 @@ def sink_report_csv(spark: SparkSession, tables_dir: str, path: str | None = Non
 
 def monthly_status_report(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, run_dir: str | None = None) -> DataFrame:
     """The whole monthly run from downloaded pages; returns the stored month's table."""
-    run = run_dir or runtime.scratch_path(spark, "monthly-run")
-    return monthly.monthly_status_report(spark, tables_dir, as_of, run)
+    return monthly.monthly_status_report(spark, tables_dir, as_of, run_dir)
 
 
 #: Months the backfill covers when none are given.

@@ -2,8 +2,9 @@
 
 ``monthly_status_report`` is the whole job of one month, from downloaded
 search pages to the stored table and the CSV export. Each step writes its
-output under the run folder and is skipped when a previous run committed it,
-so a restart redoes only unfinished steps.
+output under the run folder. A run that was stopped continues after its last
+finished step; after a finished one the next run computes everything anew and
+replaces the month's table.
 
 ``backfill_monthly_reports`` builds every month of a history in one pass:
 transitions are paired with the months whose cohort holds their issue, and one
@@ -13,6 +14,7 @@ global numbering over ``(month, issue)`` restarts its ids per month.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +39,18 @@ def _step(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> Dat
     return spark.read.parquet(path)
 
 
-def run_folder(spark: SparkSession, as_of: dt.date) -> str:
-    """The run folder of one month under the shared checkpoint root, stable across restarts."""
-    return f"{runtime.checkpoint_root(spark)}/dwell-monthly/{as_of.isoformat()}"
+def run_folder(spark: SparkSession, tables_dir: str, as_of: dt.date) -> str:
+    """The folder of one month's runs over one set of tables, stable across restarts."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{runtime.checkpoint_root(spark)}/dwell-monthly/{source}/{as_of.isoformat()}"
+
+
+def _unfinished(spark: SparkSession, root: str) -> str:
+    """The run to continue, or a new one when all before it are finished."""
+    n = 1
+    while runtime.step_done(spark, f"{root}/run-{n}/finished"):
+        n += 1
+    return f"{root}/run-{n}"
 
 
 def monthly_status_report(
@@ -57,7 +68,8 @@ def monthly_status_report(
     text holds characters Windows-1251 lacks, the export writes nothing and
     the blocking rows are stored under ``export_rejected`` instead.
     """
-    run = (run_dir or run_folder(spark, as_of)).rstrip("/")
+    root = (run_dir or run_folder(spark, tables_dir, as_of)).rstrip("/")
+    run = _unfinished(spark, root)
     pages = tables.search_pages(spark, tables_dir)
 
     _step(spark, f"{run}/quarantine", lambda: search_pages.quarantine_bad_pages(pages))
@@ -68,11 +80,8 @@ def monthly_status_report(
     issues = tables.issue_index(spark, tables_dir)
     cohort_rows = _step(spark, f"{run}/cohort", lambda: cohort.monthly_cohort(issues, transitions, as_of))
 
-    table_path = f"{run}/tables/{table_sinks.monthly_table_name(as_of)}"
-
     def build_report() -> DataFrame:
-        # the cohort is capped, so its keys are broadcast and the transitions are not shuffled
-        keys = runtime.bounded_broadcast(cohort_rows.select("issue_key"))
+        keys = cohort_rows.select("issue_key")
         picked = transitions.join(keys, "issue_key", "left_semi").select(
             "issue_key", "stop_time", "jira_login", "person_name", "from_status", "to_status", *MONTHLY_TIES
         )
@@ -85,7 +94,7 @@ def monthly_status_report(
             ties=MONTHLY_TIES,
         )
 
-    stored = _step(spark, table_path, build_report)
+    stored = _step(spark, f"{run}/report", build_report)
     export_path = f"{run}/export/{table_sinks.monthly_table_name(as_of)}"
     rejected_path = f"{run}/export_rejected"
     if not runtime.step_done(spark, export_path) and not runtime.step_done(spark, rejected_path):
@@ -94,7 +103,9 @@ def monthly_status_report(
         except report_export.ExportEncodingError:
             # The export is refused as a whole; keep the rows that block it for the operators.
             export_encoding_problems(stored).write.mode("overwrite").parquet(rejected_path)
-    return stored
+    table_path = table_sinks.sink_monthly_table(stored, f"{root}/tables", as_of)
+    spark.range(1).write.mode("overwrite").parquet(f"{run}/finished")
+    return spark.read.parquet(table_path)
 
 
 def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -139,7 +150,7 @@ def backfill_monthly_reports(
     )
     starts = numbered.groupBy("report_month").agg(F.min("id").alias("_first_id"))
     numbered = (
-        numbered.join(runtime.bounded_broadcast(starts), "report_month")
+        numbered.join(starts, "report_month")
         .withColumn("id", F.col("id") - F.col("_first_id") + 1)
         .drop("_first_id", "issue_key")
         .withColumnRenamed("_real_key", "issue_key")

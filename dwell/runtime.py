@@ -1,5 +1,4 @@
-"""Session-level helpers: the shared checkpoint folder, lineage cuts and
-size-checked broadcasts."""
+"""Session-level helpers: the shared checkpoint folder and lineage cuts."""
 
 from __future__ import annotations
 
@@ -7,12 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A dimension table is broadcast only when it holds at most this many rows
-# (above the 200,000-issue cohort cap, so a capped cohort is always broadcast).
-BROADCAST_MAX_ROWS = 250_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -52,16 +45,6 @@ def write_and_reload(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is
-    returned unchanged and Spark plans a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

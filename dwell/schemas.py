@@ -56,7 +56,7 @@ STAGED_CSV = _struct(
 
 # One search response as the tracker returns it, reduced to the paths the jobs read.
 CHANGE_ITEM = _struct(("field", S), ("fromString", S), ("toString", S))
-AUTHOR = _struct(("key", S), ("displayName", S), ("active", T.BooleanType()))
+AUTHOR = _struct(("key", S), ("displayName", S), ("active", S))
 HISTORY = _struct(
     ("id", S),
     ("created", S),
@@ -70,9 +70,6 @@ ISSUE = _struct(
     ("changelog", _struct(("histories", T.ArrayType(HISTORY)))),
 )
 SEARCH_RESPONSE = _struct(
-    ("startAt", T.LongType()),
-    ("maxResults", T.LongType()),
-    ("total", T.LongType()),
     ("issues", T.ArrayType(ISSUE)),
 )
 

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwell import runtime
 from dwell.operators.sequence import global_rank
 
 STATUS_FIELDS = ("issue_key", "created", "author_key", "author_name", "from_string", "to_string")
@@ -56,10 +55,3 @@ def sink_staging_csv(status_changes: DataFrame, creates: DataFrame, out_dir: str
     write_lines(status_changes, STATUS_FIELDS, KEY, status_path)
     write_lines(creates, CREATED_FIELDS, ("page_id", "issue_pos"), created_path)
     return status_path, created_path
-
-
-def staged_status_lines(status_changes: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Write the staging files and read the status lines back with their keys."""
-    spark = status_changes.sparkSession
-    out = out_dir or runtime.scratch_path(spark, "staging-csv")
-    return read_lines(status_changes, KEY, f"{out}/status")

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwell import schemas
+from dwell import runtime, schemas
 from dwell.operators.cohort import month_bounds
 
 
@@ -26,10 +26,16 @@ def sink_monthly_table(report: DataFrame, root: str, as_of: dt.date) -> str:
 def land_issue_batches(pages: DataFrame, store: str) -> str:
     """Land downloaded pages in ``store``, partitioned by download run.
 
-    Each run's partition is replaced as a whole (dynamic partition overwrite),
-    so landing a run again, or after a stop midway, leaves one copy of it and
-    never touches other runs.
+    A run may arrive in several deliveries: pages that the store already holds
+    of the delivered runs stay, and a page landed again replaces its old copy.
+    The runs' partitions are then replaced as a whole, so a stop midway leaves
+    no second copy, and other runs are never touched.
     """
+    spark = pages.sparkSession
+    if runtime.path_exists(spark, store):
+        held = read_landed(spark, store).join(pages.select("batch_id").distinct(), "batch_id", "left_semi")
+        held = held.join(pages.select("batch_id", "page_id"), ["batch_id", "page_id"], "left_anti")
+        pages = runtime.write_and_reload(pages.select(*held.columns).unionByName(held), "landing")
     (
         pages.select("page_id", "batch_id", "fetched_at", "body")
         .write.mode("overwrite")

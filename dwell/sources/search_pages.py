@@ -27,7 +27,10 @@ def parse_pages(pages: DataFrame, schema: T.StructType = schemas.SEARCH_RESPONSE
     """Pages with their parsed body in ``doc`` and a ``readable`` flag."""
     doc = F.from_json(F.col("body"), _with_corrupt(schema), _PARSE_OPTIONS)
     parsed = pages.select("page_id", "batch_id", "fetched_at", "body", doc.alias("doc"))
-    readable = F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull() & F.col("doc.issues").isNotNull()
+    # a member of another type than expected is read as NULL and leaves the page readable
+    issues = F.from_json(F.col("body"), f"issues ARRAY<STRING>, {_CORRUPT} STRING", _PARSE_OPTIONS)
+    whole = F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull() & F.col("doc.issues").isNotNull()
+    readable = F.when(whole, True).otherwise(F.coalesce(issues[_CORRUPT].isNull() & issues["issues"].isNotNull(), F.lit(False)))
     return parsed.withColumn("readable", readable)
 
 
@@ -131,7 +134,7 @@ def json_path(pages: DataFrame) -> DataFrame:
         "hist_pos",
         F.col("h.author.key").alias("author_key"),
         F.col("h.author.displayName").alias("author_name"),
-        F.col("h.author.active").alias("author_active"),
+        F.when(F.col("h.author.active") == "true", True).when(F.col("h.author.active") == "false", False).alias("author_active"),
         F.col("h.created").alias("created"),
     )
 

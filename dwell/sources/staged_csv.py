@@ -23,10 +23,11 @@ STATUS_SUFFIX = "/status.csv"
 CREATED_SUFFIX = "/created.csv"
 MAX_FIELD_CHARS = 255
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*$"
+# Possessive groups keep the match from recursing over long fields.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # A comma followed by an even number of quotes up to the end lies outside quotes.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def field(i: int) -> Column:
@@ -90,10 +91,10 @@ def rejected_staging_files(staged: DataFrame) -> DataFrame:
 
 
 def _accepted(staged: DataFrame, kind: str) -> DataFrame:
-    lines = checked_lines(staged).filter(F.col("kind") == kind)
+    lines = checked_lines(staged).filter(F.col("kind") == kind).select("file_name", "line_no", "fields", "bad")
+    lines = runtime.write_and_reload(lines, "staged-lines")  # parsed once for both sides of the join
     bad_files = lines.filter(F.col("bad")).select("file_name").distinct()
-    # Files are few next to lines; broadcasting the rejected ones keeps a large file spread out.
-    return lines.join(runtime.bounded_broadcast(bad_files), "file_name", "left_anti")
+    return lines.join(bad_files, "file_name", "left_anti")
 
 
 def scan_status_csv(staged: DataFrame) -> DataFrame:
@@ -141,5 +142,5 @@ def read_staged_files(spark, paths) -> DataFrame:
     )
     ranked = global_rank(lines, [F.col("file_name"), F.col("_block"), F.col("_pos")], "line_id")
     firsts = ranked.groupBy("file_name").agg(F.min("line_id").alias("_first"))
-    numbered = ranked.join(runtime.bounded_broadcast(firsts), "file_name")
+    numbered = ranked.join(firsts, "file_name")
     return numbered.select("line_id", "file_name", (F.col("line_id") - F.col("_first") + 1).alias("line_no"), "line")

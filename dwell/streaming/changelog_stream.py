@@ -75,7 +75,7 @@ def merge_newest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Upsert ``incoming`` occurrences into ``current``, the newer one per key winning.
 
     Only the keys of the batch are compared: their current rows are picked by a
-    join with the batch's keys (broadcast when the batch is bounded, as a
+    join with the batch's keys (small, as a
     download run is), merged with the batch, and put back in place of the old
     rows. The rest of the current table passes through without a shuffle.
     """
@@ -83,7 +83,7 @@ def merge_newest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     batch = incoming.select(*cols)
     if current is None:
         return _newest_per_key(batch)
-    keys = runtime.bounded_broadcast(batch.select("issue_key").distinct())
+    keys = batch.select("issue_key").distinct()
     touched = current.select(*cols).join(keys, "issue_key", "left_semi")
     winners = _newest_per_key(touched.unionByName(batch))
     kept = current.select(*cols).join(keys, "issue_key", "left_anti")

@@ -101,3 +101,11 @@ def test_appended_response_files_give_one_page_each(spark, tmp_path):
     assert pages.count() == 2
     keys = sorted(r["issue_key"] for r in search_pages.scan_issue_json(pages).collect())
     assert keys == ["SUPP-1", "SUPP-2", "SUPP-3"]
+
+
+def test_members_of_another_type_leave_a_page_readable(spark):
+    bodies = ['{"startAt":"0","issues":[{"id":"1","key":"K-1","fields":{"created":"x"},"changelog":{"histories":[{"id":"1","author":{"active":"yes"}}]}}]}',
+              '{"issues":[{"key":"K-2"}', '{"total":0}', "[]", '{"issues":[{"key":"K-3","changelog":{"histories":"none"}}]}']
+    pages = spark.createDataFrame([(i, 1, None, b) for i, b in enumerate(bodies)], "page_id long, batch_id long, fetched_at timestamp, body string")
+    assert sorted(r.page_id for r in search_pages.quarantine_bad_pages(pages).collect()) == [1, 2, 3]
+    assert sorted(r.issue_key for r in search_pages.scan_issue_json(pages).collect()) == ["K-1", "K-3"]

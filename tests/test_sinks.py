@@ -80,3 +80,11 @@ def test_staging_lines_round_trip(spark, scratch):
         (1, 0, 0, 0, '"SUPP-1","2025-01-01T10:00:00.000+0300",,,"Новая","В работе"'),
         (1, 0, 1, 0, '"SUPP-1","2025-01-02T10:00:00.000+0300","a","Имя ""Ф""","В работе",""'),
     ]
+
+
+def test_a_run_landed_in_two_deliveries_is_whole(spark, scratch):
+    pages = spark.createDataFrame([(i, 1, dt.datetime(2025, 2, 1), "{}") for i in range(4)], schemas.SEARCH_PAGES)
+    store = f"{scratch}/landed"
+    for part in ("page_id < 2", "page_id >= 2", "page_id = 1"):
+        table_sinks.land_issue_batches(pages.filter(part), store)
+    assert sorted(r.page_id for r in table_sinks.read_landed(spark, store).collect()) == [0, 1, 2, 3]

@@ -60,3 +60,11 @@ def test_staged_files_read_as_numbered_lines(spark, tmp_path):
     assert got == list(enumerate(status, start=1))
     loaded = staged_csv.scan_status_csv(lines)
     assert loaded.count() == 3
+
+
+def test_a_very_long_field_rejects_its_file(spark):
+    rows = [(1, "a/status.csv", 1, '"K-1","2025-01-01T10:00:00.000+0300","u","' + "x" * 100_000 + '","a","b"'),
+            (2, "b/status.csv", 1, '"K-2","2025-01-01T10:00:00.000+0300","u","n","a","b"')]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string")
+    assert [r.issue_key for r in staged_csv.scan_status_csv(lines).collect()] == ["K-2"]
+    assert [r.file_name for r in staged_csv.rejected_staging_files(lines).collect()] == ["a/status.csv"]
