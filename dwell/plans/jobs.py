@@ -507,7 +507,7 @@ def sink_staging_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
     pages = _pages(spark, tables_dir)
     changes = search_pages.extract_status_changes(pages)
     staging.sink_staging_csv(changes, search_pages.extract_creates(pages), out)
-    return staging.read_lines(changes, staging.KEY, f"{out}/status")
+    return staging.read_lines(changes, staging.STATUS_FIELDS, staging.KEY, f"{out}/status")
 
 
 def sink_monthly_table(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:

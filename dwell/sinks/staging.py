@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwell.operators.sequence import global_rank
 
 STATUS_FIELDS = ("issue_key", "created", "author_key", "author_name", "from_string", "to_string")
 CREATED_FIELDS = ("issue_key", "created")
@@ -35,18 +34,17 @@ def write_lines(rows: DataFrame, fields: Sequence[str], key: Sequence[str], path
     ordered.select("line").write.mode("append").text(path)
 
 
-def read_lines(rows_key: DataFrame, key: Sequence[str], path: str) -> DataFrame:
-    """Lines written by :func:`write_lines`, paired back with their keys by position."""
-    spark = rows_key.sparkSession
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.input_file_name().alias("_file"),
-        F.input_file_block_start().alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    ranked_lines = global_rank(lines, [F.col("_file"), F.col("_block"), F.col("_pos")], "_rank")
-    ranked_keys = global_rank(rows_key.select(*key), [F.col(k) for k in key], "_rank")
-    return ranked_keys.join(ranked_lines.select("_rank", "line"), "_rank").select(*key, "line")
+def read_lines(rows: DataFrame, fields: Sequence[str], key: Sequence[str], path: str) -> DataFrame:
+    """The lines of ``rows`` that lie under ``path``, each with its key.
+
+    Lines are found by their content, so earlier appends and line breaks inside
+    a value do not matter.
+    """
+    schema = ", ".join(f"{f} string" for f in fields)
+    # an empty bare field is NULL, a quoted one an empty string
+    stored = rows.sparkSession.read.csv(path, schema=schema, multiLine=True, escape='"', nullValue="\x01", emptyValue="")
+    lines = stored.select(csv_line(fields).alias("line")).distinct()
+    return rows.select(*key, csv_line(fields).alias("line")).join(lines, "line", "left_semi").select(*key, "line")
 
 
 def sink_staging_csv(status_changes: DataFrame, creates: DataFrame, out_dir: str) -> tuple[str, str]:

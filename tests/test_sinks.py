@@ -75,7 +75,7 @@ def test_staging_lines_round_trip(spark, scratch):
         "page_id long, issue_pos int, hist_pos int, item_pos int, issue_key string, created string, author_key string, author_name string, from_string string, to_string string",
     )
     staging.write_lines(rows, staging.STATUS_FIELDS, staging.KEY, f"{scratch}/status")
-    back = sorted(tuple(r) for r in staging.read_lines(rows, staging.KEY, f"{scratch}/status").collect())
+    back = sorted(tuple(r) for r in staging.read_lines(rows, staging.STATUS_FIELDS, staging.KEY, f"{scratch}/status").collect())
     assert back == [
         (1, 0, 0, 0, '"SUPP-1","2025-01-01T10:00:00.000+0300",,,"Новая","В работе"'),
         (1, 0, 1, 0, '"SUPP-1","2025-01-02T10:00:00.000+0300","a","Имя ""Ф""","В работе",""'),
@@ -88,3 +88,13 @@ def test_a_run_landed_in_two_deliveries_is_whole(spark, scratch):
     for part in ("page_id < 2", "page_id >= 2", "page_id = 1"):
         table_sinks.land_issue_batches(pages.filter(part), store)
     assert sorted(r.page_id for r in table_sinks.read_landed(spark, store).collect()) == [0, 1, 2, 3]
+
+
+def test_appended_lines_keep_their_keys(spark, scratch):
+    # made-up names, one with a line break
+    rows = [(p, 0, h, 0, f"SUPP-{p}", "t", None if h else "", f'name\n"{p}"', "Новая", f"{h}") for p in range(5) for h in range(4)]
+    rows = spark.createDataFrame(rows, "page_id long, issue_pos int, hist_pos int, item_pos int, issue_key string, created string, author_key string, author_name string, from_string string, to_string string")
+    for part in ("page_id > 2", "page_id <= 2"):
+        staging.write_lines(rows.filter(part), staging.STATUS_FIELDS, staging.KEY, f"{scratch}/status")
+    back = {r.page_id * 4 + r.hist_pos: r.line for r in staging.read_lines(rows, staging.STATUS_FIELDS, staging.KEY, f"{scratch}/status").collect()}
+    assert back == {p * 4 + h: f'"SUPP-{p}","t",{"" if h else chr(34) * 2},"name\n""{p}""","Новая","{h}"' for p in range(5) for h in range(4)}
