@@ -11,6 +11,7 @@ limit, a high quantile of their perplexities.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -76,7 +77,7 @@ def token_numbers(data: np.ndarray, ends: np.ndarray, known: np.ndarray) -> tupl
 
 
 def _tokenized(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``block`` and the text's numbers as little-endian 16-bit ``tokens``."""
+    """``doc_id``, ``lang``, ``block`` and the text's numbers, compressed, as ``tokens``."""
     counts = docs.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "word").limit(WORDS).select("word").collect()
     known = np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
@@ -85,10 +86,8 @@ def _tokenized(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for row, data, ends in shingles.grouped(batch.column("text")):
                 numbers, counts = token_numbers(data, ends, known)
-                stops = np.append(0, np.cumsum(counts)).astype(np.int32) * 2
-                packed = pa.Array.from_buffers(
-                    pa.binary(), len(counts), [None, pa.py_buffer(stops), pa.py_buffer(numbers.astype("<u2").tobytes())]
-                )
+                stops = np.append(0, np.cumsum(counts)).tolist()
+                packed = pa.array([zlib.compress(numbers[a:b].tobytes(), 1) for a, b in zip(stops, stops[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).slice(row, len(counts)) for c in ("doc_id", "lang", "block")), packed],
                     names=["doc_id", "lang", "block", "tokens"],
@@ -98,7 +97,10 @@ def _tokenized(docs: DataFrame) -> DataFrame:
     return write_and_reload(docs.mapInArrow(number, "doc_id long, lang string, block int, tokens binary"), "word-numbers")
 
 
-def _bigrams(numbers: np.ndarray) -> np.ndarray:
+def _bigrams(tokens: bytes) -> np.ndarray:
+    numbers = np.frombuffer(zlib.decompress(tokens), np.uint16)
+    if not len(numbers):
+        return np.empty(0, np.int64)
     return np.append(START, numbers[:-1]).astype(np.int64) * TOKENS + numbers
 
 
@@ -108,9 +110,8 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         group = batch.select(["lang", "block"]).to_pandas()
         for (lang, block), rows in group.groupby(["lang", "block"], dropna=False).indices.items():
             own = batch.column("tokens").take(pa.array(rows)).to_pylist()
-            pairs = [_bigrams(np.frombuffer(t, "<u2")) for t in own if t]
-            if pairs:
-                pair, n = np.unique(np.concatenate(pairs), return_counts=True)
+            pair, n = np.unique(np.concatenate([_bigrams(t) for t in own]), return_counts=True)
+            if len(pair):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(pair), pa.string()), pa.array(np.full(len(pair), block, np.int32)), pa.array(pair), pa.array(n)],
                     names=["lang", "block", "pair", "n"],
@@ -155,10 +156,11 @@ def _score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         scores[lang] = pair[order], bits[order]
     words, out = [], []
     for lang, tokens in zip(texts["lang"].to_pylist(), texts["tokens"].to_pylist()):
-        words.append(len(tokens) // 2)
-        if tokens and lang in scores:
+        own = _bigrams(tokens)
+        words.append(len(own))
+        if len(own) and lang in scores:
             pair, bits = scores[lang]
-            out.append(float(2 ** bits[np.searchsorted(pair, _bigrams(np.frombuffer(tokens, "<u2")))].mean()))
+            out.append(float(2 ** bits[np.searchsorted(pair, own)].mean()))
         else:
             out.append(None)
     return pa.table({"doc_id": texts["doc_id"], "lang": texts["lang"], "n_words": pa.array(words, pa.int64()), "perplexity": pa.array(out, pa.float64())})
