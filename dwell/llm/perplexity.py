@@ -140,7 +140,7 @@ def kneser_ney(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """
     pairs = counts.join(F.broadcast(_discounts(counts, "n")), "lang").withColumn("cut", _discount("n"))
     after = pairs.groupBy("lang", "before").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("back"))
-    high = pairs.join(after, ["lang", "before"]).select("lang", "before", "word", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"))
+    high = pairs.join(F.broadcast(after), ["lang", "before"]).select("lang", "before", "word", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"))
     follows = counts.groupBy("lang", "word").agg(F.count("*").alias("n"))
     follows = follows.join(F.broadcast(_discounts(follows, "n")), "lang").withColumn("cut", _discount("n"))
     whole = follows.groupBy("lang").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n") / TOKENS).alias("least"))
@@ -190,9 +190,10 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     asked = tokens.mapInArrow(_count_bigrams, "lang string, block int, pair long, n long").select("lang", "block", "pair").distinct()
     chance = F.coalesce("p", F.lit(0.0)) + F.coalesce("back", F.lit(1.0)) * F.coalesce("low", "least")
+    # the lower-order tables have at most TOKENS rows for each language, so every task gets them
     answers = (
         asked.select("lang", "block", "pair", *split).join(high, ["lang", "before", "word"], "left")
-        .join(after, ["lang", "before"], "left").join(low, ["lang", "word"], "left").join(unseen, "lang")
+        .join(F.broadcast(after), ["lang", "before"], "left").join(F.broadcast(low), ["lang", "word"], "left").join(unseen, "lang")
         .select("lang", "block", "pair", (-F.log2(chance)).alias("bits"))
     )
     rated = tokens.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
