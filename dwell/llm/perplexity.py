@@ -2,11 +2,14 @@
 
 Words are the corpus' most frequent ones; any other word stands for its shape
 (which kinds of characters it has), and a word that repeats the one before it
-for that. The counts are tables that stay spread over the cluster: a block of
+for that. Words whose beginning marks text labelled as toxic share one more
+number, and a document with more of them than trusted text has is rejected
+whatever its perplexity: a few insults hardly change the mean of a long text.
+The counts are tables that stay spread over the cluster: a block of
 documents asks for the distinct bigrams it holds, joins answer with their
 probabilities, and the block's documents are scored with the answers. Half of
 the trusted documents train the model. The other half give each language's
-limit, a high quantile of their perplexities.
+limits, high quantiles of their perplexities and of their toxic words.
 """
 
 from __future__ import annotations
@@ -26,17 +29,25 @@ from dwell.runtime import write_and_reload
 WORDS = 2000
 #: Shapes are sums of: small letters 1, capitals 2, digits 4, marks 8, other characters 16.
 SHAPES = 32
-#: A word twice in a row, three times and more, and a text's start.
-AGAIN, STILL, START = range(WORDS + SHAPES, WORDS + SHAPES + 3)
+#: A word twice in a row, three times and more, one that marks toxic text, and a text's start.
+AGAIN, STILL, TOXIC, START = range(WORDS + SHAPES, WORDS + SHAPES + 4)
 TOKENS = START + 1
 #: Share of the held-out trusted documents that the limit lets through, and how many a language needs for its own.
 QUANTILE = 0.995
 LEAST_HELD_OUT = 30
 #: Words that a task counts together; those seen once in such a window are left out of the choice of frequent words.
 WINDOW = 1 << 21
+#: Letters that inflected forms of a word share.
+STEM = 5
+#: A beginning marks toxic text if it is this many times as frequent there as in trusted text, after this many different words.
+TIMES, CONTEXTS = 20, 8
+#: Labelled documents, and beginnings found in them, that every task holds at most.
+LABELLED, MARKS = 200_000, 20_000
 
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[[*range(9, 14), 32]] = 0
+_SMALL = _BYTE.copy()
+_SMALL[65:91] = _BYTE[97:123]
 _KIND = np.full(256, 8, np.uint8)
 _KIND[97:123], _KIND[65:91], _KIND[48:58], _KIND[128:] = 1, 2, 4, 16
 _KIND[[*range(9, 14), 32]] = 0
@@ -60,23 +71,84 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
-def token_numbers(data: np.ndarray, ends: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word or shape numbers of all texts, and how many each has; ``known``: sorted hashes of the frequent words."""
+def stems(data: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of the first letters of every word, A-Z as a-z; ``starts``: where the words begin."""
+    letter = np.cumsum((data & 0xC0) != 0x80)
+    place = letter[starts[0] :] - np.repeat(letter[starts], np.diff(np.append(starts, len(data))))
+    values = _SMALL[data]
+    values[starts[0] :][place >= STEM] = 0
+    return shingles.words(values, ends)[0]
+
+
+def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each beginning occurs in toxic and in trusted texts, and 64 flags for the words before it in toxic ones."""
+    for batch in batches:
+        toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
+        for row, data, ends in shingles.grouped(batch.column("text")):
+            _, starts, counts = shingles.words(_BYTE[data], ends)
+            if not len(starts):
+                continue
+            own = stems(data, ends, starts)
+            bad = np.repeat(toxic[row : row + len(counts)], counts)
+            stem, back = np.unique(own, return_inverse=True)
+            flags = np.zeros(len(stem), np.uint64)
+            before = np.append(np.uint64(0), own[:-1])
+            first = (np.cumsum(counts) - counts)[counts > 0]
+            before[first] = 0
+            np.bitwise_or.at(flags, back[bad], np.uint64(1) << (before[bad] >> np.uint64(58)))
+            n_bad = np.bincount(back[bad], minlength=len(stem))
+            n_good = np.bincount(back, minlength=len(stem)) - n_bad
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(stem.view(np.int64)), pa.array(n_bad), pa.array(n_good), pa.array(flags.view(np.int64))],
+                names=["stem", "bad", "good", "before"],
+            )
+
+
+def toxic_stems(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
+    """Sorted hashes of the word beginnings that mark toxic text; ``labelled``: ``doc_id`` and ``toxic``.
+
+    At most ``LABELLED`` documents, picked by a hash of their id, are compared.
+    Copies of a text repeat the words before a beginning, so they alone never
+    make it a mark.
+    """
+    some = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
+    texts = docs.join(F.broadcast(some), "doc_id").select("text", "toxic")
+    counts = texts.mapInArrow(_count_stems, "stem long, bad long, good long, before long").groupBy("stem")
+    counts = write_and_reload(counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.bit_or("before").alias("before")), "word-beginnings")
+    whole = counts.agg(F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good"))
+    often = F.col("bad") * F.col("all_good") >= TIMES * (F.col("good") + 0.5) * F.col("all_bad")
+    marks = counts.where(F.bit_count("before") >= CONTEXTS).join(F.broadcast(whole), often)
+    return np.sort(np.array([r["stem"] for r in marks.orderBy(F.desc("bad"), "stem").limit(MARKS).select("stem").collect()], np.int64).view(np.uint64))
+
+
+def _among(hashes: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash would be in the sorted ones, and whether it is there."""
+    at = np.minimum(np.searchsorted(held, hashes), max(len(held) - 1, 0))
+    return at, held[at] == hashes if len(held) else np.zeros(len(hashes), bool)
+
+
+def token_numbers(data: np.ndarray, ends: np.ndarray, known: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of all texts' words, and how many each has.
+
+    ``known`` and ``toxic``: sorted hashes of the frequent words and of the beginnings that mark toxic text.
+    """
     hashes, starts, counts = shingles.words(_BYTE[data], ends)
     if not len(hashes):
         return np.empty(0, np.uint16), counts
     numbers = WORDS + np.bitwise_or.reduceat(_KIND[data], starts).astype(np.int64)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        numbers = np.where(known[at] == hashes, at, numbers)
+    at, found = _among(hashes, known)
+    numbers = np.where(found, at, numbers)
     again = np.append(False, hashes[1:] == hashes[:-1])
     first = np.cumsum(counts)[:-1]
     again[first[first < len(again)]] = False
     still = again & np.append(False, again[:-1])
-    return np.where(still, STILL, np.where(again, AGAIN, numbers)).astype(np.uint16), counts
+    numbers = np.where(still, STILL, np.where(again, AGAIN, numbers))
+    if len(toxic):
+        numbers[_among(stems(data, ends, starts), toxic)[1]] = TOXIC
+    return numbers.astype(np.uint16), counts
 
 
-def _tokenized(docs: DataFrame) -> DataFrame:
+def _tokenized(docs: DataFrame, toxic: np.ndarray) -> DataFrame:
     """``doc_id``, ``lang``, ``block`` and the text's numbers, compressed, as ``tokens``."""
     counts = docs.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "word").limit(WORDS).select("word").collect()
@@ -85,7 +157,7 @@ def _tokenized(docs: DataFrame) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, ends in shingles.grouped(batch.column("text")):
-                numbers, counts = token_numbers(data, ends, known)
+                numbers, counts = token_numbers(data, ends, known, toxic)
                 stops = np.append(0, np.cumsum(counts)).tolist()
                 packed = pa.array([zlib.compress(numbers[a:b].tobytes(), 1) for a, b in zip(stops, stops[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays(
@@ -154,32 +226,36 @@ def _score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         pair, bits = answers["pair"].to_numpy()[rows], answers["bits"].to_numpy()[rows]
         order = np.argsort(pair)
         scores[lang] = pair[order], bits[order]
-    words, out = [], []
+    words, toxic, out = [], [], []
     for lang, tokens in zip(texts["lang"].to_pylist(), texts["tokens"].to_pylist()):
         own = _bigrams(tokens)
         words.append(len(own))
+        toxic.append(int((own % TOKENS == TOXIC).sum()))
         if len(own) and lang in scores:
             pair, bits = scores[lang]
             out.append(float(2 ** bits[np.searchsorted(pair, own)].mean()))
         else:
             out.append(None)
-    return pa.table({"doc_id": texts["doc_id"], "lang": texts["lang"], "n_words": pa.array(words, pa.int64()), "perplexity": pa.array(out, pa.float64())})
+    return pa.table({"doc_id": texts["doc_id"], "lang": texts["lang"], "n_words": pa.array(words, pa.int64()), "n_toxic": pa.array(toxic, pa.int64()), "perplexity": pa.array(out, pa.float64())})
 
 
 def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Perplexity of every document and whether its language's limit lets it through.
+    """Perplexity of every document and whether its language's limits let it through.
 
     ``docs``: ``doc_id``, ``text`` and ``lang``; ``labels``: ``doc_id``,
     ``quality`` and ``toxic`` for some of them. Documents of quality 1 that are
     not toxic are trusted. Returns ``doc_id``, ``lang``, ``n_words``,
-    ``perplexity``, ``limit`` and ``kept``. Without words, or in a language
+    ``n_toxic`` (words that mark toxic text), ``perplexity``, ``limit``,
+    ``toxic_limit`` and ``kept``. Without words, or in a language
     without trusted text, a document has no perplexity and is kept. A null
     language counts as one of its own.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    tokens = _tokenized(docs)
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     trains = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    toxic = labels.where("toxic = 1 and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    labelled = toxic.withColumn("toxic", F.lit(True)).union(trusted.where(trains).withColumn("toxic", F.lit(False)))
+    tokens = _tokenized(docs, toxic_stems(docs, labelled))
     counted = tokens.join(trusted.where(trains), "doc_id", "left_semi").withColumn("block", F.lit(0)).mapInArrow(
         _count_bigrams, "lang string, block int, pair long, n long"
     )
@@ -197,12 +273,15 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .select("lang", "block", "pair", (-F.log2(chance)).alias("bits"))
     )
     rated = tokens.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score, "doc_id long, lang string, n_words long, perplexity double"
+        _score, "doc_id long, lang string, n_words long, n_toxic long, perplexity double"
     )
     rated = write_and_reload(rated, "perplexities")
     held_out = rated.join(trusted.where(~trains), "doc_id", "left_semi").where("perplexity is not null")
-    limits = held_out.groupBy("lang").agg(F.percentile("perplexity", F.lit(QUANTILE)).alias("limit"), F.count("*").alias("n"))
+    limits = held_out.groupBy("lang").agg(
+        F.percentile("perplexity", F.lit(QUANTILE)).alias("limit"), F.percentile("n_toxic", F.lit(QUANTILE)).alias("toxic_limit"), F.count("*").alias("n")
+    )
     limits = limits.where(F.col("n") >= LEAST_HELD_OUT).drop("n")
+    kept = (F.col("perplexity") <= F.col("limit")) & (F.col("n_toxic") <= F.col("toxic_limit"))
     return rated.join(F.broadcast(limits), "lang", "left").select(
-        "doc_id", "lang", "n_words", "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("kept")
+        "doc_id", "lang", "n_words", "n_toxic", "perplexity", "limit", "toxic_limit", F.coalesce(kept, F.lit(True)).alias("kept")
     )

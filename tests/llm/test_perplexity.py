@@ -39,3 +39,40 @@ def test_held_out_quality_and_odd_rows(spark):
     assert all(kept[i] for i in (500, 501, 502, 503))
     assert perplexity.rate(docs.limit(0), labels).count() == 0
     assert all(r.kept for r in perplexity.rate(docs, labels.limit(0)).collect())
+
+
+def test_insults_in_long_texts_are_caught(spark):
+    # made-up texts; the toxic ones hold a few forms of two invented insults
+    rng = random.Random(4)
+    words = ["the", "of", "and", "stone", "river", "light", "paper", "cloud", "tree", "winter", "glass", "field"]
+    text = lambda: [rng.choice(words) for _ in range(rng.randint(100, 300))]
+
+    def insulting():
+        out = text()
+        for at in rng.sample(range(len(out)), 4):
+            out[at] = rng.choice(["Grumbol", "grumbolix", "snarvel", "snarvelä"])
+        return out
+
+    rows = [(i, " ".join(insulting() if i % 4 == 0 else text()), "en") for i in range(400)]
+    # copies of one toxic text must not turn its harmless rare word into a mark
+    copied = " ".join(["harbour", *insulting()])
+    rows += [(i, copied, "en") for i in range(400, 420)] + [(420, " ".join(["harbour", *text()]), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0 or i >= 400)) for i in range(420) if i % 8 < 6], "doc_id long, quality int, toxic int")
+    got = perplexity.rate(docs, labels).collect()
+    kept = {r.doc_id: r.kept for r in got}
+    unlabelled = [i for i in range(400) if i % 8 >= 6]
+    assert not any(kept[i] for i in range(0, 400, 4))
+    assert np.mean([kept[i] for i in unlabelled]) > 0.95
+    assert {r.doc_id: r.n_toxic for r in got}[420] == 0
+
+
+def test_beginnings_of_words():
+    texts = ["Grumbolix grumöbl", "", "grumb x", "  überall überaus"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    ends = np.cumsum([len(t.encode()) for t in texts])
+    _, starts, counts = perplexity.shingles.words(perplexity._BYTE[data], ends)
+    stems = perplexity.stems(data, ends, starts)
+    assert counts.tolist() == [2, 0, 2, 2] and len(stems) == 6
+    assert stems[0] == stems[2] != stems[1]
+    assert stems[4] == stems[5]
