@@ -19,7 +19,7 @@ from dwell import runtime
 from dwell import statuses as st
 from dwell.functions import labels, timefns
 from dwell.functions.timefns import seconds_between
-from dwell.operators import analytics, calendar_views, cohort, intervals, report, sequence
+from dwell.operators import analytics, calendar_views, cohort, flow, intervals, report, sequence
 from dwell.operators.worktime import WorkCalendar, effective_overrides
 from dwell.plans import monthly
 from dwell.sinks import report_export, staging
@@ -606,3 +606,20 @@ def issue_cycle_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def author_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author login and hour of day: status changes, and how many fell inside business hours."""
     return analytics.author_hour_profile(tables.status_rows(spark, tables_dir), _calendar(spark, tables_dir))
+
+
+def current_status_ages(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every unfinished issue with its current status and how long it has been there."""
+    changes, creates = tables.status_rows(spark, tables_dir), tables.created_rows(spark, tables_dir)
+    return flow.current_status_ages(changes, creates, _calendar(spark, tables_dir), as_of)
+
+
+def history_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in issue histories, where reported times mislead."""
+    rows = sequence.drop_exact_repeats(tables.status_rows(spark, tables_dir))
+    return flow.history_breaks(sequence.number_transitions(rows, carry=["to_status"]), tables.issue_index(spark, tables_dir))
+
+
+def status_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ways through the statuses that closed issues take, with their business time."""
+    return flow.status_paths(_numbered(spark, tables_dir), _calendar(spark, tables_dir))

@@ -600,7 +600,56 @@ SELECT m.report_month, m.id, m.issue_key, m.person_name,
 FROM measured m JOIN status_classes c ON c.status = m.from_status || ' - ' || m.to_status"""
 
 #: Job name -> statement, for the tests.
+# Business seconds from a to b: the overlap with 09:00-18:00 of every working day.
+_OPEN_SECONDS = """coalesce((
+  SELECT sum(greatest(0, epoch(least({b}, g.d + INTERVAL 18 HOUR)) - epoch(greatest({a}, g.d + INTERVAL 9 HOUR))))
+  FROM (SELECT unnest(generate_series(date_trunc('day', {a}), {b}, INTERVAL 1 DAY)) AS d) g
+  LEFT JOIN overrides o ON o.day = CAST(g.d AS DATE)
+  WHERE coalesce(o.is_working, isodow(g.d) < 6)), 0)"""
+
+CURRENT_STATUS_AGES = f"""WITH {_NUMBERED}, {_CALENDAR},
+latest AS (
+  SELECT issue_key, stop_r, to_status FROM numbered WHERE stop_time < TIMESTAMP '2026-03-15'
+  QUALIFY row_number() OVER (PARTITION BY issue_key ORDER BY id DESC) = 1),
+now AS (
+  SELECT issue_key, to_status AS status, stop_r AS since FROM latest
+  UNION ALL
+  SELECT issue_key, 'Новая', min(create_date) FROM created_rows
+  WHERE issue_key NOT IN (SELECT issue_key FROM latest) GROUP BY issue_key HAVING min(create_date) < TIMESTAMP '2026-03-15')
+SELECT issue_key, status, since,
+       CAST({_OPEN_SECONDS.format(a="since", b="TIMESTAMP '2026-03-15'")} AS BIGINT) AS business_seconds,
+       CAST(epoch(TIMESTAMP '2026-03-15') - epoch(since) AS BIGINT) AS elapsed_seconds
+FROM now WHERE status IS DISTINCT FROM 'Закрыто'"""
+
+HISTORY_BREAKS = f"""WITH {_NUMBERED},
+steps AS (
+  SELECT *, row_number() OVER w AS k, lag(to_status) OVER w AS before,
+         row_number() OVER (PARTITION BY issue_key ORDER BY id DESC) AS from_end
+  FROM numbered WHERE stop_time IS NOT NULL WINDOW w AS (PARTITION BY issue_key ORDER BY id)),
+found AS (
+  SELECT id, CASE k WHEN 1 THEN 'start' ELSE 'middle' END AS kind, issue_key,
+         CASE k WHEN 1 THEN 'Новая' ELSE before END AS expected, from_status AS found FROM steps
+  UNION ALL
+  SELECT DISTINCT s.id, 'end', s.issue_key, s.to_status, i.status
+  FROM steps s JOIN issue_index i ON i.issue_key = s.issue_key WHERE s.from_end = 1)
+SELECT * FROM found WHERE expected IS DISTINCT FROM found"""
+
+STATUS_PATHS = f"""WITH {_NUMBERED}, {_CALENDAR},
+creates AS (SELECT issue_key, min(create_date) AS create_date FROM created_rows GROUP BY issue_key),
+issues AS (
+  SELECT issue_key, arg_min(coalesce(from_status, '?'), id) || ' > ' || string_agg(coalesce(to_status, '?'), ' > ' ORDER BY id) AS path,
+         max(id) AS last_id
+  FROM numbered GROUP BY issue_key),
+closed AS (
+  SELECT i.path, c.create_date AS a, n.stop_r AS b
+  FROM issues i JOIN numbered n ON n.id = i.last_id AND n.to_status = 'Закрыто' LEFT JOIN creates c ON c.issue_key = i.issue_key),
+timed AS (SELECT path, CASE WHEN a IS NOT NULL AND b IS NOT NULL THEN {_OPEN_SECONDS.format(a="a", b="b")} END AS seconds FROM closed)
+SELECT path, count(*) AS n_issues, median(seconds) AS median_business_seconds FROM timed GROUP BY path"""
+
 BY_JOB = {
+    "current_status_ages": CURRENT_STATUS_AGES,
+    "history_breaks": HISTORY_BREAKS,
+    "status_paths": STATUS_PATHS,
     "status_time_report": None,
     "status_time_report_global": STATUS_TIME_REPORT_GLOBAL,
     "transition_id": TRANSITION_ID,
