@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell import statuses as st
@@ -93,3 +93,33 @@ def status_paths(numbered: DataFrame, calendar) -> DataFrame:
     return measured.groupBy("path").agg(
         F.count(F.lit(1)).alias("n_issues"), F.median(F.when(known, F.col("_seconds"))).alias("median_business_seconds")
     )
+
+
+def daily_status_backlog(transitions: DataFrame, creates: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """How many issues are in each status at the end of every day from ``first`` to ``last``.
+
+    Each issue keeps its last change of a day, which moves it from one status
+    to another; the moves add up to the counts. So an issue costs at most one
+    row per day on which it changes, and each status one row per day.
+    """
+    final = F.max(_last_first(["stop_time", *DEFAULT_TIES])).alias("_last")
+    changes = transitions.filter(F.col("stop_time").isNotNull()).groupBy("issue_key", F.to_date("stop_time").alias("day")).agg(final)
+    created = creates.filter(F.col("create_date").isNotNull()).groupBy("issue_key").agg(F.to_date(F.min("create_date")).alias("day"))
+    states = changes.select("issue_key", "day", F.lit(1).alias("_changed"), F.col("_last.to_status").alias("status")).union(
+        created.select("issue_key", "day", F.lit(0), F.lit(st.NEW))
+    )
+    # a creation time counts only until the first change
+    history = Window.partitionBy("issue_key").orderBy("day", "_changed")
+    before = states.withColumn("_began", F.max("_changed").over(history.rowsBetween(Window.unboundedPreceding, -1)))
+    moves = before.filter((F.col("_changed") == 1) | (F.coalesce("_began", F.lit(0)) == 0)).select(
+        "day", "status", F.lag("status").over(history).alias("_left"), F.lag("day").over(history).isNotNull().alias("_known")
+    )
+    day = F.greatest("day", F.lit(first)).alias("day")
+    entered = moves.select(day, "status", F.lit(1).alias("n"))
+    left = moves.filter("_known").select(day, F.col("_left").alias("status"), F.lit(-1).alias("n"))
+    sums = entered.union(left).filter(F.col("day") <= F.lit(last)).groupBy("day", "status").agg(F.sum("n").alias("n"))
+    days = Window.partitionBy("status").orderBy("day")
+    spans = sums.select(
+        "day", "status", F.sum("n").over(days).alias("n_issues"), F.coalesce(F.date_sub(F.lead("day").over(days), 1), F.lit(last)).alias("_until")
+    )
+    return spans.filter(F.col("n_issues") > 0).select(F.explode(F.sequence("day", "_until")).alias("day"), "status", "n_issues")

@@ -623,3 +623,10 @@ def history_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ways through the statuses that closed issues take, with their business time."""
     return flow.status_paths(_numbered(spark, tables_dir), _calendar(spark, tables_dir))
+
+
+def daily_status_backlog(
+    spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2025, 1, 1), last: dt.date = dt.date(2026, 6, 30)
+) -> DataFrame:
+    """Issues in each status at the end of every day, to see where work piles up."""
+    return flow.daily_status_backlog(tables.status_rows(spark, tables_dir), tables.created_rows(spark, tables_dir), first, last)

@@ -646,7 +646,20 @@ closed AS (
 timed AS (SELECT path, CASE WHEN a IS NOT NULL AND b IS NOT NULL THEN {_OPEN_SECONDS.format(a="a", b="b")} END AS seconds FROM closed)
 SELECT path, count(*) AS n_issues, median(seconds) AS median_business_seconds FROM timed GROUP BY path"""
 
+# Each issue's status is looked up anew for every single day.
+DAILY_STATUS_BACKLOG = f"""WITH {_NUMBERED},
+days AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2026-06-30', INTERVAL 1 DAY)) AS DATE) AS day),
+moved AS (
+  SELECT d.day, n.issue_key, arg_max(struct_pack(s := n.to_status), n.id).s AS status
+  FROM days d JOIN numbered n ON n.stop_time < d.day + INTERVAL 1 DAY GROUP BY ALL),
+created AS (SELECT issue_key, min(create_date) AS create_date FROM created_rows GROUP BY issue_key),
+fresh AS (
+  SELECT d.day, c.issue_key, 'Новая' AS status FROM days d JOIN created c ON c.create_date < d.day + INTERVAL 1 DAY
+  WHERE NOT EXISTS (SELECT 1 FROM moved m WHERE m.day = d.day AND m.issue_key = c.issue_key))
+SELECT day, status, count(*) AS n_issues FROM (SELECT * FROM moved UNION ALL SELECT * FROM fresh) GROUP BY ALL"""
+
 BY_JOB = {
+    "daily_status_backlog": DAILY_STATUS_BACKLOG,
     "current_status_ages": CURRENT_STATUS_AGES,
     "history_breaks": HISTORY_BREAKS,
     "status_paths": STATUS_PATHS,

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from dwell.plans import jobs
 from dwell import schemas
 from dwell.functions.timefns import parse_wall_clock, round_to_second
 from dwell.operators import report
@@ -99,3 +100,8 @@ def test_golden_report_does_not_follow_session_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == EXPECTED
+
+
+def test_ordered_report_keeps_the_numbering_order(spark, data_root):
+    ids = [r["id"] for r in jobs.order_report(spark, f"{data_root}/sf0.001").select("id").collect()]
+    assert len(ids) > 1000 and ids == sorted(ids)
