@@ -27,6 +27,8 @@ PAGES = 500
 
 # Elements whose text is never shown as part of a page.
 _HIDDEN = set("script style noscript template head title svg iframe object select textarea button canvas video audio math".split())
+# What a head may hold. Any other start tag, and text, ends a head whose end tag is left out.
+_IN_HEAD = set("html head title base link meta style script noscript template".split())
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
@@ -99,7 +101,12 @@ class Page(HTMLParser):
                 break
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if self._hidden:
+        if self._hidden[:1] == ["head"] and (tag == "body" or len(self._hidden) == 1 and tag not in _IN_HEAD):
+            self._hidden.clear()
+        if self._hidden == ["head"]:
+            if tag in _HIDDEN and tag != "head":
+                self._hidden.append(tag)
+        elif self._hidden:
             if tag == self._hidden[-1]:
                 self._hidden.append(tag)
         elif tag in _HIDDEN:
@@ -134,6 +141,8 @@ class Page(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self._hidden == ["head"] and data.strip():
+            self._hidden.clear()
         if not self._hidden:
             self._text.append(data)
             if self._link:

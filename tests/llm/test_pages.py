@@ -26,6 +26,16 @@ def test_text_rules_and_odd_pages(spark):
     assert htmltext.extract(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("start", [
+    "<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title><style>p {}</style>", "<head><title>T<body>",
+    "<head><noscript><img src=x>N</noscript><template><div>N</div></template><link href=x><body>", "<head><title>T</title></head><body>",
+])
+def test_a_head_may_lack_its_end(start):
+    page = htmltext.Page(f"<!doctype html><html>{start}<p>One two.<p>Three.")
+    assert [t for e in page.elements for _, t in e.texts] == ["One two.", "Three."]
+    assert [t for e in htmltext.Page("<head><title>T</title>Only text").elements for _, t in e.texts] == ["Only text"]
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("http://A.Example.ORG/es/x?y#z", "a.example.org", "/es/x", "example.org/es/", "block"),
     ("https://example.org/en/17", "example.org", "/en/17", "example.org/en/1", "block"), ("https://example.org/en/2", "example.org", "/en/2", "org/", "allow"),
