@@ -9,7 +9,8 @@ The counts are tables that stay spread over the cluster: a block of
 documents asks for the distinct bigrams it holds, joins answer with their
 probabilities, and the block's documents are scored with the answers. Half of
 the trusted documents train the model. The other half give each language's
-limits, high quantiles of their perplexities and of their toxic words.
+limits, high quantiles of their perplexities and of their toxic words. The fewer
+such documents a language has, the more its limits follow those of all languages.
 """
 
 from __future__ import annotations
@@ -32,9 +33,9 @@ SHAPES = 32
 #: A word twice in a row, three times and more, one that marks toxic text, and a text's start.
 AGAIN, STILL, TOXIC, START = range(WORDS + SHAPES, WORDS + SHAPES + 4)
 TOKENS = START + 1
-#: Share of the held-out trusted documents that the limit lets through, and how many a language needs for its own.
+#: Share of the held-out trusted documents that the limit lets through, and how many of a language's own weigh as much as all languages.
 QUANTILE = 0.995
-LEAST_HELD_OUT = 30
+POOLED = 30
 #: Words that a task counts together; those seen once in such a window are left out of the choice of frequent words.
 WINDOW = 1 << 21
 #: Letters that inflected forms of a word share.
@@ -239,6 +240,32 @@ def _score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table({"doc_id": texts["doc_id"], "lang": texts["lang"], "n_words": pa.array(words, pa.int64()), "n_toxic": pa.array(toxic, pa.int64()), "perplexity": pa.array(out, pa.float64())})
 
 
+def _limits(rated: DataFrame, held_out: DataFrame) -> DataFrame:
+    """``limit`` and ``toxic_limit`` of every language.
+
+    Languages differ in their usual perplexity, so what they share is how far
+    the quantile lies above the median, in bits.
+    """
+    bits = F.log2("perplexity")
+    usual = rated.groupBy("lang").agg(F.percentile_approx(bits, 0.5).alias("usual"))
+    own = held_out.groupBy("lang").agg(
+        F.percentile(bits, F.lit(0.5)).alias("middle"), F.percentile(bits, F.lit(QUANTILE)).alias("most"), F.count("perplexity").alias("n"),
+        F.floor(F.percentile("n_toxic", F.lit(QUANTILE))).alias("most_toxic"), F.count("*").alias("n_toxic"),
+    )
+    pooled = held_out.select("lang", "n_toxic", bits.alias("bits")).join(F.broadcast(own.select("lang", "middle")), "lang").agg(
+        F.percentile_approx(F.col("bits") - F.col("middle"), QUANTILE).alias("above"), F.percentile_approx("n_toxic", QUANTILE).alias("all_toxic")
+    )
+
+    def drawn(value: str, n: str, towards: Column) -> Column:
+        count = F.coalesce(n, F.lit(0))
+        return (F.coalesce(value, F.lit(0)) * count + towards * POOLED) / (count + POOLED)
+
+    return usual.join(own, "lang", "left").crossJoin(F.broadcast(pooled)).select(  # one row
+        "lang", F.pow(F.lit(2.0), drawn("most", "n", F.coalesce("middle", "usual") + F.col("above"))).alias("limit"),
+        F.round(drawn("most_toxic", "n_toxic", F.col("all_toxic"))).alias("toxic_limit"),
+    )
+
+
 def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Perplexity of every document and whether its language's limits let it through.
 
@@ -247,8 +274,8 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
     not toxic are trusted. Returns ``doc_id``, ``lang``, ``n_words``,
     ``n_toxic`` (words that mark toxic text), ``perplexity``, ``limit``,
     ``toxic_limit`` and ``kept``. Without words, or in a language
-    without trusted text, a document has no perplexity and is kept. A null
-    language counts as one of its own.
+    without trusted text, a document has no perplexity, and only its toxic words
+    count. A null language counts as one of its own.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
@@ -276,12 +303,8 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
         _score, "doc_id long, lang string, n_words long, n_toxic long, perplexity double"
     )
     rated = write_and_reload(rated, "perplexities")
-    held_out = rated.join(trusted.where(~trains), "doc_id", "left_semi").where("perplexity is not null")
-    limits = held_out.groupBy("lang").agg(
-        F.percentile("perplexity", F.lit(QUANTILE)).alias("limit"), F.percentile("n_toxic", F.lit(QUANTILE)).alias("toxic_limit"), F.count("*").alias("n")
-    )
-    limits = limits.where(F.col("n") >= LEAST_HELD_OUT).drop("n")
-    kept = (F.col("perplexity") <= F.col("limit")) & (F.col("n_toxic") <= F.col("toxic_limit"))
-    return rated.join(F.broadcast(limits), "lang", "left").select(
-        "doc_id", "lang", "n_words", "n_toxic", "perplexity", "limit", "toxic_limit", F.coalesce(kept, F.lit(True)).alias("kept")
+    held_out = rated.join(trusted.where(~trains), "doc_id", "left_semi").where("n_words > 0")
+    kept = [F.coalesce(F.col(value) <= F.col(limit), F.lit(True)) for value, limit in (("perplexity", "limit"), ("n_toxic", "toxic_limit"))]
+    return rated.join(F.broadcast(_limits(rated, held_out)), "lang", "left").select(
+        "doc_id", "lang", "n_words", "n_toxic", "perplexity", "limit", "toxic_limit", (kept[0] & kept[1]).alias("kept")
     )

@@ -67,6 +67,20 @@ def test_insults_in_long_texts_are_caught(spark):
     assert {r.doc_id: r.n_toxic for r in got}[420] == 0
 
 
+def test_small_languages_have_limits(spark):
+    # made-up texts with an invented insult; "fi" has few trusted texts, "sv" none
+    rng = random.Random(5)
+    words = ["the", "of", "and", "stone", "river", "light", "paper", "cloud", "tree", "winter", "glass", "field"]
+    text = lambda: " ".join(rng.choice(words) for _ in range(rng.randint(100, 300)))
+    insulting = lambda: " ".join(w if i % 40 else "grumbol" for i, w in enumerate(text().split()))
+    rows = [(i, insulting() if i % 4 == 0 else text(), "en") for i in range(400)] + [(i, text(), "fi") for i in range(400, 424)]
+    rows += [(i, insulting(), "fi" if i % 2 else "sv") for i in range(430, 440)] + [(i, text().upper(), "fi") for i in range(440, 445)] + [(450, text(), "sv")]
+    labels = spark.createDataFrame([(i, 1, int(i < 400 and i % 4 == 0)) for i in range(424)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in perplexity.rate(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
+    assert not any(kept[i] for i in range(430, 445))
+    assert kept[450] and np.mean([kept[i] for i in range(400, 424)]) > 0.9
+
+
 def test_beginnings_of_words():
     texts = ["Grumbolix grumöbl", "", "grumb x", "  überall überaus"]
     data = np.frombuffer("".join(texts).encode(), np.uint8)
