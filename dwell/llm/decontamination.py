@@ -4,7 +4,9 @@ Texts become templates: amounts with a unit, other numbers, and capitalised
 names inside a sentence turn into one typed placeholder each. Windows of
 ``WINDOW`` template words are hashed and joined with those of the benchmark.
 Where windows have placeholders, what fills them must map one to one between
-the document and the item, as it does when a question only got new values.
+an occurrence in the document and the item, as it does when a question only got
+new values. A capital at the start of a sentence may or may not begin a name, so
+every text has a second template, in which all capitalised words are names.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ LEAST_WORDS = 5
 BROADCAST_WINDOWS = 1_000_000
 
 _NAME = r"(?<=[\p{Ll},;])(?: \p{Lu}[\p{L}'-]*+)++"
+_CAPITALISED = r"(?<![\p{L}\p{N}'-])\p{Lu}[\p{L}'-]*+(?: \p{Lu}[\p{L}'-]*+)*+"
 _NUMBER = r"[0-9]++(?:[.,:/][0-9]++)*+"
 # Units that may follow a number.
 _UNIT = (
@@ -31,17 +34,27 @@ _UNIT = (
 _MARK = ""
 
 
-def template_words(text: Column) -> Column:
+def template_words(text: Column, names: str = _NAME) -> Column:
     """The template's words in order; placeholders start with a private-use character."""
-    named = F.regexp_replace(text, _NAME, f" {_MARK}name ")
+    named = F.regexp_replace(text, names, f" {_MARK}name ")
     measured = F.regexp_replace(F.regexp_replace(named, _NUMBER + _UNIT, f" {_MARK}amount "), _NUMBER, f" {_MARK}number ")
     marked = F.when(text.rlike("[0-9]"), measured).otherwise(named)
     return F.filter(F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}{_MARK}]++"), lambda w: w != "")
 
 
-def fillers(text: Column) -> Column:
+def fillers(text: Column, names: str = _NAME) -> Column:
     """What the placeholders stand for, in order."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"{_NAME}|{_NUMBER}(?:{_UNIT})?"), F.lit(0))
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"{names}|{_NUMBER}(?:{_UNIT})?"), F.lit(0))
+
+
+def _templates(text: str) -> Column:
+    """Both templates, as rows of ``capitals`` (whether all capitalised words are names) and ``words``."""
+    each = [F.struct(F.lit(c).alias("capitals"), template_words(F.col(text), names).alias("words")) for c, names in ((False, _NAME), (True, _CAPITALISED))]
+    return F.inline(F.array(*each))
+
+
+def _by_template(make, text: str) -> Column:
+    return F.when(F.col("capitals"), make(F.col(text), _CAPITALISED)).otherwise(make(F.col(text), _NAME))
 
 
 def _windows(words: str, length: int) -> Column:
@@ -63,49 +76,54 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns a row for every document and item that share a window: ``doc_id``,
     ``item_id``, ``n_windows`` (the item's windows found in the document) and
-    ``share`` (their part of the item's). An item shorter than a window counts
+    ``share`` (their part of the item's), by the template that finds more. An item shorter than a window counts
     as one; null texts and items under ``LEAST_WORDS`` words match nothing.
     """
     docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", F.col("text").alias("item_text")).where("item_id is not null").dropDuplicates()
-    items = items.withColumn("item_words", template_words(F.col("item_text"))).where(F.size("item_words") >= LEAST_WORDS)
+    items = items.select("*", _templates("item_text")).withColumnRenamed("words", "item_words").where(F.size("item_words") >= LEAST_WORDS)
     items = items.withColumn("length", F.least(F.lit(WINDOW), F.size("item_words")))
     lengths = sorted(r["length"] for r in items.select("length").distinct().collect()) or [WINDOW]
 
     def every(words: str) -> Column:
         return F.concat(*(F.coalesce(_windows(words, n), F.array().cast("array<struct<hash:bigint,at:int>>")) for n in lengths))
 
-    searched = items.withColumn("w", F.explode(every("item_words"))).select(
-        "item_id", "length", (F.size("item_words") - F.col("length") + 1).alias("of"), F.col("w.hash").alias("hash"), F.col("w.at").alias("item_at"),
-        F.exists(F.slice("item_words", F.col("w.at"), F.col("length")), lambda w: w.startswith(_MARK)).alias("open"),
+    window = F.slice("item_words", F.col("w.at"), F.col("length"))
+    # lists of names fit each other by chance, so half of a window's words must be literal if any capital makes a name
+    literal = F.size(F.filter(window, lambda w: ~w.startswith(_MARK))) * 2 >= F.col("length")
+    searched = items.withColumn("w", F.explode(every("item_words"))).where(~F.col("capitals") | literal).select(
+        "item_id", "capitals", "length", (F.size("item_words") - F.col("length") + 1).alias("of"), F.col("w.hash").alias("hash"), F.col("w.at").alias("item_at"),
+        F.exists(window, lambda w: w.startswith(_MARK)).alias("open"),
         F.expr("w.hash = xxhash64(length, slice(item_words, w.at, length))").alias("own"),
     ).where("own").drop("own")
     searched = write_and_reload(searched, "benchmark-windows")
     if searched.count() <= BROADCAST_WINDOWS:
         searched = F.broadcast(searched)
-    seen = docs.select("doc_id", template_words(F.col("text")).alias("words")).select("doc_id", F.explode(every("words")).alias("w"))
+    seen = docs.select("doc_id", _templates("text")).select("doc_id", "capitals", F.explode(every("words")).alias("w"))
     found = write_and_reload(
-        seen.select("doc_id", F.col("w.hash").alias("hash"), F.col("w.at").alias("at")).join(searched, "hash").drop("hash"), "shared-windows"
+        seen.select("doc_id", "capitals", F.col("w.hash").alias("hash"), F.col("w.at").alias("at")).join(searched, ["hash", "capitals"]).drop("hash"),
+        "shared-windows",
     )
 
     # only windows with placeholders need their texts again
-    open_ = write_and_reload(found.where("open"), "open-windows")
+    open_ = write_and_reload(found.where("open").withColumn("start", F.col("at") - F.col("item_at")), "open-windows")
+    occurrence = ["doc_id", "item_id", "capitals", "start"]
     sides = (
-        docs.join(open_, "doc_id").join(items.drop("length"), "item_id")
-        .select("doc_id", "item_id", "at", "item_at", "length", "item_words", template_words(F.col("text")).alias("words"),
-                fillers(F.col("text")).alias("values"), fillers(F.col("item_text")).alias("item_values"))
+        docs.join(open_, "doc_id").join(items.drop("length"), ["item_id", "capitals"])
+        .select(*occurrence, "at", "item_at", "length", "item_words", _by_template(template_words, "text").alias("words"),
+                _by_template(fillers, "text").alias("values"), _by_template(fillers, "item_text").alias("item_values"))
     )
     pairs = sides.select(
-        "doc_id", "item_id",
+        *occurrence,
         F.explode(F.arrays_zip(_filled("words", "values", "at", F.col("length")).alias("new"),
                                _filled("item_words", "item_values", "item_at", F.col("length")).alias("old"))).alias("p"),
-    ).select("doc_id", "item_id", F.lower("p.new").alias("new"), F.lower("p.old").alias("old")).distinct()
-    twice = [pairs.groupBy("doc_id", "item_id", side).count().where("count > 1").select("doc_id", "item_id") for side in ("new", "old")]
+    ).select(*occurrence, F.lower("p.new").alias("new"), F.lower("p.old").alias("old")).distinct()
+    twice = [pairs.groupBy(*occurrence, side).count().where("count > 1").select(occurrence) for side in ("new", "old")]
     mixed = twice[0].union(twice[1]).distinct()
-    kept = found.where("not open").union(open_.join(mixed, ["doc_id", "item_id"], "left_anti").select(found.columns))
-    return kept.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("item_at").alias("n_windows"), (F.count_distinct("item_at") / F.max("of")).alias("share")
-    )
+    kept = found.where("not open").union(open_.join(mixed, occurrence, "left_anti").select(found.columns))
+    shares = kept.groupBy("doc_id", "item_id", "capitals").agg(F.count_distinct("item_at").alias("n_windows"), F.max("of").alias("of"))
+    best = F.max(F.struct((F.col("n_windows") / F.col("of")).alias("share"), "n_windows")).alias("best")
+    return shares.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.n_windows", "best.share")
 
 
 def without_quotations(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -21,3 +21,22 @@ def test_quotations_and_new_values_are_found(spark):
     assert found[1, 0] == found[2, 0] == found[7, 1] == 1
     assert {r.doc_id for r in d.without_quotations(docs, items).collect()} == {3, 4, 5, 6, 8, 9}
     assert d.quoted_items(docs.limit(0), items).count() == d.quoted_items(docs, items.limit(0)).count() == 0
+
+
+def test_each_occurrence_is_checked_alone(spark):
+    # made-up question, twice in a text with other values, and an item that repeats its own template
+    again = "A bus drives 10 km in 1 hours and then it also stops there, a bus drives 20 km in 3 hours and then it also stops there."
+    docs = [(1, f"{ITEM.replace('120 km', '90 km')} {ITEM}"), (2, f"{ITEM.replace('120 km', '90 km')} {ITEM.replace('120 km', '75 km')}"), (3, again)]
+    items = spark.createDataFrame([(0, ITEM), (1, again)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.share for r in d.quoted_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
+    assert found == {(1, 0): 1, (2, 0): 1, (3, 1): 1}
+
+
+def test_names_may_begin_a_sentence(spark):
+    # made-up word problem about other people; the third text mixes two of them up, the last only lists names
+    item = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?"
+    docs = [(1, item.replace("Tom", "Ann").replace("5", "7")), (2, "Question: " + item.replace("Tom", "Eve Berg")),
+            (3, item.replace("Tom", "Ann", 1).replace("Tom", "Bob")), (4, "Ann, Bob, Cid, Dan, Eve, Fay, Gus, Hal, Ida, Jim, Kim, Leo")]
+    items = spark.createDataFrame([(0, item), (1, "Abe, Ben, Cat, Deb, Eli, Flo, Guy, Hew, Ike, Joe, Kay, Lou")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.share for r in d.quoted_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
+    assert {k: v for k, v in found.items() if k[1] == 0} == {(1, 0): 1, (2, 0): 1}
