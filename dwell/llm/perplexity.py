@@ -1,8 +1,9 @@
 """Rates documents by perplexity under an interpolated modified Kneser-Ney bigram model of trusted text.
 
-Words are the corpus' most frequent ones; any other word stands for its shape
-(which kinds of characters it has), and a word that repeats the one before it
-for that. Words whose beginning marks text labelled as toxic share one more
+Each language has its own words, all that its training text holds a few times;
+any other word stands for its shape (which kinds of characters it has) and shares
+the shape's probability with the other rare words of that shape. A word that
+repeats the one before it stands for that. Words whose beginning marks text labelled as toxic share one more
 number, and a document with more of them than trusted text has is rejected
 whatever its perplexity: a few insults hardly change the mean of a long text.
 The counts are tables that stay spread over the cluster: a block of
@@ -26,18 +27,19 @@ from pyspark.sql import functions as F
 from dwell.llm import shingles
 from dwell.runtime import write_and_reload
 
-#: Frequent words that stand for themselves; the list that every task holds has this length.
-WORDS = 2000
+#: Times that a language's training text must hold a word for it to stand for itself.
+OFTEN = 3
 #: Shapes are sums of: small letters 1, capitals 2, digits 4, marks 8, other characters 16.
 SHAPES = 32
 #: A word twice in a row, three times and more, one that marks toxic text, and a text's start.
-AGAIN, STILL, TOXIC, START = range(WORDS + SHAPES, WORDS + SHAPES + 4)
-TOKENS = START + 1
+AGAIN, STILL, TOXIC, START = range(SHAPES, SHAPES + 4)
+#: Numbers from here on are words: a hash whose last bits are the word's shape.
+TOKENS = 64
+#: Up to this many words of all languages go to every task; more are joined by a shuffle.
+BROADCAST_WORDS = 1_000_000
 #: Share of the held-out trusted documents that the limit lets through, and how many of a language's own weigh as much as all languages.
 QUANTILE = 0.995
 POOLED = 30
-#: Words that a task counts together; those seen once in such a window are left out of the choice of frequent words.
-WINDOW = 1 << 21
 #: Letters that inflected forms of a word share.
 STEM = 5
 #: A beginning marks toxic text if it is this many times as frequent there as in trusted text, after this many different words.
@@ -54,24 +56,6 @@ _KIND[97:123], _KIND[65:91], _KIND[48:58], _KIND[128:] = 1, 2, 4, 16
 _KIND[[*range(9, 14), 32]] = 0
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-
-    def counted() -> pa.RecordBatch:
-        word, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(word[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["word", "n"])
-
-    for batch in batches:
-        for _, data, ends in shingles.grouped(batch.column(0)):
-            held.append(shingles.words(_BYTE[data], ends)[0])
-            size += len(held[-1])
-            if size >= WINDOW:
-                yield counted()
-                held, size = [], 0
-    if held:
-        yield counted()
-
-
 def stems(data: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hash of the first letters of every word, A-Z as a-z; ``starts``: where the words begin."""
     letter = np.cumsum((data & 0xC0) != 0x80)
@@ -128,17 +112,13 @@ def _among(hashes: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, held[at] == hashes if len(held) else np.zeros(len(hashes), bool)
 
 
-def token_numbers(data: np.ndarray, ends: np.ndarray, known: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of all texts' words, and how many each has.
-
-    ``known`` and ``toxic``: sorted hashes of the frequent words and of the beginnings that mark toxic text.
-    """
+def token_numbers(data: np.ndarray, ends: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of all texts' words, and how many each has; ``toxic``: sorted hashes of the beginnings that mark toxic text."""
     hashes, starts, counts = shingles.words(_BYTE[data], ends)
     if not len(hashes):
-        return np.empty(0, np.uint16), counts
-    numbers = WORDS + np.bitwise_or.reduceat(_KIND[data], starts).astype(np.int64)
-    at, found = _among(hashes, known)
-    numbers = np.where(found, at, numbers)
+        return np.empty(0, np.int64), counts
+    shape = np.bitwise_or.reduceat(_KIND[data], starts).astype(np.int64)
+    numbers = (hashes >> np.uint64(2)).view(np.int64) & -SHAPES | 1 << 62 | shape
     again = np.append(False, hashes[1:] == hashes[:-1])
     first = np.cumsum(counts)[:-1]
     again[first[first < len(again)]] = False
@@ -146,19 +126,15 @@ def token_numbers(data: np.ndarray, ends: np.ndarray, known: np.ndarray, toxic:
     numbers = np.where(still, STILL, np.where(again, AGAIN, numbers))
     if len(toxic):
         numbers[_among(stems(data, ends, starts), toxic)[1]] = TOXIC
-    return numbers.astype(np.uint16), counts
+    return numbers, counts
 
 
 def _tokenized(docs: DataFrame, toxic: np.ndarray) -> DataFrame:
     """``doc_id``, ``lang``, ``block`` and the text's numbers, compressed, as ``tokens``."""
-    counts = docs.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(WORDS).select("word").collect()
-    known = np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
-
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, ends in shingles.grouped(batch.column("text")):
-                numbers, counts = token_numbers(data, ends, known, toxic)
+                numbers, counts = token_numbers(data, ends, toxic)
                 stops = np.append(0, np.cumsum(counts)).tolist()
                 packed = pa.array([zlib.compress(numbers[a:b].tobytes(), 1) for a, b in zip(stops, stops[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays(
@@ -170,11 +146,14 @@ def _tokenized(docs: DataFrame, toxic: np.ndarray) -> DataFrame:
     return write_and_reload(docs.mapInArrow(number, "doc_id long, lang string, block int, tokens binary"), "word-numbers")
 
 
-def _bigrams(tokens: bytes) -> np.ndarray:
-    numbers = np.frombuffer(zlib.decompress(tokens), np.uint16)
-    if not len(numbers):
-        return np.empty(0, np.int64)
-    return np.append(START, numbers[:-1]).astype(np.int64) * TOKENS + numbers
+def _bigrams(tokens: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each word, and the word."""
+    numbers = np.frombuffer(zlib.decompress(tokens), np.int64)
+    return np.append(np.int64(START), numbers)[:-1], numbers
+
+
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return shingles.mix(shingles.mix(before.view(np.uint64)) + word.view(np.uint64)).view(np.int64)
 
 
 def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,15 +161,26 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         group = batch.select(["lang", "block"]).to_pandas()
         for (lang, block), rows in group.groupby(["lang", "block"], dropna=False).indices.items():
-            own = batch.column("tokens").take(pa.array(rows)).to_pylist()
-            pair, n = np.unique(np.concatenate([_bigrams(t) for t in own]), return_counts=True)
+            own = [_bigrams(t) for t in batch.column("tokens").take(pa.array(rows)).to_pylist()]
+            before, word = (np.concatenate(side) for side in zip(*own))
+            pair, at, n = np.unique(_pair(before, word), return_index=True, return_counts=True)
             if len(pair):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(pair), pa.string()), pa.array(np.full(len(pair), block, np.int32)), pa.array(pair), pa.array(n)],
-                    names=["lang", "block", "pair", "n"],
+                    [pa.array([lang] * len(pair), pa.string()), pa.array(np.full(len(pair), block, np.int32)), *map(pa.array, (pair, before[at], word[at], n))],
+                    names=["lang", "block", "pair", "before", "word", "n"],
                 )
 
 
+def _with_shapes(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Replaces words outside their language's vocabulary by their shapes."""
+    for side in ("before", "word"):
+        known = vocabulary.select("lang", F.col("word").alias(side), F.lit(True).alias("known"))
+        shape = F.col(side).bitwiseAND(F.lit(SHAPES - 1).cast("long"))
+        own = F.when(F.col("known").isNotNull() | (F.col(side) < TOKENS), F.col(side)).otherwise(shape)
+        pairs = pairs.join(known, ["lang", side], "left").withColumn(side, own).drop("known")
+    return pairs
+
+
 def _discounts(counts: DataFrame, n: str) -> DataFrame:
     """The three discounts of each language, from how many entries were seen one to four times."""
     seen = counts.groupBy("lang").agg(*(F.greatest(F.count_if(F.col(n) == k), F.lit(1)).alias(f"n{k}") for k in (1, 2, 3, 4)))
@@ -213,10 +203,10 @@ def kneser_ney(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """
     pairs = counts.join(F.broadcast(_discounts(counts, "n")), "lang").withColumn("cut", _discount("n"))
     after = pairs.groupBy("lang", "before").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("back"))
-    high = pairs.join(F.broadcast(after), ["lang", "before"]).select("lang", "before", "word", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"))
+    high = pairs.join(after, ["lang", "before"]).select("lang", "before", "word", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"))
     follows = counts.groupBy("lang", "word").agg(F.count("*").alias("n"))
     follows = follows.join(F.broadcast(_discounts(follows, "n")), "lang").withColumn("cut", _discount("n"))
-    whole = follows.groupBy("lang").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n") / TOKENS).alias("least"))
+    whole = follows.groupBy("lang").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n") / (F.count_if(F.col("word") >= TOKENS) + TOKENS)).alias("least"))
     low = follows.join(F.broadcast(whole), "lang").select("lang", "word", ((F.col("n") - F.col("cut")) / F.col("total") + F.col("least")).alias("low"))
     return high, after.select("lang", "before", "back"), low.union(whole.select("lang", F.lit(-1).cast("long"), "least"))
 
@@ -229,12 +219,12 @@ def _score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         scores[lang] = pair[order], bits[order]
     words, toxic, out = [], [], []
     for lang, tokens in zip(texts["lang"].to_pylist(), texts["tokens"].to_pylist()):
-        own = _bigrams(tokens)
+        before, own = _bigrams(tokens)
         words.append(len(own))
-        toxic.append(int((own % TOKENS == TOXIC).sum()))
+        toxic.append(int((own == TOXIC).sum()))
         if len(own) and lang in scores:
             pair, bits = scores[lang]
-            out.append(float(2 ** bits[np.searchsorted(pair, own)].mean()))
+            out.append(float(2 ** bits[np.searchsorted(pair, _pair(before, own))].mean()))
         else:
             out.append(None)
     return pa.table({"doc_id": texts["doc_id"], "lang": texts["lang"], "n_words": pa.array(words, pa.int64()), "n_toxic": pa.array(toxic, pa.int64()), "perplexity": pa.array(out, pa.float64())})
@@ -283,21 +273,26 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
     toxic = labels.where("toxic = 1 and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     labelled = toxic.withColumn("toxic", F.lit(True)).union(trusted.where(trains).withColumn("toxic", F.lit(False)))
     tokens = _tokenized(docs, toxic_stems(docs, labelled))
-    counted = tokens.join(trusted.where(trains), "doc_id", "left_semi").withColumn("block", F.lit(0)).mapInArrow(
-        _count_bigrams, "lang string, block int, pair long, n long"
-    )
-    split = [F.expr(f"pair div {TOKENS}").alias("before"), (F.col("pair") % TOKENS).alias("word")]
-    counts = write_and_reload(counted.groupBy("lang", "pair").agg(F.sum("n").alias("n")).select("lang", *split, "n"), "bigram-counts")
+    schema = "lang string, block int, pair long, before long, word long, n long"
+    counted = tokens.join(trusted.where(trains), "doc_id", "left_semi").withColumn("block", F.lit(0)).mapInArrow(_count_bigrams, schema)
+    n = F.sum("n").alias("n")
+    seen = write_and_reload(counted.groupBy("lang", "before", "word").agg(n), "word-pairs")
+    words = write_and_reload(seen.where(F.col("word") >= TOKENS).groupBy("lang", "word").agg(n), "words")
+    vocabulary = words.where(F.col("n") >= OFTEN)
+    shape = F.col("word").bitwiseAND(F.lit(SHAPES - 1).cast("long")).alias("word")
+    rare = F.broadcast(words.where(F.col("n") < OFTEN).groupBy("lang", shape).agg(F.count("*").alias("spellings")))
+    to_all = F.broadcast if vocabulary.count() <= BROADCAST_WORDS else lambda table: table
+    counts = write_and_reload(_with_shapes(seen, to_all(vocabulary)).groupBy("lang", "before", "word").agg(n), "bigram-counts")
     high, after, low = kneser_ney(counts)
     unseen = F.broadcast(low.where("word = -1").select("lang", F.col("low").alias("least")))
 
-    asked = tokens.mapInArrow(_count_bigrams, "lang string, block int, pair long, n long").select("lang", "block", "pair").distinct()
+    # a block may ask for a pair more than once, and gets the same answer
+    asked = _with_shapes(tokens.mapInArrow(_count_bigrams, schema).drop("n"), to_all(vocabulary))
     chance = F.coalesce("p", F.lit(0.0)) + F.coalesce("back", F.lit(1.0)) * F.coalesce("low", "least")
-    # the lower-order tables have at most TOKENS rows for each language, so every task gets them
     answers = (
-        asked.select("lang", "block", "pair", *split).join(high, ["lang", "before", "word"], "left")
-        .join(F.broadcast(after), ["lang", "before"], "left").join(F.broadcast(low), ["lang", "word"], "left").join(unseen, "lang")
-        .select("lang", "block", "pair", (-F.log2(chance)).alias("bits"))
+        asked.join(high, ["lang", "before", "word"], "left")
+        .join(to_all(after), ["lang", "before"], "left").join(to_all(low), ["lang", "word"], "left").join(unseen, "lang").join(rare, ["lang", "word"], "left")
+        .select("lang", "block", "pair", (F.log2(F.coalesce("spellings", F.lit(0)) + 1) - F.log2(chance)).alias("bits"))
     )
     rated = tokens.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score, "doc_id long, lang string, n_words long, n_toxic long, perplexity double"

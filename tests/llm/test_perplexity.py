@@ -81,6 +81,19 @@ def test_small_languages_have_limits(spark):
     assert kept[450] and np.mean([kept[i] for i in range(400, 424)]) > 0.9
 
 
+def test_every_language_has_its_own_words(spark):
+    # made-up words; "fi" has far fewer texts than "en", and its junk is of words that no text holds
+    rng = random.Random(6)
+    made = lambda n: ["".join(rng.choice("aeioubdlmnrst") for _ in range(9)) for _ in range(n)]
+    english, finnish = made(2500), made(600)
+    rows = [(i, " ".join(rng.choices(english, k=250)), "en") for i in range(300)] + [(i, " ".join(rng.choices(finnish, k=100)), "fi") for i in range(300, 400)]
+    rows += [(i, " ".join(made(100)), "fi") for i in range(400, 410)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(400)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in perplexity.rate(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
+    assert not any(kept[i] for i in range(400, 410))
+    assert np.mean([kept[i] for i in range(400)]) > 0.95
+
+
 def test_beginnings_of_words():
     texts = ["Grumbolix grumöbl", "", "grumb x", "  überall überaus"]
     data = np.frombuffer("".join(texts).encode(), np.uint8)
