@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwell.llm import decontamination, htmltext, packing, perplexity, pii, reputation, textjoin, tokenfiles, tokens, vectors
+from dwell.llm import (
+    collocations, decontamination, exactcopies, htmltext, packing, perplexity, pii, reputation, textjoin, tokenfiles, tokens, vectors,
+)
 from dwell.runtime import scratch_path
 
 
@@ -78,3 +80,13 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return htmltext.extract(table(spark, tables_dir, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together best."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with the same text but for the case of A-Z, of which the newest stays."""
+    return exactcopies.equal_texts(table(spark, tables_dir, "documents"), keep="largest")

@@ -85,13 +85,13 @@ def shingle_sets(data: np.ndarray, ends: np.ndarray, width: int = WIDTH) -> list
     return sets
 
 
-def grouped(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cuts a string column into groups of whole texts: first row, bytes, ends. Nulls count as empty."""
+def grouped(texts: pa.Array, size: int = GROUP_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cuts a string column into groups of whole texts of about ``size`` bytes: first row, bytes, ends. Nulls count as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + GROUP_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield row, data[offsets[row] : offsets[stop]], offsets[row + 1 : stop + 1] - offsets[row]
         row = stop
