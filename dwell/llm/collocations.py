@@ -6,15 +6,17 @@ to ``LONGEST`` words, padded where the piece ends. Only these windows are
 counted; a ROLLUP over the lead columns sums them to the counts of all shorter
 phrases.
 
-No phrase is more frequent than its rarest pair of neighbours. A first pass
-therefore counts hashed pairs, and windows end before a pair that is too rare.
-Tasks know the frequent pairs by a bit filter of fixed size. A pair that only
-seems frequent to it makes a window longer than needed, never a count wrong.
+No phrase is more frequent than any phrase within it. Earlier passes therefore
+count hashed pairs, then the triples of frequent pairs, and windows end where
+all longer phrases are too rare. Tasks know the frequent ones by bit filters of
+fixed size. What only seems frequent to a filter makes a window longer than
+needed, never a count wrong.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +31,10 @@ LEAST_COUNT = 30
 TOP = 2000
 #: A longer phrase hides the phrases in it that occur this often (in percent) within it.
 COVERED_PERCENT = 80
-#: Size of the filter of frequent pairs, 16 MiB.
+#: Size of each filter of frequent phrases, 16 MiB.
 FILTER_BITS = 1 << 27
 #: Texts are cut into words in groups of this many bytes.
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 21
 
 _WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 _ENDS_PIECE = np.zeros(256, bool)
@@ -45,7 +47,7 @@ _LOWER[65:91] += 32
 
 
 def _words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """Groups of texts (``lang``, ``text``): bytes, word starts, each word's row, and a hash of it with the next word of its piece (0: none)."""
+    """Groups of texts (``lang``, ``text``): bytes, and each word's start, row, piece (from 1) and hash within its language."""
     langs = batch.column(0).dictionary_encode()
     salt = np.array([int.from_bytes(v.encode()[-8:].rjust(8, b"\0")) for v in langs.dictionary.to_pylist()], np.uint64)
     salt = shingles.mix(salt + np.uint64(1))[langs.indices.to_numpy()]
@@ -53,11 +55,8 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         data = _LOWER[data]
         hashes, starts, counts = shingles.words(_BYTE[data], ends)
         row = np.repeat(np.arange(len(ends)), counts)
-        piece = np.cumsum(_ENDS_PIECE[data])[starts] + row
-        pair = np.zeros(len(starts), np.uint64)
-        pair[:-1] = shingles.mix(hashes[:-1] * np.uint64(3) + hashes[1:] + salt[first + row[:-1]]) | np.uint64(1)
-        pair[:-1][piece[:-1] != piece[1:]] = 0
-        yield data, starts, first + row, pair
+        piece = np.cumsum(_ENDS_PIECE[data])[starts] + row + 1
+        yield data, starts, first + row, piece, hashes + salt[first + row]
 
 
 def _ahead(values: np.ndarray, k: int) -> np.ndarray:
@@ -67,32 +66,51 @@ def _ahead(values: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for *_, pair in _words(batch):
-            found, seen = np.unique(pair[pair != 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(seen)], names=["pair", "seen"])
+def _phrases(hashes: np.ndarray, piece: np.ndarray, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For two words, then three and so on: the hash of the phrase from each word on, and whether it can be frequent."""
+    phrase, open_ = hashes, np.ones(len(hashes), bool)
+    for k in range(1, LONGEST):
+        phrase = shingles.mix(phrase * np.uint64(3) + _ahead(hashes, k))
+        open_ = open_ & _ahead(open_, 1) & (_ahead(piece, k) == piece)
+        if k <= len(filters):
+            known = filters[k - 1]
+            bits = known[(phrase >> np.uint64(6)) % np.uint64(len(known))] >> (phrase & np.uint64(63))
+            open_ &= bits & np.uint64(1) != 0
+        yield phrase, open_
 
 
-def _frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bit for every pair hash that is frequent; pairs may share a bit."""
-    counted = docs.mapInArrow(_pairs, "pair long, seen long").groupBy("pair").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= least)
-    place = F.pmod(F.shiftrightunsigned("pair", 7), F.lit(FILTER_BITS // 64)).alias("place")
-    bits = counted.groupBy(place).agg(F.expr("bit_or(shiftleft(1L, cast(shiftright(pair, 1) & 63 AS int)))").alias("bits")).toArrow()
-    out = np.zeros(FILTER_BITS // 64, np.uint64)
-    out[bits["place"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
-    return out
+def _with_frequent(docs: DataFrame, least: int, filters: list[np.ndarray]) -> list[np.ndarray]:
+    """``filters``, and one more for phrases that are a word longer."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            for *_, piece, hashes in _words(batch):
+                phrase, open_ = next(islice(_phrases(hashes, piece, known), len(known), None))
+                found, seen = np.unique(phrase[open_], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(seen)], names=["phrase", "seen"])
+
+    counted = docs.mapInArrow(count, "phrase long, seen long").groupBy("phrase").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= least)
+    place = F.pmod(F.shiftrightunsigned("phrase", 6), F.lit(FILTER_BITS // 64)).alias("place")
+    bits = counted.groupBy(place).agg(F.expr("bit_or(shiftleft(1L, cast(phrase & 63 AS int)))").alias("bits")).toArrow()
+    new = np.zeros(FILTER_BITS // 64, np.uint64)
+    new[bits["place"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    return [*filters, new]
 
 
 def _windows(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, the lead columns ``w1`` to ``w4`` ('' where the window has ended) and ``n``."""
-    shared = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(docs, least))
+    filters: list[np.ndarray] = []
+    while len(filters) < LONGEST - 2:
+        filters = _with_frequent(docs, least, filters)
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
             langs = batch.column(0).dictionary_encode()
-            for data, starts, row, pair in _words(batch):
+            for data, starts, row, piece, hashes in _words(batch):
                 if not len(starts):
                     continue
                 inside = _BYTE[data] != 0
@@ -101,12 +119,7 @@ def _windows(docs: DataFrame, least: int) -> DataFrame:
                 words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(stops), pa.py_buffer(data[inside].tobytes())])
                 words = words.dictionary_encode()
                 code = words.indices.to_numpy().astype(np.int64) + 1
-                place = (pair >> np.uint64(7)) % np.uint64(len(known))
-                on = (pair != 0) & ((known[place] >> (pair >> np.uint64(1) & np.uint64(63))) & np.uint64(1) != 0)
-                leads, open_ = [code], np.ones(len(code), bool)
-                for k in range(1, LONGEST):
-                    open_ = open_ & _ahead(on, k - 1)
-                    leads.append(np.where(open_, _ahead(code, k), 0))
+                leads = [code, *(np.where(open_, _ahead(code, k), 0) for k, (_, open_) in enumerate(_phrases(hashes, piece, known), 1))]
                 low = leads[0] << 32 | leads[1]
                 high = leads[2] << 32 | leads[3]
                 lang = langs.indices.to_numpy()[row]
