@@ -54,7 +54,7 @@ STAGED_CSV = _struct(
     ("line", S),
 )
 
-# One search response as the tracker returns it, reduced to the paths the jobs read.
+# One issue of a search response as the tracker returns it, reduced to the paths the jobs read.
 CHANGE_ITEM = _struct(("field", S), ("fromString", S), ("toString", S))
 AUTHOR = _struct(("key", S), ("displayName", S), ("active", S))
 HISTORY = _struct(
@@ -69,9 +69,6 @@ ISSUE = _struct(
     ("fields", _struct(("created", S))),
     ("changelog", _struct(("histories", T.ArrayType(HISTORY)))),
 )
-SEARCH_RESPONSE = _struct(
-    ("issues", T.ArrayType(ISSUE)),
-)
 
 # The fields the monthly download requests, besides the issue key itself.
 REQUESTED_FIELDS = (
@@ -90,16 +87,9 @@ REQUESTED_FIELDS = (
     "customfield_16609",
 )
 
-# The same response with every requested field and the histories kept as raw JSON text.
-SEARCH_RESPONSE_RAW_FIELDS = _struct(
-    (
-        "issues",
-        T.ArrayType(
-            _struct(
-                ("key", S),
-                ("fields", _struct(*[(f, S) for f in REQUESTED_FIELDS])),
-                ("changelog", _struct(("histories", S))),
-            )
-        ),
-    ),
+# The same issue with every requested field and the histories kept as raw JSON text.
+ISSUE_RAW_FIELDS = _struct(
+    ("key", S),
+    ("fields", _struct(*[(f, S) for f in REQUESTED_FIELDS])),
+    ("changelog", _struct(("histories", S))),
 )

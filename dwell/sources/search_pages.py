@@ -1,9 +1,10 @@
 """Downloaded search responses: parsing, quarantine and flattening of changelogs.
 
-Each page body is one JSON search response. It is parsed once with a declared
-nested schema (``from_json``, JVM side), and the arrays are unnested with
-``posexplode`` so that array positions survive as columns. A page that does
-not parse, or parses without an ``issues`` array, is quarantined.
+Each page body is one JSON search response. Pages are parsed strictly, but only
+down to the texts of their issues; each issue is then parsed on its own with a
+declared nested schema, so an element of an unexpected shape costs one issue
+and never its page. A page that is not valid JSON, or has no ``issues`` array,
+is quarantined. Arrays are unnested with ``posexplode``, which keeps positions.
 """
 
 from __future__ import annotations
@@ -15,42 +16,33 @@ from pyspark.sql import types as T
 from dwell import schemas
 from dwell.functions.timefns import parse_wall_clock, round_to_second
 
-_CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Parsed right after each body; it is only reached if nothing but the response stands there.
+_END = "end of page"
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
-
-
-def parse_pages(pages: DataFrame, schema: T.StructType = schemas.SEARCH_RESPONSE) -> DataFrame:
-    """Pages with their parsed body in ``doc`` and a ``readable`` flag."""
-    doc = F.from_json(F.col("body"), _with_corrupt(schema), _PARSE_OPTIONS)
-    parsed = pages.select("page_id", "batch_id", "fetched_at", "body", doc.alias("doc"))
-    # a member of another type than expected is read as NULL and leaves the page readable
-    issues = F.from_json(F.col("body"), f"issues ARRAY<STRING>, {_CORRUPT} STRING", _PARSE_OPTIONS)
-    whole = F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull() & F.col("doc.issues").isNotNull()
-    readable = F.when(whole, True).otherwise(F.coalesce(issues[_CORRUPT].isNull() & issues["issues"].isNotNull(), F.lit(False)))
-    return parsed.withColumn("readable", readable)
-
-
-def readable_pages(pages: DataFrame, schema: T.StructType = schemas.SEARCH_RESPONSE) -> DataFrame:
-    """Parsed pages that hold a search response."""
-    return parse_pages(pages, schema).filter(F.col("readable"))
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Pages with the JSON texts of their issues, NULL where the body is no search response."""
+    closed = F.concat(F.lit("["), F.col("body"), F.lit(f',{{"issues":["{_END}"]}}]'))
+    read = F.from_json(closed, "array<struct<issues:array<string>>>", _STRICT)
+    parsed = pages.select("page_id", "batch_id", "fetched_at", "body", read.alias("_read"))
+    whole = (F.size("_read") == 2) & (F.try_element_at(F.col("_read")[1]["issues"], F.lit(1)) == _END)
+    return parsed.select("page_id", "batch_id", "fetched_at", "body", F.when(whole, F.col("_read")[0]["issues"]).alias("issues"))
 
 
 def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
-    """Pages whose body is not a JSON object with an ``issues`` array."""
-    bad = parse_pages(pages).filter(~F.col("readable"))
+    """Pages whose body is not a valid JSON object with an ``issues`` array."""
+    bad = parse_pages(pages).filter(F.col("issues").isNull())
     return bad.select("page_id", "batch_id", "fetched_at", F.length("body").cast("long").alias("body_chars"))
 
 
-def issue_occurrences(pages: DataFrame) -> DataFrame:
-    """One row per element of ``issues[]`` of every readable page, with its 0-based position."""
-    good = readable_pages(pages)
-    return good.select(
-        "page_id", "batch_id", "fetched_at", F.posexplode("doc.issues").alias("issue_pos", "issue")
-    )
+def issue_occurrences(pages: DataFrame, schema: T.StructType = schemas.ISSUE) -> DataFrame:
+    """One row per element of ``issues[]`` of every readable page, with its 0-based position.
+
+    ``issue`` is NULL for an element that is not an object.
+    """
+    texts = parse_pages(pages).select("page_id", "batch_id", "fetched_at", F.posexplode("issues").alias("issue_pos", "_text"))
+    return texts.select("page_id", "batch_id", "fetched_at", "issue_pos", F.from_json("_text", schema, _STRICT).alias("issue"))
 
 
 def _n_histories() -> Column:
@@ -79,8 +71,7 @@ def extract_creates(pages: DataFrame) -> DataFrame:
 
 def project_issue_fields(pages: DataFrame) -> DataFrame:
     """The requested issue fields as text, plus the histories as raw JSON text."""
-    good = readable_pages(pages, schemas.SEARCH_RESPONSE_RAW_FIELDS)
-    occ = good.select("page_id", F.posexplode("doc.issues").alias("issue_pos", "issue"))
+    occ = issue_occurrences(pages, schemas.ISSUE_RAW_FIELDS)
     return occ.select(
         "page_id",
         "issue_pos",
@@ -195,34 +186,41 @@ def occurrence_creates(pages: DataFrame) -> DataFrame:
     )
 
 
-def newest_occurrences(pages: DataFrame) -> DataFrame:
-    """Each issue key's occurrence in the readable page with the latest fetch, then the larger page id.
+def _newest(occurrences: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each issue key's occurrence in the page with the latest fetch, then the larger page id.
 
     ``max_by`` keeps one occurrence per key in each task before the shuffle, so
     a key downloaded in many runs never gathers all its copies in one place.
     """
-    occ = issue_occurrences(pages)
-    rank = F.struct("fetched_at", "page_id")
-    newest = occ.groupBy(F.col("issue.key").alias("issue_key")).agg(
-        F.max_by(F.struct("page_id", "batch_id", "fetched_at", "issue_pos", "issue"), rank).alias("o")
+    newest = occurrences.filter("issue_key IS NOT NULL").groupBy("issue_key").agg(
+        F.max_by(F.struct("page_id", "batch_id", "fetched_at", *columns), F.struct("fetched_at", "page_id")).alias("o")
     )
-    return newest.select("issue_key", "o.page_id", "o.batch_id", "o.fetched_at", "o.issue_pos", "o.issue")
+    return newest.select("issue_key", "o.*")
+
+
+def newest_occurrences(pages: DataFrame) -> DataFrame:
+    """The newest fetched occurrence of each issue key, whole; elements without a key are no issues."""
+    return _newest(issue_occurrences(pages).withColumn("issue_key", F.col("issue.key")), "issue_pos", "issue")
 
 
 def merge_issue_snapshots(pages: DataFrame) -> DataFrame:
-    """One row per issue key from its newest fetched occurrence."""
-    n = newest_occurrences(pages)
-    items = F.flatten(F.transform(F.col("issue.changelog.histories"), lambda h: h["items"]))
-    return n.select(
-        "issue_key",
-        F.col("issue.id").try_cast("long").alias("issue_id"),
+    """One row per issue key from its newest fetched occurrence.
+
+    The histories are counted before the merge, so that only their counts are shuffled.
+    """
+    items = F.flatten(F.transform(F.col("issue.changelog.histories"), lambda h: F.coalesce(h["items"], F.array())))
+    counted = issue_occurrences(pages).select(
         "page_id",
         "batch_id",
         "fetched_at",
+        F.col("issue.key").alias("issue_key"),
+        F.col("issue.id").try_cast("long").alias("issue_id"),
         F.col("issue.fields.created").alias("created"),
         _n_histories().alias("n_histories"),
         F.coalesce(F.size(F.filter(items, _is_status)), F.lit(0)).alias("n_status_items"),
     )
+    columns = ["issue_key", "issue_id", "page_id", "batch_id", "fetched_at", "created", "n_histories", "n_status_items"]
+    return _newest(counted, "issue_id", "created", "n_histories", "n_status_items").select(columns)
 
 
 def occurrence_transitions(occurrences: DataFrame) -> DataFrame:

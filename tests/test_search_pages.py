@@ -109,3 +109,15 @@ def test_members_of_another_type_leave_a_page_readable(spark):
     pages = spark.createDataFrame([(i, 1, None, b) for i, b in enumerate(bodies)], "page_id long, batch_id long, fetched_at timestamp, body string")
     assert sorted(r.page_id for r in search_pages.quarantine_bad_pages(pages).collect()) == [1, 2, 3]
     assert sorted(r.issue_key for r in search_pages.scan_issue_json(pages).collect()) == ["K-1", "K-3"]
+
+
+def test_pages_are_read_strictly_and_issues_one_by_one(spark):
+    issue = '{"id":"1","key":"K-1","changelog":{"histories":[{"id":"1"},{"id":"2","items":[{"field":"status"}]}]}}'
+    good = f'{{"issues":[{issue}, 5, {{"key":7}}]}}'
+    bad = [good + " x", good + "}", good + "]", good + "," + good, good.replace('"issues"', "'issues'"), good.replace("5", "NaN"), '{"issues":null}', "", None]
+    pages = spark.createDataFrame([(i, 1, None, b) for i, b in enumerate([good, f" {good}\n", *bad])], schemas.SEARCH_PAGES)
+    assert sorted(r.page_id for r in search_pages.quarantine_bad_pages(pages).collect()) == list(range(2, 2 + len(bad)))
+    rows = [(r.page_id, r.issue_pos, r.issue_key) for r in search_pages.scan_issue_json(pages).collect()]
+    assert sorted(rows, key=str) == [(p, i, k) for p in (0, 1) for i, k in enumerate(["K-1", None, "7"])]
+    merged = {r.issue_key: (r.page_id, r.n_histories, r.n_status_items) for r in search_pages.merge_issue_snapshots(pages).collect()}
+    assert merged == {"K-1": (1, 2, 1), "7": (1, None, 0)}
