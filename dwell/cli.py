@@ -1,5 +1,7 @@
 """Command line for the scheduled jobs, for ``spark-submit`` or ``python -m dwell``.
 
+    python -m dwell download-report --responses DIR --tables DIR --out DIR [--as-of YYYY-MM-DD]
+    python -m dwell restate  --tables DIR --out DIR
     python -m dwell monthly  --tables DIR [--as-of YYYY-MM-DD] [--run-dir DIR]
     python -m dwell backfill --tables DIR --first YYYY-MM --last YYYY-MM --out DIR
     python -m dwell report   --tables DIR --out DIR [--scope issue|global]
@@ -26,6 +28,16 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dwell", description="Time-in-status reports on Spark")
     sub = parser.add_subparsers(dest="command", required=True)
 
+    download = sub.add_parser("download-report", help="the report over downloaded response files, stored as a named table")
+    download.add_argument("--responses", required=True, help="folder of response files")
+    download.add_argument("--tables", required=True, help="folder with the calendar and the status classes")
+    download.add_argument("--out", required=True, help="folder of the staging tables and the result")
+    download.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="run date; names the table after the month before")
+
+    restate = sub.add_parser("restate", help="rebuild the monthly tables that late downloads changed")
+    restate.add_argument("--tables", required=True)
+    restate.add_argument("--out", required=True, help="folder of the monthly tables")
+
     monthly = sub.add_parser("monthly", help="the whole monthly run from downloaded pages")
     monthly.add_argument("--tables", required=True, help="folder of staged tables")
     monthly.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="run date; reports the month before")
@@ -51,11 +63,19 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"dwell-{args.command}").getOrCreate()
-    from dwell.plans import jobs, monthly
+    from dwell.plans import downloads, jobs, monthly
     from dwell.sinks import report_export
+    from dwell.sinks.tables import monthly_table_name
     from dwell.sources import tables
 
-    if args.command == "monthly":
+    if args.command == "download-report":
+        calendar, classes = tables.day_overrides(spark, args.tables), tables.status_classes(spark, args.tables)
+        out = downloads.report_from_downloads(spark, args.responses, calendar, classes, args.as_of, args.out)
+        print(f"{out.count()} report rows in table {monthly_table_name(args.as_of)}")
+    elif args.command == "restate":
+        out = jobs.restate_late_months(spark, args.tables, args.out)
+        print(f"{out.select('report_month').distinct().count()} months restated")
+    elif args.command == "monthly":
         out = monthly.monthly_status_report(spark, args.tables, args.as_of, args.run_dir)
         print(f"{out.count()} report rows for the month before {args.as_of}")
     elif args.command == "backfill":
@@ -74,7 +94,10 @@ def main(argv: list[str] | None = None) -> int:
         job = jobs.status_time_report if args.scope == "issue" else jobs.status_time_report_global
         job(spark, args.tables).write.mode("overwrite").parquet(args.out)
     elif args.command == "export":
-        report_export.sink_report_csv(jobs.status_time_report(spark, args.tables), args.out)
+        blocked = report_export.sink_report_csv(jobs.status_time_report(spark, args.tables), args.out).filter("blocked").count()
+        if blocked:
+            print(f"nothing exported: {blocked} rows have text outside {report_export.ENCODING}", file=sys.stderr)
+            return 1
     return 0
 
 

@@ -45,13 +45,12 @@ def working_day_count(spans: DataFrame, calendar: WorkCalendar) -> DataFrame:
 
 
 def working_day_bounds(spans: DataFrame, calendar: WorkCalendar) -> DataFrame:
-    """First and last working date of each span, both NULL when it has none."""
-    found = (
-        expand_working_days(spans, calendar)
-        .groupBy("id")
-        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    )
-    return found
+    """First and last working date of each span, both NULL when it has none; constant cost per span."""
+    x = spans.select("id", "start_time", "stop_time").withColumn("_sd", to_date("start_time")).withColumn("_ed", to_date("stop_time"))
+    x = calendar.nearest_working_day(x, "_sd", "_first", later=True)
+    x = calendar.nearest_working_day(x, "_ed", "_last", later=False)
+    some = span_has_dates() & (F.col("_first") <= F.col("_last"))
+    return x.select("id", F.when(some, F.col("_first")).alias("first_day"), F.when(some, F.col("_last")).alias("last_day"))
 
 
 def head_trim(spans: DataFrame, calendar: WorkCalendar) -> DataFrame:

@@ -69,6 +69,17 @@ def oldest_issues(issues: DataFrame, n: int = st.RESULT_CAP, name: str = "rank")
     return global_rank(issues, order, name).filter(F.col(name) <= n)
 
 
+def reported_issues(
+    issues: DataFrame,
+    projects: Sequence[str] = st.REPORTED_PROJECTS,
+    excluded: str = st.EXCLUDED_ISSUE_TYPE,
+    label: str = st.TEST_LABEL,
+) -> DataFrame:
+    """Issues that a report covers if they close in its month: ``issue_key, issue_id, created``."""
+    picked = filter_saved(filter_issue_type(filter_projects(issues, projects), excluded), label)
+    return picked.select("issue_key", "issue_id", "created")
+
+
 def monthly_cohort(
     issues: DataFrame,
     transitions: DataFrame,
@@ -82,8 +93,7 @@ def monthly_cohort(
 
     All of them, or the oldest ``cap``.
     """
-    picked = filter_saved(filter_issue_type(filter_projects(issues, projects), excluded), label)
-    picked = closed_in_period(picked.select("issue_key", "issue_id", "created"), transitions, as_of)
+    picked = closed_in_period(reported_issues(issues, projects, excluded, label), transitions, as_of)
     return picked if cap is None else oldest_issues(picked, cap, "_rank").drop("_rank")
 
 
@@ -112,8 +122,7 @@ def monthly_cohorts(
         .filter(F.col("report_month").isin(list(months)))
         .distinct()
     )
-    picked = filter_saved(filter_issue_type(filter_projects(issues, projects), excluded), label)
-    pairs = closes.join(picked.select("issue_key", "issue_id", "created"), "issue_key")
+    pairs = closes.join(reported_issues(issues, projects, excluded, label), "issue_key")
     if cap is None:
         return pairs
     order = [F.col("report_month"), F.col("created").asc_nulls_last(), F.col("issue_key").asc_nulls_last(), F.col("issue_id").asc_nulls_last()]

@@ -39,6 +39,12 @@ def is_weekday(d: Column) -> Column:
     return F.pmod(_days(d), F.lit(7)) < 5
 
 
+def weekday_near(d: Column, later: bool) -> Column:
+    """``d`` if it is Monday to Friday, else the Monday after (``later``) or the Friday before."""
+    past_friday = F.greatest(F.pmod(_days(d), F.lit(7)) - 4, F.lit(0)).cast("int")
+    return F.date_add(d, F.when(past_friday > 0, 3 - past_friday).otherwise(0).cast("int")) if later else F.date_sub(d, past_friday)
+
+
 def weekdays_before(d: Column) -> Column:
     """Number of Monday-to-Friday dates from 1970-01-05 up to, not including, ``d``."""
     days = _days(d)
@@ -89,8 +95,12 @@ class WorkCalendar:
             ).alias("delta"),
         )
         w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        working = F.when(is_weekday(F.col("day")).cast("int") + F.col("delta") == 1, F.col("day"))
+        up_to, from_here = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(0, Window.unboundedFollowing)
         table = dense.select(
             F.col("day").alias("_cal_day"),
+            F.coalesce(F.max(working).over(up_to), weekday_near(F.date_sub(F.lit(self.lo), 1), later=False)).alias("_cal_last"),
+            F.coalesce(F.min(working).over(from_here), weekday_near(F.date_add(F.lit(self.hi), 1), later=True)).alias("_cal_next"),
             F.col("delta").alias("_cal_delta"),
             F.coalesce(F.sum("delta").over(w), F.lit(0)).cast("long").alias("_cal_corr"),
         )
@@ -108,7 +118,8 @@ class WorkCalendar:
             )
         key = f"_{prefix}_cal_key"
         clamped = F.least(F.greatest(d, F.lit(self.lo)), F.lit(self.hi))
-        joined = df.withColumn(key, clamped).join(self.table, F.col(key) == F.col("_cal_day"), "left")
+        counts = self.table.select("_cal_day", "_cal_delta", "_cal_corr")
+        joined = df.withColumn(key, clamped).join(counts, F.col(key) == F.col("_cal_day"), "left")
         in_span = (d >= F.lit(self.lo)) & (d <= F.lit(self.hi))
         delta = F.when(in_span, F.col("_cal_delta")).otherwise(F.lit(0))
         working = F.when(d.isNotNull(), (wk.cast("int") + delta) == 1)
@@ -117,6 +128,18 @@ class WorkCalendar:
             key, "_cal_day", "_cal_delta", "_cal_corr"
         )
 
+    def nearest_working_day(self, df: DataFrame, date_col: str, out: str, later: bool) -> DataFrame:
+        """Add ``out``: the date itself if it is working, else the next (``later``) or the last working day."""
+        d = F.col(date_col)
+        plain = weekday_near(d, later)
+        if self.table is None:
+            return df.withColumn(out, plain)
+        found = "_cal_next" if later else "_cal_last"
+        table = self.table.select("_cal_day", found)
+        joined = df.withColumn("_near", F.least(F.greatest(d, F.lit(self.lo)), F.lit(self.hi))).join(table, F.col("_near") == F.col("_cal_day"), "left")
+        apart = lambda day: (day < F.lit(self.lo)) | (day > F.lit(self.hi))  # from all overrides
+        return joined.withColumn(out, F.when(apart(d) & apart(plain), plain).otherwise(F.col(found))).drop("_near", "_cal_day", found)
+
     def clamp_of_day(self, t: Column) -> Column:
         """``c(t)``: business seconds of ``t``'s own day that passed before ``t``."""
         return F.least(

@@ -21,7 +21,7 @@ from dwell.functions import labels, timefns
 from dwell.functions.timefns import seconds_between
 from dwell.operators import analytics, calendar_views, cohort, flow, intervals, report, sequence
 from dwell.operators.worktime import WorkCalendar, effective_overrides
-from dwell.plans import monthly
+from dwell.plans import downloads, monthly
 from dwell.sinks import report_export, staging
 from dwell.sinks import tables as table_sinks
 from dwell.sources import search_pages, staged_csv, tables
@@ -486,12 +486,8 @@ def changelog_to_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
     Both tables, and a record of the pages that could not be read, are written under ``out_dir`` (a fresh folder under the
     checkpoint root by default) and read back.
     """
-    out = out_dir or runtime.scratch_path(spark, "changelog-tables")
-    pages = _pages(spark, tables_dir)
-    search_pages.quarantine_bad_pages(pages).write.mode("overwrite").parquet(f"{out}/quarantine")
-    search_pages.changelog_transitions(pages).write.mode("overwrite").parquet(f"{out}/transitions")
-    search_pages.occurrence_creates(pages).select("issue_key", "create_date").write.mode("overwrite").parquet(f"{out}/creates")
-    return spark.read.parquet(f"{out}/transitions")
+    transitions, _ = downloads.stage_pages(_pages(spark, tables_dir), out_dir or runtime.scratch_path(spark, "changelog-tables"))
+    return transitions
 
 
 def land_issue_batches(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -505,24 +501,18 @@ def sink_staging_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Write staging status and created lines and read the status lines back with their keys."""
     out = out_dir or runtime.scratch_path(spark, "staging-csv")
     pages = _pages(spark, tables_dir)
-    changes = search_pages.extract_status_changes(pages)
-    staging.sink_staging_csv(changes, search_pages.extract_creates(pages), out)
-    return staging.read_lines(changes, staging.STATUS_FIELDS, staging.KEY, f"{out}/status")
+    return staging.sink_staging_csv(search_pages.extract_status_changes(pages), search_pages.extract_creates(pages), out)
 
 
 def sink_monthly_table(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Store the report as the month's table (replacing it) and read the table back."""
-    path = table_sinks.sink_monthly_table(
-        status_time_report(spark, tables_dir), root or runtime.scratch_path(spark, "monthly-tables"), as_of
-    )
-    return spark.read.parquet(path)
+    table_sinks.sink_monthly_table(status_time_report(spark, tables_dir), root or runtime.scratch_path(spark, "monthly-tables"), as_of)
+    return spark.table(table_sinks.monthly_table_name(as_of))
 
 
 def sink_report_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Export the report as Windows-1251 CSV and read its data lines back."""
-    out = path or runtime.scratch_path(spark, "report-csv")
-    report_export.sink_report_csv(status_time_report(spark, tables_dir), out)
-    return report_export.read_report_csv(spark, out)
+    """Export the report as Windows-1251 CSV; returns its lines, with those that block the export marked."""
+    return report_export.sink_report_csv(status_time_report(spark, tables_dir), path or runtime.scratch_path(spark, "report-csv"))
 
 
 def monthly_status_report(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, run_dir: str | None = None) -> DataFrame:
@@ -530,6 +520,17 @@ def monthly_status_report(spark: SparkSession, tables_dir: str, as_of: dt.date =
     return monthly.monthly_status_report(spark, tables_dir, as_of, run_dir)
 
 
+def restate_late_months(spark: SparkSession, tables_dir: str, tables_root: str | None = None) -> DataFrame:
+    """Rebuild the stored reports of the months that late downloads changed, and no others."""
+    return monthly.restate_late_months(
+        _pages(spark, tables_dir),
+        tables.issue_index(spark, tables_dir),
+        tables.day_overrides(spark, tables_dir),
+        tables.status_classes(spark, tables_dir),
+        tables_root or runtime.scratch_path(spark, "monthly-tables"),
+    )
+
+
 #: Months the backfill covers when none are given.
 BACKFILL_FIRST, BACKFILL_LAST = dt.date(2025, 1, 1), dt.date(2026, 6, 1)
 

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dwell import runtime
+from dwell import runtime, schemas
 from dwell import statuses as st
 from dwell.operators import cohort, intervals, report, sequence
 from dwell.operators.analytics import export_encoding_problems
@@ -62,8 +63,8 @@ def monthly_status_report(
     """Run the month before ``as_of`` end to end and return its stored report table.
 
     Steps: quarantine unreadable pages; keep each issue's newest fetched
-    occurrence (stored, so the bodies are parsed only for these two steps) and
-    flatten its changelog; select the cohort; build and store
+    occurrence (stored, so the bodies are parsed only for these two steps);
+    select the cohort by its nested histories and flatten those; build and store
     ``full_result_<month>_<yyyy>``; export the Windows-1251 CSV. When report
     text holds characters Windows-1251 lacks, the export writes nothing and
     the blocking rows are stored under ``export_rejected`` instead.
@@ -75,19 +76,16 @@ def monthly_status_report(
     _step(spark, f"{run}/quarantine", lambda: search_pages.quarantine_bad_pages(pages))
     # the bodies are parsed once more here; later steps read the stored nested rows
     newest = _step(spark, f"{run}/newest", lambda: search_pages.newest_occurrences(pages))
-    transitions = _step(spark, f"{run}/transitions", lambda: search_pages.occurrence_transitions(newest))
-    creates = _step(spark, f"{run}/creates", lambda: search_pages.occurrence_create_dates(newest))
-    issues = tables.issue_index(spark, tables_dir)
-    cohort_rows = _step(spark, f"{run}/cohort", lambda: cohort.monthly_cohort(issues, transitions, as_of))
+    closed = newest.filter(search_pages.closed_between(*cohort.month_bounds(as_of)))
+    reported = cohort.reported_issues(tables.issue_index(spark, tables_dir)).select("issue_key")
+    # only the month's issues are flattened
+    picked = _step(spark, f"{run}/cohort", lambda: closed.join(reported, "issue_key", "left_semi"))
+    transitions = _step(spark, f"{run}/transitions", lambda: search_pages.occurrence_transitions(picked))
 
     def build_report() -> DataFrame:
-        keys = cohort_rows.select("issue_key")
-        picked = transitions.join(keys, "issue_key", "left_semi").select(
-            "issue_key", "stop_time", "jira_login", "person_name", "from_status", "to_status", *MONTHLY_TIES
-        )
         return report.status_time_report(
-            picked,
-            creates.join(keys, "issue_key", "left_semi"),
+            transitions.select("issue_key", "stop_time", "jira_login", "person_name", "from_status", "to_status", *MONTHLY_TIES),
+            search_pages.occurrence_create_dates(picked),
             tables.day_overrides(spark, tables_dir),
             tables.status_classes(spark, tables_dir),
             dedupe=False,
@@ -98,10 +96,8 @@ def monthly_status_report(
     export_path = f"{run}/export/{table_sinks.monthly_table_name(as_of)}"
     rejected_path = f"{run}/export_rejected"
     if not runtime.step_done(spark, export_path) and not runtime.step_done(spark, rejected_path):
-        try:
-            report_export.sink_report_csv(stored, export_path)
-        except report_export.ExportEncodingError:
-            # The export is refused as a whole; keep the rows that block it for the operators.
+        report_export.sink_report_csv(stored, export_path)
+        if not runtime.step_done(spark, export_path):  # refused as a whole; keep the rows that block it
             export_encoding_problems(stored).write.mode("overwrite").parquet(rejected_path)
     table_path = table_sinks.sink_monthly_table(stored, f"{root}/tables", as_of)
     spark.range(1).write.mode("overwrite").parquet(f"{run}/finished")
@@ -126,17 +122,20 @@ def backfill_monthly_reports(
     classes: DataFrame,
     months: list[dt.date],
     tables_root: str | None = None,
+    dedupe: bool = True,
+    ties: Sequence[str] = sequence.DEFAULT_TIES,
 ) -> DataFrame:
     """Reports of every month in ``months``, each over its cohort, with ``report_month``.
 
     When ``tables_root`` is given, each month's rows are also stored as that
     month's table, replacing it on a rerun and leaving other months alone.
+    ``dedupe`` drops exact repeats; ``ties`` orders an issue's changes at one instant.
     """
     cohorts = cohort.monthly_cohorts(issues, transitions, months).select("report_month", "issue_key")
     cohorts = runtime.write_and_reload(cohorts, "backfill-cohorts")
 
     group_key = F.concat(F.col("report_month").cast("string"), F.lit("|"), F.col("issue_key"))
-    rows = sequence.drop_exact_repeats(transitions).join(cohorts, "issue_key")
+    rows = (sequence.drop_exact_repeats(transitions) if dedupe else transitions).join(cohorts, "issue_key")
     rows = rows.select(group_key.alias("_group_key"), "*")
     first = sequence.earliest_creates(creates).join(cohorts, "issue_key")
     first = first.select(group_key.alias("_group_key"), "create_date")
@@ -146,7 +145,7 @@ def backfill_monthly_reports(
     numbered = sequence.number_transitions(
         keyed,
         first.withColumnRenamed("_group_key", "issue_key"),
-        ties=sequence.DEFAULT_TIES,
+        ties=ties,
     )
     starts = numbered.groupBy("report_month").agg(F.min("id").alias("_first_id"))
     numbered = (
@@ -165,3 +164,26 @@ def backfill_monthly_reports(
             as_of = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
             table_sinks.sink_monthly_table(out.filter(F.col("report_month") == F.lit(m)).drop("report_month"), tables_root, as_of)
     return out
+
+
+def restate_late_months(
+    pages: DataFrame, issues: DataFrame, overrides: DataFrame | None, classes: DataFrame, tables_root: str | None = None
+) -> DataFrame:
+    """The reports of all months that late downloads have made incomplete, with ``report_month``.
+
+    A month is late when one of its status changes was first downloaded after
+    its report was due. Its report is built anew over all pages present now and,
+    when ``tables_root`` is given, replaces that month's table; the other
+    months' tables are not touched. Nothing late gives no rows.
+    """
+    spark = pages.sparkSession
+    late = search_pages.late_transitions(pages).select("stop_month").distinct().orderBy("stop_month")
+    months = [r["stop_month"] for r in late.collect()]  # one row per month
+    if not months:
+        return spark.createDataFrame([], T.StructType([T.StructField("report_month", T.DateType()), *schemas.REPORT.fields]))
+    newest = runtime.write_and_reload(search_pages.newest_occurrences(pages), "newest-issues")
+    transitions = search_pages.occurrence_transitions(newest).drop("page_id", "issue_pos")
+    return backfill_monthly_reports(
+        spark, runtime.write_and_reload(transitions, "newest-transitions"), search_pages.occurrence_create_dates(newest),
+        issues, overrides, classes, months, tables_root, dedupe=False, ties=MONTHLY_TIES,
+    )

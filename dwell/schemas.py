@@ -26,6 +26,21 @@ OVERRIDES = _struct(("day", T.DateType()), ("is_working", T.BooleanType()))
 
 STATUS_CLASSES = _struct(("status", S), ("minstr_stat", S), ("work_stat", S))
 
+REPORT = _struct(
+    ("id", T.LongType()),
+    ("issue_key", S),
+    ("person_name", S),
+    ("start_time", S),
+    ("status", S),
+    ("stop_time", S),
+    ("return_check", S),
+    ("close_date", T.DateType()),
+    ("wrk_t_minstr", T.LongType()),
+    ("minstr_stat", S),
+    ("wrk_t_all", T.LongType()),
+    ("work_stat", S),
+)
+
 ISSUE_INDEX = _struct(
     ("issue_id", T.LongType()),
     ("issue_key", S),

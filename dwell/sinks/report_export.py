@@ -2,20 +2,22 @@
 
 The export is written as sorted part files (one per id range, read in name
 order), the header sorted in as the first line of the first part. Text that
-Windows-1251 cannot encode fails the export before anything is written.
+Windows-1251 cannot encode keeps the whole export from being written.
 """
 
 from __future__ import annotations
 
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwell import statuses as st
+from dwell.functions.labels import not_windows_1251
 from dwell.functions.timefns import format_duration
-from dwell.operators.analytics import export_encoding_problems
 from dwell.operators.sequence import global_rank
 
 ENCODING = "windows-1251"
@@ -33,10 +35,6 @@ _WRITE_OPTIONS = {
 }
 
 
-class ExportEncodingError(ValueError):
-    """Raised when report text holds characters Windows-1251 cannot encode."""
-
-
 @contextmanager
 def _legacy_charsets(spark: SparkSession):
     key = "spark.sql.legacy.javaCharsets"
@@ -62,26 +60,32 @@ def export_text(report: DataFrame) -> DataFrame:
     return report.select(*[text.get(c, F.col(c)).alias(c) for c in st.REPORT_COLUMNS])
 
 
-def sink_report_csv(report: DataFrame, path: str) -> str:
-    """Write the export to ``path`` (replacing it) and return the path.
+def export_lines(report: DataFrame) -> DataFrame:
+    """The lines of an export: ``line_no`` (2 for the first row), the text columns, and ``blocked``.
 
-    Raises :class:`ExportEncodingError` without writing when any text field
-    holds a character outside Windows-1251.
+    A row is blocked if any of its fields has a character outside Windows-1251.
+    """
+    blocked = reduce(or_, (not_windows_1251(c) for c in st.REPORT_COLUMNS))
+    ranked = global_rank(export_text(report).withColumn("blocked", blocked), [F.col("id").cast("long")], "_rank")
+    return ranked.select((F.col("_rank") + 1).alias("line_no"), *st.REPORT_COLUMNS, "blocked")
+
+
+def sink_report_csv(report: DataFrame, path: str) -> DataFrame:
+    """Write the export to ``path``, replacing it, and return its lines as ``export_lines`` does.
+
+    One blocked row fails the export as a whole: then nothing is written, and
+    the returned lines tell which rows are to blame. After a successful export
+    they are read back from the files.
     """
     spark = report.sparkSession
-    bad = export_encoding_problems(report)
-    if bad.limit(1).count() > 0:
-        first = bad.first()
-        raise ExportEncodingError(
-            f"report row id={first['id']} has text outside {ENCODING} in column {first['bad_column']}"
-        )
-    header = spark.createDataFrame([tuple(st.REPORT_COLUMNS)], T.StructType([T.StructField(c, T.StringType()) for c in st.REPORT_COLUMNS]))
-    body = export_text(report).select(F.lit(1).alias("_part"), F.col("id").cast("long").alias("_id"), *st.REPORT_COLUMNS)
-    head = header.select(F.lit(0).alias("_part"), F.lit(None).cast("long").alias("_id"), *st.REPORT_COLUMNS)
-    ordered = head.unionByName(body).orderBy("_part", "_id").drop("_part", "_id")
+    lines = export_lines(report)
+    if not lines.filter("blocked").isEmpty():
+        return lines
+    header = spark.range(1).select(F.lit(1).cast("long").alias("line_no"), *[F.lit(c).alias(c) for c in st.REPORT_COLUMNS])
+    ordered = header.unionByName(lines.drop("blocked")).orderBy("line_no").drop("line_no")
     with _legacy_charsets(spark):
         ordered.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
-    return path
+    return read_report_csv(spark, path).withColumn("blocked", F.lit(False))
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:

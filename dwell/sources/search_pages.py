@@ -9,12 +9,15 @@ is quarantined. Arrays are unnested with ``posexplode``, which keeps positions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwell import schemas
-from dwell.functions.timefns import parse_wall_clock, round_to_second
+from dwell import statuses as st
+from dwell.functions.timefns import parse_wall_clock, round_to_second, wall_clock
 
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 #: Parsed right after each body; it is only reached if nothing but the response stands there.
@@ -223,6 +226,17 @@ def merge_issue_snapshots(pages: DataFrame) -> DataFrame:
     return _newest(counted, "issue_id", "created", "n_histories", "n_status_items").select(columns)
 
 
+def closed_between(lo: dt.date, hi: dt.date) -> Column:
+    """Whether an occurrence's history moves to exactly Closed at an unrounded time in ``[lo, hi)``."""
+
+    def closes(h: Column) -> Column:
+        time = parse_wall_clock(h["created"])
+        to_closed = F.exists(h["items"], lambda i: _is_status(i) & (i["toString"] == F.lit(st.CLOSED)))
+        return to_closed & (time >= wall_clock(lo)) & (time < wall_clock(hi))
+
+    return F.coalesce(F.exists("issue.changelog.histories", closes), F.lit(False))
+
+
 def occurrence_transitions(occurrences: DataFrame) -> DataFrame:
     """Typed transitions of chosen occurrences (``page_id, issue_pos, issue_key, issue``)."""
     h = occurrences.select("page_id", "issue_pos", "issue_key", F.posexplode("issue.changelog.histories").alias("hist_pos", "h"))
@@ -265,26 +279,19 @@ def late_transitions(pages: DataFrame) -> DataFrame:
     return late.select("issue_key", "history_id", "item_pos", "stop_time", "first_fetched_at", stop_month.alias("stop_month"))
 
 
-# A response document ends with a closing brace on its own line; appended
-# pretty-printed documents follow each other at such a line.
-_DOCUMENT_BREAK = r"(?<=\n\})\s*\n(?=\{)"
-
+def read_response_files(spark: SparkSession, paths: str | list[str], batch_id: int | None = None) -> DataFrame:
+    """Pages from raw search-response files in ``paths`` and the folders below.
 
-def read_response_files(spark, paths, batch_id: int | None = None) -> DataFrame:
-    """Pages from raw search-response files, as the download appends them.
-
-    A file may hold several pretty-printed responses one after another; each
-    becomes one page. ``page_id`` is built from the file and the position of
-    the document in it; ``fetched_at`` is the file's modification time.
+    A file may hold several responses one after another, as downloads append
+    them: each begins with a brace at the start of a line, and becomes a page.
+    Large files are read in parts. ``page_id`` follows from the file's name and
+    the text, ``batch_id`` from its folder unless given, and ``fetched_at`` is
+    the time at which the file was last changed.
     """
-    files = spark.read.format("binaryFile").load(paths).select(
-        F.col("path").alias("_file"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.decode(F.col("content"), "UTF-8").alias("_text"),
-    )
-    docs = files.select(
-        "_file", "fetched_at", F.posexplode(F.split(F.trim(F.col("_text")), _DOCUMENT_BREAK)).alias("_pos", "body")
+    text = spark.read.option("lineSep", "\n{").option("recursiveFileLookup", "true").text(paths)
+    file = F.col("_metadata.file_path")
+    body = F.when(F.ltrim("value").startswith("{"), F.col("value")).otherwise(F.concat(F.lit("{"), "value"))
+    batch = F.lit(batch_id).cast("long") if batch_id is not None else F.xxhash64(F.regexp_replace(file, "/[^/]*$", ""))
+    return text.select(
+        F.xxhash64(file, body).alias("page_id"), batch.alias("batch_id"), F.col("_metadata.file_modification_time").alias("fetched_at"), body.alias("body")
     )
-    page_id = F.xxhash64(F.col("_file"), F.col("_pos"))
-    batch = F.lit(batch_id).cast("long") if batch_id is not None else F.xxhash64(F.col("_file"))
-    return docs.select(page_id.alias("page_id"), batch.alias("batch_id"), "fetched_at", "body")

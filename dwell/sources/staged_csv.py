@@ -80,9 +80,8 @@ def checked_lines(staged: DataFrame) -> DataFrame:
     return parsed.withColumn("bad", bad)
 
 
-def rejected_staging_files(staged: DataFrame) -> DataFrame:
-    """Files with at least one bad line: line count, bad count and first bad line."""
-    per_file = checked_lines(staged).groupBy("file_name").agg(
+def _rejected(lines: DataFrame) -> DataFrame:
+    per_file = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.col("bad").cast("long")).alias("n_bad"),
         F.min(F.when(F.col("bad"), F.col("line_no"))).alias("first_bad_line"),
@@ -90,35 +89,49 @@ def rejected_staging_files(staged: DataFrame) -> DataFrame:
     return per_file.filter(F.col("n_bad") > 0)
 
 
-def _accepted(staged: DataFrame, kind: str) -> DataFrame:
-    lines = checked_lines(staged).filter(F.col("kind") == kind).select("file_name", "line_no", "fields", "bad")
-    lines = runtime.write_and_reload(lines, "staged-lines")  # parsed once for both sides of the join
-    bad_files = lines.filter(F.col("bad")).select("file_name").distinct()
-    return lines.join(bad_files, "file_name", "left_anti")
-
-
-def scan_status_csv(staged: DataFrame) -> DataFrame:
-    """Typed transitions from the status files that have no bad line."""
-    return _accepted(staged, "status").select(
-        "file_name",
-        "line_no",
-        field(0).alias("issue_key"),
-        parse_wall_clock(field(1)).alias("stop_time"),
-        field(2).alias("jira_login"),
-        field(3).alias("person_name"),
-        field(4).alias("from_status"),
-        field(5).alias("to_status"),
-    )
+def rejected_staging_files(staged: DataFrame) -> DataFrame:
+    """Files with at least one bad line: line count, bad count and first bad line."""
+    return _rejected(checked_lines(staged))
 
 
-def scan_created_csv(staged: DataFrame) -> DataFrame:
-    """Creation times, rounded to the second, from the created files that have no bad line."""
-    return _accepted(staged, "created").select(
-        "file_name",
-        "line_no",
-        field(0).alias("issue_key"),
-        round_to_second(parse_wall_clock(field(1))).alias("create_date"),
-    )
+def _load(staged: DataFrame, kind: str, columns: dict[str, Column], name: str, out_dir: str | None) -> DataFrame:
+    """Write the typed table ``name`` and the record of rejected files beside it; return the table."""
+    spark = staged.sparkSession
+    out = (out_dir or runtime.scratch_path(spark, "staging")).rstrip("/")
+    typed = [c.alias(n) for n, c in columns.items()]
+    # every line is parsed once, for the check and for the load
+    lines = runtime.write_and_reload(checked_lines(staged).filter(F.col("kind") == kind).select("file_name", "line_no", *typed, "bad"), "staged-lines")
+    _rejected(lines).write.mode("overwrite").parquet(f"{out}/{name}_rejected")
+    rejected = spark.read.parquet(f"{out}/{name}_rejected").select("file_name")
+    lines.join(rejected, "file_name", "left_anti").drop("bad").write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/{name}")
+
+
+def scan_status_csv(staged: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Load the status files that have no bad line as typed transitions.
+
+    Writes the staging table ``status_rows`` and, as ``status_rows_rejected``,
+    the files that were left out, both under ``out_dir`` (by default a fresh
+    folder under the checkpoint root). A rerun replaces both.
+    """
+    columns = {
+        "issue_key": field(0),
+        "stop_time": parse_wall_clock(field(1)),
+        "jira_login": field(2),
+        "person_name": field(3),
+        "from_status": field(4),
+        "to_status": field(5),
+    }
+    return _load(staged, "status", columns, "status_rows", out_dir)
+
+
+def scan_created_csv(staged: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Load the created files that have no bad line as creation times, rounded to the second.
+
+    Writes ``created_rows`` and ``created_rows_rejected``, as ``scan_status_csv`` does.
+    """
+    columns = {"issue_key": field(0), "create_date": round_to_second(parse_wall_clock(field(1)))}
+    return _load(staged, "created", columns, "created_rows", out_dir)
 
 
 def parse_wall_clock_lines(staged: DataFrame) -> DataFrame:

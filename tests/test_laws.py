@@ -32,8 +32,7 @@ def test_staging_lines_load_back_to_the_same_values(spark, scratch):
         "page_id long, issue_pos int, hist_pos int, item_pos int, issue_key string, created string, "
         "author_key string, author_name string, from_string string, to_string string",
     )
-    staging.write_lines(changes, staging.STATUS_FIELDS, staging.KEY, f"{scratch}/x/status.csv")
-    lines = staging.read_lines(changes, staging.STATUS_FIELDS, staging.KEY, f"{scratch}/x/status.csv").select(
+    lines = staging.append_lines(changes, staging.STATUS_FIELDS, staging.KEY, f"{scratch}/x/status.csv").select(
         F.col("hist_pos").cast("long").alias("line_id"),
         F.lit("run-1/status.csv").alias("file_name"),
         (F.col("hist_pos") + 1).cast("long").alias("line_no"),

@@ -1,8 +1,10 @@
 """Round trips of the sinks. Names are made up for the test."""
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from dwell import schemas
 from dwell import statuses as st
@@ -26,8 +28,9 @@ def _report(spark, names):
 
 def test_report_csv_round_trip(spark, scratch):
     names = ["Мибор; Егор", 'Софья "Мар"', "  padded  ", "", None, "Ё №"]
-    path = report_export.sink_report_csv(_report(spark, names), f"{scratch}/export")
-    back = report_export.read_report_csv(spark, path).orderBy("line_no").collect()
+    path = f"{scratch}/export"
+    back = report_export.sink_report_csv(_report(spark, names), path).orderBy("line_no").collect()
+    assert not any(r["blocked"] for r in back)
     assert [r["line_no"] for r in back] == list(range(2, 2 + len(names)))
     assert [r["person_name"] for r in back] == names
     assert back[0]["wrk_t_all"] == "-04:00:00"
@@ -41,9 +44,10 @@ def test_report_csv_round_trip(spark, scratch):
 
 def test_report_csv_refuses_text_outside_the_encoding(spark, scratch):
     # a made-up name with a character Windows-1251 lacks
-    with pytest.raises(report_export.ExportEncodingError):
-        report_export.sink_report_csv(_report(spark, ["ok", "Agent 😀"]), f"{scratch}/bad")
-    assert not __import__("os").path.exists(f"{scratch}/bad")
+    rows = report_export.sink_report_csv(_report(spark, ["ok", "Agent 😀", None]), f"{scratch}/bad").orderBy("line_no").collect()
+    assert [(r.line_no, r.person_name, r.blocked) for r in rows] == [(2, "ok", False), (3, "Agent 😀", True), (4, None, False)]
+    assert rows[1].wrk_t_minstr == "05:00:00"
+    assert not os.path.exists(f"{scratch}/bad")
 
 
 def test_monthly_table_rerun_replaces_only_its_month(spark, scratch):
@@ -53,7 +57,8 @@ def test_monthly_table_rerun_replaces_only_its_month(spark, scratch):
     path = table_sinks.sink_monthly_table(r.limit(1), scratch, dt.date(2026, 3, 15))
     assert path.endswith("full_result_february_2026")
     assert spark.read.parquet(path).count() == 1
-    assert spark.read.parquet(f"{scratch}/full_result_january_2026").count() == 2
+    assert spark.sql("SELECT count(*) FROM full_result_february_2026").first()[0] == 1
+    assert spark.table("full_result_january_2026").count() == 2
 
 
 def test_landing_twice_keeps_one_copy(spark, scratch):
@@ -74,8 +79,7 @@ def test_staging_lines_round_trip(spark, scratch):
          (1, 0, 1, 0, "SUPP-1", "2025-01-02T10:00:00.000+0300", "a", 'Имя "Ф"', "В работе", "")],
         "page_id long, issue_pos int, hist_pos int, item_pos int, issue_key string, created string, author_key string, author_name string, from_string string, to_string string",
     )
-    staging.write_lines(rows, staging.STATUS_FIELDS, staging.KEY, f"{scratch}/status")
-    back = sorted(tuple(r) for r in staging.read_lines(rows, staging.STATUS_FIELDS, staging.KEY, f"{scratch}/status").collect())
+    back = sorted(tuple(r) for r in staging.append_lines(rows, staging.STATUS_FIELDS, staging.KEY, f"{scratch}/status").collect())
     assert back == [
         (1, 0, 0, 0, '"SUPP-1","2025-01-01T10:00:00.000+0300",,,"Новая","В работе"'),
         (1, 0, 1, 0, '"SUPP-1","2025-01-02T10:00:00.000+0300","a","Имя ""Ф""","В работе",""'),
@@ -87,14 +91,26 @@ def test_a_run_landed_in_two_deliveries_is_whole(spark, scratch):
     store = f"{scratch}/landed"
     for part in ("page_id < 2", "page_id >= 2", "page_id = 1"):
         table_sinks.land_issue_batches(pages.filter(part), store)
-    assert sorted(r.page_id for r in table_sinks.read_landed(spark, store).collect()) == [0, 1, 2, 3]
+    table_sinks.land_issue_batches(pages.filter("page_id = 3").withColumn("body", F.lit("[]")), store)
+    assert sorted((r.page_id, r.body) for r in table_sinks.read_landed(spark, store).collect()) == [(0, "{}"), (1, "{}"), (2, "{}"), (3, "[]")]
 
 
-def test_appended_lines_keep_their_keys(spark, scratch):
-    # made-up names, one with a line break
-    rows = [(p, 0, h, 0, f"SUPP-{p}", "t", None if h else "", f'name\n"{p}"', "Новая", f"{h}") for p in range(5) for h in range(4)]
-    rows = spark.createDataFrame(rows, "page_id long, issue_pos int, hist_pos int, item_pos int, issue_key string, created string, author_key string, author_name string, from_string string, to_string string")
-    for part in ("page_id > 2", "page_id <= 2"):
-        staging.write_lines(rows.filter(part), staging.STATUS_FIELDS, staging.KEY, f"{scratch}/status")
-    back = {r.page_id * 4 + r.hist_pos: r.line for r in staging.read_lines(rows, staging.STATUS_FIELDS, staging.KEY, f"{scratch}/status").collect()}
-    assert back == {p * 4 + h: f'"SUPP-{p}","t",{"" if h else chr(34) * 2},"name\n""{p}""","Новая","{h}"' for p in range(5) for h in range(4)}
+def test_a_stopped_delivery_loses_no_earlier_one(spark, scratch):
+    pages = spark.createDataFrame([(i, 1, dt.datetime(2025, 2, 1), "{}") for i in range(4)], schemas.SEARCH_PAGES)
+    store = f"{scratch}/landed"
+    table_sinks.land_issue_batches(pages.filter("page_id < 3"), store)
+    broken = pages.withColumn("body", F.when(F.col("page_id") == 3, F.raise_error(F.lit("stopped"))).otherwise(F.lit("[]")))
+    with pytest.raises(Exception, match="stopped"):
+        table_sinks.land_issue_batches(broken, store)
+    assert sorted((r.page_id, r.body) for r in table_sinks.read_landed(spark, store).collect()) == [(i, "{}") for i in range(3)]
+
+
+def test_appended_lines_keep_their_keys_and_text(spark, scratch):
+    # made-up names that hold line ends, marks and spaces
+    names = ["a\nb", "a\rb", "a\r\nb", "\x01", " \"q\" ", "\r", "\n", "a,b", "\\", "\\\"", "", None, "é\u2028"]
+    rows = [(p, 0, h, 0, f"SUPP-{p}", "t", None if h % 2 else "", name, "Новая", f"{h}") for p in range(4) for h, name in enumerate(names)]
+    df = spark.createDataFrame(rows, "page_id long, issue_pos int, hist_pos int, item_pos int, issue_key string, created string, author_key string, author_name string, from_string string, to_string string")
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    for part, pages in (("page_id > 2", [3]), ("page_id <= 2", [0, 1, 2])):
+        got = staging.append_lines(df.filter(part), staging.STATUS_FIELDS, staging.KEY, f"{scratch}/status").collect()
+        assert {tuple(r)[:4]: r.line for r in got} == {r[:4]: ",".join(map(quoted, r[4:])) for r in rows if r[0] in pages}

@@ -68,3 +68,14 @@ def test_a_very_long_field_rejects_its_file(spark):
     lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string")
     assert [r.issue_key for r in staged_csv.scan_status_csv(lines).collect()] == ["K-2"]
     assert [r.file_name for r in staged_csv.rejected_staging_files(lines).collect()] == ["a/status.csv"]
+
+
+def test_loads_leave_a_typed_table_and_the_rejected_files(spark, scratch):
+    for lines in (_lines(spark), _lines(spark).filter("file_name != 'exp-2/status.csv'")):  # a rerun replaces both
+        staged_csv.scan_status_csv(lines, scratch)
+        staged_csv.scan_created_csv(lines, scratch)
+        rejected = [r.file_name for r in spark.read.parquet(f"{scratch}/status_rows_rejected").collect()]
+        assert rejected == [r.file_name for r in staged_csv.rejected_staging_files(lines).collect()]
+        assert dict(spark.read.parquet(f"{scratch}/status_rows").dtypes)["stop_time"] == "timestamp_ntz"
+        assert spark.read.parquet(f"{scratch}/created_rows").count() == 2
+    assert not rejected
