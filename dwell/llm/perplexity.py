@@ -3,15 +3,21 @@
 Each language has its own words, all that its training text holds a few times;
 any other word stands for its shape (which kinds of characters it has) and shares
 the shape's probability with the other rare words of that shape. A word that
-repeats the one before it stands for that. Words whose beginning marks text labelled as toxic share one more
-number, and a document with more of them than trusted text has is rejected
-whatever its perplexity: a few insults hardly change the mean of a long text.
-The counts are tables that stay spread over the cluster: a block of
-documents asks for the distinct bigrams it holds, joins answer with their
-probabilities, and the block's documents are scored with the answers. Half of
-the trusted documents train the model. The other half give each language's
-limits, high quantiles of their perplexities and of their toxic words. The fewer
-such documents a language has, the more its limits follow those of all languages.
+repeats the one before it stands for that. Words whose beginning marks text
+labelled as toxic share one more number, and a document with more of them than
+trusted text has is rejected whatever its perplexity: a few insults hardly
+change the mean of a long text.
+
+Words are numbered by hashing, so every task can hold what the model says about
+single words in tables of fixed size. What it says about pairs grows with the
+corpus: the most frequent pairs go to every task, and the others stay spread
+over the cluster, where documents are joined with them. A bit filter of fixed
+size keeps pairs that the model has never seen out of that join.
+
+Half of the trusted documents train the model. The other half give each
+language's limits, high quantiles of their perplexities and of their toxic
+words. The fewer such documents a language has, the more its limits follow those
+of all languages.
 """
 
 from __future__ import annotations
@@ -33,10 +39,15 @@ OFTEN = 3
 SHAPES = 32
 #: A word twice in a row, three times and more, one that marks toxic text, and a text's start.
 AGAIN, STILL, TOXIC, START = range(SHAPES, SHAPES + 4)
-#: Numbers from here on are words: a hash whose last bits are the word's shape.
+#: Numbers from here on are words, by their hash.
 TOKENS = 64
-#: Up to this many words of all languages go to every task; more are joined by a shuffle.
-BROADCAST_WORDS = 1_000_000
+BUCKETS = 1 << 22
+#: The special numbers of a language have one of so many places.
+PLACES = 1024
+#: Pairs of words that every task knows; the others are joined.
+KNOWN_PAIRS = 1 << 20
+#: Bits of the filter of the joined pairs: the largest prime under 2^27, as pairs are numbered regularly.
+FILTER_BITS = 134_217_689
 #: Share of the held-out trusted documents that the limit lets through, and how many of a language's own weigh as much as all languages.
 QUANTILE = 0.995
 POOLED = 30
@@ -44,8 +55,8 @@ POOLED = 30
 STEM = 5
 #: A beginning marks toxic text if it is this many times as frequent there as in trusted text, after this many different words.
 TIMES, CONTEXTS = 20, 8
-#: Labelled documents, and beginnings found in them, that every task holds at most.
-LABELLED, MARKS = 200_000, 20_000
+#: Labelled documents that are compared at most.
+LABELLED = 200_000
 
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[[*range(9, 14), 32]] = 0
@@ -103,7 +114,7 @@ def toxic_stems(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
     whole = counts.agg(F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good"))
     often = F.col("bad") * F.col("all_good") >= TIMES * (F.col("good") + 0.5) * F.col("all_bad")
     marks = counts.where(F.bit_count("before") >= CONTEXTS).join(F.broadcast(whole), often)
-    return np.sort(np.array([r["stem"] for r in marks.orderBy(F.desc("bad"), "stem").limit(MARKS).select("stem").collect()], np.int64).view(np.uint64))
+    return np.sort(marks.select("stem").toArrow()["stem"].to_numpy().view(np.uint64))
 
 
 def _among(hashes: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,13 +123,25 @@ def _among(hashes: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, held[at] == hashes if len(held) else np.zeros(len(hashes), bool)
 
 
-def token_numbers(data: np.ndarray, ends: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of all texts' words, and how many each has; ``toxic``: sorted hashes of the beginnings that mark toxic text."""
+def _salt(lang: str) -> int:
+    return zlib.crc32(lang.encode())
+
+
+def token_numbers(data: np.ndarray, ends: np.ndarray, salt: np.ndarray, toxic: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Number and shape of every word, and how many words each text has.
+
+    ``salt``: a number for each text's language; ``toxic``: sorted hashes of the
+    beginnings that mark toxic text; ``known``: which numbers stand for
+    themselves, by default all. Other words get their shape as number.
+    """
     hashes, starts, counts = shingles.words(_BYTE[data], ends)
     if not len(hashes):
-        return np.empty(0, np.int64), counts
+        return np.empty(0, np.int64), np.empty(0, np.int64), counts
     shape = np.bitwise_or.reduceat(_KIND[data], starts).astype(np.int64)
-    numbers = (hashes >> np.uint64(2)).view(np.int64) & -SHAPES | 1 << 62 | shape
+    own = shingles.mix(hashes + np.repeat(salt, counts).astype(np.uint64))
+    numbers = (own % np.uint64(BUCKETS)).astype(np.int64) + TOKENS
+    if known is not None:
+        numbers = np.where(known[numbers], numbers, shape)
     again = np.append(False, hashes[1:] == hashes[:-1])
     first = np.cumsum(counts)[:-1]
     again[first[first < len(again)]] = False
@@ -126,59 +149,51 @@ def token_numbers(data: np.ndarray, ends: np.ndarray, toxic: np.ndarray) -> tupl
     numbers = np.where(still, STILL, np.where(again, AGAIN, numbers))
     if len(toxic):
         numbers[_among(stems(data, ends, starts), toxic)[1]] = TOXIC
-    return numbers, counts
+    return numbers, shape, counts
 
 
-def _tokenized(docs: DataFrame, toxic: np.ndarray) -> DataFrame:
-    """``doc_id``, ``lang``, ``block`` and the text's numbers, compressed, as ``tokens``."""
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, ends in shingles.grouped(batch.column("text")):
-                numbers, counts = token_numbers(data, ends, toxic)
-                stops = np.append(0, np.cumsum(counts)).tolist()
-                packed = pa.array([zlib.compress(numbers[a:b].tobytes(), 1) for a, b in zip(stops, stops[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(row, len(counts)) for c in ("doc_id", "lang", "block")), packed],
-                    names=["doc_id", "lang", "block", "tokens"],
-                )
+def _before(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The number before each word, START at the beginning of a text."""
+    out = np.append(START, numbers[:-1])
+    out[(np.cumsum(counts) - counts)[counts > 0]] = START
+    return out
 
-    docs = docs.withColumn("block", F.spark_partition_id())
-    return write_and_reload(docs.mapInArrow(number, "doc_id long, lang string, block int, tokens binary"), "word-numbers")
 
+def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Groups of texts in one language: the language, its salt, the rows, and the texts' bytes and ends."""
+    langs = batch.column("lang").dictionary_encode()
+    for code, lang in enumerate(langs.dictionary.to_pylist()):
+        rows = np.flatnonzero(langs.indices.to_numpy() == code)
+        for row, data, ends in shingles.grouped(batch.column("text").take(pa.array(rows))):
+            yield lang, _salt(lang), rows[row : row + len(ends)], data, ends
 
-def _bigrams(tokens: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The word before each word, and the word."""
-    numbers = np.frombuffer(zlib.decompress(tokens), np.int64)
-    return np.append(np.int64(START), numbers)[:-1], numbers
 
+def _count_words(docs: DataFrame, toxic: np.ndarray) -> DataFrame:
+    """``lang``, ``word``, ``shape`` and ``n`` of all words that have a number of their own."""
 
-def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return shingles.mix(shingles.mix(before.view(np.uint64)) + word.view(np.uint64)).view(np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, salt, rows, data, ends in _by_language(batch):
+                numbers, shape, _ = token_numbers(data, ends, np.full(len(rows), salt), toxic)
+                word, at, n = np.unique(numbers[numbers >= TOKENS], return_index=True, return_counts=True)
+                shape = shape[numbers >= TOKENS][at]
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(word), pa.string()), *map(pa.array, (word, shape, n))], names=["lang", "word", "shape", "n"])
 
+    return docs.mapInArrow(count, "lang string, word long, shape long, n long").groupBy("lang", "word").agg(F.min("shape").alias("shape"), F.sum("n").alias("n"))
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts per batch of each language (and block) and pair of words."""
-    for batch in batches:
-        group = batch.select(["lang", "block"]).to_pandas()
-        for (lang, block), rows in group.groupby(["lang", "block"], dropna=False).indices.items():
-            own = [_bigrams(t) for t in batch.column("tokens").take(pa.array(rows)).to_pylist()]
-            before, word = (np.concatenate(side) for side in zip(*own))
-            pair, at, n = np.unique(_pair(before, word), return_index=True, return_counts=True)
-            if len(pair):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(pair), pa.string()), pa.array(np.full(len(pair), block, np.int32)), *map(pa.array, (pair, before[at], word[at], n))],
-                    names=["lang", "block", "pair", "before", "word", "n"],
-                )
 
+def _count_pairs(docs: DataFrame, toxic: np.ndarray, known: np.ndarray) -> DataFrame:
+    """``lang``, ``before``, ``word`` and ``n`` of all pairs of neighbours."""
+    shared = docs.sparkSession.sparkContext.broadcast((toxic, known))
 
-def _with_shapes(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replaces words outside their language's vocabulary by their shapes."""
-    for side in ("before", "word"):
-        known = vocabulary.select("lang", F.col("word").alias(side), F.lit(True).alias("known"))
-        shape = F.col(side).bitwiseAND(F.lit(SHAPES - 1).cast("long"))
-        own = F.when(F.col("known").isNotNull() | (F.col(side) < TOKENS), F.col(side)).otherwise(shape)
-        pairs = pairs.join(known, ["lang", side], "left").withColumn(side, own).drop("known")
-    return pairs
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, salt, rows, data, ends in _by_language(batch):
+                numbers, _, counts = token_numbers(data, ends, np.full(len(rows), salt), *shared.value)
+                pair, n = np.unique(_before(numbers, counts) << 32 | numbers, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(pair), pa.string()), *map(pa.array, (pair >> 32, pair & 0xFFFFFFFF, n))], names=["lang", "before", "word", "n"])
+
+    return docs.mapInArrow(count, "lang string, before long, word long, n long").groupBy("lang", "before", "word").agg(F.sum("n").alias("n"))
 
 
 def _discounts(counts: DataFrame, n: str) -> DataFrame:
@@ -203,7 +218,7 @@ def kneser_ney(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """
     pairs = counts.join(F.broadcast(_discounts(counts, "n")), "lang").withColumn("cut", _discount("n"))
     after = pairs.groupBy("lang", "before").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("back"))
-    high = pairs.join(after, ["lang", "before"]).select("lang", "before", "word", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"))
+    high = pairs.join(after, ["lang", "before"]).select("lang", "before", "word", "n", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"))
     follows = counts.groupBy("lang", "word").agg(F.count("*").alias("n"))
     follows = follows.join(F.broadcast(_discounts(follows, "n")), "lang").withColumn("cut", _discount("n"))
     whole = follows.groupBy("lang").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n") / (F.count_if(F.col("word") >= TOKENS) + TOKENS)).alias("least"))
@@ -211,23 +226,95 @@ def kneser_ney(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return high, after.select("lang", "before", "back"), low.union(whole.select("lang", F.lit(-1).cast("long"), "least"))
 
 
-def _score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
-    langs, scores = answers["lang"].to_pandas(), {}
-    for lang, rows in langs.groupby(langs).indices.items():
-        pair, bits = answers["pair"].to_numpy()[rows], answers["bits"].to_numpy()[rows]
-        order = np.argsort(pair)
-        scores[lang] = pair[order], bits[order]
-    words, toxic, out = [], [], []
-    for lang, tokens in zip(texts["lang"].to_pylist(), texts["tokens"].to_pylist()):
-        before, own = _bigrams(tokens)
-        words.append(len(own))
-        toxic.append(int((own == TOXIC).sum()))
-        if len(own) and lang in scores:
-            pair, bits = scores[lang]
-            out.append(float(2 ** bits[np.searchsorted(pair, _pair(before, own))].mean()))
-        else:
-            out.append(None)
-    return pa.table({"doc_id": texts["doc_id"], "lang": texts["lang"], "n_words": pa.array(words, pa.int64()), "n_toxic": pa.array(toxic, pa.int64()), "perplexity": pa.array(out, pa.float64())})
+def _spread(number: np.ndarray, salt: int) -> np.ndarray:
+    """Numbers in one range for all languages: special ones differ by language, words do so anyway."""
+    return np.where(number < TOKENS, salt % PLACES * TOKENS + number, number + PLACES * TOKENS)
+
+
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return before << 31 | word
+
+
+def _word_bits(after: DataFrame, low: DataFrame, rare: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Bits that each number costs as a word of the lower order, NaN in languages without a model, and as the one before it."""
+    after, low, rare = ([tuple(c.to_pylist()) if k == "lang" else c.to_numpy() for k, c in zip(t.columns, t.toArrow().columns)] for t in (after, low, rare))
+    size = (PLACES + 1) * TOKENS + BUCKETS
+    word, before = np.full(size, np.nan, np.float32), np.zeros(size, np.float32)
+    for table, out in ((low, word), (after, before)):
+        langs, numbers, chance = np.array(table[0], object), table[1], -np.log2(table[2])
+        for lang in set(table[0]):
+            own, salt = langs == lang, _salt(lang)
+            if out is word:  # numbers that training text lacks
+                out[_spread(np.arange(TOKENS), salt)] = chance[own & (numbers == -1)]
+            own &= numbers >= 0
+            out[_spread(numbers[own], salt)] = chance[own]
+    for lang, shape, spellings in zip(*rare):
+        word[_spread(np.array([shape]), _salt(lang))] += np.log2(spellings + 1)
+    return word, before
+
+
+def _pair_savings(high: DataFrame, after: DataFrame, low: DataFrame) -> DataFrame:
+    """``pair``, ``n`` and ``bits``: how much less each known pair costs than its words alone."""
+    alone = F.col("back") * F.col("low")
+    salt = F.crc32("lang") % PLACES * TOKENS
+    spread = lambda c: F.when(F.col(c) < TOKENS, salt + F.col(c)).otherwise(F.col(c) + PLACES * TOKENS)
+    priced = high.join(after, ["lang", "before"]).join(low, ["lang", "word"])
+    return priced.select(
+        F.shiftleft(spread("before"), 31).bitwiseOR(spread("word")).alias("pair"), "n", F.log2((F.col("p") + alone) / alone).cast("float").alias("bits")
+    )
+
+
+def _rated(docs: DataFrame, toxic: np.ndarray, known: np.ndarray, words: tuple[np.ndarray, np.ndarray], pairs: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, ``n_words``, ``n_toxic`` and ``perplexity`` of every document."""
+    steps = [(r["n"], r["pairs"]) for r in pairs.groupBy("n").agg(F.count("*").alias("pairs")).orderBy(F.desc("n")).collect()]
+    total = np.cumsum([k for _, k in steps])
+    least = min([n for (n, _), t in zip(steps, total) if t <= KNOWN_PAIRS], default=2**62)
+    frequent, others = pairs.where(F.col("n") >= least).toArrow(), pairs.where(F.col("n") < least)
+    order = np.argsort(frequent["pair"].to_numpy())
+    place = F.pmod("pair", F.lit(FILTER_BITS))
+    bits = others.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(pair, {FILTER_BITS}) & 63 AS int))")).alias("bits")).toArrow()
+    rest = np.zeros(FILTER_BITS // 64 + 1, np.uint64)
+    rest[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    model = docs.sparkSession.sparkContext.broadcast(
+        (toxic, known, *words, frequent["pair"].to_numpy()[order], frequent["bits"].to_numpy()[order], rest)
+    )
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic, known, word_bits, before_bits, frequent, saved, rest = model.value
+        names = ["row", "doc_id", "lang", "n_words", "n_toxic", "bits", "pair"]
+        for batch in batches:
+            for _, salt, rows, data, ends in _by_language(batch):
+                numbers, _, counts = token_numbers(data, ends, np.full(len(rows), salt), toxic, known)
+                text = np.repeat(np.arange(len(rows)), counts)
+                own, before = _spread(numbers, salt), _spread(_before(numbers, counts), salt)
+                pair = _pair(before, own)
+                at, held = _among(pair, frequent)
+                cost = word_bits[own] + before_bits[before]
+                cost[held] -= saved[at[held]]
+                total = np.bincount(text, cost, len(rows))
+                place = pair % FILTER_BITS
+                asked = ~held & (rest[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1) != 0)
+                of = pa.array(rows)
+                some = lambda c: batch.column(c).take(of)
+                none = lambda kind: pa.nulls(int(asked.sum()), kind)
+                yield pa.RecordBatch.from_arrays(
+                    [some("row"), some("doc_id"), some("lang"), pa.array(counts), pa.array(np.bincount(text, numbers == TOXIC, len(rows)).astype(np.int64)), pa.array(total), pa.nulls(len(rows), pa.int64())],
+                    names=names,
+                )
+                if asked.any():
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("row").take(pa.array(rows[text[asked]])), none(pa.int64()), none(pa.string()), none(pa.int64()), none(pa.int64()), none(pa.float64()), pa.array(pair[asked])],
+                        names=names,
+                    )
+
+    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    scored = write_and_reload(
+        numbered.mapInArrow(score, "row long, doc_id long, lang string, n_words long, n_toxic long, bits double, pair long"), "scores"
+    )
+    asked = scored.where("pair is not null").select("row", "pair").join(others.select("pair", F.col("bits").alias("saved")), "pair")
+    whole = scored.where("pair is null").drop("pair").join(asked.groupBy("row").agg(F.sum("saved").alias("saved")), "row", "left")
+    mean = (F.col("bits") - F.coalesce("saved", F.lit(0.0))) / F.col("n_words")
+    return whole.select("doc_id", "lang", "n_words", "n_toxic", F.when((F.col("n_words") > 0) & ~F.isnan("bits"), F.pow(F.lit(2.0), mean)).alias("perplexity"))
 
 
 def _limits(rated: DataFrame, held_out: DataFrame) -> DataFrame:
@@ -239,8 +326,8 @@ def _limits(rated: DataFrame, held_out: DataFrame) -> DataFrame:
     bits = F.log2("perplexity")
     usual = rated.groupBy("lang").agg(F.percentile_approx(bits, 0.5).alias("usual"))
     own = held_out.groupBy("lang").agg(
-        F.percentile(bits, F.lit(0.5)).alias("middle"), F.percentile(bits, F.lit(QUANTILE)).alias("most"), F.count("perplexity").alias("n"),
-        F.floor(F.percentile("n_toxic", F.lit(QUANTILE))).alias("most_toxic"), F.count("*").alias("n_toxic"),
+        F.percentile_approx(bits, 0.5).alias("middle"), F.percentile_approx(bits, QUANTILE).alias("most"), F.count("perplexity").alias("n"),
+        F.percentile_approx("n_toxic", QUANTILE).alias("most_toxic"), F.count("*").alias("n_toxic"),
     )
     pooled = held_out.select("lang", "n_toxic", bits.alias("bits")).join(F.broadcast(own.select("lang", "middle")), "lang").agg(
         F.percentile_approx(F.col("bits") - F.col("middle"), QUANTILE).alias("above"), F.percentile_approx("n_toxic", QUANTILE).alias("all_toxic")
@@ -263,7 +350,7 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``quality`` and ``toxic`` for some of them. Documents of quality 1 that are
     not toxic are trusted. Returns ``doc_id``, ``lang``, ``n_words``,
     ``n_toxic`` (words that mark toxic text), ``perplexity``, ``limit``,
-    ``toxic_limit`` and ``kept``. Without words, or in a language
+    ``toxic_limit``, ``fluent`` (by perplexity alone) and ``kept``. Without words, or in a language
     without trusted text, a document has no perplexity, and only its toxic words
     count. A null language counts as one of its own.
     """
@@ -272,34 +359,21 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
     trains = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
     toxic = labels.where("toxic = 1 and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     labelled = toxic.withColumn("toxic", F.lit(True)).union(trusted.where(trains).withColumn("toxic", F.lit(False)))
-    tokens = _tokenized(docs, toxic_stems(docs, labelled))
-    schema = "lang string, block int, pair long, before long, word long, n long"
-    counted = tokens.join(trusted.where(trains), "doc_id", "left_semi").withColumn("block", F.lit(0)).mapInArrow(_count_bigrams, schema)
-    n = F.sum("n").alias("n")
-    seen = write_and_reload(counted.groupBy("lang", "before", "word").agg(n), "word-pairs")
-    words = write_and_reload(seen.where(F.col("word") >= TOKENS).groupBy("lang", "word").agg(n), "words")
-    vocabulary = words.where(F.col("n") >= OFTEN)
-    shape = F.col("word").bitwiseAND(F.lit(SHAPES - 1).cast("long")).alias("word")
-    rare = F.broadcast(words.where(F.col("n") < OFTEN).groupBy("lang", shape).agg(F.count("*").alias("spellings")))
-    to_all = F.broadcast if vocabulary.count() <= BROADCAST_WORDS else lambda table: table
-    counts = write_and_reload(_with_shapes(seen, to_all(vocabulary)).groupBy("lang", "before", "word").agg(n), "bigram-counts")
+    marks = toxic_stems(docs, labelled)
+    training = docs.join(trusted.where(trains), "doc_id", "left_semi")
+
+    words = write_and_reload(_count_words(training, marks), "words")
+    known = np.zeros(TOKENS + BUCKETS, bool)
+    known[words.where(F.col("n") >= OFTEN).select("word").toArrow()["word"].to_numpy()] = True
+    rare = words.where(F.col("n") < OFTEN).groupBy("lang", "shape").agg(F.count("*").alias("spellings"))
+    counts = write_and_reload(_count_pairs(training, marks, known), "pair-counts")
     high, after, low = kneser_ney(counts)
-    unseen = F.broadcast(low.where("word = -1").select("lang", F.col("low").alias("least")))
-
-    # a block may ask for a pair more than once, and gets the same answer
-    asked = _with_shapes(tokens.mapInArrow(_count_bigrams, schema).drop("n"), to_all(vocabulary))
-    chance = F.coalesce("p", F.lit(0.0)) + F.coalesce("back", F.lit(1.0)) * F.coalesce("low", "least")
-    answers = (
-        asked.join(high, ["lang", "before", "word"], "left")
-        .join(to_all(after), ["lang", "before"], "left").join(to_all(low), ["lang", "word"], "left").join(unseen, "lang").join(rare, ["lang", "word"], "left")
-        .select("lang", "block", "pair", (F.log2(F.coalesce("spellings", F.lit(0)) + 1) - F.log2(chance)).alias("bits"))
-    )
-    rated = tokens.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score, "doc_id long, lang string, n_words long, n_toxic long, perplexity double"
-    )
-    rated = write_and_reload(rated, "perplexities")
+    after, low = write_and_reload(after, "words-before"), write_and_reload(low, "word-chances")
+    pairs = write_and_reload(_pair_savings(high, after, low), "pair-savings")
+    rated = write_and_reload(_rated(docs, marks, known, _word_bits(after, low, rare), pairs), "perplexities")
+
     held_out = rated.join(trusted.where(~trains), "doc_id", "left_semi").where("n_words > 0")
-    kept = [F.coalesce(F.col(value) <= F.col(limit), F.lit(True)) for value, limit in (("perplexity", "limit"), ("n_toxic", "toxic_limit"))]
+    fluent, mild = (F.coalesce(F.col(value) <= F.col(limit), F.lit(True)) for value, limit in (("perplexity", "limit"), ("n_toxic", "toxic_limit")))
     return rated.join(F.broadcast(_limits(rated, held_out)), "lang", "left").select(
-        "doc_id", "lang", "n_words", "n_toxic", "perplexity", "limit", "toxic_limit", (kept[0] & kept[1]).alias("kept")
+        "doc_id", "lang", "n_words", "n_toxic", "perplexity", "limit", "toxic_limit", fluent.alias("fluent"), (fluent & mild).alias("kept")
     )
