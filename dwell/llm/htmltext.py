@@ -26,12 +26,12 @@ from dwell.llm import boosting
 PAGES = 500
 
 # Elements whose text is never shown as part of a page.
-_HIDDEN = set("script style noscript template head title svg iframe object select textarea button canvas video audio math".split())
+_HIDDEN = set("script style noscript template head title svg iframe object select textarea button canvas video audio annotation annotation-xml".split())
 # What a head may hold. Any other start tag, and text, ends a head whose end tag is left out.
 _IN_HEAD = set("html head title base link meta style script noscript template".split())
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr math semantics mrow mi mn mo ms mtext mfrac msqrt mroot msub msup msubsup mover munder munderover mstyle".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # An element of a kind ends an open one of these kinds before it, up to its container.

@@ -26,6 +26,12 @@ def test_text_rules_and_odd_pages(spark):
     assert htmltext.extract(rows.limit(0)).count() == 0
 
 
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow><annotation>E=mc^2</annotation></semantics></math>"
+    page = htmltext.Page(f"<body><p>The energy is {formula} and so on.")
+    assert [t for e in page.elements for _, t in e.texts] == ["The energy is E=mc2 and so on."]
+
+
 @pytest.mark.parametrize("start", [
     "<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title><style>p {}</style>", "<head><title>T<body>",
     "<head><noscript><img src=x>N</noscript><template><div>N</div></template><link href=x><body>", "<head><title>T</title></head><body>",
