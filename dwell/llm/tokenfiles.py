@@ -17,17 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwell.llm import tokens
 from dwell.llm.hashindex import HashIndex, fingerprints
+from dwell.runtime import write_and_reload
 
 MARK = 0x3130534449_4B54  # "TKIDS01"
 END_ID = 2
 #: Text per file, and ids per segment: what a task holds at once follows these and the longest text.
-FILE_TEXT_BYTES = 64 << 20
-SEGMENT_IDS = 4 << 20
+FILE_TEXT_BYTES = 32 << 20
+SEGMENT_IDS = 1 << 19
 
 
 def segment(keys: pa.Array, ids: np.ndarray, ends: np.ndarray) -> bytes:
@@ -129,7 +130,13 @@ def write_token_files(
             yield flush()
 
     dealt = docs.repartitionByRange(max(1, -(-size // FILE_TEXT_BYTES)), "key").sortWithinPartitions("key", "text")
-    dealt.mapInArrow(encode, "value string").write.text(path)
+    # the segments are no text, so no compression set for text files may touch them
+    dealt.mapInArrow(encode, "value string").write.option("compression", "none").text(path)
+
+
+def file_number(path: Column) -> Column:
+    """The place of a written file among all: names sort as text only up to 99,999."""
+    return F.regexp_extract(path, r"part-(\d+)[^/]*$", 1).cast("long")
 
 
 def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
@@ -160,18 +167,12 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     found = files.mapInArrow(look_up, f"file string, `{id_col}` long, start long, n_tokens long, ids_crc32 long")
-    # one row per file: a few numbers for every 64 MB of text
-    sizes = files.mapInArrow(_file_tokens, "file string, tokens long")
+    found = write_and_reload(found.withColumn("file", file_number(F.col("file"))), "found-tokens")
+    # one row per file: a few numbers for every 32 MB of text
+    sizes = found.groupBy("file").agg(F.max(F.col("start") + F.col("n_tokens")).alias("tokens"))
     before = F.sum("tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     starts = sizes.select("file", F.coalesce(before, F.lit(0)).alias("before"))
     return found.join(starts, "file").select(
         id_col, (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"
     )
 
-
-def _file_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        totals = [sum(part.n_ids for part in segments(c.as_buffer())) for c in batch.column(1)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(totals, pa.int64())], names=["file", "tokens"]
-        )

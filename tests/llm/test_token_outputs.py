@@ -2,6 +2,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dwell.llm import packing, tokenfiles
 from dwell.llm.hashindex import HashIndex
@@ -82,3 +83,9 @@ def test_absent_keys_are_told_by_fingerprint():
     part = tokenfiles.Segment(memoryview(raw))
     assert part.find(np.arange(0, 4000, 2)).tolist() == list(range(2000))
     assert (part.find(np.arange(1, 4000, 2)) == -1).mean() > 0.999
+
+
+def test_files_are_ordered_by_number(spark):
+    names = [f"file:/part-1/ids/part-{n:05}-ab-12-c000.txt" for n in (7, 99_999, 100_000, 10_001)]
+    rows = spark.createDataFrame([(n,) for n in names], "path string").select(tokenfiles.file_number(F.col("path"))).collect()
+    assert [r[0] for r in rows] == [7, 99_999, 100_000, 10_001]
