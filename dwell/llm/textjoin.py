@@ -12,6 +12,9 @@ Equal sets are joined first and take part once. Documents that share a shingle
 with few others are paired by a join. Those that share one with many, as near
 copies do, never become rows of pairs: they are cut into blocks, and a task
 counts what two blocks share and returns only which documents hang together.
+
+Whole texts are only sent for pairs that are compared: first one pair of each
+document, then the pairs whose documents these comparisons leave apart.
 """
 
 from __future__ import annotations
@@ -221,15 +224,24 @@ def near_duplicate_texts(docs: DataFrame) -> DataFrame:
 
     members = pairs.select("a").union(pairs.select("b")).union(crowd.select("node")).distinct().toDF("doc_id")
     texts = write_and_reload(docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shared-texts")
-    paired = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+
+
+    def similar(some: DataFrame) -> DataFrame:
+        paired = some.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+        return write_and_reload(paired.mapInArrow(_similar, "a long, b long"), "similar-texts")
+
     dealt = (
         crowd.join(texts.withColumnRenamed("doc_id", "node"), "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("crowd", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "node", "block", "text")
     )
-    links = paired.mapInArrow(_similar, "a long, b long").union(
-        dealt.groupBy("crowd", "first", "second").applyInArrow(_compare, "a long, b long")
-    )
-    final = connected_components(links)
+    # one pair of each document first; then only those pairs that this leaves apart
+    nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = similar(nearest).union(write_and_reload(dealt.groupBy("crowd", "first", "second").applyInArrow(_compare, "a long, b long"), "crowd-links"))
+    joined = connected_components(links)
+    part = lambda side: joined.toDF(side, f"part_{side}")
+    apart = pairs.join(nearest, ["a", "b"], "left_anti").join(part("a"), "a", "left").join(part("b"), "b", "left")
+    apart = apart.where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b")
+    final = connected_components(joined.toDF("a", "b").union(similar(apart)))
     grouped = sizes.join(classes, digest, "left").join(final, "node", "left")
     return grouped.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "node", "doc_id")).alias("component_id"))
