@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dwell.runtime import write_and_reload
 
 WINDOW = 10
-#: Items with fewer words are too short to tell a quotation from chance.
+#: Items with fewer words are quoted only by a whole sentence or line that is equal to them.
 LEAST_WORDS = 5
 #: Up to this many benchmark windows go to every task; more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
@@ -53,6 +53,11 @@ def _templates(text: str) -> Column:
     return F.inline(F.array(*each))
 
 
+def _plain(text: Column) -> Column:
+    """The text's words in small letters, one space between them."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", " "))
+
+
 def _by_template(make, text: str) -> Column:
     return F.when(F.col("capitals"), make(F.col(text), _CAPITALISED)).otherwise(make(F.col(text), _NAME))
 
@@ -77,10 +82,13 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns a row for every document and item that share a window: ``doc_id``,
     ``item_id``, ``n_windows`` (the item's windows found in the document) and
     ``share`` (their part of the item's), by the template that finds more. An item shorter than a window counts
-    as one; null texts and items under ``LEAST_WORDS`` words match nothing.
+    as one, and one under ``LEAST_WORDS`` words must be a whole sentence or line
+    of the document. Windows in which placeholders prevail need unchanged values.
+    Null texts and texts without words match nothing.
     """
     docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", F.col("text").alias("item_text")).where("item_id is not null").dropDuplicates()
+    short = items.select("item_id", _plain(F.col("item_text")).alias("sentence")).where(F.size(F.split("sentence", " ")) < LEAST_WORDS).where("sentence != ''")
     items = items.select("*", _templates("item_text")).withColumnRenamed("words", "item_words").where(F.size("item_words") >= LEAST_WORDS)
     items = items.withColumn("length", F.least(F.lit(WINDOW), F.size("item_words")))
     lengths = sorted(r["length"] for r in items.select("length").distinct().collect()) or [WINDOW]
@@ -89,11 +97,11 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return F.concat(*(F.coalesce(_windows(words, n), F.array().cast("array<struct<hash:bigint,at:int>>")) for n in lengths))
 
     window = F.slice("item_words", F.col("w.at"), F.col("length"))
-    # lists of names fit each other by chance, so half of a window's words must be literal if any capital makes a name
+    # lists of names or numbers fit each other by chance, so half of a window's words must be literal to take other values
     literal = F.size(F.filter(window, lambda w: ~w.startswith(_MARK))) * 2 >= F.col("length")
     searched = items.withColumn("w", F.explode(every("item_words"))).where(~F.col("capitals") | literal).select(
         "item_id", "capitals", "length", (F.size("item_words") - F.col("length") + 1).alias("of"), F.col("w.hash").alias("hash"), F.col("w.at").alias("item_at"),
-        F.exists(window, lambda w: w.startswith(_MARK)).alias("open"),
+        F.exists(window, lambda w: w.startswith(_MARK)).alias("open"), literal.alias("literal"),
         F.expr("w.hash = xxhash64(length, slice(item_words, w.at, length))").alias("own"),
     ).where("own").drop("own")
     searched = write_and_reload(searched, "benchmark-windows")
@@ -110,20 +118,27 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     occurrence = ["doc_id", "item_id", "capitals", "start"]
     sides = (
         docs.join(open_, "doc_id").join(items.drop("length"), ["item_id", "capitals"])
-        .select(*occurrence, "at", "item_at", "length", "item_words", _by_template(template_words, "text").alias("words"),
+        .select(*occurrence, "at", "item_at", "length", "literal", "item_words", _by_template(template_words, "text").alias("words"),
                 _by_template(fillers, "text").alias("values"), _by_template(fillers, "item_text").alias("item_values"))
     )
     pairs = sides.select(
-        *occurrence,
+        *occurrence, "literal",
         F.explode(F.arrays_zip(_filled("words", "values", "at", F.col("length")).alias("new"),
                                _filled("item_words", "item_values", "item_at", F.col("length")).alias("old"))).alias("p"),
-    ).select(*occurrence, F.lower("p.new").alias("new"), F.lower("p.old").alias("old")).distinct()
+    ).select(*occurrence, "literal", F.lower("p.new").alias("new"), F.lower("p.old").alias("old")).distinct()
+    changed = pairs.where("not literal and not (new <=> old)").select(occurrence)
+    pairs = pairs.drop("literal").distinct()
     twice = [pairs.groupBy(*occurrence, side).count().where("count > 1").select(occurrence) for side in ("new", "old")]
-    mixed = twice[0].union(twice[1]).distinct()
+    mixed = twice[0].union(twice[1]).union(changed).distinct()
     kept = found.where("not open").union(open_.join(mixed, occurrence, "left_anti").select(found.columns))
     shares = kept.groupBy("doc_id", "item_id", "capitals").agg(F.count_distinct("item_at").alias("n_windows"), F.max("of").alias("of"))
     best = F.max(F.struct((F.col("n_windows") / F.col("of")).alias("share"), "n_windows")).alias("best")
-    return shares.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.n_windows", "best.share")
+    quoted = shares.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.n_windows", "best.share")
+    if short.isEmpty():
+        return quoted
+    sentences = docs.select("doc_id", F.explode(F.split("text", r"[.!?]+\s|[\r\n]+")).alias("sentence")).select("doc_id", _plain(F.col("sentence")).alias("sentence"))
+    whole = sentences.join(short, "sentence").select("doc_id", "item_id", F.lit(1).cast("long").alias("n_windows"), F.lit(1.0).alias("share"))
+    return quoted.union(whole.distinct())
 
 
 def without_quotations(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -40,3 +40,13 @@ def test_names_may_begin_a_sentence(spark):
     items = spark.createDataFrame([(0, item), (1, "Abe, Ben, Cat, Deb, Eli, Flo, Guy, Hew, Ike, Joe, Kay, Lou")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.share for r in d.quoted_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
     assert {k: v for k, v in found.items() if k[1] == 0} == {(1, 0): 1, (2, 0): 1}
+
+
+def test_lists_of_numbers_and_short_items(spark):
+    # made-up items; other numbers in a row are no quotation of a series, the same ones are
+    series = "What is the next number in this series: 2, 4, 8, 16, 32, 64, 128, 256, 512, 1024, 2048"
+    docs = [(1, "Readings of the day were 17 23 5 88 41 9 73 12 60 35 and 99 in all"), (2, f"Try this. {series}"), (3, "So what is 7 times 8? Who knows."),
+            (4, "Hard one.\nWhat is 7*8?\nRight."), (5, "What is 7*9? No."), (6, None)]
+    items = spark.createDataFrame([(0, series), (1, "What is 7*8?"), (2, "!"), (3, None)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in d.quoted_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
+    assert found == {(2, 0), (4, 1)}
