@@ -44,10 +44,14 @@ TOKENS = 64
 BUCKETS = 1 << 22
 #: The special numbers of a language have one of so many places.
 PLACES = 1024
+#: Pairs that the training text holds less often are left to the lower order.
+OFTEN_TOGETHER = 2
 #: Pairs of words that every task knows; the others are joined.
 KNOWN_PAIRS = 1 << 20
 #: Bits of the filter of the joined pairs: the largest prime under 2^27, as pairs are numbered regularly.
 FILTER_BITS = 134_217_689
+#: Tables of up to so many rows (of a few numbers) go to every task; longer ones are joined by a shuffle.
+BROADCAST_ROWS = 4_000_000
 #: Share of the held-out trusted documents that the limit lets through, and how many of a language's own weigh as much as all languages.
 QUANTILE = 0.995
 POOLED = 30
@@ -209,16 +213,22 @@ def _discount(n: str) -> Column:
     return F.when(F.col(n) == 1, F.col("d1")).when(F.col(n) == 2, F.col("d2")).otherwise(F.col("d3"))
 
 
-def kneser_ney(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _to_all(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def kneser_ney(counts: DataFrame, least: int = 1) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Model tables from ``lang``, ``before``, ``word`` and ``n``.
 
     Returns the discounted probability ``p`` of each pair, the weight ``back``
     of the lower order after each word, and that order's probability ``low``
-    of each word, which counts the words it follows.
+    of each word, which counts the words it follows. Pairs seen fewer than
+    ``least`` times have no entry, and their share goes to the lower order.
     """
     pairs = counts.join(F.broadcast(_discounts(counts, "n")), "lang").withColumn("cut", _discount("n"))
-    after = pairs.groupBy("lang", "before").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("back"))
-    high = pairs.join(after, ["lang", "before"]).select("lang", "before", "word", "n", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"))
+    after = pairs.groupBy("lang", "before").agg(F.sum("n").alias("total"), (F.sum(F.when(F.col("n") < least, F.col("n")).otherwise(F.col("cut"))) / F.sum("n")).alias("back"))
+    after = write_and_reload(after, "words-before")
+    high = pairs.where(F.col("n") >= least).join(_to_all(after), ["lang", "before"]).select("lang", "before", "word", "n", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"))
     follows = counts.groupBy("lang", "word").agg(F.count("*").alias("n"))
     follows = follows.join(F.broadcast(_discounts(follows, "n")), "lang").withColumn("cut", _discount("n"))
     whole = follows.groupBy("lang").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n") / (F.count_if(F.col("word") >= TOKENS) + TOKENS)).alias("least"))
@@ -258,7 +268,7 @@ def _pair_savings(high: DataFrame, after: DataFrame, low: DataFrame) -> DataFram
     alone = F.col("back") * F.col("low")
     salt = F.crc32("lang") % PLACES * TOKENS
     spread = lambda c: F.when(F.col(c) < TOKENS, salt + F.col(c)).otherwise(F.col(c) + PLACES * TOKENS)
-    priced = high.join(after, ["lang", "before"]).join(low, ["lang", "word"])
+    priced = high.join(_to_all(after), ["lang", "before"]).join(_to_all(low), ["lang", "word"])
     return priced.select(
         F.shiftleft(spread("before"), 31).bitwiseOR(spread("word")).alias("pair"), "n", F.log2((F.col("p") + alone) / alone).cast("float").alias("bits")
     )
@@ -360,15 +370,15 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
     toxic = labels.where("toxic = 1 and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     labelled = toxic.withColumn("toxic", F.lit(True)).union(trusted.where(trains).withColumn("toxic", F.lit(False)))
     marks = toxic_stems(docs, labelled)
-    training = docs.join(trusted.where(trains), "doc_id", "left_semi")
+    training = docs.join(_to_all(trusted.where(trains)), "doc_id", "left_semi")
 
     words = write_and_reload(_count_words(training, marks), "words")
     known = np.zeros(TOKENS + BUCKETS, bool)
     known[words.where(F.col("n") >= OFTEN).select("word").toArrow()["word"].to_numpy()] = True
     rare = words.where(F.col("n") < OFTEN).groupBy("lang", "shape").agg(F.count("*").alias("spellings"))
     counts = write_and_reload(_count_pairs(training, marks, known), "pair-counts")
-    high, after, low = kneser_ney(counts)
-    after, low = write_and_reload(after, "words-before"), write_and_reload(low, "word-chances")
+    high, after, low = kneser_ney(counts, OFTEN_TOGETHER)
+    low = write_and_reload(low, "word-chances")
     pairs = write_and_reload(_pair_savings(high, after, low), "pair-savings")
     rated = write_and_reload(_rated(docs, marks, known, _word_bits(after, low, rare), pairs), "perplexities")
 

@@ -6,14 +6,15 @@ import pytest
 from dwell.llm import perplexity
 
 
-def test_probabilities_of_every_context_add_up(spark):
+@pytest.mark.parametrize("least", [1, 3])
+def test_probabilities_of_every_context_add_up(spark, least):
     rng = random.Random(2)
     seen = {}
     for _ in range(3000):
         pair = (min(int(rng.expovariate(0.2)), 30), min(int(rng.expovariate(0.1)), 40))
         seen[pair] = seen.get(pair, 0) + 1
     counts = spark.createDataFrame([("en", a, b, n) for (a, b), n in seen.items()], "lang string, before long, word long, n long")
-    high, after, low = (t.collect() for t in perplexity.kneser_ney(counts))
+    high, after, low = (t.collect() for t in perplexity.kneser_ney(counts, least))
     high, after, low = {(r.before, r.word): r.p for r in high}, {r.before: r.back for r in after}, {r.word: r.low for r in low}
     for before, back in after.items():
         total = sum(high.get((before, w), 0) + back * low.get(w, low[-1]) for w in range(perplexity.TOKENS))
