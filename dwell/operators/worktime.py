@@ -52,6 +52,11 @@ def weekdays_before(d: Column) -> Column:
     return ((days - rem) / 7).cast("long") * 5 + F.least(rem, F.lit(5)).cast("long")
 
 
+def weekday_after(count: Column) -> Column:
+    """The Monday-to-Friday date with ``count`` others from 1970-01-05 up to it; the inverse of ``weekdays_before``."""
+    return F.date_add(F.lit(_MONDAY), (F.floor(count / 5) * 7 + F.pmod(count, F.lit(5))).cast("int"))
+
+
 def effective_overrides(overrides: DataFrame) -> DataFrame:
     """One ``(day, is_working)`` per day with a non-null override; repeats count once."""
     return (
@@ -76,13 +81,16 @@ class WorkCalendar:
         self.length_seconds = length_seconds
         self.table = None
         self.lo = self.hi = None
+        self.extra_days = 0  # working days that all overrides add, less those that they take
         if overrides is None:
             return
         eff = effective_overrides(overrides)
-        bounds = eff.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+        extra = F.sum(F.col("is_working").cast("int") - is_weekday(F.col("day")).cast("int"))
+        bounds = eff.agg(F.min("day").alias("lo"), F.max("day").alias("hi"), extra.alias("extra")).first()
         if bounds is None or bounds["lo"] is None:
             return
         self.lo, self.hi = bounds["lo"], bounds["hi"] + dt.timedelta(days=1)
+        self.extra_days = bounds["extra"]
         span = (self.hi - self.lo).days + 1
         if span > MAX_SPAN_DAYS:
             raise ValueError(f"calendar overrides span {self.lo} to {self.hi}; one of these dates must be wrong")
@@ -164,6 +172,30 @@ class WorkCalendar:
             "_bs_sd", "_bs_ed", "_bs_s_working", "_bs_s_before", "_bs_e_working", "_bs_e_before"
         )
 
+    def with_time_after(self, df: DataFrame, start: str, seconds: int, out: str) -> DataFrame:
+        """Add ``out``: the earliest time at which ``seconds`` (above 0) of business time have passed since ``start``.
+
+        The working day on which they run out is looked up by its number, so
+        the cost does not grow with ``seconds``.
+        """
+        x = self.annotate(df.withColumn("_ta_day", to_date(F.col(start))), "_ta_day", "_ta")
+        passed = F.when(F.col("_ta_working"), self.clamp_of_day(F.col(start))).otherwise(0)
+        x = x.withColumn("_ta_sum", self.length_seconds * F.col("_ta_before") + passed + seconds)
+        number = F.floor((F.col("_ta_sum") - 1) / self.length_seconds)
+        x = x.withColumn("_ta_number", number)
+        day = weekday_after(F.col("_ta_number"))
+        if self.table is not None:
+            working = is_weekday(F.col("_cal_day")).cast("int") + F.col("_cal_delta") == 1
+            numbered = self.table.filter(working).select(
+                F.col("_cal_day").alias("_ta_found"), (weekdays_before(F.col("_cal_day")) + F.col("_cal_corr")).alias("_ta_number")
+            )
+            x = x.join(F.broadcast(numbered), "_ta_number", "left")
+            early = F.col("_ta_number") < weekdays_before(F.lit(self.lo))
+            day = F.coalesce("_ta_found", F.when(early, day).otherwise(weekday_after(F.col("_ta_number") - self.extra_days)))
+        of_day = self.open_seconds + F.col("_ta_sum") - F.col("_ta_number") * self.length_seconds
+        time = day.cast("timestamp_ntz") + F.make_dt_interval(secs=of_day.cast("decimal(18,6)"))
+        return x.select(*df.columns, time.alias(out))
+
     def with_working_flag(self, df: DataFrame, date_col: str, out: str = "is_working") -> DataFrame:
         """Add ``out``: whether the date is a working day."""
         x = self.annotate(df, date_col, "_wf")

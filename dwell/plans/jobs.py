@@ -19,7 +19,7 @@ from dwell import runtime
 from dwell import statuses as st
 from dwell.functions import labels, timefns
 from dwell.functions.timefns import seconds_between
-from dwell.operators import analytics, calendar_views, cohort, flow, intervals, report, sequence
+from dwell.operators import analytics, calendar_views, closing, cohort, coverage, flow, intervals, people, report, sequence
 from dwell.operators.worktime import WorkCalendar, effective_overrides
 from dwell.plans import downloads, monthly
 from dwell.sinks import report_export, staging
@@ -631,3 +631,30 @@ def daily_status_backlog(
 ) -> DataFrame:
     """Issues in each status at the end of every day, to see where work piles up."""
     return flow.daily_status_backlog(tables.status_rows(spark, tables_dir), tables.created_rows(spark, tables_dir), first, last)
+
+
+def close_deadlines(spark: SparkSession, tables_dir: str, hours: int = 27, as_of: dt.date = dt.date(2026, 6, 11)) -> DataFrame:
+    """Every issue's deadline in business time, three working days by default, and whether it was kept."""
+    changes, creates = tables.status_rows(spark, tables_dir), tables.created_rows(spark, tables_dir)
+    return closing.close_deadlines(changes, creates, _calendar(spark, tables_dir), hours, as_of)
+
+
+def time_to_close_curve(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
+    """The share of each month's issues still unclosed after each number of working days."""
+    changes, creates = tables.status_rows(spark, tables_dir), tables.created_rows(spark, tables_dir)
+    return closing.time_to_close_curve(changes, creates, _calendar(spark, tables_dir), as_of)
+
+
+def work_handovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Between which people issues are handed over, how often, and how much business time passes."""
+    return people.work_handovers(tables.status_rows(spark, tables_dir), _calendar(spark, tables_dir))
+
+
+def author_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The display names of each login with their periods."""
+    return people.author_name_history(tables.status_rows(spark, tables_dir))
+
+
+def download_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parts of each download run's search result that arrived, and those to fetch again."""
+    return coverage.download_coverage(_pages(spark, tables_dir))

@@ -599,7 +599,6 @@ SELECT m.report_month, m.id, m.issue_key, m.person_name,
        CAST(epoch(m.stop_time) - epoch(m.start_time) AS BIGINT) AS wrk_t_all, c.work_stat
 FROM measured m JOIN status_classes c ON c.status = m.from_status || ' - ' || m.to_status"""
 
-#: Job name -> statement, for the tests.
 # Business seconds from a to b: the overlap with 09:00-18:00 of every working day.
 _OPEN_SECONDS = """coalesce((
   SELECT sum(greatest(0, epoch(least({b}, g.d + INTERVAL 18 HOUR)) - epoch(greatest({a}, g.d + INTERVAL 9 HOUR))))
@@ -658,7 +657,84 @@ fresh AS (
   WHERE NOT EXISTS (SELECT 1 FROM moved m WHERE m.day = d.day AND m.issue_key = c.issue_key))
 SELECT day, status, count(*) AS n_issues FROM (SELECT * FROM moved UNION ALL SELECT * FROM fresh) GROUP BY ALL"""
 
+_FIRST_CLOSES = """
+created AS (SELECT issue_key, min(create_date) AS create_date FROM created_rows GROUP BY issue_key HAVING min(create_date) < {t}),
+closes AS (
+  SELECT c.issue_key, c.create_date, (SELECT min(n.stop_r) FROM numbered n WHERE n.issue_key = c.issue_key
+    AND n.to_status = 'Закрыто' AND n.stop_r >= c.create_date AND n.stop_r < {t}) AS closed_at
+  FROM created c)"""
+
+# The deadline is the end of the third nine-hour share, found by adding up the open time of day after day.
+CLOSE_DEADLINES = f"""WITH {_NUMBERED}, {_CALENDAR}, {_FIRST_CLOSES.format(t="TIMESTAMP '2026-06-11'")},
+open_days AS (
+  SELECT c.issue_key, g.d, greatest(c.create_date, g.d + INTERVAL 9 HOUR) AS a,
+         greatest(0, epoch(g.d + INTERVAL 18 HOUR) - epoch(greatest(c.create_date, g.d + INTERVAL 9 HOUR))) AS seconds
+  FROM closes c, LATERAL (SELECT unnest(generate_series(date_trunc('day', c.create_date), c.create_date + INTERVAL 60 DAY, INTERVAL 1 DAY)) AS d) g
+  LEFT JOIN overrides o ON o.day = CAST(g.d AS DATE)
+  WHERE coalesce(o.is_working, isodow(g.d) < 6)),
+sums AS (SELECT *, sum(seconds) OVER (PARTITION BY issue_key ORDER BY d) AS upto FROM open_days),
+due AS (
+  SELECT issue_key, a + to_seconds(CAST(97200 - (upto - seconds) AS BIGINT)) AS due_at
+  FROM sums WHERE upto >= 97200 QUALIFY row_number() OVER (PARTITION BY issue_key ORDER BY d) = 1)
+SELECT c.issue_key, c.create_date, d.due_at, c.closed_at,
+       CASE WHEN c.closed_at <= d.due_at THEN 'met' WHEN c.closed_at > d.due_at THEN 'missed'
+            WHEN TIMESTAMP '2026-06-11' <= d.due_at THEN 'open' ELSE 'overdue' END AS state
+FROM closes c JOIN due d ON d.issue_key = c.issue_key"""
+
+TIME_TO_CLOSE_CURVE = f"""WITH {_NUMBERED}, {_CALENDAR}, {_FIRST_CLOSES.format(t="TIMESTAMP '2026-07-01'")},
+ends AS (SELECT *, coalesce(closed_at, TIMESTAMP '2026-07-01') AS b FROM closes),
+ages AS (
+  SELECT CAST(date_trunc('month', create_date) AS DATE) AS created_month, closed_at,
+         CAST(floor({_OPEN_SECONDS.format(a="create_date", b="b")} / 32400) AS BIGINT) AS age_days
+  FROM ends),
+closed AS (SELECT created_month, age_days, count(*) AS n_closed FROM ages WHERE closed_at IS NOT NULL GROUP BY ALL),
+risk AS (
+  SELECT *, (SELECT count(*) FROM ages a WHERE a.created_month = c.created_month AND a.age_days >= c.age_days) AS n_at_risk
+  FROM closed c)
+SELECT created_month, age_days, n_at_risk, n_closed,
+       (SELECT product(1 - s.n_closed / s.n_at_risk) FROM risk s
+        WHERE s.created_month = r.created_month AND s.age_days <= r.age_days) AS open_share
+FROM risk r"""
+
+WORK_HANDOVERS = f"""WITH {_NUMBERED}, {_CALENDAR},
+steps AS (
+  SELECT issue_key, jira_login AS b, stop_r AS until, lag(jira_login) OVER w AS a, lag(stop_r) OVER w AS since, lead(jira_login) OVER w AS c
+  FROM numbered WHERE jira_login IS NOT NULL AND stop_time IS NOT NULL WINDOW w AS (PARTITION BY issue_key ORDER BY id)),
+timed AS (SELECT *, {_OPEN_SECONDS.format(a="since", b="until")} AS seconds FROM steps WHERE a <> b)
+SELECT a AS from_login, b AS to_login, count(*) AS n_handovers, count(DISTINCT issue_key) AS n_issues,
+       count(*) FILTER (WHERE c = a) AS n_returned, CAST(sum(seconds) AS BIGINT) AS business_seconds
+FROM timed GROUP BY a, b"""
+
+AUTHOR_NAME_HISTORY = """
+WITH named AS (
+  SELECT jira_login, person_name, stop_time, lag(person_name) OVER (PARTITION BY jira_login ORDER BY stop_time, person_name) AS before
+  FROM status_rows WHERE jira_login IS NOT NULL AND person_name IS NOT NULL AND stop_time IS NOT NULL)
+SELECT jira_login, row_number() OVER w AS period_no, person_name, stop_time AS valid_from, lead(stop_time) OVER w AS valid_to
+FROM named WHERE before IS DISTINCT FROM person_name WINDOW w AS (PARTITION BY jira_login ORDER BY stop_time, person_name)"""
+
+# Every single position is looked up.
+DOWNLOAD_COVERAGE = """
+WITH read AS (
+  SELECT batch_id, coalesce(CAST(body ->> '$.startAt' AS BIGINT), 0) AS s, coalesce(CAST(body ->> '$.total' AS BIGINT), 0) AS total,
+         CAST(json_array_length(body, '$.issues') AS BIGINT) AS n
+  FROM search_pages WHERE CASE WHEN json_valid(body) THEN json_type(body, '$.issues') = 'ARRAY' ELSE false END),
+runs AS (SELECT batch_id, greatest(max(total), coalesce(max(s + n) FILTER (WHERE n > 0), 0)) AS expected FROM read GROUP BY batch_id),
+came AS (SELECT DISTINCT batch_id, unnest(range(s, s + n)) AS p FROM read),
+places AS (
+  SELECT r.batch_id, g.p, c.p IS NOT NULL AS delivered
+  FROM runs r, LATERAL (SELECT unnest(range(r.expected)) AS p) g LEFT JOIN came c ON c.batch_id = r.batch_id AND c.p = g.p),
+runs_of AS (SELECT *, p - row_number() OVER (PARTITION BY batch_id, delivered ORDER BY p) AS stretch FROM places)
+SELECT batch_id, min(p) AS first_position, max(p) AS last_position, delivered FROM runs_of GROUP BY batch_id, delivered, stretch
+UNION ALL
+SELECT DISTINCT batch_id, 0, CAST(NULL AS BIGINT), false FROM search_pages WHERE batch_id NOT IN (SELECT batch_id FROM read)"""
+
+#: Job name -> statement, for the tests.
 BY_JOB = {
+    "close_deadlines": CLOSE_DEADLINES,
+    "time_to_close_curve": TIME_TO_CLOSE_CURVE,
+    "work_handovers": WORK_HANDOVERS,
+    "author_name_history": AUTHOR_NAME_HISTORY,
+    "download_coverage": DOWNLOAD_COVERAGE,
     "daily_status_backlog": DAILY_STATUS_BACKLOG,
     "current_status_ages": CURRENT_STATUS_AGES,
     "history_breaks": HISTORY_BREAKS,
