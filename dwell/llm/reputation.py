@@ -62,7 +62,7 @@ def reputations(outcomes: DataFrame) -> DataFrame:
     labelled ``pages``, the posterior ``mean`` and the ``bound`` below it.
     """
     counts = outcomes.where("bad is not null").groupBy("host").agg(F.sum("bad").cast("double").alias("bad"), F.count("*").alias("pages"))
-    own = counts.withColumns(_levels("host"))
+    own = write_and_reload(counts.withColumns(_levels("host")), "host-outcomes")
     names = ["everything", "suffix", "domain", "host"]
     means = own.groupBy("everything").agg((F.sum("bad") + 0.5).alias("held"), (F.sum("pages") + 1).alias("size"))
     found = []
@@ -79,6 +79,7 @@ def reputations(outcomes: DataFrame) -> DataFrame:
         means = part.drop("held", "size").crossJoin(F.broadcast(weight)).select(  # one row
             level, "pages", (F.col("weight") * F.col("prior") + F.col("bad")).alias("held"), (F.col("weight") + F.col("pages")).alias("size")
         )
+        means = write_and_reload(means, f"{level}-outcomes")  # else every level would work out those above it again
         found.append(means.select(F.lit(level).alias("level"), F.col(level).alias("name"), "pages", "size", (F.col("held") / F.col("size")).alias("mean")))
     deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("size") + 1))
     return reduce(DataFrame.union, found).select("level", "name", "pages", "mean", (F.col("mean") - DEVIATIONS * deviation).alias("bound"))
