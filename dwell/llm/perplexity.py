@@ -10,8 +10,8 @@ change the mean of a long text.
 
 Words are numbered by hashing, so every task can hold what the model says about
 single words in tables of fixed size. What it says about pairs grows with the
-corpus: the most frequent pairs go to every task, and the others stay spread
-over the cluster, where documents are joined with them. A bit filter of fixed
+corpus: pairs above a fixed share of the text go to every task, and the others stay
+spread over the cluster, where documents are joined with them. A bit filter of fixed
 size keeps pairs that the model has never seen out of that join.
 
 Half of the trusted documents train the model. The other half give each
@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +47,12 @@ BUCKETS = 1 << 22
 PLACES = 1024
 #: Pairs that the training text holds less often are left to the lower order.
 OFTEN_TOGETHER = 2
-#: Pairs of words that every task knows; the others are joined.
-KNOWN_PAIRS = 1 << 20
+#: Every task knows the pairs that make up at least one in so many of all pairs in the training text, so there are no more of them; the others are joined.
+KNOWN_PAIRS = 1 << 18
 #: Bits of the filter of the joined pairs: the largest prime under 2^27, as pairs are numbered regularly.
 FILTER_BITS = 134_217_689
-#: Tables of up to so many rows (of a few numbers) go to every task; longer ones are joined by a shuffle.
-BROADCAST_ROWS = 4_000_000
+#: Lists of up to so many documents, and tables of so many words, go to every task; longer ones are joined by a shuffle.
+BROADCAST_IDS, BROADCAST_WORDS = 4_000_000, 250_000
 #: Share of the held-out trusted documents that the limit lets through, and how many of a language's own weigh as much as all languages.
 QUANTILE = 0.995
 POOLED = 30
@@ -213,8 +214,8 @@ def _discount(n: str) -> Column:
     return F.when(F.col(n) == 1, F.col("d1")).when(F.col(n) == 2, F.col("d2")).otherwise(F.col("d3"))
 
 
-def _to_all(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def _to_all(table: DataFrame, most: int) -> DataFrame:
+    return F.broadcast(table) if table.count() <= most else table
 
 
 def kneser_ney(counts: DataFrame, least: int = 1) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -228,7 +229,7 @@ def kneser_ney(counts: DataFrame, least: int = 1) -> tuple[DataFrame, DataFrame,
     pairs = counts.join(F.broadcast(_discounts(counts, "n")), "lang").withColumn("cut", _discount("n"))
     after = pairs.groupBy("lang", "before").agg(F.sum("n").alias("total"), (F.sum(F.when(F.col("n") < least, F.col("n")).otherwise(F.col("cut"))) / F.sum("n")).alias("back"))
     after = write_and_reload(after, "words-before")
-    high = pairs.where(F.col("n") >= least).join(_to_all(after), ["lang", "before"]).select("lang", "before", "word", "n", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"))
+    high = pairs.where(F.col("n") >= least).join(_to_all(after, BROADCAST_WORDS), ["lang", "before"]).select("lang", "before", "word", "n", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"))
     follows = counts.groupBy("lang", "word").agg(F.count("*").alias("n"))
     follows = follows.join(F.broadcast(_discounts(follows, "n")), "lang").withColumn("cut", _discount("n"))
     whole = follows.groupBy("lang").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n") / (F.count_if(F.col("word") >= TOKENS) + TOKENS)).alias("least"))
@@ -236,7 +237,7 @@ def kneser_ney(counts: DataFrame, least: int = 1) -> tuple[DataFrame, DataFrame,
     return high, after.select("lang", "before", "back"), low.union(whole.select("lang", F.lit(-1).cast("long"), "least"))
 
 
-def _spread(number: np.ndarray, salt: int) -> np.ndarray:
+def _spread(number: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
     """Numbers in one range for all languages: special ones differ by language, words do so anyway."""
     return np.where(number < TOKENS, salt % PLACES * TOKENS + number, number + PLACES * TOKENS)
 
@@ -245,52 +246,62 @@ def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return before << 31 | word
 
 
-def _word_bits(after: DataFrame, low: DataFrame, rare: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _fetched(table: DataFrame, number: str, value: str) -> list[np.ndarray]:
+    """Two columns of a table after a number for each row's language."""
+    return [c.to_numpy() for c in table.select(F.crc32("lang"), number, value).toArrow().columns]
+
+
+def _word_bits(after: DataFrame, low: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Bits that each number costs as a word of the lower order, NaN in languages without a model, and as the one before it."""
-    after, low, rare = ([tuple(c.to_pylist()) if k == "lang" else c.to_numpy() for k, c in zip(t.columns, t.toArrow().columns)] for t in (after, low, rare))
     size = (PLACES + 1) * TOKENS + BUCKETS
     word, before = np.full(size, np.nan, np.float32), np.zeros(size, np.float32)
-    for table, out in ((low, word), (after, before)):
-        langs, numbers, chance = np.array(table[0], object), table[1], -np.log2(table[2])
-        for lang in set(table[0]):
-            own, salt = langs == lang, _salt(lang)
-            if out is word:  # numbers that training text lacks
-                out[_spread(np.arange(TOKENS), salt)] = chance[own & (numbers == -1)]
-            own &= numbers >= 0
-            out[_spread(numbers[own], salt)] = chance[own]
-    for lang, shape, spellings in zip(*rare):
-        word[_spread(np.array([shape]), _salt(lang))] += np.log2(spellings + 1)
+    salt, number, chance = _fetched(low, "word", "low")
+    for lang, least in zip(salt[number < 0], chance[number < 0]):  # numbers that training text lacks
+        word[_spread(np.arange(TOKENS), lang)] = -np.log2(least)
+    word[_spread(number, salt)[number >= 0]] = -np.log2(chance[number >= 0])
+    salt, number, chance = _fetched(after, "before", "back")
+    before[_spread(number, salt)] = -np.log2(chance)
     return word, before
 
 
-def _pair_savings(high: DataFrame, after: DataFrame, low: DataFrame) -> DataFrame:
-    """``pair``, ``n`` and ``bits``: how much less each known pair costs than its words alone."""
-    alone = F.col("back") * F.col("low")
-    salt = F.crc32("lang") % PLACES * TOKENS
-    spread = lambda c: F.when(F.col(c) < TOKENS, salt + F.col(c)).otherwise(F.col(c) + PLACES * TOKENS)
-    priced = high.join(_to_all(after), ["lang", "before"]).join(_to_all(low), ["lang", "word"])
-    return priced.select(
-        F.shiftleft(spread("before"), 31).bitwiseOR(spread("word")).alias("pair"), "n", F.log2((F.col("p") + alone) / alone).cast("float").alias("bits")
-    )
+def _spelling_bits(rare: DataFrame) -> np.ndarray:
+    """Bits that each shape costs on top, since its rare words share its probability."""
+    out = np.zeros(PLACES * TOKENS, np.float32)
+    salt, shape, spellings = _fetched(rare, "shape", "spellings")
+    out[_spread(shape, salt)] = np.log2(spellings + 1)
+    return out
+
+
+def _pair_savings(high: DataFrame, alone: Broadcast) -> DataFrame:
+    """``pair``, ``n`` and ``bits``: how much less each known pair costs than its words ``alone``."""
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_bits, before_bits = alone.value
+        for batch in batches:
+            salt, before, word, n, p = (c.to_numpy() for c in batch.columns)
+            before, word = _spread(before, salt), _spread(word, salt)
+            bits = np.log2(1 + p * np.exp2(word_bits[word].astype(float) + before_bits[before]))
+            yield pa.RecordBatch.from_arrays([pa.array(_pair(before, word)), pa.array(n), pa.array(bits.astype(np.float32))], names=["pair", "n", "bits"])
+
+    return high.select(F.crc32("lang"), "before", "word", "n", "p").mapInArrow(price, "pair long, n long, bits float")
 
 
-def _rated(docs: DataFrame, toxic: np.ndarray, known: np.ndarray, words: tuple[np.ndarray, np.ndarray], pairs: DataFrame) -> DataFrame:
+def _rated(docs: DataFrame, toxic: np.ndarray, known: np.ndarray, alone: Broadcast, spelling: np.ndarray, pairs: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, ``n_words``, ``n_toxic`` and ``perplexity`` of every document."""
-    steps = [(r["n"], r["pairs"]) for r in pairs.groupBy("n").agg(F.count("*").alias("pairs")).orderBy(F.desc("n")).collect()]
-    total = np.cumsum([k for _, k in steps])
-    least = min([n for (n, _), t in zip(steps, total) if t <= KNOWN_PAIRS], default=2**62)
-    frequent, others = pairs.where(F.col("n") >= least).toArrow(), pairs.where(F.col("n") < least)
+    least = (pairs.agg(F.sum("n")).first()[0] or 0) / KNOWN_PAIRS
+    frequent, others = pairs.where(F.col("n") >= least).select("pair", "bits").toArrow(), pairs.where(F.col("n") < least)
     order = np.argsort(frequent["pair"].to_numpy())
     place = F.pmod("pair", F.lit(FILTER_BITS))
     bits = others.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(pair, {FILTER_BITS}) & 63 AS int))")).alias("bits")).toArrow()
     rest = np.zeros(FILTER_BITS // 64 + 1, np.uint64)
     rest[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
     model = docs.sparkSession.sparkContext.broadcast(
-        (toxic, known, *words, frequent["pair"].to_numpy()[order], frequent["bits"].to_numpy()[order], rest)
+        (toxic, known, spelling, frequent["pair"].to_numpy()[order], frequent["bits"].to_numpy()[order], rest)
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        toxic, known, word_bits, before_bits, frequent, saved, rest = model.value
+        toxic, known, spelling, frequent, saved, rest = model.value
+        word_bits, before_bits = alone.value
         names = ["row", "doc_id", "lang", "n_words", "n_toxic", "bits", "pair"]
         for batch in batches:
             for _, salt, rows, data, ends in _by_language(batch):
@@ -300,6 +311,8 @@ def _rated(docs: DataFrame, toxic: np.ndarray, known: np.ndarray, words: tuple[n
                 pair = _pair(before, own)
                 at, held = _among(pair, frequent)
                 cost = word_bits[own] + before_bits[before]
+                special = own < len(spelling)
+                cost[special] += spelling[own[special]]
                 cost[held] -= saved[at[held]]
                 total = np.bincount(text, cost, len(rows))
                 place = pair % FILTER_BITS
@@ -321,6 +334,8 @@ def _rated(docs: DataFrame, toxic: np.ndarray, known: np.ndarray, words: tuple[n
     scored = write_and_reload(
         numbered.mapInArrow(score, "row long, doc_id long, lang string, n_words long, n_toxic long, bits double, pair long"), "scores"
     )
+    model.destroy()  # the scores are written
+    alone.destroy()
     asked = scored.where("pair is not null").select("row", "pair").join(others.select("pair", F.col("bits").alias("saved")), "pair")
     whole = scored.where("pair is null").drop("pair").join(asked.groupBy("row").agg(F.sum("saved").alias("saved")), "row", "left")
     mean = (F.col("bits") - F.coalesce("saved", F.lit(0.0))) / F.col("n_words")
@@ -370,7 +385,7 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
     toxic = labels.where("toxic = 1 and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     labelled = toxic.withColumn("toxic", F.lit(True)).union(trusted.where(trains).withColumn("toxic", F.lit(False)))
     marks = toxic_stems(docs, labelled)
-    training = docs.join(_to_all(trusted.where(trains)), "doc_id", "left_semi")
+    training = docs.join(_to_all(trusted.where(trains), BROADCAST_IDS), "doc_id", "left_semi")
 
     words = write_and_reload(_count_words(training, marks), "words")
     known = np.zeros(TOKENS + BUCKETS, bool)
@@ -378,9 +393,9 @@ def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rare = words.where(F.col("n") < OFTEN).groupBy("lang", "shape").agg(F.count("*").alias("spellings"))
     counts = write_and_reload(_count_pairs(training, marks, known), "pair-counts")
     high, after, low = kneser_ney(counts, OFTEN_TOGETHER)
-    low = write_and_reload(low, "word-chances")
-    pairs = write_and_reload(_pair_savings(high, after, low), "pair-savings")
-    rated = write_and_reload(_rated(docs, marks, known, _word_bits(after, low, rare), pairs), "perplexities")
+    alone = docs.sparkSession.sparkContext.broadcast(_word_bits(after, write_and_reload(low, "word-chances")))
+    pairs = write_and_reload(_pair_savings(high, alone), "pair-savings")
+    rated = write_and_reload(_rated(docs, marks, known, alone, _spelling_bits(rare), pairs), "perplexities")
 
     held_out = rated.join(trusted.where(~trains), "doc_id", "left_semi").where("n_words > 0")
     fluent, mild = (F.coalesce(F.col(value) <= F.col(limit), F.lit(True)) for value, limit in (("perplexity", "limit"), ("n_toxic", "toxic_limit")))
