@@ -93,9 +93,10 @@ def _calendar(spark: SparkSession, tables_dir: str) -> WorkCalendar:
     return WorkCalendar(spark, tables.day_overrides(spark, tables_dir))
 
 
-def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _classified(spark: SparkSession, tables_dir: str, keys: DataFrame | None = None) -> DataFrame:
+    rows = tables.status_rows(spark, tables_dir)
     return report.classified(
-        tables.status_rows(spark, tables_dir),
+        rows if keys is None else rows.join(keys, "issue_key", "left_semi"),
         tables.created_rows(spark, tables_dir),
         tables.day_overrides(spark, tables_dir),
         tables.status_classes(spark, tables_dir),
@@ -473,8 +474,8 @@ def monthly_cohort(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAUL
 def cohort_issue_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per cohort issue: time worked and elapsed, returns and last close date."""
     keys = monthly_cohort(spark, tables_dir, as_of).select("issue_key")
-    rows = _classified(spark, tables_dir).join(keys, "issue_key", "left_semi")
-    return analytics.cohort_issue_summary(rows)
+    # stays depend on their own issue alone, so the others need no numbering
+    return analytics.cohort_issue_summary(_classified(spark, tables_dir, keys))
 
 
 # ---- ingest, sinks and the monthly run --------------------------------------
