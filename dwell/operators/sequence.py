@@ -430,3 +430,21 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
         name, F.col("_offset") + local + 1
     )
     return out.drop("_pid", "_mono", "_offset")
+
+
+def running_total(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over all rows before each one in a global sort order.
+
+    As in ``global_rank``, no task sees more than one range of the order.
+    """
+    ranged = df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mono"))
+    stored = runtime.write_and_reload(ranged, "running-total")
+
+    def before(window: Window, column: str) -> Column:
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # one row per range
+    sums = stored.groupBy("_pid").agg(F.sum(value).alias("_sum"))
+    offsets = sums.select("_pid", before(Window.orderBy("_pid"), "_sum").alias("_offset"))
+    local = before(Window.partitionBy("_pid").orderBy("_mono"), value)
+    return stored.withColumn(name, local).join(F.broadcast(offsets), "_pid").withColumn(name, F.col(name) + F.col("_offset")).drop("_pid", "_mono", "_offset")

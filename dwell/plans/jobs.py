@@ -573,7 +573,7 @@ def stream_changelog_ingest(spark: SparkSession, tables_dir: str, state_dir: str
 
 
 def _current_report(spark: SparkSession, classes: DataFrame, overrides: DataFrame | None):
-    """Build the report over a current-issues table, ordered by key, time and changelog position.
+    """Build the report over a table of issues, ordered by key, time and changelog position.
 
     The calendar is built once for the whole stream, not once per micro-batch.
     """

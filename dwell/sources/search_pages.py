@@ -206,12 +206,17 @@ def newest_occurrences(pages: DataFrame) -> DataFrame:
     return _newest(issue_occurrences(pages).withColumn("issue_key", F.col("issue.key")), "issue_pos", "issue")
 
 
+def n_status_items() -> Column:
+    """How many status items the histories of an occurrence (``issue``) hold."""
+    items = F.flatten(F.transform(F.col("issue.changelog.histories"), lambda h: F.coalesce(h["items"], F.array())))
+    return F.coalesce(F.size(F.filter(items, _is_status)), F.lit(0))
+
+
 def merge_issue_snapshots(pages: DataFrame) -> DataFrame:
     """One row per issue key from its newest fetched occurrence.
 
     The histories are counted before the merge, so that only their counts are shuffled.
     """
-    items = F.flatten(F.transform(F.col("issue.changelog.histories"), lambda h: F.coalesce(h["items"], F.array())))
     counted = issue_occurrences(pages).select(
         "page_id",
         "batch_id",
@@ -220,7 +225,7 @@ def merge_issue_snapshots(pages: DataFrame) -> DataFrame:
         F.col("issue.id").try_cast("long").alias("issue_id"),
         F.col("issue.fields.created").alias("created"),
         _n_histories().alias("n_histories"),
-        F.coalesce(F.size(F.filter(items, _is_status)), F.lit(0)).alias("n_status_items"),
+        n_status_items().alias("n_status_items"),
     )
     columns = ["issue_key", "issue_id", "page_id", "batch_id", "fetched_at", "created", "n_histories", "n_status_items"]
     return _newest(counted, "issue_id", "created", "n_histories", "n_status_items").select(columns)

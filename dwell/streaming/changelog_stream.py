@@ -5,16 +5,20 @@ file stream, one landed file per micro-batch, in landing order. Each
 micro-batch, in ``foreachBatch``:
 
 1. sets aside the pages that do not parse (``quarantine/epoch=N``);
-2. keeps each key's newest occurrence in the batch and merges it with the
-   previous committed version of the current table, the newer occurrence by
-   ``(fetched_at, page_id)`` winning, so an older page arriving late never
-   replaces a newer one;
-3. writes the merged table as version ``N`` and only then records ``N`` as
-   committed; optionally it also writes the report over version ``N``.
+2. writes each key's newest occurrence in the batch (``issues/epoch=N``);
+3. optionally writes the report over those issues alone (``report/epoch=N``),
+   its ids counted from each issue's first change;
+4. only then records ``N`` as committed.
+
+So a micro-batch costs what its own issues cost, however many are stored.
+Readers take each key's newest occurrence of all committed epochs, by
+``(fetched_at, page_id)``: an older page that arrives late never replaces a
+newer one. The report's ids follow from how many changes the issues before
+each one have.
 
 A restart replays an uncommitted epoch with the same files (the stream's
-checkpoint records them), rewriting the same version from the same previous
-one, so no page is lost or applied twice.
+checkpoint records them) and writes the same rows in its place, so no page is
+lost or applied twice.
 """
 
 from __future__ import annotations
@@ -25,69 +29,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwell import runtime, schemas
+from dwell.operators.sequence import running_total
 from dwell.sources import search_pages
 
 
-def _version_path(state_dir: str, kind: str, epoch: int) -> str:
-    return f"{state_dir}/{kind}/v={epoch:012d}"
+def _epoch_path(state_dir: str, kind: str, epoch: int) -> str:
+    return f"{state_dir}/{kind}/epoch={epoch:012d}"
 
 
 def _commits_path(state_dir: str) -> str:
     return f"{state_dir}/commits"
 
 
-def last_committed(spark: SparkSession, state_dir: str, below: int | None = None) -> int | None:
-    """The newest committed epoch (optionally below ``below``), or None."""
+def last_committed(spark: SparkSession, state_dir: str) -> int | None:
+    """The newest committed epoch, or None."""
     path = _commits_path(state_dir)
     if not runtime.path_exists(spark, path):
         return None
-    commits = spark.read.parquet(path)
-    if below is not None:
-        commits = commits.filter(F.col("epoch") < below)
-    row = commits.agg(F.max("epoch").alias("e")).first()
-    return None if row is None or row["e"] is None else int(row["e"])
+    return spark.read.parquet(path).agg(F.max("epoch")).first()[0]
 
 
-def read_current(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The committed current-issues table: one newest occurrence per issue key."""
-    e = last_committed(spark, state_dir)
-    return None if e is None else spark.read.parquet(_version_path(state_dir, "current", e))
+def _committed(spark: SparkSession, state_dir: str, kind: str) -> DataFrame | None:
+    """All rows of one kind in committed epochs, with their ``epoch``."""
+    last = last_committed(spark, state_dir)
+    if last is None:
+        return None
+    rows = spark.read.parquet(f"{state_dir}/{kind}")
+    return rows.withColumn("epoch", F.col("epoch").cast("long")).filter(F.col("epoch") <= last)
 
 
-def read_current_report(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The report written with the newest committed version, if reports are kept."""
-    e = last_committed(spark, state_dir)
-    return None if e is None else spark.read.parquet(_version_path(state_dir, "report", e))
+def _newest_epochs(issues: DataFrame) -> DataFrame:
+    """The epoch that holds each key's newest occurrence, and the number of status changes in it.
 
+    Reads narrow columns only; a page delivered twice counts in its later epoch.
+    """
+    order = F.struct("fetched_at", "page_id", "epoch")
+    return issues.groupBy("issue_key").agg(F.max_by(F.struct("epoch", "n_changes"), order).alias("o")).select("issue_key", "o.*")
 
-_OCCURRENCE_COLUMNS = ["issue_key", "page_id", "batch_id", "fetched_at", "issue_pos", "issue"]
 
+def read_current(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The committed current-issues table: one newest occurrence per issue key."""
+    issues = _committed(spark, state_dir, "issues")
+    if issues is None:
+        return None
+    newest = _newest_epochs(issues).select("issue_key", "epoch")
+    return issues.join(newest, ["issue_key", "epoch"], "left_semi").drop("epoch", "n_changes")
 
-def _newest_per_key(occurrences: DataFrame) -> DataFrame:
-    cols = _OCCURRENCE_COLUMNS
-    newest = occurrences.groupBy("issue_key").agg(
-        F.max_by(F.struct(*cols[1:]), F.struct("fetched_at", "page_id")).alias("o")
-    )
-    return newest.select("issue_key", *[F.col(f"o.{c}").alias(c) for c in cols[1:]])
 
+def _first_ids(issues: DataFrame) -> DataFrame:
+    """How many status changes all issues before each one have, in order of their keys."""
+    return running_total(issues.select("issue_key", "n_changes"), [F.col("issue_key")], "n_changes", "_before").drop("n_changes")
 
-def merge_newest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` occurrences into ``current``, the newer one per key winning.
 
-    Only the keys of the batch are compared: their current rows are picked by a
-    join with the batch's keys (small, as a
-    download run is), merged with the batch, and put back in place of the old
-    rows. The rest of the current table passes through without a shuffle.
-    """
-    cols = _OCCURRENCE_COLUMNS
-    batch = incoming.select(*cols)
-    if current is None:
-        return _newest_per_key(batch)
-    keys = batch.select("issue_key").distinct()
-    touched = current.select(*cols).join(keys, "issue_key", "left_semi")
-    winners = _newest_per_key(touched.unionByName(batch))
-    kept = current.select(*cols).join(keys, "issue_key", "left_anti")
-    return kept.unionByName(winners)
+def read_current_report(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The report over the current issues, put together from what each epoch stored, if reports are kept."""
+    rows = _committed(spark, state_dir, "report")
+    if rows is None:
+        return None
+    newest = runtime.write_and_reload(_newest_epochs(_committed(spark, state_dir, "issues")), "newest-epochs")
+    current = rows.join(newest.select("issue_key", "epoch"), ["issue_key", "epoch"], "left_semi")
+    numbered = current.join(_first_ids(newest), "issue_key").withColumn("id", F.col("id") + F.col("_before"))
+    return numbered.select([c for c in rows.columns if c != "epoch"])
 
 
 def current_transitions(current: DataFrame) -> DataFrame:
@@ -100,19 +102,18 @@ def current_creates(current: DataFrame) -> DataFrame:
     return search_pages.occurrence_create_dates(current)
 
 
-def _upsert(state_dir: str, report_fn: Callable[[DataFrame], DataFrame] | None):
+def _store(state_dir: str, report_fn: Callable[[DataFrame], DataFrame] | None):
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        search_pages.quarantine_bad_pages(batch).write.mode("overwrite").parquet(
-            f"{state_dir}/quarantine/epoch={epoch:012d}"
-        )
-        prev = last_committed(spark, state_dir, below=epoch)
-        current = None if prev is None else spark.read.parquet(_version_path(state_dir, "current", prev))
-        merged = merge_newest(current, search_pages.newest_occurrences(batch))
-        merged.write.mode("overwrite").parquet(_version_path(state_dir, "current", epoch))
+        search_pages.quarantine_bad_pages(batch).write.mode("overwrite").parquet(_epoch_path(state_dir, "quarantine", epoch))
+        newest = search_pages.newest_occurrences(batch).withColumn("n_changes", search_pages.n_status_items().cast("long"))
+        path = _epoch_path(state_dir, "issues", epoch)
+        newest.write.mode("overwrite").parquet(path)
         if report_fn is not None:
-            stored = spark.read.parquet(_version_path(state_dir, "current", epoch))
-            report_fn(stored).write.mode("overwrite").parquet(_version_path(state_dir, "report", epoch))
+            stored = spark.read.parquet(path)
+            made = report_fn(stored)
+            own = made.join(_first_ids(stored), "issue_key").withColumn("id", F.col("id") - F.col("_before"))
+            own.select(*made.columns).write.mode("overwrite").parquet(_epoch_path(state_dir, "report", epoch))
         spark.createDataFrame([(epoch,)], "epoch long").write.mode("append").parquet(_commits_path(state_dir))
 
     return apply
@@ -126,13 +127,18 @@ def run_changelog_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> None:
-    """Process the landed pages that are available and stop (or keep running when not ``available_now``)."""
+    """Process the landed pages that are available and stop (or keep running when not ``available_now``).
+
+    ``report_fn`` builds a report with ``issue_key`` and ``id`` from a table of
+    issues. It numbers their status changes from 1 in order of the keys, and no
+    other value of a row may depend on other issues.
+    """
     stream = (
         spark.readStream.schema(schemas.SEARCH_PAGES)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landed_store)
     )
-    writer = stream.writeStream.foreachBatch(_upsert(state_dir, report_fn)).option(
+    writer = stream.writeStream.foreachBatch(_store(state_dir, report_fn)).option(
         "checkpointLocation", f"{state_dir}/_checkpoint"
     )
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()

@@ -49,6 +49,29 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     assert {r["issue_key"]: r["page_id"] for r in changelog_stream.read_current(spark, state).collect()} == {"SUPP-1": 3, "SUPP-2": 2}
 
 
+def test_each_batch_stores_and_reports_its_own_issues_only(spark, scratch):
+    def count_changes(issues):  # a small report: every change with its number
+        changes = changelog_stream.current_transitions(issues).orderBy("issue_key", "hist_pos")
+        rows = [(n, r["issue_key"], r["hist_pos"]) for n, r in enumerate(changes.collect(), 1)]
+        return spark.createDataFrame(rows, "id long, issue_key string, hist_pos int")
+
+    more = [(6, 4, dt.datetime(2025, 4, 1), _page("SUPP-0", 2)), (7, 5, dt.datetime(2025, 5, 1), _page("SUPP-1", 0))]
+    pages = spark.createDataFrame(PAGES + more, schemas.SEARCH_PAGES)
+    store, state = f"{scratch}/landed", f"{scratch}/state"
+    reports = []
+    for run in range(1, 6):
+        table_sinks.land_issue_batches(pages.filter(f"batch_id = {run}").coalesce(1), store)
+        changelog_stream.run_changelog_stream(spark, store, state, report_fn=count_changes)
+        reports.append(sorted(tuple(r) for r in changelog_stream.read_current_report(spark, state).collect()))
+    numbered = lambda *rows: [(n, *row) for n, row in enumerate(rows, 1)]
+    first, second, none = [("SUPP-1", n) for n in range(3)], [("SUPP-2", n) for n in range(2)], [("SUPP-0", n) for n in range(2)]
+    assert reports == [
+        numbered(*first[:1], *second), numbered(*first, *second), numbered(*first, *second), numbered(*none, *first, *second), numbered(*none, *second)
+    ]
+    stored = spark.read.parquet(f"{state}/issues").groupBy("epoch").count().orderBy("epoch")
+    assert [r["count"] for r in stored.collect()] == [2, 1, 1, 1, 1]
+
+
 def test_stream_report_equals_batch_report(spark, data_root):
     from dwell.operators import report
     from dwell.plans import jobs
