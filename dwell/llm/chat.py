@@ -1,7 +1,8 @@
 """Formats reply trees as conversations for training, one per chosen path from root to leaf.
 
-A path is found by joins that double the distance they look back, so a thread
-of n messages takes log2(n) rounds. Each turn becomes ``### Role: text</turn>``
+Joins double the distance they look up a thread, so one of n messages takes
+log2(n) rounds. They add up the scores on the way: branches are ranked before any
+path is listed, and then only the chosen ones are. Each turn becomes ``### Role: text</turn>``
 and a line feed. Backslashes and the template's own marks inside roles and
 texts get a backslash, which makes the format reversible.
 """
@@ -56,27 +57,47 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return out
 
 
-def paths(messages: DataFrame) -> DataFrame:
-    """Every path from a message without replies up to its root.
+def jumps(messages: DataFrame) -> list[DataFrame]:
+    """Ways up the threads over 1, 2, 4, ... replies, one table for each distance.
 
-    ``messages``: ``node`` and ``parent`` (null or unknown for a root). Returns
-    ``leaf``, ``node`` and ``back``, the replies between them.
+    ``messages``: ``node``, ``parent`` (null or unknown for a root) and
+    ``score``. A table has ``node``, ``above``, the message that far up, and
+    ``total``, the scores from ``node`` up to below it.
     """
-    up = messages.select("node", "parent").join(messages.select(F.col("node").alias("parent")), "parent").select("node", "parent")
-    up = write_and_reload(up, "replies")
-    found = write_and_reload(
-        messages.select("node").join(up.select(F.col("parent").alias("node")), "node", "left_anti")
-        .select(F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("back")), "paths",
-    )
-    step, most = 1, messages.count()
-    while not up.isEmpty():
-        if step > most:
+    known = messages.select(F.col("node").alias("above"))
+    up = messages.select("node", F.col("parent").alias("above"), F.col("score").alias("total")).join(known, "above")
+    found, most = [], messages.count()
+    while True:
+        up = write_and_reload(up.select("node", "above", "total"), "replies")
+        if up.isEmpty():
+            return found
+        if 2 ** len(found) > most:
             raise ValueError("some messages reply to each other in a circle")
-        further = found.join(up, "node").select("leaf", F.col("parent").alias("node"), (F.col("back") + step).alias("back"))
+        found.append(up)
+        further = up.select(F.col("node").alias("above"), F.col("above").alias("top"), F.col("total").alias("more"))
+        up = up.join(further, "above").select("node", F.col("top").alias("above"), (F.col("total") + F.col("more")).alias("total"))
+
+
+def branch_scores(messages: DataFrame, ups: list[DataFrame]) -> DataFrame:
+    """``leaf``, ``root`` and mean ``score`` of every branch, a row for each message without replies."""
+    leaves = messages.select("node").join(messages.select(F.col("parent").alias("node")), "node", "left_anti")
+    at = leaves.select(F.col("node").alias("leaf"), F.col("node").alias("root"), F.lit(0.0).alias("total"), F.lit(1).cast("long").alias("n"))
+    for level in reversed(range(len(ups))):
+        up = ups[level].select(F.col("node").alias("root"), "above", F.col("total").alias("more"))
+        at = at.join(up, "root", "left").select(
+            "leaf", F.coalesce("above", "root").alias("root"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
+            (F.col("n") + F.when(F.col("above").isNull(), 0).otherwise(2**level)).alias("n"),
+        )
+    own = messages.select(F.col("node").alias("root"), F.col("score").alias("last"))
+    return at.join(own, "root").select("leaf", "root", ((F.col("total") + F.col("last")) / F.col("n")).alias("score"))
+
+
+def paths(leaves: DataFrame, ups: list[DataFrame]) -> DataFrame:
+    """The messages from each ``leaf`` up to its root: ``leaf``, ``node`` and ``back``, the replies between them."""
+    found = leaves.select("leaf", F.col("leaf").alias("node"), F.lit(0).cast("long").alias("back"))
+    for level, up in enumerate(ups):
+        further = found.join(up, "node").select("leaf", F.col("above").alias("node"), (F.col("back") + 2**level).alias("back"))
         found = write_and_reload(found.union(further), "paths")
-        above = up.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
-        up = write_and_reload(up.join(above, "parent").select("node", F.col("above").alias("parent")), "replies")
-        step *= 2
     return found
 
 
@@ -89,13 +110,14 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``text`` and ``loss``, the spans of the assistant's texts. Null roles and
     texts are empty. A whole conversation is one row, so it must fit in memory.
     """
-    turns = messages.select("node", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
-    placed = paths(messages).join(turns.select("node", "score"), "node")
-    ranked = placed.groupBy("leaf").agg(F.max_by("node", "back").alias("root"), F.avg("score").alias("score"))
+    turns = messages.select("node", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    scored = messages.select("node", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
+    ups = jumps(scored)
     best = Window.partitionBy("root").orderBy(F.desc("score"), "leaf")
-    chosen = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches).drop("rank")
+    ranked = branch_scores(scored, ups).withColumn("rank", F.row_number().over(best))
+    chosen = write_and_reload(ranked.where(F.col("rank") <= branches).drop("rank"), "branches")
     whole = (
-        placed.drop("score").join(chosen, "leaf").join(turns.drop("score"), "node")
+        paths(chosen, ups).join(chosen, "leaf").join(turns, "node")
         .groupBy("root", "leaf", "score").agg(F.sort_array(F.collect_list(F.struct((-F.col("back")).alias("at"), "role", "text"))).alias("turns"))
     )
 

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from dwell.llm import chat
@@ -20,9 +22,27 @@ def test_trees_give_their_best_branches(spark):
     best = {r.leaf: [t for _, t in chat.read_turns(r.text)] for r in chat.format_trees(messages).collect()}
     assert best == {6: ["t1", "t4", "t5", "t6"], 7: ["t7"], 8: ["t8"]}
     assert {r.leaf for r in chat.format_trees(messages, branches=2).collect()} == {3, 6, 7, 8}
-    circle = spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "node long, parent long")
+    circle = spark.createDataFrame([(1, 2, 0.0), (2, 1, 0.0), (3, 1, 0.0)], "node long, parent long, score double")
     with pytest.raises(ValueError, match="circle"):
-        chat.paths(circle)
+        chat.jumps(circle)
+
+
+def test_branches_equal_a_walk_up_every_thread(spark):
+    draw = random.Random(5)
+    # replies go to one of the last few messages, so threads are deep; whole scores add up exactly
+    parent = {n: None if n % 97 == 0 else max(n - draw.randint(1, 4), n - n % 97) for n in range(400)}
+    score = {n: float(draw.randint(0, 3)) for n in parent}
+    rows = [(n, p, "user", f"t{n}", score[n]) for n, p in parent.items()]
+    messages = spark.createDataFrame(rows, "node long, parent long, role string, text string, score double")
+    best = {}
+    for leaf in set(parent) - set(parent.values()):
+        path = [leaf]
+        while parent[path[-1]] is not None:
+            path.append(parent[path[-1]])
+        best.setdefault(path[-1], []).append((-sum(map(score.get, path)) / len(path), leaf, path[::-1]))
+    expected = {leaf: (root, -mean, [f"t{n}" for n in path]) for root, found in best.items() for mean, leaf, path in sorted(found)[:2]}
+    made = chat.format_trees(messages, branches=2).collect()
+    assert {r.leaf: (r.root, r.score, [t for _, t in chat.read_turns(r.text)]) for r in made} == expected
 
 
 def test_conversations_with_odd_rows(spark):
