@@ -75,24 +75,33 @@ def history_breaks(numbered: DataFrame, index: DataFrame) -> DataFrame:
 def status_paths(numbered: DataFrame, calendar) -> DataFrame:
     """The ways through the statuses that closed issues take: how many take each, and their median business time.
 
-    A path is as long as its issue's history, which is gathered in one row.
+    Issues are grouped by a digest of their steps, which adds up row by row. The
+    text of a path is put together once, from the history of one issue that took it.
     """
-    step = F.struct("id", F.coalesce("from_status", F.lit(UNKNOWN_STATUS)).alias("a"), F.coalesce("to_status", F.lit(UNKNOWN_STATUS)).alias("b"))
-    per_issue = numbered.groupBy("issue_key").agg(
-        F.max(F.struct("id", "to_status", "stop_rounded")).alias("_last"),
-        F.max("create_date").alias("create_date"),
-        F.sort_array(F.collect_list(step)).alias("_steps"),
-    )
-    closed = per_issue.filter(F.col("_last.to_status") == st.CLOSED).select(
-        F.concat_ws(PATH_SEPARATOR, F.col("_steps")[0]["a"], F.col("_steps")["b"]).alias("path"),
-        "create_date",
-        F.col("_last.stop_rounded").alias("_closed"),
+    issues = numbered.groupBy("issue_key").agg(
+        F.min("id").alias("_first"), F.max(F.struct("id", "to_status", "stop_rounded")).alias("_last"), F.max("create_date").alias("create_date")
     )
+    issues = issues.filter(F.col("_last.to_status") == st.CLOSED).withColumnRenamed("issue_key", "_key")
+    same = F.col("issue_key").eqNullSafe(F.col("_key"))
+    named = lambda c: F.coalesce(F.col(c), F.lit(UNKNOWN_STATUS)).alias(c)
+    steps = numbered.select("issue_key", "id", named("from_status"), named("to_status")).join(issues.select("_key", "_first"), same)
+    # only the first step's from-status is part of the path
+    place = F.col("id") - F.col("_first")
+    parts = [place, F.when(place == 0, F.col("from_status")), F.col("to_status")]
+    digests = steps.groupBy("issue_key").agg(*(F.bit_xor(F.xxhash64(F.lit(seed), *parts)).alias(f"_digest{seed}") for seed in (1, 2)))
+    closed = issues.withColumn("_closed", F.col("_last.stop_rounded")).join(digests, same)
     measured = calendar.with_business_seconds(closed, "create_date", "_closed", "_seconds")
     known = F.col("create_date").isNotNull() & F.col("_closed").isNotNull()
-    return measured.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_issues"), F.median(F.when(known, F.col("_seconds"))).alias("median_business_seconds")
+    taken = measured.groupBy("_digest1", "_digest2").agg(
+        F.min("_first").alias("_example"),
+        F.count(F.lit(1)).alias("n_issues"),
+        F.median(F.when(known, F.col("_seconds"))).alias("median_business_seconds"),
+    )
+    example = steps.join(taken.select(F.col("_example").alias("_first")), "_first").groupBy("_first").agg(
+        F.sort_array(F.collect_list(F.struct("id", "from_status", "to_status"))).alias("_steps")
     )
+    path = F.concat_ws(PATH_SEPARATOR, F.col("_steps")[0]["from_status"], F.col("_steps")["to_status"])
+    return taken.join(example, F.col("_example") == F.col("_first")).select(path.alias("path"), "n_issues", "median_business_seconds")
 
 
 def daily_status_backlog(transitions: DataFrame, creates: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
