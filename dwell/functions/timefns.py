@@ -41,9 +41,9 @@ def _col(c) -> Column:
 
 def round_to_second(c) -> Column:
     """Round to the nearest whole second, exactly half a second going up."""
-    shifted = _col(c) + _seconds("0.5")
-    frac = F.extract(F.lit("SECOND"), shifted) % 1
-    return shifted - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), frac)
+    # counted from before any date, so that dropping the fraction always rounds down
+    early = wall_clock("-9999-01-01 00:00:00")
+    return early + seconds_between(early, _col(c) + _seconds("0.5")) * _seconds("1")
 
 
 def to_date(c) -> Column:
@@ -92,8 +92,16 @@ def format_duration(c) -> Column:
     """Print seconds as ``[-]HH:MM:SS`` with hours beyond 24 (``153:00:00``)."""
     s = _col(c).cast("long")
     a = F.abs(s)
-    text = F.format_string("%02d:%02d:%02d", (a / 3600).cast("long"), ((a % 3600) / 60).cast("long"), a % 60)
-    return F.when(s.isNull(), F.lit(None)).when(s < 0, F.concat(F.lit("-"), text)).otherwise(text)
+    hours = (a / 3600).cast("long")
+
+    def two_digits(n: Column) -> Column:
+        return F.lpad(n.cast("string"), 2, "0")
+
+    return F.concat(
+        F.when(s < 0, "-").otherwise(""),
+        F.when(hours < 10, two_digits(hours)).otherwise(hours.cast("string")),
+        F.lit(":"), two_digits(((a % 3600) / 60).cast("long")), F.lit(":"), two_digits(a % 60),
+    )
 
 
 def iso_weekday(c) -> Column:

@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwell import runtime
-from dwell.functions.timefns import epoch_micros, from_epoch_micros, round_to_second
 
 # The per-partition scan runs in Python workers; ship this module's code with it
 # so that executors need only numpy and pyarrow, not this package.
@@ -49,20 +48,21 @@ _SCAN_FIELDS = [
     ("_pid", T.IntegerType()),
     ("_lpos", T.LongType()),
     ("_hs", T.IntegerType()),
-    ("_cd_us", T.LongType()),
+    ("_stop", T.TimestampNTZType()),
+    ("_cd", T.TimestampNTZType()),
     ("_has_prev", T.BooleanType()),
     ("_pk", T.StringType()),
-    ("_ps_us", T.LongType()),
+    ("_ps", T.TimestampNTZType()),
     ("_first_key", T.StringType()),
     ("_last_key", T.StringType()),
     ("_kind0", T.IntegerType()),
-    ("_cd0_us", T.LongType()),
+    ("_cd0", T.TimestampNTZType()),
     ("_end_known", T.BooleanType()),
     ("_end_has_hdr", T.BooleanType()),
-    ("_end_cd_us", T.LongType()),
+    ("_end_cd", T.TimestampNTZType()),
     ("_n_t", T.LongType()),
     ("_lt_key", T.StringType()),
-    ("_lt_us", T.LongType()),
+    ("_lt_stop", T.TimestampNTZType()),
 ]
 
 
@@ -95,11 +95,11 @@ def _same_as_previous(keys: pa.Array, carry_key, has_carry: bool) -> np.ndarray:
     return same
 
 
-def _int_column(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
-    arr = batch.column(batch.schema.get_field_index(name))
+def _micros(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """A time column as microseconds, and where it is set."""
+    arr = batch.column(batch.schema.get_field_index(name)).cast(pa.int64())
     valid = ~arr.is_null().to_numpy(zero_copy_only=False)
-    values = pc.fill_null(arr, 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    return values, valid
+    return pc.fill_null(arr, 0).to_numpy(zero_copy_only=False), valid
 
 
 def _make_scan(pass_columns: Sequence[str], out_schema: pa.Schema, carry: Sequence[str] = ()):
@@ -125,8 +125,9 @@ def _make_scan(pass_columns: Sequence[str], out_schema: pa.Schema, carry: Sequen
                 continue
             keys = batch.column(batch.schema.get_field_index("issue_key"))
             kind = batch.column(batch.schema.get_field_index("_kind")).to_numpy(zero_copy_only=False)
-            stop_us, stop_valid = _int_column(batch, "_stop_us")
-            cd_us, cd_valid = _int_column(batch, "_hdr_cd_us")
+            stop_us, stop_valid = _micros(batch, "stop_time")
+            stop_us = (stop_us + 500_000) // 1_000_000 * 1_000_000  # whole seconds, halves up
+            cd_us, cd_valid = _micros(batch, "_hdr_cd")
             pid = int(batch.column(batch.schema.get_field_index("_pid"))[0].as_py())
             if first_batch:
                 first_key = keys[0].as_py()
@@ -177,10 +178,11 @@ def _make_scan(pass_columns: Sequence[str], out_schema: pa.Schema, carry: Sequen
                 _pid=pa.array(np.full(m, pid, dtype=np.int32)),
                 _lpos=pa.array(lpos),
                 _hs=pa.array(hs[tr_idx]),
-                _cd_us=pa.array(cdv[tr_idx], mask=~cd_ok[tr_idx].astype(bool)),
+                _cd=pa.array(cdv[tr_idx], mask=~cd_ok[tr_idx].astype(bool)),
                 _has_prev=pa.array(has_prev),
                 _pk=prev_keys,
-                _ps_us=pa.array(prev_stop, mask=~prev_stop_ok.astype(bool)),
+                _stop=pa.array(t_stop, mask=~t_stop_ok),
+                _ps=pa.array(prev_stop, mask=~prev_stop_ok.astype(bool)),
             )
             for c in carry:
                 values = cols[c]
@@ -213,13 +215,13 @@ def _make_scan(pass_columns: Sequence[str], out_schema: pa.Schema, carry: Sequen
             "_first_key": pa.array([first_key], type=pa.string()),
             "_last_key": pa.array([carry_key], type=pa.string()),
             "_kind0": pa.array([kind0], type=pa.int32()),
-            "_cd0_us": pa.array([cd0], type=pa.int64()),
+            "_cd0": pa.array([cd0], type=pa.int64()),
             "_end_known": pa.array([not run_initial]),
             "_end_has_hdr": pa.array([None if run_initial else run_hs == 1], type=pa.bool_()),
-            "_end_cd_us": pa.array([None if run_initial else run_cd], type=pa.int64()),
+            "_end_cd": pa.array([None if run_initial else run_cd], type=pa.int64()),
             "_n_t": pa.array([n_t], type=pa.int64()),
             "_lt_key": pa.array([lt_key], type=pa.string()),
-            "_lt_us": pa.array([lt_us if has_lt else None], type=pa.int64()),
+            "_lt_stop": pa.array([lt_us if has_lt else None], type=pa.int64()),
         }
         for c in carry:
             if last_vals[c] is not None:
@@ -269,8 +271,7 @@ def number_transitions(
     body = transitions.select(
         F.lit(_KIND_TRANSITION).alias("_kind"),
         *pass_columns,
-        epoch_micros(round_to_second("stop_time")).alias("_stop_us"),
-        F.lit(None).cast("long").alias("_hdr_cd_us"),
+        F.lit(None).cast(ntz).alias("_hdr_cd"),
     )
     if creates is not None:
         types = dict(transitions.dtypes)
@@ -280,8 +281,7 @@ def number_transitions(
                 F.col("issue_key") if c == "issue_key" else F.lit(None).cast(types[c]).alias(c)
                 for c in pass_columns
             ],
-            F.lit(None).cast("long").alias("_stop_us"),
-            epoch_micros("create_date").alias("_hdr_cd_us"),
+            F.col("create_date").cast(ntz).alias("_hdr_cd"),
         )
         body = body.unionByName(headers)
 
@@ -302,25 +302,25 @@ def number_transitions(
     stored = runtime.write_and_reload(scanned, "numbering")
 
     summaries = stored.filter(F.col("_kind") == _KIND_SUMMARY).select(
-        "_pid", "_first_key", "_last_key", "_kind0", "_cd0_us", "_end_known", "_end_has_hdr",
-        "_end_cd_us", "_n_t", "_lt_key", "_lt_us", *[f"_lt_{c}" for c in carry],
+        "_pid", "_first_key", "_last_key", "_kind0", "_cd0", "_end_known", "_end_has_hdr",
+        "_end_cd", "_n_t", "_lt_key", "_lt_stop", *[f"_lt_{c}" for c in carry],
     )
     carries = _resolve_carries(summaries, carry)
     # One carry row per sorted partition: the partition count bounds its size.
     rows = stored.filter(F.col("_kind") == _KIND_TRANSITION).join(F.broadcast(carries), "_pid", "left")
 
     carried_hdr = F.col("_carry_hdr")
-    create_us = (
-        F.when(F.col("_hs") == 0, F.lit(None).cast("long"))
-        .when(F.col("_hs") == 1, F.col("_cd_us"))
+    create_date = (
+        F.when(F.col("_hs") == 0, F.lit(None).cast(ntz))
+        .when(F.col("_hs") == 1, F.col("_cd"))
         .when(
             carried_hdr.isNotNull() & carried_hdr["key"].eqNullSafe(F.col("issue_key")),
             F.when(carried_hdr["has"], carried_hdr["cd"]),
         )
-        .otherwise(F.col("_cd_us"))
+        .otherwise(F.col("_cd"))
     )
     prev_key = F.when(F.col("_has_prev"), F.col("_pk")).otherwise(F.col("_carry_t")["key"])
-    prev_us = F.when(F.col("_has_prev"), F.col("_ps_us")).otherwise(F.col("_carry_t")["us"])
+    prev_stop = F.when(F.col("_has_prev"), F.col("_ps")).otherwise(F.col("_carry_t")["stop"])
     prev_exists = F.col("_has_prev") | F.col("_carry_t").isNotNull()
 
     carried = [
@@ -330,10 +330,10 @@ def number_transitions(
     return rows.select(
         (F.col("_offset") + F.col("_lpos")).alias("id"),
         *pass_columns,
-        round_to_second("stop_time").alias("stop_rounded"),
-        from_epoch_micros(create_us).cast(ntz).alias("create_date"),
+        F.col("_stop").alias("stop_rounded"),
+        create_date.alias("create_date"),
         F.when(prev_exists, prev_key).alias("prev_issue_key"),
-        from_epoch_micros(F.when(prev_exists, prev_us)).cast(ntz).alias("prev_stop"),
+        F.when(prev_exists, prev_stop).alias("prev_stop"),
         (prev_exists & prev_key.eqNullSafe(F.col("issue_key"))).alias("prev_same_issue"),
         *carried,
     )
@@ -357,7 +357,7 @@ def _resolve_carries(summaries: DataFrame, carry: Sequence[str] = ()) -> DataFra
                 F.col("_n_t") > 0,
                 F.struct(
                     F.col("_lt_key").alias("key"),
-                    F.col("_lt_us").alias("us"),
+                    F.col("_lt_stop").alias("stop"),
                     *[F.col(f"_lt_{c}").alias(c) for c in carry],
                 ),
             ),
@@ -371,14 +371,14 @@ def _resolve_carries(summaries: DataFrame, carry: Sequence[str] = ()) -> DataFra
             F.struct(
                 F.col("_last_key").alias("key"),
                 F.col("_end_has_hdr").alias("has"),
-                F.col("_end_cd_us").alias("cd"),
+                F.col("_end_cd").alias("cd"),
             ),
         ).when(
             row0_starts_run,
             F.struct(
                 F.col("_first_key").alias("key"),
                 (F.col("_kind0") == _KIND_HEADER).alias("has"),
-                F.col("_cd0_us").alias("cd"),
+                F.col("_cd0").alias("cd"),
             ),
         )
     )

@@ -137,3 +137,20 @@ def test_carried_previous_values_match_brute_force(spark, partitions):
         numbered = sequence.number_transitions(sequence.drop_exact_repeats(t), None, carry=("to_status", "jira_login"))
         got = {r["id"]: (r["prev_to_status"], r["prev_jira_login"]) for r in numbered.select("id", "prev_to_status", "prev_jira_login").collect()}
     assert got == expected
+
+
+def test_sort_computes_no_times(spark, monkeypatch):
+    """A global sort reads its input twice, so times are rounded after it."""
+    plans = []
+
+    def written(df, name, write=sequence.runtime.write_and_reload):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(sequence.runtime, "write_and_reload", written)
+    rows = [("A-1", dt.datetime(2025, 1, 1, 10, 0, 0, 500_000)), ("A-1", dt.datetime(1960, 1, 1, 10, 0, 0, 499_999)), ("A-1", None)]
+    df = spark.createDataFrame(rows, "issue_key string, stop_time timestamp_ntz")
+    got = sequence.number_transitions(df, ties=()).orderBy("id").collect()
+    assert [r["stop_rounded"] for r in got] == [dt.datetime(1960, 1, 1, 10), dt.datetime(2025, 1, 1, 10, 0, 1), None]
+    assert [r["prev_stop"] for r in got] == [None, dt.datetime(1960, 1, 1, 10), dt.datetime(2025, 1, 1, 10, 0, 1)]
+    assert len(plans) == 1 and "INTERVAL" not in plans[0]
