@@ -25,20 +25,24 @@ def close_date(to_status="to_status", rounded_stop="stop_time") -> Column:
     return F.when(F.col(to_status) == F.lit(st.CLOSED), to_date(rounded_stop))
 
 
-def _cp1251_class() -> str:
-    """Regex character class of every character Windows-1251 can encode."""
-    chars = bytes(range(256)).decode("cp1251", errors="ignore")
-    out = []
-    for ch in chars:
-        code = ord(ch)
-        out.append(f"\\x{{{code:X}}}")
-    return "".join(out)
+def _encodable() -> str:
+    """Regex for text that Windows-1251 can encode.
 
+    The two longest ranges of its characters (ASCII and most Cyrillic letters)
+    make up nearly all text, so they are tried before the many small ones.
+    What a range has taken is never given back.
+    """
+    codes = sorted(map(ord, bytes(range(256)).decode("cp1251", errors="ignore")))
+    first = [c for c in codes if c - 1 not in codes]
+    last = [c for c in codes if c + 1 not in codes]
+    ranges = [f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in sorted(zip(first, last), key=lambda r: r[0] - r[1])]
+    return f"\\A(?:[{''.join(ranges[:2])}]++|[{''.join(ranges[2:])}])*+\\z"
 
-_ENCODABLE_CLASS = _cp1251_class()
+
+_ENCODABLE = _encodable()
 
 
 def not_windows_1251(c) -> Column:
     """True when the text holds a character Windows-1251 cannot encode; NULL never fails."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(col.rlike(f"[^{_ENCODABLE_CLASS}]"), F.lit(False))
+    return F.coalesce(~col.rlike(_ENCODABLE), F.lit(False))
