@@ -8,13 +8,12 @@ Windows-1251 cannot encode keeps the whole export from being written.
 from __future__ import annotations
 
 from contextlib import contextmanager
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dwell import runtime
 from dwell import statuses as st
 from dwell.functions.labels import not_windows_1251
 from dwell.functions.timefns import format_duration
@@ -65,8 +64,10 @@ def export_lines(report: DataFrame) -> DataFrame:
 
     A row is blocked if any of its fields has a character outside Windows-1251.
     """
-    blocked = reduce(or_, (not_windows_1251(c) for c in st.REPORT_COLUMNS))
-    ranked = global_rank(export_text(report).withColumn("blocked", blocked), [F.col("id").cast("long")], "_rank")
+    blocked = not_windows_1251(F.concat_ws("", *st.REPORT_COLUMNS))
+    # written first, since a global sort reads its input twice
+    text = runtime.write_and_reload(export_text(report).withColumn("blocked", blocked), "export-text")
+    ranked = global_rank(text, [F.col("id").cast("long")], "_rank")
     return ranked.select((F.col("_rank") + 1).alias("line_no"), *st.REPORT_COLUMNS, "blocked")
 
 

@@ -114,3 +114,22 @@ def test_appended_lines_keep_their_keys_and_text(spark, scratch):
     for part, pages in (("page_id > 2", [3]), ("page_id <= 2", [0, 1, 2])):
         got = staging.append_lines(df.filter(part), staging.STATUS_FIELDS, staging.KEY, f"{scratch}/status").collect()
         assert {tuple(r)[:4]: r.line for r in got} == {r[:4]: ",".join(map(quoted, r[4:])) for r in rows if r[0] in pages}
+
+
+def test_export_text_is_checked_once_and_written_before_sorting(spark, monkeypatch):
+    from dwell import statuses as st
+    from dwell.sinks import report_export
+
+    plans = []
+
+    def written(df, name, write=report_export.runtime.write_and_reload):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(report_export.runtime, "write_and_reload", written)
+    types = {"id": "long", "close_date": "date", "wrk_t_minstr": "long", "wrk_t_all": "long"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in st.REPORT_COLUMNS)
+    rows = [tuple(n if c == "id" else "漢" if c == "person_name" and n == 9 else None for c in st.REPORT_COLUMNS) for n in (9, 4)]
+    lines = report_export.export_lines(spark.createDataFrame(rows, schema))
+    assert sorted((r["line_no"], r["id"], r["blocked"]) for r in lines.collect()) == [(2, "4", False), (3, "9", True)]
+    assert plans[0].count("RLIKE") == 1 and "Sort" not in plans[0] and "RLIKE" not in plans[1]
