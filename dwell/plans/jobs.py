@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dwell import runtime
+from dwell import runtime, schemas
 from dwell import statuses as st
 from dwell.functions import labels, timefns
 from dwell.functions.timefns import seconds_between
@@ -553,12 +554,23 @@ def backfill_monthly_reports(spark: SparkSession, tables_dir: str, tables_root:
 # ---- streaming ---------------------------------------------------------------
 
 
+#: Deliveries that the download runs are landed in.
+DELIVERIES = 16
+
+
 def _land_runs_in_order(spark: SparkSession, tables_dir: str, store: str) -> None:
-    """Land each download run separately, in order of its first fetch, as runs arrive."""
+    """Land whole download runs in order of their first fetch, as they arrive, several in a delivery if there are many.
+
+    The pages are first dealt into a folder per delivery, so each is read twice, however many runs there are.
+    """
     pages = _pages(spark, tables_dir)
-    runs = pages.groupBy("batch_id").agg(F.min("fetched_at").alias("first")).orderBy("first", "batch_id")
-    for row in runs.select("batch_id").toLocalIterator():
-        table_sinks.land_issue_batches(pages.filter(F.col("batch_id") == row["batch_id"]), store)
+    runs = pages.groupBy("batch_id").agg(F.min("fetched_at").alias("first"))
+    dealt = runs.select("batch_id", F.ntile(DELIVERIES).over(Window.orderBy("first", "batch_id")).alias("part"))
+    path = runtime.scratch_path(spark, "deliveries")
+    pages.join(F.broadcast(dealt), "batch_id").write.partitionBy("part").parquet(path)
+    parts = spark.read.schema(T.StructType([*schemas.SEARCH_PAGES.fields, T.StructField("part", T.IntegerType())])).parquet(path)
+    for part in range(1, DELIVERIES + 1):
+        table_sinks.land_issue_batches(parts.filter(F.col("part") == part), store)
 
 
 def stream_changelog_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
