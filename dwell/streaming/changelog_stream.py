@@ -1,8 +1,8 @@
 """Streaming ingest of downloaded search pages into a current-issues table.
 
 The landed page store (see ``sinks.tables.land_issue_batches``) is read as a
-file stream, one landed file per micro-batch, in landing order. Each
-micro-batch, in ``foreachBatch``:
+file stream in landing order, as many files per micro-batch as make up
+``BATCH_BYTES``. Each micro-batch, in ``foreachBatch``:
 
 1. sets aside the pages that do not parse (``quarantine/epoch=N``);
 2. writes each key's newest occurrence in the batch (``issues/epoch=N``);
@@ -33,6 +33,10 @@ from dwell.operators.sequence import running_total
 from dwell.sources import search_pages
 
 
+#: Landed bytes that a micro-batch takes. Each one has a fixed cost besides that of its pages, so their number must not follow that of the files.
+BATCH_BYTES = 64 << 20
+
+
 def _epoch_path(state_dir: str, kind: str, epoch: int) -> str:
     return f"{state_dir}/{kind}/epoch={epoch:012d}"
 
@@ -124,7 +128,7 @@ def run_changelog_stream(
     landed_store: str,
     state_dir: str,
     report_fn: Callable[[DataFrame], DataFrame] | None = None,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BATCH_BYTES,
     available_now: bool = True,
 ) -> None:
     """Process the landed pages that are available and stop (or keep running when not ``available_now``).
@@ -135,7 +139,7 @@ def run_changelog_stream(
     """
     stream = (
         spark.readStream.schema(schemas.SEARCH_PAGES)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(landed_store)
     )
     writer = stream.writeStream.foreachBatch(_store(state_dir, report_fn)).option(

@@ -88,3 +88,17 @@ def test_stream_report_equals_batch_report(spark, data_root):
         dedupe=False, ties=("hist_pos", "item_pos"),
     )
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_many_runs_take_few_deliveries_and_batches(spark, scratch):
+    from dwell.plans import jobs
+
+    rows = [(n, n, dt.datetime(2025, 2, 1) + dt.timedelta(days=n), _page(f"SUPP-{n % 7}", n % 4)) for n in range(1, 41)]
+    pages = spark.createDataFrame(rows, schemas.SEARCH_PAGES)
+    pages.write.parquet(f"{scratch}/search_pages.parquet")
+    got = jobs.stream_changelog_ingest(spark, scratch, f"{scratch}/run")
+    assert _cols(got) == _cols(search_pages.newest_transitions(pages))
+    landed = spark.read.parquet(f"{scratch}/run/landed").groupBy("delivery").agg({"page_id": "min", "*": "count"}).orderBy("delivery").collect()
+    assert len(landed) == jobs.DELIVERIES and sum(r["count(1)"] for r in landed) == 40
+    assert [r["min(page_id)"] for r in landed] == sorted(r["min(page_id)"] for r in landed)
+    assert changelog_stream.last_committed(spark, f"{scratch}/run/state") == 0
