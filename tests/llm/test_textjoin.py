@@ -56,3 +56,15 @@ def test_empty_table_and_missing_ids(spark):
     df = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f")], "doc_id long, text string")
     assert sorted(map(tuple, textjoin.near_duplicate_texts(df).collect()), key=str) == [(4, 2, 4), (4, 2, 4), (None, 2, None)]
     assert textjoin.near_duplicate_texts(df.limit(0)).count() == 0
+
+
+def test_texts_that_only_share_a_passage_are_ruled_out_by_their_bitmaps(spark):
+    # made-up words: 0 is the text, 1 and 2 near copies, 3 to 8 texts of all lengths that share a passage with it
+    rng = random.Random(7)
+    new = lambda n: [f"v{rng.randrange(10**6)}" for _ in range(n)]
+    base = new(260)
+    rows = [base, base[:200] + new(1) + base[201:], base[:-20], *(base[:90] + new(n) for n in (130, 150, 166, 170, 190, 210))]
+    df = spark.createDataFrame(list(enumerate(map(" ".join, rows))), "doc_id long, text string")
+    sizes = df.mapInArrow(textjoin._sizes, "doc_id long, n_shingles long, digest_a long, digest_b long, parities array<long>, shingle long, seen long")
+    pairs = spark.createDataFrame([(0, b) for b in range(1, 9)], "a long, b long")
+    assert sorted(map(tuple, textjoin.plausible(pairs, sizes.where("n_shingles > 0")).collect())) == [(0, 1), (0, 2)]
