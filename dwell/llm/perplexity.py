@@ -47,8 +47,8 @@ BUCKETS = 1 << 22
 PLACES = 1024
 #: Pairs that the training text holds less often are left to the lower order.
 OFTEN_TOGETHER = 2
-#: Every task knows the pairs that make up at least one in so many of all pairs in the training text, so there are no more of them; the others are joined.
-KNOWN_PAIRS = 1 << 18
+#: Every task knows the pairs that make up at least one in so many of all pairs in the training text, so there are no more of them and they take 100 MB at most; the others are joined.
+KNOWN_PAIRS = 1 << 23
 #: Bits of the filter of the joined pairs: the largest prime under 2^27, as pairs are numbered regularly.
 FILTER_BITS = 134_217_689
 #: Lists of up to so many documents, and tables of so many words, go to every task; longer ones are joined by a shuffle.
@@ -302,14 +302,16 @@ def _rated(docs: DataFrame, toxic: np.ndarray, known: np.ndarray, alone: Broadca
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, known, spelling, frequent, saved, rest = model.value
         word_bits, before_bits = alone.value
-        names = ["row", "doc_id", "lang", "n_words", "n_toxic", "bits", "pair"]
+        names = ["row", "doc_id", "lang", "n_words", "n_toxic", "bits", "pairs"]
         for batch in batches:
             for _, salt, rows, data, ends in _by_language(batch):
                 numbers, _, counts = token_numbers(data, ends, np.full(len(rows), salt), toxic, known)
                 text = np.repeat(np.arange(len(rows)), counts)
                 own, before = _spread(numbers, salt), _spread(_before(numbers, counts), salt)
                 pair = _pair(before, own)
-                at, held = _among(pair, frequent)
+                order = np.argsort(pair)  # a long list is searched faster in order
+                at, held = np.empty(len(pair), np.int64), np.empty(len(pair), bool)
+                at[order], held[order] = _among(pair[order], frequent)
                 cost = word_bits[own] + before_bits[before]
                 special = own < len(spelling)
                 cost[special] += spelling[own[special]]
@@ -317,27 +319,21 @@ def _rated(docs: DataFrame, toxic: np.ndarray, known: np.ndarray, alone: Broadca
                 total = np.bincount(text, cost, len(rows))
                 place = pair % FILTER_BITS
                 asked = ~held & (rest[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1) != 0)
-                of = pa.array(rows)
-                some = lambda c: batch.column(c).take(of)
-                none = lambda kind: pa.nulls(int(asked.sum()), kind)
+                ends = np.append(0, np.cumsum(np.bincount(text[asked], minlength=len(rows)))).astype(np.int32)
+                some = lambda c: batch.column(c).take(pa.array(rows))
+                toxic_words = np.bincount(text, numbers == TOXIC, len(rows)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [some("row"), some("doc_id"), some("lang"), pa.array(counts), pa.array(np.bincount(text, numbers == TOXIC, len(rows)).astype(np.int64)), pa.array(total), pa.nulls(len(rows), pa.int64())],
-                    names=names,
+                    [some("row"), some("doc_id"), some("lang"), *map(pa.array, (counts, toxic_words, total)), pa.ListArray.from_arrays(ends, pair[asked])], names=names
                 )
-                if asked.any():
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("row").take(pa.array(rows[text[asked]])), none(pa.int64()), none(pa.string()), none(pa.int64()), none(pa.int64()), none(pa.float64()), pa.array(pair[asked])],
-                        names=names,
-                    )
 
     numbered = docs.withColumn("row", F.monotonically_increasing_id())
     scored = write_and_reload(
-        numbered.mapInArrow(score, "row long, doc_id long, lang string, n_words long, n_toxic long, bits double, pair long"), "scores"
+        numbered.mapInArrow(score, "row long, doc_id long, lang string, n_words long, n_toxic long, bits double, pairs array<long>"), "scores"
     )
     model.destroy()  # the scores are written
     alone.destroy()
-    asked = scored.where("pair is not null").select("row", "pair").join(others.select("pair", F.col("bits").alias("saved")), "pair")
-    whole = scored.where("pair is null").drop("pair").join(asked.groupBy("row").agg(F.sum("saved").alias("saved")), "row", "left")
+    asked = scored.select("row", F.explode("pairs").alias("pair")).join(others.select("pair", F.col("bits").alias("saved")), "pair")
+    whole = scored.drop("pairs").join(asked.groupBy("row").agg(F.sum("saved").alias("saved")), "row", "left")
     mean = (F.col("bits") - F.coalesce("saved", F.lit(0.0))) / F.col("n_words")
     return whole.select("doc_id", "lang", "n_words", "n_toxic", F.when((F.col("n_words") > 0) & ~F.isnan("bits"), F.pow(F.lit(2.0), mean)).alias("perplexity"))
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from dwell.llm import perplexity
+from dwell.runtime import write_and_reload
 
 
 @pytest.mark.parametrize("least", [1, 3])
@@ -95,6 +96,28 @@ def test_every_language_has_its_own_words(spark):
     assert np.mean([kept[i] for i in range(400)]) > 0.95
 
 
+def test_few_pairs_are_looked_up(spark, monkeypatch):
+    # made-up texts with many different pairs, most of them rare
+    rng = np.random.default_rng(7)
+    words = np.array([f"{a}{b}" for a in "bdfgklmnprst" for b in ("ako", "elu", "ire", "omi", "una")] * 7) + np.repeat([f"n{i}" for i in range(7)], 60).astype(object)
+    docs = [(i, " ".join(rng.choice(words, 300)), "en") for i in range(4000)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    written = {}
+
+    def keep(df, name):
+        written[name] = write_and_reload(df, name)
+        return written[name]
+
+    monkeypatch.setattr(perplexity, "write_and_reload", keep)
+    known = {r.doc_id: r.perplexity for r in perplexity.rate(docs, labels).collect()}
+    assert written["scores"].selectExpr("sum(size(pairs))").first()[0] < 4000
+    monkeypatch.setattr(perplexity, "KNOWN_PAIRS", 1 << 10)
+    joined = {r.doc_id: r.perplexity for r in perplexity.rate(docs, labels).collect()}
+    assert written["scores"].selectExpr("sum(size(pairs))").first()[0] > 100_000
+    assert joined == pytest.approx(known, rel=1e-5)
+
+
 def test_beginnings_of_words():
     texts = ["Grumbolix grumöbl", "", "grumb x", "  überall überaus"]
     data = np.frombuffer("".join(texts).encode(), np.uint8)
