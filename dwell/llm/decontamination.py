@@ -3,6 +3,8 @@
 Texts become templates: amounts with a unit, other numbers, and capitalised
 names inside a sentence turn into one typed placeholder each. Windows of
 ``WINDOW`` template words are hashed and joined with those of the benchmark.
+Every window holds one of a text's evenly spaced runs of half its length, so only
+windows around runs that the benchmark has too are hashed.
 Where windows have placeholders, what fills them must map one to one between
 an occurrence in the document and the item, as it does when a question only got
 new values. A capital at the start of a sentence may or may not begin a name, so
@@ -11,6 +13,8 @@ every text has a second template, in which all capitalised words are names.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +43,7 @@ def template_words(text: Column, names: str = _NAME) -> Column:
     named = F.regexp_replace(text, names, f" {_MARK}name ")
     measured = F.regexp_replace(F.regexp_replace(named, _NUMBER + _UNIT, f" {_MARK}amount "), _NUMBER, f" {_MARK}number ")
     marked = F.when(text.rlike("[0-9]"), measured).otherwise(named)
-    return F.filter(F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}{_MARK}]++"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}{_MARK}]++"), "")
 
 
 def fillers(text: Column, names: str = _NAME) -> Column:
@@ -62,14 +66,51 @@ def _by_template(make, text: str) -> Column:
     return F.when(F.col("capitals"), make(F.col(text), _CAPITALISED)).otherwise(make(F.col(text), _NAME))
 
 
-def _windows(words: str, length: int) -> Column:
-    """Hash and place (from 1) of every run of ``length`` words."""
+def _windows(words: str, length: int | str) -> Column:
+    """Hash and place (from 1) of every run of ``length`` words, a number or a column."""
     return F.expr(
-        f"CASE WHEN size({words}) >= {length} THEN transform(sequence(1, size({words}) - {length - 1}),"
+        f"CASE WHEN size({words}) >= {length} THEN transform(sequence(1, size({words}) - {length} + 1),"
         f" i -> struct(xxhash64({length}, slice({words}, i, {length})) AS hash, i AS at)) END"
     )
 
 
+def _part(length: int) -> tuple[int, int]:
+    """Length and distance of runs of which every window of ``length`` words holds exactly one."""
+    part = (length + 1) // 2
+    return part, length - part + 1
+
+
+def _stretches(words: str, length: int) -> Column:
+    """Hash of every run that ``_part`` describes, with the words of all windows that hold it and the place (from 1) of the first."""
+    part, step = _part(length)
+    return F.expr(
+        f"CASE WHEN size({words}) >= {length} THEN transform(sequence(1, size({words}) - {part - 1}, {step}), i -> struct({length} AS length,"
+        f" xxhash64({length}, slice({words}, i, {part})) AS part, greatest(i - {step - 1}, 1) AS first,"
+        f" slice({words}, greatest(i - {step - 1}, 1), least(i, {step}) + {length - 1}) AS words)) ELSE array() END"
+    )
+
+
+def shared_stretches(templates: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """The stretches of ``templates`` in which windows of ``items`` may lie.
+
+    ``templates``: ``doc_id``, ``capitals`` and ``words``; ``items``:
+    ``capitals``, ``item_words`` and ``length``, one of ``lengths``. Returns
+    ``doc_id``, ``capitals``, ``length``, ``first`` and ``words``. Each window
+    of a text lies in one stretch at most.
+    """
+    parts = [
+        items.where(F.col("length") == n).select("capitals", F.explode(F.expr(
+            f"transform(sequence(1, size(item_words) - {_part(n)[0] - 1}), i -> xxhash64({n}, slice(item_words, i, {_part(n)[0]})))"
+        )).alias("part"))
+        for n in lengths
+    ]
+    parts = write_and_reload(reduce(DataFrame.union, parts).distinct(), "benchmark-parts")
+    if parts.count() <= BROADCAST_WINDOWS:
+        parts = F.broadcast(parts)
+    stretches = templates.select("doc_id", "capitals", F.explode(F.concat(*(_stretches("words", n) for n in lengths))).alias("s"))
+    return stretches.select("doc_id", "capitals", "s.*").join(parts, ["capitals", "part"], "left_semi").drop("part")
+
+
 def _filled(words: str, values: str, at: str, length: Column) -> Column:
     """The fillers within the window at ``at``."""
     count = lambda part: F.size(F.filter(part, lambda w: w.startswith(_MARK)))
@@ -107,25 +148,27 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     searched = write_and_reload(searched, "benchmark-windows")
     if searched.count() <= BROADCAST_WINDOWS:
         searched = F.broadcast(searched)
-    seen = docs.select("doc_id", _templates("text")).select("doc_id", "capitals", F.explode(every("words")).alias("w"))
+    seen = shared_stretches(docs.select("doc_id", _templates("text")), items, lengths).withColumn("w", F.explode(_windows("words", "length")))
     found = write_and_reload(
-        seen.select("doc_id", "capitals", F.col("w.hash").alias("hash"), F.col("w.at").alias("at")).join(searched, ["hash", "capitals"]).drop("hash"),
+        seen.select("doc_id", "capitals", F.col("w.hash").alias("hash"), (F.col("w.at") + F.col("first") - 1).alias("at")).join(searched, ["hash", "capitals"]).drop("hash"),
         "shared-windows",
     )
 
     # only windows with placeholders need their texts again
     open_ = write_and_reload(found.where("open").withColumn("start", F.col("at") - F.col("item_at")), "open-windows")
     occurrence = ["doc_id", "item_id", "capitals", "start"]
-    sides = (
-        docs.join(open_, "doc_id").join(items.drop("length"), ["item_id", "capitals"])
-        .select(*occurrence, "at", "item_at", "length", "literal", "item_words", _by_template(template_words, "text").alias("words"),
-                _by_template(fillers, "text").alias("values"), _by_template(fillers, "item_text").alias("item_values"))
+    # a text with many such windows is made into a template once
+    filled = docs.join(open_.select("doc_id", "capitals").distinct(), "doc_id").select(
+        "doc_id", "capitals", _by_template(template_words, "text").alias("words"), _by_template(fillers, "text").alias("values")
     )
+    wanted = items.select("item_id", "capitals", "item_words", _by_template(fillers, "item_text").alias("item_values"))
+    sides = filled.join(open_, ["doc_id", "capitals"]).join(wanted, ["item_id", "capitals"])
     pairs = sides.select(
         *occurrence, "literal",
         F.explode(F.arrays_zip(_filled("words", "values", "at", F.col("length")).alias("new"),
                                _filled("item_words", "item_values", "item_at", F.col("length")).alias("old"))).alias("p"),
     ).select(*occurrence, "literal", F.lower("p.new").alias("new"), F.lower("p.old").alias("old")).distinct()
+    pairs = write_and_reload(pairs, "changed-values")
     changed = pairs.where("not literal and not (new <=> old)").select(occurrence)
     pairs = pairs.drop("literal").distinct()
     twice = [pairs.groupBy(*occurrence, side).count().where("count > 1").select(occurrence) for side in ("new", "old")]

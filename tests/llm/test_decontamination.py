@@ -50,3 +50,19 @@ def test_lists_of_numbers_and_short_items(spark):
     items = spark.createDataFrame([(0, series), (1, "What is 7*8?"), (2, "!"), (3, None)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in d.quoted_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
     assert found == {(2, 0), (4, 1)}
+
+
+def test_only_stretches_shared_with_the_benchmark_are_searched(spark):
+    # made-up words; every run of an item's words is quoted at every distance from the text's start
+    item = [f"i{'abcdefghijklmnop'[k]}" for k in range(16)]
+    words = [[f"w{'abcdefghij'[k]}" for k in range(before)] + item[at : at + 10] + ["end"] * 40 for at in range(7) for before in range(8)]
+    docs = spark.createDataFrame([(n, " ".join(w)) for n, w in enumerate(words)], "doc_id long, text string")
+    short = spark.createDataFrame([(n, " ".join(item[:n])) for n in range(5, 10)] + [(16, " ".join(item))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.n_windows for r in d.quoted_items(docs, short).collect()}
+    runs = lambda w, n: {tuple(w[i : i + n]) for i in range(len(w) - n + 1)}
+    expected = {(n, k): len(runs(w, min(k, 10)) & runs(item[:k], min(k, 10))) for n, w in enumerate(words) for k in (5, 6, 7, 8, 9, 16)}
+    assert found == {k: v for k, v in expected.items() if v}
+
+    templates = docs.selectExpr("doc_id", "false AS capitals", "split(text, ' ') AS words")
+    items = spark.createDataFrame([(False, item, 10)], "capitals boolean, item_words array<string>, length int")
+    assert d.shared_stretches(templates, items, [10]).count() <= 2 * len(words)
